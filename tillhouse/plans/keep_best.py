@@ -1,0 +1,67 @@
+"""Tables that hold the best row seen so far for each key, whatever order the rows arrive in."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.errors import TableError
+from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.merge import SIGN, contest
+from tillhouse.sources.scratch import workspace
+from tillhouse.sources.warehouse import Table
+
+
+@dataclass(frozen=True)
+class Rule:
+    """Which row of a key is best, and how the table is laid out. A table remembers its rule by name."""
+
+    name: str
+    keys: Sequence[str]
+    precedence: Sequence[Column]
+    partition_by: str | None = None
+
+
+def merge_best(
+    table: Table,
+    incoming: DataFrame,
+    rule: Rule,
+    *,
+    properties: Mapping[str, Any] | None = None,
+    on_changes: Callable[[DataFrame], None] = lambda changes: None,
+) -> None:
+    """Merge rows with unique keys into ``table``, creating it if absent. Doing it twice changes nothing.
+
+    Only partitions that gain or lose a row are rewritten. ``on_changes`` gets the added and displaced
+    rows, with ``sign`` +1 and -1, before they are published; after a failure it gets the same again.
+    """
+    properties = {**(properties or {}), "rule": rule.name}
+    if not table.exists():
+        table.replace(
+            incoming,
+            partition_by=rule.partition_by,
+            check=lambda written: on_changes(written.withColumn(SIGN, F.lit(1))),
+            properties=properties,
+        )
+        return
+    if table.properties.get("rule") != rule.name:
+        raise TableError(f"{table.name} was not built by the rule {rule.name!r} and cannot be merged by it")
+
+    with workspace(table.spark) as save:
+        incoming = save(incoming)
+        # Ids mostly grow with time, so this range lets Parquet skip nearly all old row groups.
+        leading = F.col(rule.keys[0])
+        lowest, highest = incoming.agg(F.min(leading), F.max(leading)).first()
+        nearby = table.read().where(leading.between(lowest, highest) | leading.isNull())
+        changes = save(contest(nearby, incoming, rule.keys, rule.precedence))
+        on_changes(changes)
+
+        touched = table.partitions_of(changes)
+        displaced = changes.where(F.col(SIGN) < 0).select(*rule.keys)
+        kept = skew_safe_join(table.read(touched), displaced, rule.keys, "left_anti", null_safe=True)
+        added = changes.where(F.col(SIGN) > 0).drop(SIGN)
+        table.replace_partitions(kept.unionByName(added), touched, properties=properties)
