@@ -122,3 +122,25 @@ def unit_price_outliers(spark: SparkSession, shop_dir: str, factor: float = 10,
     usual = lower_medians(priced, group, "unit_price").toDF(*group, "median_price", "group_lines")
     compared = skew_safe_join(priced, usual.where(F.col("group_lines") >= min_lines), group)
     return compared.where((price > median * factor) | (price * factor < median))
+
+
+def inconsistent_orders(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Find orders whose lines disagree on buyer, day, channel or currency, or whose numbering has holes.
+
+    ``missing_lines`` counts the numbers from 1 to the order's highest that no line carries.
+    """
+    shared = ["customer_id", "transaction_date", "channel", "currency"]
+    number = F.when(F.col("seq_no") > 0, F.col("seq_no"))
+    orders = (
+        open_shop(spark, shop_dir)
+        .fact()
+        .dropna(subset=["transaction_id"])
+        .withColumn("currency", currency_code(F.col("unit_price_currency")))
+        .groupBy("transaction_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.coalesce(F.max(number) - F.count_distinct(number), F.lit(0)).alias("missing_lines"),
+            F.concat_ws(",", *[F.when(F.min(name) != F.max(name), name) for name in shared]).alias("differing_fields"),
+        )
+    )
+    return orders.where((F.col("missing_lines") > 0) | (F.col("differing_fields") != ""))

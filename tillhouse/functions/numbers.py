@@ -14,11 +14,25 @@ from tillhouse.functions.text import recode
 NumberType = Literal["int", "bigint", "float", "double"]
 
 # A bare cast is too generous: it takes "NaN", "5d", "0x1p3" and control characters as padding.
-_WHOLE_NUMBER = r"\A\s*+[+-]?+[0-9]++\s*+\z"
+# It is also slow to refuse, as each failure costs an exception, so text must match these first.
+_WHOLE_NUMBER = r"\A\s*+[+-]?+0*[0-9]{{1,{digits}}}+\s*+\z"
 _DECIMAL_NUMBER = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
+# The usual case, which is too short to overflow and so is parsed only once.
+_PLAIN_DECIMAL = r"\A[0-9]{1,30}+(?:\.[0-9]*+)?+\z"
+_MOST_DIGITS = {"int": 10, "bigint": 19}
 _BIGINT_LIMIT = 2.0**63
 
 
+def _whole_number(text: Column, kind: NumberType) -> Column:
+    return F.when(text.rlike(_WHOLE_NUMBER.format(digits=_MOST_DIGITS[kind])), text.try_cast(kind))
+
+
+def _decimal_number(text: Column, kind: NumberType) -> Column:
+    number = text.try_cast(kind)
+    finite = F.when(F.abs(number) < math.inf, number)
+    return F.when(text.rlike(_PLAIN_DECIMAL), number).when(text.rlike(_DECIMAL_NUMBER), finite)
+
+
 def parse_number(
     text: Column,
     kind: NumberType,
@@ -38,10 +52,7 @@ def parse_number(
         text = F.replace(text, F.lit(strip))
     if decimal != ".":
         text = F.replace(text, F.lit(decimal), F.lit("."))
-    number = text.try_cast(kind)
-    if kind in ("int", "bigint"):
-        return F.when(text.rlike(_WHOLE_NUMBER), number)
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
+    return _whole_number(text, kind) if kind in ("int", "bigint") else _decimal_number(text, kind)
 
 
 def extract_number(text: Column) -> Column:

@@ -70,11 +70,17 @@ class Landing:
         return feed.stamp(read_csv(self.spark, path, feed.schema, multiline=self.multiline))
 
 
-def unpack(extract: Extract, landing: Landing, feeds: Sequence[Feed], *, updates: bool = False) -> Landing:
-    """Write an extract's feeds back out as CSV files, to replay them through the file loads."""
+def unpack(
+    extract: Extract, landing: Landing, feeds: Sequence[Feed], *, updates: bool = False, by_day: bool = False
+) -> Landing:
+    """Write an extract's feeds back out as CSV files, to replay them through the file loads.
+
+    ``updates`` adds the later deliveries, and ``by_day`` puts order lines in one folder per landing day.
+    """
 
     def write_feed(feed: Feed) -> None:
-        write_csv(extract.raw(feed).select(*feed.fields), landing.export_path(feed))
+        days = ["landed_on"] if by_day and feed is ORDER_ITEMS else []
+        write_csv(extract.raw(feed).select(*feed.fields, *days), landing.export_path(feed), partition_by=days)
         if updates and feed.updates:
             write_csv(extract.updates(feed), landing.updates_path(feed), partition_by=["batch_no"])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import ISO_DATE, ISO_TIMESTAMP, parse_date, parse_timestamp, period_label
 from tillhouse.functions.numbers import extract_number, magnitude, parse_number
 from tillhouse.functions.text import alnum_only, normalize, recode
-from tillhouse.model.feeds import CALENDAR, CATEGORY, CUSTOMERS, ORDER_ITEMS
+from tillhouse.model.feeds import BRANDS, CALENDAR, CATEGORY, CUSTOMERS, ORDER_ITEMS, PRODUCTS
 from tillhouse.operators.dedup import dedup
 from tillhouse.sources.lineage import with_timestamp
 
@@ -27,19 +27,28 @@ CALENDAR_DATE_FORMAT = "dd-MM-yyyy"
 ORDER_TIME_FORMATS = (ISO_TIMESTAMP, "dd-MM-yyyy HH:mm")
 
 
+def brand_rules() -> dict[str, Column]:
+    """The cleaned value of each brand field. Codes lose their symbols but keep their case."""
+    return {
+        "brand_code": alnum_only(F.col("brand_code")),
+        "brand_name": normalize(F.col("brand_name"), trim=True),
+        "category_code": recode(F.col("category_code"), CATEGORY_FIXES),
+    }
+
+
 def clean_brands(brands: DataFrame) -> DataFrame:
-    """Strip symbols from codes, trim names and shorten category spellings. Codes keep their case."""
-    tidied = brands.withColumns(
-        {"brand_code": alnum_only(F.col("brand_code")), "brand_name": normalize(F.col("brand_name"), trim=True)}
-    )
-    return tidied.replace(CATEGORY_FIXES, subset=["category_code"])
+    """Tidy codes and names and shorten category spellings. No row is dropped."""
+    return brands.withColumns(brand_rules())
+
+
+def category_rules() -> dict[str, Column]:
+    """The cleaned value of each category field that has a rule."""
+    return {"category_code": normalize(F.col("category_code"), case="upper")}
 
 
 def clean_category(category: DataFrame) -> DataFrame:
     """Keep one row per raw code and only then upper-case it, so "toy" and "TOY" both survive."""
-    return dedup(category, CATEGORY.keys).withColumn(
-        "category_code", normalize(F.col("category_code"), case="upper")
-    )
+    return dedup(category, CATEGORY.keys).withColumns(category_rules())
 
 
 def product_rules() -> dict[str, Column]:
@@ -59,9 +68,14 @@ def clean_products(products: DataFrame) -> DataFrame:
     return products.withColumns(product_rules())
 
 
+def customer_rules() -> dict[str, Column]:
+    """The cleaned value of each customer field that has a rule. Empty text is not a missing phone."""
+    return {"phone": F.coalesce("phone", F.lit(NOT_AVAILABLE))}
+
+
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Drop customers without an id and mark missing phones."""
-    return customers.dropna(subset=list(CUSTOMERS.keys)).fillna({"phone": NOT_AVAILABLE})
+    return customers.dropna(subset=list(CUSTOMERS.keys)).withColumns(customer_rules())
 
 
 def calendar_rules() -> dict[str, Column]:
@@ -100,3 +114,13 @@ def clean_order_items(order_items: DataFrame, processed_at: datetime | None = No
     """Keep one row per raw order and line number, so "1" and "01" both survive, and type its fields."""
     typed = dedup(order_items, ORDER_ITEMS.keys).withColumns(order_item_rules())
     return with_timestamp(typed, "processed_time", processed_at)
+
+
+FIELD_RULES = {
+    BRANDS: brand_rules,
+    CATEGORY: category_rules,
+    PRODUCTS: product_rules,
+    CUSTOMERS: customer_rules,
+    CALENDAR: calendar_rules,
+    ORDER_ITEMS: order_item_rules,
+}

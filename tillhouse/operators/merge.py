@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import AmbiguousMergeError
 from tillhouse.functions.measures import total
-from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import skew_safe_join
 
 # Target column -> source column or expression over the source.
 Assignments = Mapping[str, Column | str]
 
-SIGN = "sign"
-
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -121,20 +118,6 @@ def upsert(
     return updated.unionByName(_new_rows(target, source, keys, insert, null_safe), allowMissingColumns=True)
 
 
-def contest(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], precedence: Sequence[Column]
-) -> DataFrame:
-    """The changes that keep the best row per key, given two inputs with one row per key, nulls equal.
-
-    An incoming row that is new or comes first by ``precedence`` has ``sign`` +1, and the stored row it
-    displaces -1. A tie leaves the stored row, so replayed input gives no changes.
-    """
-    rivals = skew_safe_join(stored, incoming.select(*keys), keys, "left_semi", null_safe=True)
-    entrants = rivals.withColumn(SIGN, F.lit(-1)).unionByName(incoming.withColumn(SIGN, F.lit(1)))
-    ranked = top_per_key(entrants, keys, [*precedence, SIGN], 2, "_place")
-    return ranked.where((F.col("_place") == 1) == (F.col(SIGN) == 1)).drop("_place")
-
-
 def diff_snapshots(
     before: DataFrame, after: DataFrame, keys: Sequence[str], stamps: Sequence[str]
 ) -> DataFrame:

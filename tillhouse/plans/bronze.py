@@ -58,9 +58,7 @@ def bronze_dimensions_load(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def bronze_order_items_load(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Load the order lines from one CSV folder per landing day, every field as text, with lineage."""
-    landing = Landing.temporary(spark)
-    lines = Extract(spark, extract_dir).raw(ORDER_ITEMS)
-    write_csv(lines, landing.export_path(ORDER_ITEMS), partition_by=["landed_on"])
+    landing = unpack(Extract(spark, extract_dir), Landing.temporary(spark), [ORDER_ITEMS], by_day=True)
     stored = load_bronze(landing, Warehouse.temporary(spark), ORDER_ITEMS)
     return stored.select(*ORDER_ITEMS.fields, landing_day().alias("landed_on"), *ORDER_ITEMS.lineage)
 

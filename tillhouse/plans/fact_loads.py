@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 from typing import Any
 
@@ -17,9 +17,9 @@ from tillhouse.model.gold import FACT_COLUMNS, FACT_NAMES, FACT_PARTITION, INR_R
 from tillhouse.model.layers import FACT, GOLD
 from tillhouse.model.shop import open_shop
 from tillhouse.model.silver import order_item_rules
-from tillhouse.operators.dedup import dedup, smallest_first
-from tillhouse.plans.keep_best import Rule, merge_best
+from tillhouse.operators.dedup import smallest_first
 from tillhouse.plans.tables import build_table
+from tillhouse.plans.upkeep import Rule, merge_best
 from tillhouse.sources.warehouse import Table, Warehouse
 
 RATES_WITH_EURO = {**INR_RATES, "EUR": 102.5}
@@ -30,8 +30,8 @@ def merge_lines(
     raw_lines: DataFrame,
     *,
     latest_wins: bool,
+    rebuild: bool = False,
     properties: Mapping[str, Any] | None = None,
-    on_changes: Callable[[DataFrame], None] = lambda changes: None,
 ) -> None:
     """Clean, price and merge raw order lines into a fact table stored by month.
 
@@ -39,42 +39,40 @@ def merge_lines(
     landed last. To compare versions later, the table keeps each cleaned field's text as ``raw_<field>``.
     """
     raw_names = {field: f"raw_{field}" for field in order_item_rules()}
-    stored_names = {**{field: field for field in ORDER_ITEMS.fields}, **FACT_NAMES, **raw_names}
+    stored = {field: raw_names.get(field) or FACT_NAMES.get(field, field) for field in ORDER_ITEMS.fields}
     arrival = ["landed_on"] if latest_wins else []
-    newest_first = [F.desc(name) for name in arrival]
 
-    winners = dedup(raw_lines, ORDER_ITEMS.keys, newest_first + smallest_first(ORDER_ITEMS.payload))
-    with_raw_text = winners.withColumns({copy: F.col(field) for field, copy in raw_names.items()})
+    def price(lines: DataFrame) -> DataFrame:
+        fields = lines.withColumns({field: F.col(raw_name) for field, raw_name in raw_names.items()})
+        return price_raw_lines(fields, keep=[*arrival, *raw_names.values()])
+
     rule = Rule(
         name="latest landed line" if latest_wins else "smallest raw line",
-        keys=[stored_names[key] for key in ORDER_ITEMS.keys],
-        precedence=newest_first + smallest_first([stored_names[field] for field in ORDER_ITEMS.payload]),
+        keys=[stored[key] for key in ORDER_ITEMS.keys],
+        precedence=[*map(F.desc, arrival), *smallest_first([stored[field] for field in ORDER_ITEMS.payload])],
+        derive=price,
         partition_by=FACT_PARTITION,
     )
-    priced = price_raw_lines(with_raw_text, keep=[*arrival, *raw_names.values()])
-    merge_best(table, priced, rule, properties=properties, on_changes=on_changes)
+    incoming = raw_lines.select(*stored, *arrival).toDF(*stored.values(), *arrival)
+    merge_best(table, incoming, rule, rebuild=rebuild, properties=properties)
 
 
-def load_lines(table: Table, raw_lines: DataFrame, period: str = "quarter") -> list[date]:
+def load_lines(table: Table, raw_lines: DataFrame, period: str = "quarter", *, rebuild: bool = False) -> None:
     """Merge order lines as one load per week, month, quarter or year of ``landed_on``, oldest first.
 
     Each load is recorded with its size, and is skipped from then on unless more of its rows have
-    landed. Returns the first days of the periods that were loaded.
+    landed. With ``rebuild``, ``raw_lines`` must be the whole feed, and replace the table in one step.
     """
     landed_on = F.col("landed_on")
-    loads = raw_lines.groupBy(F.trunc(landed_on, period)).agg(F.max(landed_on), F.count("*"))
-    loaded = []
-    for first_day, last_day, size in sorted(loads.collect()):
+    loads = sorted(raw_lines.groupBy(F.trunc(landed_on, period)).agg(F.max(landed_on), F.count("*")).collect())
+    if rebuild or not (loads or table.exists()):
+        sizes = {str(first_day): size for first_day, _, size in loads}
+        merge_lines(table, raw_lines, latest_wins=True, rebuild=True, properties={"loads": sizes})
+    for first_day, last_day, size in loads:
         finished = table.properties.get("loads", {})
-        if finished.get(first_day.isoformat()) != size:
+        if finished.get(str(first_day)) != size:
             delivery = raw_lines.where(landed_on.between(first_day, last_day))
-            merge_lines(
-                table, delivery, latest_wins=True, properties={"loads": {**finished, first_day.isoformat(): size}}
-            )
-            loaded.append(first_day)
-    if not table.exists():
-        merge_lines(table, raw_lines, latest_wins=True)
-    return loaded
+            merge_lines(table, delivery, latest_wins=True, properties={"loads": finished | {str(first_day): size}})
 
 
 def restate_month(table: Table, month: date, rates: Mapping[str, float]) -> None:

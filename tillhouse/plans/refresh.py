@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
-from tillhouse.model.feeds import FEEDS, UPDATED_FEEDS, FeedSource
+from tillhouse.model.feeds import CATEGORY, DIMENSION_FEEDS, FEEDS, FeedSource
 from tillhouse.model.landing import Landing, unpack
 from tillhouse.model.layers import (
     BRONZE,
@@ -95,10 +95,13 @@ def rebuild_stale(warehouse: Warehouse, names: Collection[str]) -> None:
 def refresh_dimensions(source: FeedSource, warehouse: Warehouse) -> DataFrame:
     """Merge new deliveries into bronze, carry them to silver and gold, and return the load log.
 
-    The fact table is not written: the view joins it to the new dimensions when it is next read.
+    Missing dimensions are created from the full exports. The fact table is not written: the view joins
+    it to the new dimensions when it is next read.
     """
+    if not _table(warehouse, bronze_name(CATEGORY)).exists():
+        load_bronze(source, warehouse, CATEGORY)
     log = load_deliveries(source, warehouse)
-    rebuild_stale(warehouse, downstream_of(map(bronze_name, UPDATED_FEEDS)))
+    rebuild_stale(warehouse, downstream_of(map(bronze_name, DIMENSION_FEEDS)))
     return log
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import total
+from tillhouse.functions.dates import month_start
+from tillhouse.functions.measures import ratio, total
 from tillhouse.model.shop import open_shop
 from tillhouse.model.view import weighted_transactions
 from tillhouse.operators.dedup import top_per_key
@@ -66,3 +67,47 @@ def unsold_products(spark: SparkSession, shop_dir: str, min_idle_days: int = 90)
         F.coalesce("sale_count", F.lit(0)).alias("sale_count"),
     )
     return products.where((F.col("sale_count") == 0) | (F.col("idle_days") >= min_idle_days))
+
+
+def returns_by_brand(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Units sold and returned per category and brand, and the refunds. A return has a negative quantity."""
+    lines = weighted_transactions(open_shop(spark, shop_dir), "category_name", "brand_code", "brand_name")
+    is_return = F.col("quantity") < 0
+    sold, returned = weighted_total("quantity", where=~is_return), -weighted_total("quantity", where=is_return)
+    return lines.groupBy("category_name", "brand_code", "brand_name").agg(
+        sold.alias("units_sold"),
+        returned.alias("units_returned"),
+        ratio(returned, sold).alias("return_rate"),
+        (-weighted_total("net_amount_sgd", where=is_return)).alias("refunded_sgd"),
+    )
+
+
+def monthly_sales_bridge(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Split each month's change in sales into price and volume effects and products that came or went.
+
+    Over converted lines with a product and a positive quantity. For a product sold in both months, the
+    volume effect is its change in units at the earlier mean price, and the rest is price. So
+    previous_sgd + price_sgd + volume_sgd + gained_sgd - lost_sgd = net_sgd.
+    """
+    months = (
+        open_shop(spark, shop_dir)
+        .fact()
+        .where(F.col("quantity") > 0)
+        .dropna(subset=["product_id", "transaction_date", "net_amount_sgd"])
+        .groupBy("product_id", month_start("transaction_date").alias("month_start"))
+        .agg(F.sum("quantity").alias("units"), F.sum("net_amount_sgd").alias("sales"))
+    )
+    earlier = months.withColumn("month_start", F.add_months("month_start", 1))
+    both = months.join(earlier.toDF(*months.columns[:2], "old_units", "old_sales"), months.columns[:2], "full")
+
+    sales, old_sales = F.col("sales"), F.col("old_sales")
+    volume_effect = (F.col("units") - F.col("old_units")) * (old_sales / F.col("old_units"))
+    bridge = both.groupBy("month_start").agg(
+        total(old_sales).alias("previous_sgd"),
+        total(sales - old_sales - volume_effect).alias("price_sgd"),
+        total(volume_effect).alias("volume_sgd"),
+        total(F.when(old_sales.isNull(), sales)).alias("gained_sgd"),
+        total(F.when(sales.isNull(), old_sales)).alias("lost_sgd"),
+        F.sum(sales).alias("net_sgd"),
+    )
+    return bridge.dropna(subset=["net_sgd"])

@@ -19,6 +19,8 @@ FILES_PER_BATCH = 10_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Unless this is set, the parser takes NUL for an escape character and drops it inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

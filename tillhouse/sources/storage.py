@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 
 from tillhouse.errors import TableError
 
+_RECORD_NAME = "{:010d}.json"
+
 
 class Folder:
     """A folder given by a path or URI. It need not exist yet."""
@@ -31,6 +34,10 @@ class Folder:
         """Whether there is anything at this path."""
         return self._files.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._path_class(self._path, name))
+
     def contains(self, other: Folder) -> bool:
         """Whether ``other`` is this folder or lies below it."""
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
@@ -86,14 +93,19 @@ class Journal:
         self._folder = Folder(spark, path)
 
     def last_number(self) -> int:
-        """The number of the newest record; 0 if there is none."""
-        records = [name for name in self._folder.names() if name.endswith(".json")]
-        return int(records[-1].removesuffix(".json")) if records else 0
+        """The number of the newest record, or 0. Found by bisection, as a stream leaves many to list."""
+        bound = 1
+        while self._has(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=lambda number: not self._has(number))
 
     def read(self, number: int) -> dict[str, Any]:
         """One record."""
-        return self._folder.read_json(f"{number:010d}.json")
+        return self._folder.read_json(_RECORD_NAME.format(number))
 
     def write(self, number: int, record: dict[str, Any]) -> None:
         """Add a record. Fails if the number is taken, which exposes a second writer."""
-        self._folder.create_json(f"{number:010d}.json", record)
+        self._folder.create_json(_RECORD_NAME.format(number), record)
+
+    def _has(self, number: int) -> bool:
+        return self._folder.has(_RECORD_NAME.format(number))

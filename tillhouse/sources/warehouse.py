@@ -33,6 +33,7 @@ _PARTITION_COLUMN = "_part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 _VERSIONS = "_versions"
+_WRITE_ID = re.compile("[0-9a-f]{32}")
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,12 @@ def _partition_label(partition_by: str) -> Column:
     return F.coalesce(F.nullif(F.expr(partition_by).cast("string"), F.lit("")), F.lit(_NULL_PARTITION))
 
 
+def _glob(parent: str, folders: Collection[str]) -> str:
+    """One path that stands for all the given subfolders."""
+    alternatives = ",".join(re.sub("[,}]", r"\\\g<0>", folder) for folder in sorted(folders))
+    return f"{parent}/{{{alternatives}}}" if len(folders) > 1 else f"{parent}/{alternatives}"
+
+
 def merge_layouts(rows: DataFrame, stored: StructType) -> DataFrame:
     """Arrange ``rows`` in the stored column order, with nulls for what they lack and new columns last."""
     incoming = dict(rows.dtypes)
@@ -157,6 +164,10 @@ class Table:
         current = self.version()
         if merge_schema and current.schema:
             rows = merge_layouts(rows, StructType.fromJson(current.schema))
+        if partition_by:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            labelled = rows.withColumn(_PARTITION_COLUMN, _partition_label(partition_by))
+            rows = labelled.hint("rebalance", _PARTITION_COLUMN).drop(_PARTITION_COLUMN)
         written = Version(
             number=current.number + 1,
             schema=rows.schema.toNullable().jsonValue(),
@@ -199,9 +210,7 @@ class Table:
         """Point the table's SQL name at the current version, as every write does for its own session."""
         current = self._published()
         if current.folders:
-            folders = ",".join(sorted(current.folders.values()))
-            glob = f"{self.path}/{{{folders}}}" if len(current.folders) > 1 else f"{self.path}/{folders}"
-            query = f"SELECT * FROM parquet.{quoted(glob)}"
+            query = f"SELECT * FROM parquet.{quoted(_glob(self.path, current.folders.values()))}"
         else:
             nulls = [
                 f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
@@ -216,6 +225,23 @@ class Table:
         filled = replace(version, folders={_WHOLE_TABLE: folder})
         self._publish(version if self._scan(filled).isEmpty() else filled)
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """Folders of failed or superseded writes that none of the last ``keep_versions`` versions needs.
+
+        They are for a retention job to remove while no write is running.
+        """
+        last = self._published().number
+        kept = [self.version(number) for number in range(max(last - keep_versions, 0) + 1, last + 1)]
+        needed = {folder for version in kept for folder in version.folders.values()}
+        partly_needed = {folder.partition("/")[0] for folder in needed}
+        unused = []
+        for write_id in filter(_WRITE_ID.fullmatch, Folder(self.spark, self.path).names()):
+            if write_id not in partly_needed:
+                unused.append(write_id)
+            elif write_id not in needed:
+                unused += [folder for folder in self._partition_folders(write_id).values() if folder not in needed]
+        return [f"{self.path}/{folder}" for folder in unused]
+
     def _published(self, number: int | None = None) -> Version:
         version = self.version(number)
         if not version.number:
@@ -239,13 +265,15 @@ class Table:
         if partition_by is None:
             rows.write.parquet(path)
             return {_WHOLE_TABLE: write_id}
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         labelled = rows.withColumn(_PARTITION_COLUMN, _partition_label(partition_by))
-        labelled.hint("rebalance", _PARTITION_COLUMN).write.partitionBy(_PARTITION_COLUMN).parquet(path)
+        labelled.write.partitionBy(_PARTITION_COLUMN).parquet(path)
+        return self._partition_folders(write_id)
+
+    def _partition_folders(self, write_id: str) -> dict[str, str]:
         prefix = f"{_PARTITION_COLUMN}="
         return {
             unquote(name.removeprefix(prefix)): f"{write_id}/{name}"
-            for name in Folder(self.spark, path).names()
+            for name in Folder(self.spark, f"{self.path}/{write_id}").names()
             if name.startswith(prefix)
         }
 

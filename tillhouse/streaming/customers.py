@@ -10,9 +10,9 @@ from tillhouse.model.gold import dim_customers
 from tillhouse.model.layers import GOLD
 from tillhouse.model.shop import Extract
 from tillhouse.model.silver import clean_customers
-from tillhouse.operators.dedup import dedup, smallest_first
+from tillhouse.operators.dedup import smallest_first
 from tillhouse.plans.deliveries import EXPORT_BATCH
-from tillhouse.plans.keep_best import Rule, merge_best
+from tillhouse.plans.upkeep import Rule, merge_best
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.runner import run
@@ -23,8 +23,7 @@ def merge_customers(table: Table, delivery: DataFrame) -> None:
     # Cleaning fills in missing phones, so ties are settled on a stored copy of the raw one.
     precedence = [F.desc("batch_no"), *smallest_first(["raw_phone", "country_code", "country", "state"])]
     cleaned = clean_customers(delivery.select(*CUSTOMERS.fields, "batch_no", F.col("phone").alias("raw_phone")))
-    current = dim_customers(dedup(cleaned, CUSTOMERS.keys, precedence))
-    merge_best(table, current, Rule("latest customer batch", CUSTOMERS.keys, precedence))
+    merge_best(table, cleaned, Rule("latest customer batch", CUSTOMERS.keys, precedence, dim_customers))
 
 
 def maintain_customers(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -68,24 +68,15 @@ def run(writer: DataStreamWriter, table: Table, every: str | None = None) -> Non
         query.stop()
 
 
-def add_to_totals(
-    table: Table,
-    deltas: DataFrame,
-    keys: Sequence[str],
-    partition_by: str,
-    batch: Batch,
-    properties: Mapping[str, Any] | None = None,
-) -> None:
-    """Add a batch's signed sums to stored totals, once. A group whose ``line_count`` reaches 0 disappears."""
-    if batch.is_applied_to(table):
-        return
-    properties = {**(properties or {}), **batch.properties}
-    if not table.exists():
-        table.replace(deltas, partition_by=partition_by, properties=properties)
-        return
+def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], partition_by: str, batch: Batch) -> None:
+    """Add a batch's sums to the stored totals of the same keys, unless the table already holds the batch."""
     with workspace(table.spark) as save:
-        deltas = save(deltas)
-        touched = table.partitions_of(deltas)
-        sums = [F.sum(name).alias(name) for name in deltas.columns if name not in keys]
-        totals = table.read(touched).unionByName(deltas).groupBy(*keys).agg(*sums)
-        table.replace_partitions(totals.where(F.col("line_count") != 0), touched, properties=properties)
+        # Computed even on a replay, since Spark commits a batch's state only once its rows have been read.
+        increments = save(increments)
+        if not table.exists():
+            table.replace(increments, partition_by=partition_by, properties=batch.properties)
+        elif not batch.is_applied_to(table):
+            touched = table.partitions_of(increments)
+            sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
+            totals = table.read(touched).unionByName(increments).groupBy(*keys).agg(*sums)
+            table.replace_partitions(totals, touched, properties=batch.properties)

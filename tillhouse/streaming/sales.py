@@ -1,4 +1,4 @@
-"""Live sales totals that are updated by each delivery's differences, never recomputed."""
+"""Live sales totals, of which each delivery updates only the months that it reaches."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import hour_start, utc_month_sql
 from tillhouse.functions.measures import total
 from tillhouse.model.feeds import ORDER_ITEMS
-from tillhouse.model.gold import FACT_PARTITION, price_raw_lines
+from tillhouse.model.gold import price_raw_lines
 from tillhouse.model.layers import DIM_CUSTOMERS, DIM_PRODUCTS, GOLD, OPERATIONS
 from tillhouse.model.shop import open_shop
-from tillhouse.operators.joins import Dimension, weighted_star_join, weighted_total
-from tillhouse.operators.merge import SIGN
+from tillhouse.operators.joins import COPIES, Dimension, weighted_star_join, weighted_total
 from tillhouse.plans.fact_loads import merge_lines
 from tillhouse.plans.tables import build_table
+from tillhouse.plans.upkeep import follow_partitions
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.replay import landing_order, replay
@@ -37,10 +37,6 @@ def maintain_hourly_sales(lines: DataFrame, warehouse: Warehouse, every: str | N
 
     def add_new_lines(new_lines: DataFrame, number: int) -> None:
         batch = Batch.running(warehouse.spark, number)
-        if batch.is_applied_to(table):
-            # Spark commits a batch's state only once all of its rows have been read.
-            new_lines.write.format("noop").mode("overwrite").save()
-            return
         hours = (
             price_raw_lines(new_lines)
             .dropna(subset=["transaction_ts"])
@@ -59,34 +55,32 @@ def maintain_hourly_sales(lines: DataFrame, warehouse: Warehouse, every: str | N
     return table.read()
 
 
+def category_region_sales(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines and net sales per day, category and region. Lines without a day, product or customer drop out."""
+    arms = [
+        Dimension("product", products, "product_id", ["category_name"]),
+        Dimension("customer", customers, "customer_id", ["region"]),
+    ]
+    return (
+        weighted_star_join(fact.dropna(subset=["transaction_date"]), arms)
+        .groupBy("transaction_date", "category_name", "region")
+        .agg(F.sum(COPIES).alias("line_count"), weighted_total("net_amount_sgd").alias("net_sgd"))
+    )
+
+
 def maintain_category_region_sales(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
-    """Keep daily sales by category and region from raw order lines and the stored dimensions; return them.
+    """Keep ``category_region_sales`` current from raw order lines and the stored dimensions; return it.
 
-    When a resent line displaces an earlier version, the earlier amount is taken back. It must leave the
-    group that it entered, so the job stays with the versions of the dimensions that it started with.
+    The job keeps the winning version of every line. When a resent line displaces one, the months of both
+    are summed again, which takes the earlier amount back even if the line moved to another group.
     """
     totals = warehouse.table(GOLD, "category_region_sales")
     counted_lines = warehouse.table(OPERATIONS, "category_region_lines")
-    versions = totals.properties.get("dimensions") or {
-        name: warehouse.table(GOLD, name).version().number for name in (DIM_PRODUCTS, DIM_CUSTOMERS)
-    }
-    pinned = {name: warehouse.table(GOLD, name).read(version=number) for name, number in versions.items()}
-    arms = [
-        Dimension("product", pinned[DIM_PRODUCTS], "product_id", ["category_name"]),
-        Dimension("customer", pinned[DIM_CUSTOMERS], "customer_id", ["region"]),
-    ]
-    groups = ["transaction_date", "category_name", "region"]
-
-    def apply_delivery(delivery: DataFrame, number: int) -> None:
-        def add_changes(changes: DataFrame) -> None:
-            dated = changes.dropna(subset=["transaction_date"])
-            signed = dated.withColumn("amount", F.col(SIGN) * F.col("net_amount_sgd"))
-            sums = [weighted_total(SIGN).alias("line_count"), weighted_total("amount").alias("net_sgd")]
-            deltas = weighted_star_join(signed, arms).groupBy(*groups).agg(*sums)
-            batch = Batch.running(warehouse.spark, number)
-            add_to_totals(totals, deltas, groups, FACT_PARTITION, batch, {"dimensions": versions})
-
-        merge_lines(counted_lines, delivery, latest_wins=False, on_changes=add_changes)
+    dimensions = [warehouse.table(GOLD, DIM_PRODUCTS), warehouse.table(GOLD, DIM_CUSTOMERS)]
+
+    def apply_delivery(delivery: DataFrame, _number: int) -> None:
+        merge_lines(counted_lines, delivery, latest_wins=False)
+        follow_partitions(totals, counted_lines, category_region_sales, dimensions)
 
     run(lines.select(*ORDER_ITEMS.fields).writeStream.foreachBatch(apply_delivery), totals, every)
     return totals.read()

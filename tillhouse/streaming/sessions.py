@@ -19,6 +19,7 @@ from tillhouse.model.shop import open_shop
 from tillhouse.model.silver import order_item_rules
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.sessions import sessionize
+from tillhouse.plans.upkeep import follow_partitions
 from tillhouse.sources.scratch import workspace
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.replay import landing_order, replay
@@ -49,32 +50,33 @@ def _months_in_reach(members: Table, events: DataFrame, gap: timedelta) -> set[s
     return members.partitions_of(members.read().where(near).unionByName(events))
 
 
-def merge_into_sessions(sessions: Table, members: Table, lines: DataFrame, gap: timedelta = SESSION_GAP) -> None:
-    """Add raw order lines to the stored sessions, regrouping only their customers in the months in reach.
+def merge_into_sessions(members: Table, lines: DataFrame, gap: timedelta = SESSION_GAP) -> None:
+    """Add raw order lines to the table of session orders. Adding a line again changes nothing.
 
-    ``members`` is published last and merging is idempotent, so a failed attempt can simply be repeated.
+    Only the months in reach are rewritten, and within them only the lines' customers are regrouped.
     """
     with workspace(members.spark) as save:
         events = save(_events(lines))
         if not members.exists():
-            merged = save(sessionize(events, ["customer_id"], gap).distinct())
-            sessions.replace(_count_orders(merged), partition_by=_PARTITION)
-            members.replace(merged, partition_by=_PARTITION)
+            members.replace(sessionize(events, ["customer_id"], gap).distinct(), partition_by=_PARTITION)
             return
         touched = _months_in_reach(members, events, gap)
         stored, customers = members.read(touched), events.select("customer_id").distinct()
         affected = skew_safe_join(stored, customers, ["customer_id"], "left_semi")
+        others = skew_safe_join(stored, customers, ["customer_id"], "left_anti")
         regrouped = sessionize(affected.unionByName(events), ["customer_id"], gap).distinct()
-        merged = save(regrouped.unionByName(skew_safe_join(stored, customers, ["customer_id"], "left_anti")))
-        sessions.replace_partitions(_count_orders(merged), touched)
-        members.replace_partitions(merged, touched)
+        members.replace_partitions(regrouped.unionByName(others), touched)
 
 
 def maintain_sessions(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
     """Keep one row per customer and session, open ones included, and return them."""
     sessions, members = warehouse.table(GOLD, "customer_sessions"), warehouse.table(OPERATIONS, "session_orders")
-    writer = lines.writeStream.foreachBatch(lambda delivery, _: merge_into_sessions(sessions, members, delivery))
-    run(writer, sessions, every)
+
+    def apply_delivery(delivery: DataFrame, _number: int) -> None:
+        merge_into_sessions(members, delivery)
+        follow_partitions(sessions, members, _count_orders)
+
+    run(lines.writeStream.foreachBatch(apply_delivery), sessions, every)
     return sessions.read()
 
 
