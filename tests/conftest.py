@@ -32,7 +32,7 @@ def samples() -> Path:
 
 @pytest.fixture(scope="session")
 def sample_dir(samples) -> str:
-    """An extract large enough to judge estimates and models on."""
+    """An extract large enough to test estimates and models on."""
     return str(samples / "sf0.01")
 
 

@@ -30,11 +30,8 @@ def _order_lines() -> list[dict]:
         for field, values in ODD_FIELDS.items()
         for number, value in enumerate(values, start=1)
     ]
-    odd_keys = [
-        line(order_id, item_seq, **known, quantity=quantity)
-        for order_id, item_seq in [(None, None), (None, "1"), ("k", None), ("k", "1"), ("k", "01"), ("k", "5"), ("", "")]
-        for quantity in (None, "3", "1")
-    ]
+    keys = [(None, None), (None, "1"), ("k", None), ("k", "1"), ("k", "01"), ("k", "5"), ("", "")]
+    odd_keys = [line(*key, **known, quantity=quantity) for key in keys for quantity in (None, "3", "1")]
     moved = [
         line("moved", **known, dt="2025-06-30", landed_on=date(2024, 11, 1)),
         line("moved", **known, dt="2024-10-05", landed_on=date(2025, 4, 1)),

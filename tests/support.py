@@ -17,7 +17,7 @@ from tillhouse.model.gold import price_raw_lines
 from tillhouse.sources.lookups import literal_table
 from tillhouse.sources.warehouse import Table
 
-ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "float": pa.float32(), "date": pa.date32()}
+ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "float": "float32", "date": "date32"}
 EXTRACT_TABLES = {
     **{f"raw_{feed.name}": feed.types for feed in FEEDS},
     **{feed.updates: {**feed.types, "batch_no": "int"} for feed in UPDATED_FEEDS},

@@ -6,7 +6,7 @@ from tests.support import assert_rows, by_sql, connect
 from tillhouse.audits import cleaning, feeds, labels, loads, star
 from tillhouse.crosscheck import sql_for
 from tillhouse.learning import demand
-from tillhouse.model.feeds import FEEDS
+from tillhouse.model.feeds import FEEDS, UPDATED_FEEDS
 from tillhouse.plans import bronze, deliveries, fact_loads, history, quarantine, refresh, tables
 from tillhouse.reports import baskets, customers, lines, products, sales
 from tillhouse.streaming.customers import stream_customer_upsert
@@ -143,9 +143,9 @@ def test_incremental_refresh_agrees_with_the_view_before_and_after_the_merges(sp
         return {row[:3]: row[3:] for row in rows}
 
     before = reported()
-    for feed, load in {"brands": "upsert", "products": "upsert", "customers": "upsert", "calendar": "insert_new"}.items():
-        merged = sql_for(f"bronze_{feed}_{load}")
-        connection.sql(f"CREATE OR REPLACE TABLE raw_{feed} AS SELECT * EXCLUDE (batch_no) FROM ({merged})")
+    for feed in UPDATED_FEEDS:
+        merged = sql_for(f"bronze_{feed.name}_{'insert_new' if feed.insert_only else 'upsert'}")
+        connection.sql(f"CREATE OR REPLACE TABLE raw_{feed.name} AS SELECT * EXCLUDE (batch_no) FROM ({merged})")
     after = reported()
 
     assert before != after

@@ -40,7 +40,8 @@ def test_character_filters(check):
 
 
 def test_recode_matches_whole_values_and_does_not_chain(check):
-    check(lambda value: text.recode(value, {"a": "b", "b": "c"}), {"a": "b", "b": "c", "A": "A", "aa": "aa", None: None})
+    cases = {"a": "b", "b": "c", "A": "A", "aa": "aa", None: None}
+    check(lambda value: text.recode(value, {"a": "b", "b": "c"}), cases)
 
 
 def test_flags(check):
@@ -136,6 +137,7 @@ def test_amounts_follow_the_order_of_floating_point_operations(spark):
 
 
 def test_measures(spark):
-    rows = literal_table(spark, [("a", None), ("a", None), ("b", 1), ("b", None), ("c", 2), ("c", 2)], "k string, v int")
+    values = [("a", None), ("a", None), ("b", 1), ("b", None), ("c", 2), ("c", 2)]
+    rows = literal_table(spark, values, "k string, v int")
     measured = rows.groupBy("k").agg(total("v"), ratio(F.lit(1), total("v")), varies("v"))
     assert_rows(measured, [("a", 0, None, False), ("b", 1, 1.0, True), ("c", 4, 0.25, False)])

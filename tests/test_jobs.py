@@ -13,6 +13,7 @@ from tillhouse.model.feeds import BRANDS, CUSTOMERS, FEEDS, ORDER_ITEMS
 from tillhouse.model.landing import Landing, unpack
 from tillhouse.model.layers import BRONZE, BUILDS, DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT, GOLD, SILVER
 from tillhouse.model.shop import Extract
+from tillhouse.model.view import VIEW
 from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.deliveries import load_deliveries, load_feed
 from tillhouse.plans.fact_loads import RATES_WITH_EURO, load_lines, restate_month
@@ -101,7 +102,7 @@ def test_a_failed_refresh_resumes_in_a_fresh_catalog_and_a_finished_one_starts_o
     refresh(landing, restarted, resume=True)
     resumed = rows_of(inventory(restarted))
     assert set(versions(restarted).values()) == {1}
-    assert {row for row in resumed if row[-1] == 2} == {(FACT, GOLD, 2, 248, 2), ("fact_transactions_denorm", GOLD, 1, 124, 2)}
+    assert {row for row in resumed if row[-1] == 2} == {(FACT, GOLD, 2, 248, 2), (VIEW, GOLD, 1, 124, 2)}
 
     refresh(landing, restarted, resume=True)
     assert set(versions(restarted).values()) == {2}

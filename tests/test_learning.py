@@ -34,7 +34,7 @@ def test_segments_explain_most_of_the_spread(spark, sample_dir):
 
 
 def test_identical_customers_share_a_segment(spark):
-    customers = literal_table(spark, [(3, 1, -5), (3, 1, 0)] * 3, "recency_days int, order_count bigint, net_sgd bigint")
+    customers = literal_table(spark, [(3, 1, -5), (3, 1, 0)] * 3, "recency_days int, order_count int, net_sgd int")
     assert_rows(segment(customers).select("segment").distinct(), [(0,)])
 
 
@@ -66,7 +66,8 @@ def test_too_short_a_history_gives_even_odds(spark):
 
 def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, sample_dir):
     owned, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
-    for row in by_sql(sample_dir, "gold_fact_order_items", "SELECT customer_id, product_id, transaction_date FROM result"):
+    purchases = "SELECT customer_id, product_id, transaction_date FROM result"
+    for row in by_sql(sample_dir, "gold_fact_order_items", purchases):
         if None not in row:
             (owned if row[2] < AUGUST else later)[row[0]].add(row[1])
     for row in sorted(product_recommendations(spark, sample_dir).collect()):
@@ -107,7 +108,7 @@ def test_recommendations_equal_those_of_scoring_the_whole_catalog(spark):
 
 def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     by_day = "SELECT category_name, transaction_date, coalesce(sum(quantity), 0) FROM result GROUP BY ALL"
-    sold = Counter({(category, day): units for category, day, units in by_sql(sample_dir, "transactions_denorm", by_day)})
+    sold = Counter({row[:2]: row[2] for row in by_sql(sample_dir, "transactions_denorm", by_day)})
     cutoff, found = date(2025, 8, 18), rows_of(category_demand_forecast(spark, sample_dir))
     assert len(found) == 28 * len({category for category, day in sold if day < cutoff})
 
@@ -173,7 +174,11 @@ def test_planted_anomalies_score_highest_and_are_explained(spark):
         for number in range(600)
     ]
     typical = {"order_ts": "2025-03-09 15:00:00"}
-    planted = [line("value", **typical, unit_price="90000"), line("discount", **typical, discount_pct="85"), line("timing")]
+    planted = [
+        line("value", **typical, unit_price="90000"),
+        line("discount", **typical, discount_pct="85"),
+        line("timing", order_ts="2025-03-09 02:30:00"),
+    ]
     scored = score_orders(fact_frame(spark, [*usual, *planted, line("blank", order_ts=None, quantity=None)]))
     assert_rows(
         scored.where("is_suspicious").select("transaction_id", "main_factor"),
@@ -195,7 +200,8 @@ def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_who_uses_a_coupon(sp
         coupon = chance.choice([None, "works", "idle"] if habit == 700 else [None, None, None, "works"])
         for day, code in (("2025-01-10", None), ("2025-03-10", coupon)):
             price = str(habit + chance.randint(-10, 10) + (40 if code == "works" else 0))
-            lines.append(line(f"{number} {day}", **plain, customer_id=str(number), dt=day, coupon_code=code, unit_price=price))
+            order = {"customer_id": str(number), "dt": day, "coupon_code": code, "unit_price": price}
+            lines.append(line(f"{number} {day}", **plain, **order))
     lines.append(line("alone", dt="2026-01-01", coupon_code="unmatched"))
 
     customers = literal_table(spark, [], "customer_id string, country string")

@@ -19,7 +19,7 @@ def shop(spark, tmp_path):
 
 
 def test_lines_are_told_apart_and_ranked_by_raw_text(shop):
-    lines = [line("7", "1", quantity="9"), line("7", "1", quantity="10"), line("7", "1", quantity=None), line("7", "01")]
+    lines = [line("7", "1", quantity=quantity) for quantity in ("9", "10", None)] + [line("7", "01")]
     assert_rows(shop(raw_order_items=lines).fact().select("seq_no", "quantity"), [(1, 10), (1, 2)])
 
 

@@ -20,6 +20,8 @@ from tillhouse.operators.sessions import sessionize
 from tillhouse.operators.spelling import suggest_spellings
 from tillhouse.sources.lookups import literal_table
 
+LABEL_COUNTS = "column_name string, label string, row_count bigint"
+
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
@@ -81,7 +83,8 @@ def test_key_verdicts_treat_null_as_a_value(spark):
 
 def test_profile_counts_code_points_and_one_nan_and_one_zero(spark):
     nan = float("nan")
-    rows = literal_table(spark, [("😀é", 0.0), ("", -0.0), (None, nan), ("", nan), (None, None)], "name string, x float")
+    values = [("😀é", 0.0), ("", -0.0), (None, nan), ("", nan), (None, None)]
+    rows = literal_table(spark, values, "name string, x float")
     assert_rows(profile(rows), [("name", 1, "string", 5, 2, 2, 2), ("x", 2, "float", 5, 1, 2, None)])
     assert_rows(profile(rows.limit(0)), [("name", 1, "string", 0, 0, 0, None), ("x", 2, "float", 0, 0, 0, None)])
     assert_rows(null_counts(rows, rows.columns), [("name", 2), ("x", 1)])
@@ -139,13 +142,13 @@ def test_spelling_suggestions_agree_with_comparing_all_pairs(spark, chance):
             expected.append((column, label, count, min(candidates)[1], -min(candidates)[0]))
     rows = [(*key, count) for key, count in counts.items()] + [("one", None, 99)]
     assert len(expected) > 50
-    assert_rows(suggest_spellings(literal_table(spark, rows, "column_name string, label string, row_count bigint")), expected)
+    assert_rows(suggest_spellings(literal_table(spark, rows, LABEL_COUNTS)), expected)
 
 
 def test_long_labels_are_compared_to_their_last_character(spark):
     stem = "long text " * 300
     rows = [("c", stem + "ab", 4), ("c", stem + "a", 1), ("c", stem + "ba", 1)]
-    found = suggest_spellings(literal_table(spark, rows, "column_name string, label string, row_count bigint"))
+    found = suggest_spellings(literal_table(spark, rows, LABEL_COUNTS))
     assert_rows(found, [("c", stem + "a", 1, stem + "ab", 4)])
 
 
@@ -161,7 +164,9 @@ def contents_of(spark, baskets):
 
 
 def subsets_in(baskets, sizes, at_least):
-    found = Counter(each for items in baskets.values() for size in sizes for each in itertools.combinations(items, size))
+    found = Counter()
+    for items, size in itertools.product(baskets.values(), sizes):
+        found.update(itertools.combinations(items, size))
     return {subset: count for subset, count in found.items() if count >= at_least}
 
 
@@ -199,8 +204,8 @@ def test_pagerank_agrees_with_plain_iteration(spark):
     scores = dict.fromkeys(weights, 1 / 6)
     for _ in range(6):
         scores = {
-            node: 0.15 / 6 + 0.85 * sum(scores[other] * weight / strength[other] for other, weight in neighbours.items())
-            for node, neighbours in weights.items()
+            node: 0.15 / 6 + 0.85 * sum(scores[other] * weight / strength[other] for other, weight in near.items())
+            for node, near in weights.items()
         }
     ranked = pagerank(literal_table(spark, links, "src string, dst string, weight bigint"), iterations=6)
     assert_rows(ranked, [(node, len(weights[node]), strength[node], scores[node]) for node in weights])
@@ -219,5 +224,6 @@ def test_sessions_agree_with_a_walk_through_time(spark, chance):
 
     bounds = ["session_start", "session_end"]
     frame = literal_table(spark, spans, "key string, session_start int, session_end int")
-    found = sessionize(frame.withColumns({name: F.timestamp_seconds(name) for name in bounds}), ["key"], timedelta(seconds=10))
+    timed = frame.withColumns({name: F.timestamp_seconds(name) for name in bounds})
+    found = sessionize(timed, ["key"], timedelta(seconds=10))
     assert_rows(found.groupBy("key", *map(F.unix_seconds, bounds)).count(), [session.values() for session in sessions])

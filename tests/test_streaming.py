@@ -43,7 +43,8 @@ def test_bronze_takes_each_file_once_and_keeps_repeated_rows(spark, deliver, war
     assert append_to_bronze(deliver(line("1"), line("1")), warehouse).count() == 2
     assert append_to_bronze(deliver(), warehouse).count() == 2
     append_to_bronze(deliver(line(None)), warehouse)
-    assert_rows(spark.table(f"{warehouse.namespace}_bronze.brz_order_items").select("order_id"), [("1",), ("1",), (None,)])
+    bronze = spark.table(f"{warehouse.namespace}_bronze.brz_order_items")
+    assert_rows(bronze.select("order_id"), [("1",), ("1",), (None,)])
 
 
 def test_the_fact_keeps_the_smallest_version_whenever_it_arrives(deliver, warehouse):

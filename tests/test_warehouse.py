@@ -104,7 +104,8 @@ def test_an_empty_table_keeps_its_columns(spark, table, things, partition_by):
 
 def test_another_namespace_finds_the_tables_under_an_awkward_root(spark, tmp_path, things):
     root = f"{tmp_path}/the shop's data"
-    Warehouse(spark, root, "first_look").table("gold", "things").replace(things(("a", 1), ("b", 2)), partition_by="kind")
+    table = Warehouse(spark, root, "first_look").table("gold", "things")
+    table.replace(things(("a", 1), ("b", 2)), partition_by="kind")
     (found,) = Warehouse(spark, root, "second_look").tables()
     found.register()
     assert_rows(spark.table("second_look_gold.things"), [("a", 1), ("b", 2)])

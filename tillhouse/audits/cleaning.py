@@ -40,8 +40,8 @@ def value_shapes(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     Per shape it counts the rows and those that the rule makes null, and shows the smallest value.
     """
     cells = [
-        F.struct(F.lit(field).alias("field_name"), F.col(field).cast("string").alias("raw"), rule.isNull().alias("lost"))
-        for field, rule in rules.items()
+        F.struct(F.lit(name).alias("field_name"), F.col(name).cast("string").alias("raw"), rule.isNull().alias("lost"))
+        for name, rule in rules.items()
     ]
     values = key_counts(rows.select(F.inline(F.array(*cells))).dropna(subset=["raw"]), ["field_name", "raw", "lost"])
     shape = F.regexp_replace(F.regexp_replace("raw", r"\p{L}+", "a"), "[0-9]+", "9")

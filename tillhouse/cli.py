@@ -120,6 +120,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.query)
 
 
+def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the data folders that no recent table version needs, one per line. Nothing is removed."""
+    for table in _warehouse(spark, args).tables():
+        for folder in table.unused_folders(args.keep_versions):
+            print(folder)
+
+
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
@@ -181,6 +188,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("sql", _sql, warehouse, output)
     command.add_argument("query")
+
+    command = add("unused-folders", _unused_folders, warehouse)
+    command.add_argument("--keep-versions", type=int, default=2, help="versions that must stay readable (default: 2)")
     return parser
 
 

@@ -49,7 +49,7 @@ def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Small-star step: point each node and its smaller neighbours at the smallest of them."""
     smallest = edges.groupBy("src").agg(F.min("dst").alias("smallest"))
     mover = F.when(F.col("dst") == F.col("smallest"), F.col("src")).otherwise(F.col("dst"))
-    return skew_safe_join(edges, smallest, ["src"]).select(mover.alias("src"), F.col("smallest").alias("dst")).distinct()
+    return skew_safe_join(edges, smallest, ["src"]).select(mover, "smallest").toDF("src", "dst").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -107,9 +107,8 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int, tile_siz
     levels = []
     for _ in range(2, max_size + 1):
         extended = skew_safe_join(skew_safe_join(occurrences, steps, ["last"]), contents, _MEMBERSHIP, "left_semi")
-        extended = materialize(
-            extended.select("basket", F.array_append("items", F.col("item")).alias("items"), F.col("item").alias("last"))
-        )
+        longer = F.array_append("items", F.col("item"))
+        extended = materialize(extended.select("basket", longer.alias("items"), F.col("item").alias("last")))
         level = extended.groupBy("items").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
         levels.append(level)
         occurrences = skew_safe_join(extended, level, ["items"], "left_semi")

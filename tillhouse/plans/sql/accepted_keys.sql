@@ -1,7 +1,8 @@
 -- The delivered keys of the steps that are not refused. A step is refused if it repeats a key of an
 -- accepted earlier one. first_step and first_rows tell when, and how often, a key entered the table.
 WITH RECURSIVE clashes AS (
-    SELECT steps.feed, steps.step, coalesce(list(DISTINCT earlier.step) FILTER (earlier.step IS NOT NULL), []) AS with_steps
+    SELECT steps.feed, steps.step,
+           coalesce(list(DISTINCT earlier.step) FILTER (earlier.step IS NOT NULL), []) AS with_steps
     FROM delivered_keys AS steps
     LEFT JOIN delivered_keys AS earlier
            ON earlier.feed = steps.feed AND earlier.step < steps.step

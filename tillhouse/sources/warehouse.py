@@ -230,6 +230,8 @@ class Table:
 
         They are for a retention job to remove while no write is running.
         """
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept")
         last = self._published().number
         kept = [self.version(number) for number in range(max(last - keep_versions, 0) + 1, last + 1)]
         needed = {folder for version in kept for folder in version.folders.values()}
