@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support import assert_rows, line, lines_frame, write_extract
-from tillhouse.audits.cleaning import field_format_audit, nulls_before_and_after
+from tillhouse.audits.cleaning import cleaning_rule_effects, field_format_audit, nulls_before_and_after
 from tillhouse.audits.feeds import table_profile
 from tillhouse.model import gold, silver
 from tillhouse.model.layers import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, downstream_of
@@ -92,6 +92,11 @@ def test_a_change_reaches_only_the_tables_built_from_it():
 def test_audits_show_what_cleaning_does_to_a_field(spark, tmp_path):
     prices = ["$5.50", "$12.25", "1,200.00", "TBD", None]
     folder = write_extract(tmp_path, raw_order_items=[line(unit_price=price) for price in prices])
+    assert {
+        ("order_items", "unit_price", "$5.50", "5.5", 1),
+        ("order_items", "unit_price", None, None, 1),
+        ("order_items", "order_ts", "2025-03-09 02:30:00", "2025-03-09 02:30:00", 5),
+    } < set(cleaning_rule_effects(spark, folder).collect())
     assert_rows(
         field_format_audit(spark, folder).where("field_name = 'unit_price'").drop("feed", "field_name"),
         [("$9.9", 2, 0, "$12.25"), ("9,9.9", 1, 1, "1,200.00"), ("a", 1, 1, "TBD")],

@@ -13,7 +13,7 @@ from tests.support import assert_rows
 from tillhouse.operators.dedup import dedup
 from tillhouse.operators.graph import connected_components, pagerank
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
-from tillhouse.operators.joins import Dimension, enrich, skew_safe_join, star_join, weighted_star_join
+from tillhouse.operators.joins import Dimension, enrich, left_join_many, skew_safe_join, star_join, weighted_star_join
 from tillhouse.operators.quality import key_verdict, null_counts, profile
 from tillhouse.operators.running import lower_medians, running_totals
 from tillhouse.operators.sessions import sessionize
@@ -49,6 +49,13 @@ def test_a_skew_safe_join_gives_the_rows_of_a_plain_one(spark, how):
     assert_rows(skew_safe_join(left, right, ["key"], how), left.join(right, "key", how).collect())
 
 
+@pytest.mark.parametrize("crowded_rows", [1, 100])
+def test_a_left_join_gives_the_same_rows_whether_or_not_the_right_side_is_crowded(spark, crowded_rows):
+    left = literal_table(spark, [("a", 1), ("b", 2), ("b", 3), (None, 4), (None, 5)], "key string, mine int")
+    right = literal_table(spark, [("a", 6), ("a", 6), ("a", None), (None, 8), ("c", 9)], "key string, theirs int")
+    assert_rows(left_join_many(left, right, ["key"], crowded_rows), left.join(right, "key", "left").collect())
+
+
 def test_join_keys_of_different_types_are_refused_since_their_hashes_differ(spark):
     with pytest.raises(TypeError, match="same type"):
         skew_safe_join(spark.range(1), literal_table(spark, [(0,)], "id int"), ["id"])

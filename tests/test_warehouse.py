@@ -127,8 +127,8 @@ def test_a_journal_finds_its_last_record_and_refuses_a_second_writer(spark, tmp_
 
 
 def test_sql_text_sees_its_inputs_only_while_it_runs(spark, table, things):
-    stored = create_table_as(table, "SELECT sum(amount) AS all_of_it FROM stock", stock=things(("a", 1), ("b", 2)))
-    assert_rows(stored, [(3,)])
+    query = "WITH kept AS (SELECT * FROM stock WHERE kind RLIKE '^.{1}$') SELECT sum(amount) AS all_of_it FROM kept;"
+    assert_rows(create_table_as(table, query, stock=things(("a", 1), ("b", 2), ("cc", 4))), [(3,)])
     assert not spark.catalog.tableExists("stock")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import utc_clock_sql
 from tillhouse.functions.measures import total
 from tillhouse.functions.money import currency_code, rate_of
 from tillhouse.model.feeds import FEEDS
@@ -34,28 +35,41 @@ def nulls_before_and_after(spark: SparkSession, shop_dir: str) -> DataFrame:
     return stack(counts, "feed")
 
 
-def value_shapes(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Group each ruled field's non-null values by ``shape``: a run of digits reads 9, a run of letters a.
+def rule_effects(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Every distinct ``raw_value`` of each ruled field with its ``cleaned_value``, both as text, and its rows."""
+    types = dict(rows.withColumns(dict(rules)).dtypes)
+    cleaned = rows.withColumns({f"_cleaned_{name}": rule for name, rule in rules.items()})
 
-    Per shape it counts the rows and those that the rule makes null, and shows the smallest value.
-    """
-    cells = [
-        F.struct(F.lit(name).alias("field_name"), F.col(name).cast("string").alias("raw"), rule.isNull().alias("lost"))
-        for name, rule in rules.items()
-    ]
-    values = key_counts(rows.select(F.inline(F.array(*cells))).dropna(subset=["raw"]), ["field_name", "raw", "lost"])
-    shape = F.regexp_replace(F.regexp_replace("raw", r"\p{L}+", "a"), "[0-9]+", "9")
-    return values.groupBy("field_name", shape.alias("shape")).agg(
-        F.sum("row_count").alias("row_count"),
-        total(F.when(F.col("lost"), F.col("row_count"))).alias("unreadable_rows"),
-        F.min("raw").alias("example"),
-    )
+    def cell(name: str) -> Column:
+        after = utc_clock_sql(f"_cleaned_{name}") if types[name] == "timestamp" else f"_cleaned_{name}"
+        return F.struct(
+            F.lit(name).alias("field_name"),
+            F.col(name).cast("string").alias("raw_value"),
+            F.expr(after).cast("string").alias("cleaned_value"),
+        )
 
+    cells = cleaned.select(F.inline(F.array(*map(cell, rules))))
+    return key_counts(cells, cells.columns)
 
-def field_format_audit(spark: SparkSession, shop_dir: str) -> DataFrame:
-    """List the formats in which each cleaned field arrives, such as $9.9 or 9,9.9, and which cannot be read."""
+
+def cleaning_rule_effects(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Show what every cleaning rule makes of each value that the feeds hold, over all delivered rows."""
     shop = open_shop(spark, shop_dir)
-    return stack({feed.name: value_shapes(shop.raw(feed), FIELD_RULES[feed]()) for feed in FEEDS}, "feed")
+    return stack({feed.name: rule_effects(shop.raw(feed), FIELD_RULES[feed]()) for feed in FEEDS}, "feed")
+
+
+def field_format_audit(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """List the formats in which each cleaned field arrives, and how many rows of each cannot be read.
+
+    In a ``shape`` such as $9.9 or 9,9 a, a run of digits reads 9 and a run of letters a.
+    """
+    shape = F.regexp_replace(F.regexp_replace("raw_value", r"\p{L}+", "a"), "[0-9]+", "9")
+    values = cleaning_rule_effects(spark, shop_dir).dropna(subset=["raw_value"])
+    return values.groupBy("feed", "field_name", shape.alias("shape")).agg(
+        F.sum("row_count").alias("row_count"),
+        total(F.when(F.col("cleaned_value").isNull(), F.col("row_count"))).alias("unreadable_rows"),
+        F.min("raw_value").alias("example"),
+    )
 
 
 def lookup_gaps(spark: SparkSession, shop_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from tillhouse.sources.warehouse import Table, Warehouse
 
 def changes_since(table: Table, feed: Feed, version: int) -> DataFrame:
     """What became of each non-null key of a bronze dimension since an earlier version of its table."""
-    columns = [*feed.fields, *feed.lineage]
+    columns = list(feed.bronze_columns)
     before, after = table.read(version=version).select(*columns), table.read().select(*columns)
-    return diff_snapshots(before, after, feed.keys, feed.lineage).dropna(subset=list(feed.keys))
+    return diff_snapshots(before, after, feed.keys, list(feed.lineage)).dropna(subset=list(feed.keys))
 
 
 def merge_change_audit(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def overwrite_versus_merge(spark: SparkSession, extract_dir: str) -> DataFrame:
         overwritten = warehouse.table(BRONZE, f"{feed.name}_overwritten")
         merged = warehouse.table(BRONZE, f"{feed.name}_merged")
         for batch_no, rows in ((EXPORT_BATCH, extract.export(feed)), (number, extract.batch(feed, number))):
-            overwritten.replace(rows)
+            overwritten.replace(feed.as_bronze(rows))
             create_or_merge(merged, feed, rows, batch_no)
         return feed.name, compare_tables(overwritten.read(), merged.read(), feed.fields)
 

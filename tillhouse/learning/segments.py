@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +10,34 @@ from pyspark.sql import functions as F
 from tillhouse.learning.features import log_scale, standardized
 from tillhouse.model.shop import open_shop
 from tillhouse.reports.customers import lifetime_values
+from tillhouse.session import run_together
+from tillhouse.sources.scratch import materialize
 
 MEASURES = ("recency_days", "order_count", "net_sgd")
+CELLS_PER_DEVIATION = 10
+RESTARTS = 4
 
 
 def segment(customers: DataFrame, count: int = 5, seed: int = 42) -> DataFrame:
-    """Add each customer's ``segment``, one of at most ``count``, numbered from 0 by rising typical spend."""
-    if customers.isEmpty():
+    """Add each customer's ``segment``, one of at most ``count``, numbered from 0 by rising typical spend.
+
+    One pass condenses the customers into the weighted centroids of a fine grid, so the iterations cost
+    the same for any number of them. The best of several starts is kept, since a single one may spend a
+    whole segment on an outlier such as the guest account.
+    """
+    features = standardized(customers, {name: log_scale(name) for name in MEASURES}).values()
+    grid = customers.groupBy(F.array(*[F.floor(feature * CELLS_PER_DEVIATION) for feature in features]).alias("cell"))
+    centroid = array_to_vector(F.array(*map(F.avg, features)))
+    cells = materialize(grid.agg(centroid.alias("features"), F.count("*").alias("customers")).orderBy("cell"))
+    if cells.count() < 2:
         return customers.withColumn("segment", F.lit(0))
-    features = standardized(customers, {name: log_scale(name) for name in MEASURES})
-    points = customers.withColumn("features", array_to_vector(F.array(*features.values())))
-    model = KMeans(k=count, seed=seed, tol=0.01).fit(points)
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=count, seed=seed + start, weightCol="customers", initMode="random", tol=0.02).fit(cells)
+
+    models = run_together(customers.sparkSession, fit, range(RESTARTS))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
+    points = customers.withColumn("features", array_to_vector(F.array(*features)))
 
     spend = [centre[MEASURES.index("net_sgd")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)

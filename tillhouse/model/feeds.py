@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.sources.lineage import with_source_file, with_timestamp
+from tillhouse.sources.lineage import INGESTED_AT, SOURCE_FILE
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
-    """A feed's layout, intended key, landing subfolder and the names of its lineage columns."""
+    """A feed's layout, intended key and landing subfolder.
+
+    ``lineage`` maps the further columns of its bronze table to what the source calls them, and
+    ``updates`` names the extract's table of later deliveries, if it gets any.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...]
     folder: str
-    source_column: str = "file_name"
-    loaded_column: str = "ingest_timestamp"
-    load_time_first: bool = False
+    lineage: Mapping[str, str]
     updates: str | None = None
     insert_only: bool = False
 
@@ -40,19 +44,20 @@ class Feed:
         return [name for name in self.fields if name not in self.keys]
 
     @property
-    def lineage(self) -> list[str]:
-        """The two columns that loading appends, in table order."""
-        columns = [self.source_column, self.loaded_column]
-        return columns[::-1] if self.load_time_first else columns
+    def bronze_columns(self) -> dict[str, str]:
+        """Each column of the bronze table, in order, with the source column that fills it."""
+        return {**{name: name for name in self.fields}, **self.lineage}
 
-    def stamp(self, scan: DataFrame) -> DataFrame:
-        """The fields of a file scan, followed by each row's source file and the load time."""
-        stamped = with_timestamp(with_source_file(scan, self.source_column), self.loaded_column)
-        return stamped.select(*self.fields, *self.lineage)
+    def as_bronze(self, rows: DataFrame) -> DataFrame:
+        """Source rows under the bronze table's column names."""
+        return rows.select(*[F.col(source).alias(name) for name, source in self.bronze_columns.items()])
 
 
 class FeedSource(Protocol):
-    """What loads read from: a landing area of CSV files, or an extract. Rows come with lineage."""
+    """What loads read from: a landing area of CSV files, or an extract.
+
+    Rows come with ``_source_file`` and ``ingested_at``, and order lines with ``landed_on`` too.
+    """
 
     def export(self, feed: Feed) -> DataFrame:
         """A feed's full export."""
@@ -69,8 +74,7 @@ BRANDS = Feed(
     schema="brand_code string, brand_name string, category_code string",
     keys=("brand_code",),
     folder="brands",
-    source_column="_source_file",
-    loaded_column="ingested_at",
+    lineage={"_source_file": SOURCE_FILE, "ingested_at": INGESTED_AT},
     updates="brand_updates",
 )
 CATEGORY = Feed(
@@ -78,9 +82,7 @@ CATEGORY = Feed(
     schema="category_code string, category_name string",
     keys=("category_code",),
     folder="category",
-    source_column="_source_file",
-    loaded_column="_ingested_at",
-    load_time_first=True,
+    lineage={"_ingested_at": INGESTED_AT, "_source_file": SOURCE_FILE},
 )
 PRODUCTS = Feed(
     name="products",
@@ -91,6 +93,7 @@ PRODUCTS = Feed(
     ),
     keys=("product_id",),
     folder="products",
+    lineage={"file_name": SOURCE_FILE, "ingest_timestamp": INGESTED_AT},
     updates="product_updates",
 )
 CUSTOMERS = Feed(
@@ -98,6 +101,7 @@ CUSTOMERS = Feed(
     schema="customer_id string, phone string, country_code string, country string, state string",
     keys=("customer_id",),
     folder="customers",
+    lineage={"file_name": SOURCE_FILE, "ingest_timestamp": INGESTED_AT},
     updates="customer_updates",
 )
 CALENDAR = Feed(
@@ -105,9 +109,7 @@ CALENDAR = Feed(
     schema="date string, year int, day_name string, quarter int, week_of_year int",
     keys=("date",),
     folder="date",
-    source_column="_source_file",
-    loaded_column="_ingested_at",
-    load_time_first=True,
+    lineage={"_ingested_at": INGESTED_AT, "_source_file": SOURCE_FILE},
     updates="calendar_updates",
     insert_only=True,
 )
@@ -120,6 +122,7 @@ ORDER_ITEMS = Feed(
     ),
     keys=("order_id", "item_seq"),
     folder="order_items/landing",
+    lineage={"landed_on": "landed_on", "file_name": SOURCE_FILE, "ingest_timestamp": INGESTED_AT},
 )
 
 DIMENSION_FEEDS = (BRANDS, CATEGORY, PRODUCTS, CUSTOMERS, CALENDAR)

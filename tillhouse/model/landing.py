@@ -8,16 +8,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import ISO_DATE, parse_date, utc_clock_sql
 from tillhouse.model.feeds import ORDER_ITEMS, Feed
-from tillhouse.model.shop import Extract, landing_day
+from tillhouse.model.shop import Extract
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import read_csv, stream_csv, write_csv
+from tillhouse.sources.lineage import SOURCE_FILE, with_lineage
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.storage import Folder
 
 _BATCH_PREFIX = "batch_no="
 
 
+def _stamped(feed: Feed, files: DataFrame) -> DataFrame:
+    """Add lineage. An order file landed on the last yyyy-MM-dd in its path, or else when it was written."""
+    rows = with_lineage(files)
+    if feed is not ORDER_ITEMS:
+        return rows
+    in_path = F.regexp_extract(SOURCE_FILE, r"\A.*\D(\d{4}-\d{2}-\d{2})(?!\d)", 1)
+    written = F.expr(utc_clock_sql("_metadata.file_modification_time")).cast("date")
+    return rows.withColumn("landed_on", F.coalesce(parse_date(in_path, ISO_DATE), written))
+
+
 @dataclass(frozen=True)
 class Landing:
     """Full exports lie below ``<root>/<feed folder>``, later ones in ``<root>/updates/<feed>/batch_no=<n>``.
@@ -58,16 +70,16 @@ class Landing:
     def order_stream(self) -> DataFrame:
         """The order line files as they land, with lineage and ``landed_on``."""
         files = stream_csv(self.spark, self.export_path(ORDER_ITEMS), ORDER_ITEMS.schema, multiline=self.multiline)
-        return ORDER_ITEMS.stamp(files).withColumn("landed_on", landing_day())
+        return _stamped(ORDER_ITEMS, files)
 
     def update_stream(self, feed: Feed) -> DataFrame:
         """A dimension feed's deliveries as they land, with lineage and ``batch_no``."""
         files = stream_csv(self.spark, self.updates_path(feed), feed.schema, multiline=self.multiline)
-        number = F.regexp_extract(feed.source_column, f"/{_BATCH_PREFIX}(-?[0-9]+)/", 1).try_cast("int")
-        return feed.stamp(files).withColumn("batch_no", number)
+        number = F.regexp_extract(SOURCE_FILE, f"/{_BATCH_PREFIX}(-?[0-9]+)/", 1).try_cast("int")
+        return _stamped(feed, files).withColumn("batch_no", number)
 
     def _read(self, feed: Feed, path: str) -> DataFrame:
-        return feed.stamp(read_csv(self.spark, path, feed.schema, multiline=self.multiline))
+        return _stamped(feed, read_csv(self.spark, path, feed.schema, multiline=self.multiline))
 
 
 def unpack(

@@ -4,24 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import ISO_DATE, parse_date, utc_clock_sql
 from tillhouse.model.feeds import ORDER_ITEMS, Feed
 from tillhouse.model.gold import FACT_COLUMNS
 from tillhouse.model.layers import BRONZE, BUILDS, FACT, FEEDS_BY_BRONZE_NAME, GOLD, bronze_name, layer_of
+from tillhouse.sources.lineage import with_lineage
 from tillhouse.sources.storage import Folder
 from tillhouse.sources.warehouse import Warehouse
 
 
-def landing_day() -> Column:
-    """The day a bronze order line landed: the last yyyy-MM-dd in its file's path, or else its load day."""
-    in_path = F.regexp_extract(ORDER_ITEMS.source_column, r"\A.*\D(\d{4}-\d{2}-\d{2})(?!\d)", 1)
-    loaded = F.expr(utc_clock_sql(ORDER_ITEMS.loaded_column))
-    return F.coalesce(parse_date(in_path, ISO_DATE), loaded.cast("date"))
-
-
 class Shop(ABC):
     """Read access to the raw feeds and to every bronze, silver and gold table."""
 
@@ -62,7 +55,7 @@ class Extract(Shop):
 
     def export(self, feed: Feed) -> DataFrame:
         """A feed's full export, with lineage."""
-        return feed.stamp(self.raw(feed))
+        return with_lineage(self.raw(feed))
 
     def batch_numbers(self, feed: Feed) -> list[int]:
         """The numbers of a feed's deliveries, in order."""
@@ -70,7 +63,7 @@ class Extract(Shop):
 
     def batch(self, feed: Feed, number: int) -> DataFrame:
         """One delivery, with lineage."""
-        return feed.stamp(self.updates(feed).where(F.col("batch_no") == number))
+        return with_lineage(self.updates(feed).where(F.col("batch_no") == number)).drop("batch_no")
 
     def table(self, name: str) -> DataFrame:
         if name in BUILDS:
@@ -86,7 +79,7 @@ class StoredShop(Shop):
         self.warehouse = warehouse
 
     def raw(self, feed: Feed) -> DataFrame:
-        arrival = [landing_day().alias("landed_on")] if feed is ORDER_ITEMS else []
+        arrival = ["landed_on"] if feed is ORDER_ITEMS else []
         return self.table(bronze_name(feed)).select(*feed.fields, *arrival)
 
     def table(self, name: str) -> DataFrame:

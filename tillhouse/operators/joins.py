@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
@@ -18,6 +18,8 @@ from tillhouse.functions.measures import total
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 COPIES = "copies"
+# A key with more rows than this is too much to leave to one task.
+CROWDED_KEY_ROWS = 1_000_000
 
 
 def skew_safe_join(
@@ -41,6 +43,22 @@ def skew_safe_join(
     return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
 
 
+def left_join_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_KEY_ROWS
+) -> DataFrame:
+    """A left join that copes with a hot key in ``right`` too.
+
+    Spark can split the right side only of an inner join. So if ``right`` has a crowded key, it is given
+    a row of nulls for each key that it lacks, after which an inner join loses nothing.
+    """
+    right = right.dropna(subset=list(keys))
+    known = right.groupBy(*keys).count()
+    if known.where(F.col("count") > crowded_rows).isEmpty():
+        return skew_safe_join(left, right, keys, "left")
+    lacking = left.select(*keys).distinct().join(known, list(keys), "left_anti")
+    return skew_safe_join(left, right.unionByName(lacking, allowMissingColumns=True), keys, null_safe=True)
+
+
 def enrich(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], defaults: Mapping[str, Any] | None = None
 ) -> DataFrame:
@@ -70,7 +88,7 @@ def star_join(fact: DataFrame, dimensions: Sequence[Dimension], *, keep_orphans:
         side = dimension.rows.select(
             dimension.key, *dimension.attributes, F.lit(True).alias(f"has_{dimension.name}")
         )
-        joined = skew_safe_join(joined, side, [dimension.key], "left" if keep_orphans else "inner")
+        joined = (left_join_many if keep_orphans else skew_safe_join)(joined, side, [dimension.key])
     attributes = [name for dimension in dimensions for name in dimension.attributes]
     markers = [f"has_{dimension.name}" for dimension in dimensions] if keep_orphans else []
     return joined.select(*fact.columns, *attributes, *[F.col(name).isNotNull().alias(name) for name in markers])

@@ -108,7 +108,8 @@ def upsert(
     if counts.ambiguous_keys:
         raise AmbiguousMergeError(f"{counts.ambiguous_keys} stored keys occur more than once in the source")
     changes = {name: value for name, value in _assigned(target, update).items() if name not in keys}
-    offers = source.select(*keys, F.struct(*changes.values()).alias("_new"))
+    # Only keys without a match can still repeat, and a hot one would otherwise land in a single task.
+    offers = source.select(*keys, F.struct(*changes.values()).alias("_new")).dropDuplicates(list(keys))
     matched = F.col("_new").isNotNull()
     updated = (
         skew_safe_join(target, offers, keys, "left", null_safe=null_safe)

@@ -12,7 +12,7 @@ from tillhouse.errors import TableError
 from tillhouse.model.feeds import DIMENSION_FEEDS, ORDER_ITEMS, Feed, FeedSource
 from tillhouse.model.landing import Landing, unpack
 from tillhouse.model.layers import BRONZE, bronze_name
-from tillhouse.model.shop import Extract, landing_day
+from tillhouse.model.shop import Extract
 from tillhouse.operators.quality import profile, stack
 from tillhouse.session import run_together
 from tillhouse.sources.catalog import create_external_table
@@ -28,7 +28,7 @@ def load_bronze(
 ) -> DataFrame:
     """Replace a feed's bronze table with its full export, and return the stored rows."""
     table = warehouse.table(BRONZE, bronze_name(feed))
-    return table.replace(source.export(feed), merge_schema=True, properties=properties)
+    return table.replace(feed.as_bronze(source.export(feed)), merge_schema=True, properties=properties)
 
 
 def load_inferred(spark: SparkSession, source: str, qualified_name: str, location: str) -> DataFrame:
@@ -59,8 +59,7 @@ def bronze_dimensions_load(spark: SparkSession, extract_dir: str) -> DataFrame:
 def bronze_order_items_load(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Load the order lines from one CSV folder per landing day, every field as text, with lineage."""
     landing = unpack(Extract(spark, extract_dir), Landing.temporary(spark), [ORDER_ITEMS], by_day=True)
-    stored = load_bronze(landing, Warehouse.temporary(spark), ORDER_ITEMS)
-    return stored.select(*ORDER_ITEMS.fields, landing_day().alias("landed_on"), *ORDER_ITEMS.lineage)
+    return load_bronze(landing, Warehouse.temporary(spark), ORDER_ITEMS)
 
 
 def load_stock_quotes(spark: SparkSession, extract_dir: str) -> DataFrame:

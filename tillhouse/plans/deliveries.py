@@ -60,18 +60,18 @@ def create_or_merge(table: Table, feed: Feed, rows: DataFrame, batch_no: int) ->
     Matched rows take all the batch's values, lineage included, unless the feed is insert-only. A batch
     that repeats a key it would update is refused whole, since no row could be said to win.
     """
-    source = rows.withColumn("batch_no", F.lit(batch_no))
     if not table.exists():
-        size = source.count()
+        size = rows.count()
         load = Load(feed.name, batch_no, "created", size, size, 0, size)
-        table.replace(source, properties=_logged(table, load))
+        table.replace(feed.as_bronze(rows).withColumn("batch_no", F.lit(batch_no)), properties=_logged(table, load))
         return load
 
-    target = table.read()
-    if "batch_no" not in target.columns:
+    target, source = table.read(), rows.withColumn("batch_no", F.lit(batch_no))
+    if all(load.outcome == "refused" for load in loads_of(table)):
+        # The rows are those of a full load, which does not number them.
         target = target.withColumn("batch_no", F.lit(EXPORT_BATCH))
     counts = count_matches(target, source, feed.keys)
-    delivered = {name: name for name in source.columns}
+    delivered = {**feed.bronze_columns, "batch_no": "batch_no"}
     try:
         if feed.insert_only:
             merged = insert_missing(target, source, feed.keys, insert=delivered)
@@ -141,6 +141,11 @@ def bronze_calendar_insert_new(spark: SparkSession, extract_dir: str) -> DataFra
 
 
 def bronze_incremental_run(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """Create and merge the four updated dimensions from CSV files, and return what each batch did."""
+    """Create and merge the four updated dimensions from CSV files, and return what each batch did.
+
+    The first run stops after the first delivery, and a second one picks up from the stored logs.
+    """
     landing = unpack(Extract(spark, extract_dir), Landing.temporary(spark), UPDATED_FEEDS, updates=True)
-    return load_deliveries(landing, Warehouse.temporary(spark))
+    warehouse = Warehouse.temporary(spark)
+    load_deliveries(landing, warehouse, through=EXPORT_BATCH + 1)
+    return load_deliveries(landing, warehouse)

@@ -62,9 +62,9 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
 
 def load_product_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the bronze products with every data line, however short, long or partly unparsable."""
-    stamped = with_timestamp(parse_product_lines(lines), PRODUCTS.loaded_column)
+    stamped = with_timestamp(parse_product_lines(lines), "ingest_timestamp")
     table = warehouse.table(BRONZE, bronze_name(PRODUCTS))
-    return table.replace(stamped.select(*PRODUCTS.fields, *PRODUCTS.lineage), merge_schema=True)
+    return table.replace(stamped.select(*PRODUCTS.bronze_columns), merge_schema=True)
 
 
 def screen_product_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -123,7 +123,7 @@ def screen_order_items(order_items: DataFrame, warehouse: Warehouse) -> DataFram
 def bronze_products_ragged_csv_load(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Load untidy product CSV files by position, and return the stored rows with their file."""
     lines = Extract(spark, extract_dir).read("product_csv_lines", LINES_SCHEMA)
-    return load_product_lines(lines, Warehouse.temporary(spark)).drop(PRODUCTS.loaded_column)
+    return load_product_lines(lines, Warehouse.temporary(spark)).drop("ingest_timestamp")
 
 
 def csv_line_quarantine(spark: SparkSession, extract_dir: str) -> DataFrame:

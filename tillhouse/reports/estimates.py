@@ -14,6 +14,7 @@ from tillhouse.model.shop import open_shop
 from tillhouse.model.view import weighted_transactions
 from tillhouse.operators.joins import COPIES
 from tillhouse.reports.lines import roll_up_orders
+from tillhouse.sources.catalog import quoted
 from tillhouse.sources.warehouse import Warehouse
 
 # 2^14 HyperLogLog registers: at most 16 KB and a standard error of 0.8%, so 5% is six of those.
@@ -98,7 +99,7 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFra
     One pass keeps a frequent-items sketch per column, whose counts are off by under share / 8 of the rows.
     """
     most, tracked = int(2 / share) + 1, int(32 / share)
-    sketches = [F.expr(f"approx_top_k({name}, {most}, {tracked})").alias(name) for name in columns]
+    sketches = [F.expr(f"approx_top_k({quoted(name)}, {most}, {tracked})").alias(name) for name in columns]
     return (
         rows.agg(F.count("*").alias("total_rows"), *sketches)
         .unpivot("total_rows", list(columns), "column_name", "commonest")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TableError
@@ -16,12 +14,14 @@ def quoted(identifier: str) -> str:
 
 
 def run_sql(spark: SparkSession, query: str, /, **tables: DataFrame) -> DataFrame:
-    """Run SQL text that refers to DataFrames by keyword. The names exist only for this query."""
-    with ExitStack() as names:
-        for name, rows in tables.items():
-            rows.createTempView(name)
-            names.callback(spark.catalog.dropTempView, name)
-        return spark.sql(query)
+    """Run a SQL query that refers to DataFrames by keyword.
+
+    Spark puts each behind a temporary view of a unique name, and the keywords stand for those only
+    within this query, so they cannot clash with the session's own views or with another thread's.
+    """
+    names = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{name}}})" for name in tables)
+    text = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {names} SELECT * FROM (\n{text}\n)", **tables) if tables else spark.sql(query)
 
 
 def create_view(spark: SparkSession, qualified_name: str, query: str) -> None:

@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SOURCE_FILE, INGESTED_AT = "_source_file", "ingested_at"
+
 
 def with_source_file(rows: DataFrame, name: str) -> DataFrame:
     """Add the full path of each row's file. ``rows`` must come straight from a file scan."""
@@ -18,6 +20,11 @@ def with_timestamp(rows: DataFrame, name: str, at: datetime | None = None) -> Da
     return rows.withColumn(name, F.current_timestamp() if at is None else F.lit(at))
 
 
+def with_lineage(scan: DataFrame) -> DataFrame:
+    """Add ``_source_file`` and ``ingested_at`` to a file scan."""
+    return with_timestamp(with_source_file(scan, SOURCE_FILE), INGESTED_AT)
+
+
 def with_row_id(rows: DataFrame, name: str) -> DataFrame:
     """Give every row a random UUID. The ids are only stable once the rows are stored."""
     return rows.withColumn(name, F.expr("uuid()"))

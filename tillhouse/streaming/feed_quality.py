@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.replay import landing_order, replay
 from tillhouse.streaming.runner import run
 
+logger = logging.getLogger(__name__)
+
 ALERT_ABOVE_PERCENT = 5
 
 
@@ -40,7 +44,9 @@ def maintain_feed_quality(lines: DataFrame, warehouse: Warehouse, every: str | N
     table = warehouse.table(OPERATIONS, "feed_quality")
 
     def store(days: DataFrame, _number: int) -> None:
-        table.replace(days)
+        alerts, latest = table.replace(days).where("alert").agg(F.count("*"), F.max("landed_on")).first()
+        if alerts:
+            logger.warning("Too many rows cannot be priced on %d landing days, most recently %s", alerts, latest)
 
     run(daily_feed_quality(lines).writeStream.outputMode("complete").foreachBatch(store), table, every)
     return table.read()

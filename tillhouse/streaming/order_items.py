@@ -25,7 +25,7 @@ def append_to_bronze(lines: DataFrame, warehouse: Warehouse, every: str | None =
     The sink becomes the table's content after its first catch-up, in place of any earlier full load.
     """
     table = warehouse.table(BRONZE, bronze_name(ORDER_ITEMS))
-    rows = lines.select(*ORDER_ITEMS.fields, *ORDER_ITEMS.lineage)
+    rows = ORDER_ITEMS.as_bronze(lines)
     writer = rows.writeStream.format("parquet").option("path", f"{table.path}/{_SINK_FOLDER}")
     run(writer, table)
     table.publish_folder(_SINK_FOLDER, rows.schema)
@@ -52,7 +52,7 @@ def stream_bronze_order_items(spark: SparkSession, shop_dir: str) -> DataFrame:
     for number, delivery in enumerate(split_by_arrival(open_shop(spark, shop_dir).raw(ORDER_ITEMS), landing_order())):
         write_csv(delivery.select(*ORDER_ITEMS.fields), f"{landing.export_path(ORDER_ITEMS)}/{number}")
         bronze = append_to_bronze(landing.order_stream(), warehouse)
-    return bronze
+    return bronze.drop("landed_on")
 
 
 def stream_gold_fact(spark: SparkSession, shop_dir: str) -> DataFrame:
