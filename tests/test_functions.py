@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, fact_frame, line, rows_of
 from tillhouse.functions import dates, numbers, text
 from tillhouse.functions.measures import ratio, total, varies
+from tillhouse.session import overridden
 from tillhouse.sources.lookups import literal_table
 
 
 @pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi", "lenient"])
 def ansi_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with overridden(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
 
 
 @pytest.fixture

@@ -1,7 +1,9 @@
 """The batch jobs as an operator meets them: run again, stopped halfway, and given later deliveries."""
 
+import os
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timezone
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -199,3 +201,16 @@ def test_sound_product_lines_are_stored_typed(spark, warehouse):
     assert_rows(screen_product_lines(lines, warehouse), [("a.csv", 2, "P2,short", 2, "too_few_fields")])
     accepted = warehouse.table(BRONZE, "accepted_products").read()
     assert_rows(accepted.select("product_id", "width_cm", "height_cm", "rating_count"), [("P1", 2.5, None, 7)])
+
+
+def test_an_order_file_landed_on_the_day_in_its_name_or_else_when_it_was_written(spark, tmp_path):
+    landing = Landing(spark, f"{tmp_path}/copy of 1999-12-31")
+    folder = Path(landing.export_path(ORDER_ITEMS))
+    folder.mkdir(parents=True)
+    for name in ("orders_2025-03-10.csv", "undated.csv"):
+        (folder / name).write_text(f"header\n{name}\n")
+        os.utime(folder / name, (0, datetime(2025, 6, 1, tzinfo=timezone.utc).timestamp()))
+    assert_rows(
+        landing.export(ORDER_ITEMS).select("dt", "landed_on"),
+        [("orders_2025-03-10.csv", date(2025, 3, 10)), ("undated.csv", date(2025, 6, 1))],
+    )

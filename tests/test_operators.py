@@ -18,6 +18,7 @@ from tillhouse.operators.quality import key_verdict, null_counts, profile
 from tillhouse.operators.running import lower_medians, running_totals
 from tillhouse.operators.sessions import sessionize
 from tillhouse.operators.spelling import suggest_spellings
+from tillhouse.session import overridden
 from tillhouse.sources.lookups import literal_table
 
 LABEL_COUNTS = "column_name string, label string, row_count bigint"
@@ -25,9 +26,8 @@ LABEL_COUNTS = "column_name string, label string, row_count bigint"
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture

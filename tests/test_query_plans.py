@@ -13,7 +13,7 @@ from tillhouse.operators.joins import skew_safe_join
 from tillhouse.plans.tables import build_table
 from tillhouse.reports.lines import fact_audit_sample
 from tillhouse.reports.sales import sales_by_quarter_category_channel
-from tillhouse.session import run_together
+from tillhouse.session import overridden, run_together
 
 # Thresholds scaled down until a test table behaves like one of many terabytes.
 AS_IF_HUGE = {
@@ -27,12 +27,8 @@ AS_IF_HUGE = {
 
 @pytest.fixture
 def as_if_huge(spark):
-    before = {name: spark.conf.get(name) for name in AS_IF_HUGE}
-    for name, value in AS_IF_HUGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with overridden(spark, AS_IF_HUGE):
+        yield
 
 
 @pytest.fixture

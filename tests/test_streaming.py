@@ -10,6 +10,7 @@ from tillhouse.errors import TableError
 from tillhouse.model.feeds import CUSTOMERS, ORDER_ITEMS
 from tillhouse.model.landing import Landing
 from tillhouse.model.layers import DIM_CUSTOMERS, DIM_PRODUCTS, FACT, GOLD
+from tillhouse.plans.refresh import attach
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.lookups import literal_table
 from tillhouse.streaming.customers import maintain_customers
@@ -42,6 +43,7 @@ def deliver(spark, landing):
 def test_bronze_takes_each_file_once_and_keeps_repeated_rows(spark, deliver, warehouse):
     assert append_to_bronze(deliver(line("1"), line("1")), warehouse).count() == 2
     assert append_to_bronze(deliver(), warehouse).count() == 2
+    attach(warehouse)
     append_to_bronze(deliver(line(None)), warehouse)
     bronze = spark.table(f"{warehouse.namespace}_bronze.brz_order_items")
     assert_rows(bronze.select("order_id"), [("1",), ("1",), (None,)])

@@ -30,6 +30,7 @@ def things(spark):
 
 def test_replacing_changes_the_table_and_its_sql_name_but_not_earlier_reads(spark, table, things):
     first = table.replace(things(("a", 1)), properties={"note": 1})
+    table.register()
     table.replace(first.withColumn("amount", F.col("amount") + 1))
     assert_rows(table.read(), [("a", 2)])
     assert_rows(spark.table(table.qualified_name), [("a", 2)])
@@ -47,6 +48,7 @@ def test_a_write_that_fails_midway_leaves_the_previous_rows(spark, table):
         table.read()
 
     table.replace(spark.range(1))
+    table.register()
     with pytest.raises(Exception, match="disk on fire"):
         table.replace(doomed)
     assert_rows(spark.table(table.qualified_name), [(0,)])
@@ -65,6 +67,7 @@ def test_rows_that_fail_their_check_are_not_published(table, things):
 
 def test_merging_layouts_keeps_missing_columns_and_appends_new_ones(spark, table, things):
     table.replace(things(("old", 1)))
+    table.register()
     stored = table.replace(literal_table(spark, [(True, "new")], "extra boolean, kind string"), merge_schema=True)
     assert stored.dtypes == [("kind", "string"), ("amount", "int"), ("extra", "boolean")]
     assert_rows(spark.table(table.qualified_name), [("new", None, True)])
@@ -75,6 +78,7 @@ def test_merging_layouts_keeps_missing_columns_and_appends_new_ones(spark, table
 def test_replacing_partitions_leaves_the_files_of_others_alone(spark, table, things):
     others = [("b,{c}/ d%", 2), (None, 3), ("", 4)]
     table.replace(things(("a", 1), ("gone", 0), *others), partition_by="kind", properties={"kept": True})
+    assert_rows(spark.table(table.register()), [("a", 1), ("gone", 0), *others])
     untouched = set(table.read(table.partitions_of(things(*others))).inputFiles())
 
     table.replace_partitions(things(("a", 5), ("new", 6)), ["a", "new", "gone"], properties={"added": True})
@@ -97,7 +101,7 @@ def test_rows_outside_the_replaced_partitions_are_refused(table, things):
 @pytest.mark.parametrize("partition_by", [None, "kind"])
 def test_an_empty_table_keeps_its_columns(spark, table, things, partition_by):
     table.replace(things(), partition_by=partition_by)
-    for stored in (table.read(), spark.table(table.qualified_name)):
+    for stored in (table.read(), spark.table(table.register())):
         assert stored.dtypes == things().dtypes
         assert stored.isEmpty()
 

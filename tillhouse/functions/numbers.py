@@ -15,16 +15,19 @@ NumberType = Literal["int", "bigint", "float", "double"]
 
 # A bare cast is too generous: it takes "NaN", "5d", "0x1p3" and control characters as padding.
 # It is also slow to refuse, as each failure costs an exception, so text must match these first.
-_WHOLE_NUMBER = r"\A\s*+[+-]?+0*[0-9]{{1,{digits}}}+\s*+\z"
+_WHOLE_NUMBER = r"\A\s*+[+-]?+[0-9]++\s*+\z"
 _DECIMAL_NUMBER = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 # The usual case, which is too short to overflow and so is parsed only once.
 _PLAIN_DECIMAL = r"\A[0-9]{1,30}+(?:\.[0-9]*+)?+\z"
-_MOST_DIGITS = {"int": 10, "bigint": 19}
+_INT_LIMIT = 2**31
 _BIGINT_LIMIT = 2.0**63
 
 
 def _whole_number(text: Column, kind: NumberType) -> Column:
-    return F.when(text.rlike(_WHOLE_NUMBER.format(digits=_MOST_DIGITS[kind])), text.try_cast(kind))
+    number = text.try_cast("bigint")
+    if kind == "int":
+        number = F.when((number >= -_INT_LIMIT) & (number < _INT_LIMIT), number.cast("int"))
+    return F.when(text.rlike(_WHOLE_NUMBER), number)
 
 
 def _decimal_number(text: Column, kind: NumberType) -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import ISO_DATE, parse_date, utc_clock_sql
+from tillhouse.functions.dates import utc_clock_sql
 from tillhouse.model.feeds import ORDER_ITEMS, Feed
 from tillhouse.model.shop import Extract
 from tillhouse.session import run_together
@@ -21,13 +21,14 @@ _BATCH_PREFIX = "batch_no="
 
 
 def _stamped(feed: Feed, files: DataFrame) -> DataFrame:
-    """Add lineage. An order file landed on the last yyyy-MM-dd in its path, or else when it was written."""
+    """Add lineage. An order file landed on the yyyy-MM-dd in its subfolder or name, or else when it was written."""
     rows = with_lineage(files)
     if feed is not ORDER_ITEMS:
         return rows
-    in_path = F.regexp_extract(SOURCE_FILE, r"\A.*\D(\d{4}-\d{2}-\d{2})(?!\d)", 1)
+    below_folder = F.substring_index(SOURCE_FILE, f"/{feed.folder}/", -1)
+    named = F.regexp_substr(below_folder, F.lit(r"\d{4}-\d\d-\d\d")).try_cast("date")
     written = F.expr(utc_clock_sql("_metadata.file_modification_time")).cast("date")
-    return rows.withColumn("landed_on", F.coalesce(parse_date(in_path, ISO_DATE), written))
+    return rows.withColumn("landed_on", F.coalesce(named, written))
 
 
 @dataclass(frozen=True)

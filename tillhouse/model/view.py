@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import hour_of_day, utc_clock_sql
 from tillhouse.model.gold import FACT_COLUMNS
-from tillhouse.model.layers import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT, GOLD
+from tillhouse.model.layers import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT, GOLD, tables_in
 from tillhouse.model.shop import Shop
 from tillhouse.operators.joins import Dimension, star_join, weighted_star_join
+from tillhouse.session import run_together
 from tillhouse.sources.catalog import create_view
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 
 VIEW = "fact_transactions_denorm"
 
@@ -56,6 +57,7 @@ def weighted_transactions(shop: Shop, *attributes: str) -> DataFrame:
 def publish_view(warehouse: Warehouse) -> str:
     """Create the SQL view over the gold tables, which follows later writes to them; return its name."""
     database = warehouse.database(GOLD)
+    run_together(warehouse.spark, Table.register, [warehouse.table(GOLD, name) for name in tables_in(GOLD)])
     columns = [f"fact.{name}" for name in FACT_COLUMNS]
     joins = []
     for table, key, attributes in ARMS.values():

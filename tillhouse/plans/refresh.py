@@ -68,7 +68,6 @@ def refresh(source: FeedSource, warehouse: Warehouse, *, resume: bool = False) -
         table = _table(warehouse, name)
         if table.properties.get("run") == this["run"]:
             logger.info("Keeping %s from attempt %d", name, table.properties["attempt"])
-            table.register()
         elif table.layer == BRONZE:
             load_bronze(source, warehouse, FEEDS_BY_BRONZE_NAME[name], this)
         else:
@@ -76,7 +75,7 @@ def refresh(source: FeedSource, warehouse: Warehouse, *, resume: bool = False) -
 
     for layer in (BRONZE, SILVER, GOLD):
         run_together(warehouse.spark, build, tables_in(layer))
-    publish_view(warehouse)
+    attach(warehouse)
     attempts.write(number + 2, {**this, "finished": True})
 
 
@@ -106,10 +105,12 @@ def refresh_dimensions(source: FeedSource, warehouse: Warehouse) -> DataFrame:
 
 
 def attach(warehouse: Warehouse) -> None:
-    """Give a session with a fresh catalog the SQL names of all tables, and the view once gold is complete."""
-    run_together(warehouse.spark, Table.register, warehouse.tables())
-    if all(_table(warehouse, name).exists() for name in tables_in(GOLD)):
+    """Put all tables in the session's catalog, and the view too once gold is complete."""
+    tables = warehouse.tables()
+    if set(tables_in(GOLD)) <= {table.name for table in tables}:
         publish_view(warehouse)
+        tables = [table for table in tables if table.name not in tables_in(GOLD)]
+    run_together(warehouse.spark, Table.register, tables)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

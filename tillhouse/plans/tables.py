@@ -42,7 +42,7 @@ def build_table(
 def create_table_as(table: Table, query: str, /, **inputs: DataFrame) -> DataFrame:
     """Create or replace ``table`` from SQL text over named DataFrames, and read it back by its SQL name."""
     table.replace(run_sql(table.spark, query, **inputs))
-    return table.spark.table(table.qualified_name)
+    return table.spark.table(table.register())
 
 
 def _build_alone(spark: SparkSession, shop_dir: str, name: str) -> DataFrame:

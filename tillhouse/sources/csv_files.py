@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +33,7 @@ _PARSERS: dict[str, Callable[[Column], Column]] = {
     "timestamp": lambda text: parse_timestamp(text, ISO_TIMESTAMP),
     "boolean": lambda text: F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean")),
 }
+_WIDENING = ("int", "bigint", "double")
 
 
 def read_csv(
@@ -67,22 +66,22 @@ def write_csv(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -
     writer.partitionBy(*partition_by).csv(path)
 
 
+def _common_type(kinds: Sequence[str]) -> str:
+    if set(kinds) <= set(_WIDENING):
+        return max(kinds, key=_WIDENING.index)
+    return kinds[0] if len(kinds) == 1 else "string"
+
+
 def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """For each text column, the narrowest type that fits its values in all rows, found in one pass.
 
     Spark's own inference also takes "1d" for a number and "12:30" for a time of today, and depends
     on the session's time zone. This one accepts only what the library's parsers read without loss.
     """
-
-    def fitting_types(name: str) -> Column:
-        value = F.col(quoted(name))
-        bits = [parse(value).isNotNull().cast("int") * (1 << bit) for bit, parse in enumerate(_PARSERS.values())]
-        return F.bit_and(F.when(value.isNotNull(), reduce(operator.add, bits)))
-
-    def narrowest(bits: int | None) -> str:
-        return next((kind for bit, kind in enumerate(_PARSERS) if (bits or 0) >> bit & 1), "string")
-
-    return dict(zip(columns, map(narrowest, text.agg(*map(fitting_types, columns)).first()), strict=True))
+    cells = text.unpivot([], [quoted(name) for name in columns], "name", "value").dropna()
+    fits = [F.when(parse(F.col("value")).isNotNull(), kind) for kind, parse in _PARSERS.items()]
+    seen = dict(cells.groupBy("name").agg(F.collect_set(F.coalesce(*fits, F.lit("string")))).collect())
+    return {name: _common_type(seen.get(name, ["string"])) for name in columns}
 
 
 def with_types(text: DataFrame, types: dict[str, str]) -> DataFrame:

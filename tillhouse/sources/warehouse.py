@@ -51,12 +51,6 @@ def _partition_label(partition_by: str) -> Column:
     return F.coalesce(F.nullif(F.expr(partition_by).cast("string"), F.lit("")), F.lit(_NULL_PARTITION))
 
 
-def _glob(parent: str, folders: Collection[str]) -> str:
-    """One path that stands for all the given subfolders."""
-    alternatives = ",".join(re.sub("[,}]", r"\\\g<0>", folder) for folder in sorted(folders))
-    return f"{parent}/{{{alternatives}}}" if len(folders) > 1 else f"{parent}/{alternatives}"
-
-
 def merge_layouts(rows: DataFrame, stored: StructType) -> DataFrame:
     """Arrange ``rows`` in the stored column order, with nulls for what they lack and new columns last."""
     incoming = dict(rows.dtypes)
@@ -73,7 +67,7 @@ def merge_layouts(rows: DataFrame, stored: StructType) -> DataFrame:
 
 
 class Warehouse:
-    """Tables under one root folder, which SQL sees as ``<namespace>_<layer>.<table>``."""
+    """Tables under one root folder, which SQL sees as ``<namespace>_<layer>.<table>`` once registered."""
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "shop"):
         if not re.fullmatch(r"[A-Za-z]\w*", namespace, re.ASCII):
@@ -206,18 +200,17 @@ class Table:
         noted = replace(current, number=current.number + 1, properties=current.properties | dict(properties))
         self._versions.write(noted.number, asdict(noted))
 
-    def register(self) -> None:
-        """Point the table's SQL name at the current version, as every write does for its own session."""
+    def register(self) -> str:
+        """Give the table its SQL name, and return that. From then on every write moves the name along."""
         current = self._published()
+        schema = StructType.fromJson(current.schema)
         if current.folders:
-            query = f"SELECT * FROM parquet.{quoted(_glob(self.path, current.folders.values()))}"
+            query = f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(self._one_path(current))}"
         else:
-            nulls = [
-                f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-                for column in StructType.fromJson(current.schema)
-            ]
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in schema]
             query = f"SELECT {', '.join(nulls)} WHERE false"
         create_view(self.spark, f"{self.warehouse.database(self.layer)}.{self.name}", query)
+        return self.qualified_name
 
     def publish_folder(self, folder: str, schema: StructType) -> None:
         """Make a subfolder that a streaming file sink appends to the table's whole content."""
@@ -279,6 +272,15 @@ class Table:
             if name.startswith(prefix)
         }
 
+    def _one_path(self, version: Version) -> str:
+        """A path for all of a version's folders: that of its write if it is all of one, else a glob."""
+        write_id = min(version.folders.values()).partition("/")[0]
+        if version.partition_by is None or self._partition_folders(write_id) == version.folders:
+            return f"{self.path}/{write_id}"
+        alternatives = [re.sub("[,}]", r"\\\g<0>", folder) for folder in sorted(version.folders.values())]
+        return f"{self.path}/{{{','.join(alternatives)}}}"
+
     def _publish(self, version: Version) -> None:
         self._versions.write(version.number, asdict(version))
-        self.register()
+        if self.spark.catalog.tableExists(self.qualified_name):
+            self.register()

@@ -14,11 +14,13 @@ from tillhouse.model.layers import OPERATIONS
 from tillhouse.model.shop import open_shop
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.replay import landing_order, replay
-from tillhouse.streaming.runner import run
+from tillhouse.streaming.runner import run, state_settings
 
 logger = logging.getLogger(__name__)
 
 ALERT_ABOVE_PERCENT = 5
+# The state is one row per landing day, so more partitions would only add files to every commit.
+STATE_PARTITIONS = 2
 
 
 def daily_feed_quality(lines: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def daily_feed_quality(lines: DataFrame) -> DataFrame:
 
 
 def maintain_feed_quality(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
-    """Keep the daily figures current and return them. The stream's state is one row per landing day."""
+    """Keep the daily figures current and return them."""
     table = warehouse.table(OPERATIONS, "feed_quality")
 
     def store(days: DataFrame, _number: int) -> None:
@@ -48,7 +50,8 @@ def maintain_feed_quality(lines: DataFrame, warehouse: Warehouse, every: str | N
         if alerts:
             logger.warning("Too many rows cannot be priced on %d landing days, most recently %s", alerts, latest)
 
-    run(daily_feed_quality(lines).writeStream.outputMode("complete").foreachBatch(store), table, every)
+    writer = daily_feed_quality(lines).writeStream.outputMode("complete").foreachBatch(store)
+    run(writer, table, every, state_settings(STATE_PARTITIONS))
     return table.read()
 
 

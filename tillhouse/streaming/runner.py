@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.errors import TableError
+from tillhouse.session import overridden
 from tillhouse.sources.scratch import workspace
 from tillhouse.sources.warehouse import Table
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -44,24 +43,26 @@ class Batch:
         return seen.get("stream_batch", -1) >= self.number
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in this block keep their state in RocksDB rather than on the heap."""
-    before = spark.conf.get(_STATE_STORE_SETTING)
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE_SETTING, before)
+def state_settings(partitions: int | None = None, *, on_disk: bool = False) -> dict[str, str]:
+    """Settings for a stream's state, which its checkpoint fixes at the first start.
+
+    Without ``partitions`` there is one per shuffle partition. ``on_disk`` uses RocksDB in place of the heap.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    return settings | ({"spark.sql.streaming.stateStore.providerClass": _ROCKSDB} if on_disk else {})
 
 
-def run(writer: DataStreamWriter, table: Table, every: str | None = None) -> None:
+def run(
+    writer: DataStreamWriter, table: Table, every: str | None = None, settings: Mapping[str, str] | None = None
+) -> None:
     """Resume the stream that fills ``table`` and stop once it has caught up.
 
-    With an interval in ``every``, such as "5 minutes", it keeps running instead.
+    With an interval in ``every``, such as "5 minutes", it keeps running instead. ``settings`` apply to
+    this stream alone, which copies the session's as it starts.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).option("checkpointLocation", f"{table.path}/_checkpoint").start()
+    with overridden(table.spark, settings or {}):
+        query = writer.trigger(**trigger).option("checkpointLocation", f"{table.path}/_checkpoint").start()
     try:
         query.awaitTermination()
     finally:

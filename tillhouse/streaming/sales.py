@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tillhouse.plans.upkeep import follow_partitions
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.replay import landing_order, replay
-from tillhouse.streaming.runner import Batch, add_to_totals, run, state_on_disk
+from tillhouse.streaming.runner import Batch, add_to_totals, run, state_settings
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -31,7 +33,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return seen.agg((F.min("_batch") == F.max("_batch")).alias("_new")).where("_new").drop("_new")
 
 
-def maintain_hourly_sales(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
+def maintain_hourly_sales(
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None, *, state_partitions: int | None = None
+) -> DataFrame:
     """Keep sales per UTC hour of order time and channel, counting exact redeliveries once; return them."""
     table = warehouse.table(GOLD, "hourly_sales")
 
@@ -50,8 +54,7 @@ def maintain_hourly_sales(lines: DataFrame, warehouse: Warehouse, every: str | N
         add_to_totals(table, hours, ["hour_start", "channel"], utc_month_sql("hour_start"), batch)
 
     writer = first_sightings(lines.select(*ORDER_ITEMS.fields)).writeStream.outputMode("update")
-    with state_on_disk(warehouse.spark):
-        run(writer.foreachBatch(add_new_lines), table, every)
+    run(writer.foreachBatch(add_new_lines), table, every, state_settings(state_partitions, on_disk=True))
     return table.read()
 
 
@@ -87,10 +90,12 @@ def maintain_category_region_sales(lines: DataFrame, warehouse: Warehouse, every
 
 
 def stream_hourly_sales(spark: SparkSession, shop_dir: str) -> DataFrame:
-    """Replay the order feed through ``maintain_hourly_sales``."""
+    """Replay the order feed through ``maintain_hourly_sales``, with a state partition per core or file."""
     warehouse = Warehouse.temporary(spark)
     history = open_shop(spark, shop_dir).raw(ORDER_ITEMS)
-    return replay(history, landing_order(), lambda lines: maintain_hourly_sales(lines, warehouse))
+    partitions = max(spark.sparkContext.defaultParallelism, len(history.inputFiles()))
+    job = partial(maintain_hourly_sales, warehouse=warehouse, state_partitions=partitions)
+    return replay(history, landing_order(), job)
 
 
 def stream_category_region_sales(spark: SparkSession, shop_dir: str) -> DataFrame:
