@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, the sample extracts, and a fresh warehouse per test."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.odd_rows import ODD_ROWS
 from tests.support import write_extract
 from tillhouse.session import build_session
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -45,3 +47,19 @@ def messy_dir(samples, tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.temporary(spark)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, job_dir):
+    """A future of each selected test's ``job`` over its module's ``job_dir``.
+
+    On small data a job mostly waits for Spark to plan, so running a few at once saves minutes.
+    """
+
+    def run(job):
+        return materialize(job(spark.newSession(), job_dir))
+
+    tests = [test for test in request.session.items if test.module is request.module and "job" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test.callspec.params["job"]: pool.submit(run, test.callspec.params["job"]) for test in tests}
+        pool.shutdown(cancel_futures=True)

@@ -31,6 +31,9 @@ def test_refresh_update_restate_and_report(spark, tmp_path, places, capsys):
 
     assert main(["update-fact", *landing, *warehouse]) == 1
     assert "must be rebuilt" in capsys.readouterr().err
+    assert main(["stream", "fact", "--rebuild", *landing, *warehouse]) == 0
+    assert main(["report", "daily_sales_trend", f"{tmp_path}/nowhere"]) == 1
+    assert "needs an extract" in capsys.readouterr().err
 
 
 def test_a_warehouse_can_be_built_by_incremental_jobs_alone(spark, tmp_path, places):

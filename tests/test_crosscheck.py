@@ -94,9 +94,14 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def job_dir(messy_dir):
+    return messy_dir
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, messy_dir, job):
-    result, expected = job(spark, messy_dir), connect(messy_dir).sql(sql_for(STATEMENTS[job]))
+def test_job_agrees_with_its_sql(outcomes, messy_dir, job):
+    result, expected = outcomes[job].result(), connect(messy_dir).sql(sql_for(STATEMENTS[job]))
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     expected_rows = expected.fetchall()

@@ -36,10 +36,10 @@ FIXED_ROW_COUNTS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def job_dir(tmp_path_factory):
     return write_extract(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job_runs_on_empty_feeds(spark, empty_dir, job):
-    assert len(job(spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(job.__name__, 0)
+def test_job_runs_on_empty_feeds(outcomes, job):
+    assert len(outcomes[job].result().collect()) == FIXED_ROW_COUNTS.get(job.__name__, 0)

@@ -184,6 +184,16 @@ def test_restating_a_month_touches_no_other_and_can_be_repeated(spark, tmp_path,
     assert len(files & set(table.read().inputFiles())) == 2
 
 
+def test_lines_merged_into_a_restated_month_get_its_rates(spark, warehouse):
+    table, euros = warehouse.table(GOLD, FACT), {"unit_price_currency": "EUR"}
+    load_lines(table, lines_frame(spark, [line("resent", **euros)]))
+    restate_month(table, date(2025, 3, 1), RATES_WITH_EURO)
+    later = [line("resent", **euros), line("late", **euros), line("april", **euros, dt="2025-04-01")]
+    load_lines(table, lines_frame(spark, later))
+    expected = [("resent", 143), ("late", 143), ("april", None)]
+    assert_rows(table.read().select("transaction_id", "net_amount_sgd"), expected)
+
+
 def test_sound_order_lines_are_stored_clean_and_failing_ones_raw(spark, warehouse):
     lines = [line("sound", channel=None), line("sound", channel=None), line("bad", quantity="1.5", dt=None)]
     failing = screen_order_items(lines_frame(spark, lines), warehouse)

@@ -21,7 +21,7 @@ from tillhouse.model.landing import Landing, unpack
 from tillhouse.model.layers import FACT, GOLD
 from tillhouse.model.shop import Extract, StoredShop
 from tillhouse.plans.bronze import load_inferred
-from tillhouse.plans.fact_loads import conversion_by_month, load_lines, restate_month
+from tillhouse.plans.fact_loads import conversion_by_month, load_lines, merge_lines, restate_month
 from tillhouse.plans.refresh import attach, inventory, refresh, refresh_dimensions
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
@@ -94,6 +94,10 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job over the landing area until it has caught up, or at an interval."""
     landing, warehouse = _landing(spark, args), _warehouse(spark, args)
+    if args.rebuild:
+        if args.job != "fact":
+            raise TillhouseError("--rebuild applies only to the fact job")
+        merge_lines(warehouse.table(GOLD, FACT), landing.export(ORDER_ITEMS), latest_wins=False, rebuild=True)
     if args.job in ORDER_STREAMS:
         return ORDER_STREAMS[args.job](landing.order_stream(), warehouse, args.every)
     return maintain_customers(landing.export(CUSTOMERS), landing.update_stream(CUSTOMERS), warehouse, args.every)
@@ -173,6 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("stream", _stream, landing, warehouse, output)
     command.add_argument("job", choices=[*ORDER_STREAMS, "customers"])
     command.add_argument("--every", help='keep running with this trigger interval, such as "5 minutes"')
+    command.add_argument("--rebuild", action="store_true", help="take over a fact table that another job built")
 
     command = add("load-inferred", _load_inferred, output)
     command.add_argument("--source", required=True, help="folder of headed CSV files")

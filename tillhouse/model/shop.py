@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import TableError
 from tillhouse.model.feeds import ORDER_ITEMS, Feed
 from tillhouse.model.gold import FACT_COLUMNS
 from tillhouse.model.layers import BRONZE, BUILDS, FACT, FEEDS_BY_BRONZE_NAME, GOLD, bronze_name, layer_of
@@ -43,6 +44,8 @@ class Extract(Shop):
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Any table of the folder. Declaring the schema saves the job that would infer it."""
+        if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
+            raise TableError(f"This job needs an extract with {name}.parquet, which {self.folder} lacks")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(f"{self.folder}/{name}.parquet")
 

@@ -13,7 +13,7 @@ from dataclasses import asdict, astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import AmbiguousMergeError
+from tillhouse.errors import AmbiguousMergeError, DataCheckError
 from tillhouse.model.feeds import BRANDS, CALENDAR, CUSTOMERS, PRODUCTS, UPDATED_FEEDS, Feed, FeedSource
 from tillhouse.model.landing import Landing, unpack
 from tillhouse.model.layers import BRONZE, OPERATIONS, bronze_name
@@ -54,6 +54,17 @@ def _logged(table: Table, load: Load) -> dict[str, list[dict]]:
     return {"loads": [asdict(each) for each in (*loads_of(table), load)]}
 
 
+def _store(table: Table, rows: DataFrame, load: Load) -> Load:
+    """Publish ``rows`` with their log entry, provided that the entry tells the truth about their number."""
+
+    def check_size(written: DataFrame) -> None:
+        if (size := written.count()) != load.table_rows:
+            raise DataCheckError(f"Batch {load.batch_no} left {size} rows in {table.name}, not {load.table_rows}")
+
+    table.replace(rows, check=check_size, properties=_logged(table, load))
+    return load
+
+
 def create_or_merge(table: Table, feed: Feed, rows: DataFrame, batch_no: int) -> Load:
     """Apply one batch: create the table if it is absent, else merge on the feed's raw key.
 
@@ -61,10 +72,8 @@ def create_or_merge(table: Table, feed: Feed, rows: DataFrame, batch_no: int) ->
     that repeats a key it would update is refused whole, since no row could be said to win.
     """
     if not table.exists():
-        size = rows.count()
-        load = Load(feed.name, batch_no, "created", size, size, 0, size)
-        table.replace(feed.as_bronze(rows).withColumn("batch_no", F.lit(batch_no)), properties=_logged(table, load))
-        return load
+        size, first_rows = rows.count(), feed.as_bronze(rows).withColumn("batch_no", F.lit(batch_no))
+        return _store(table, first_rows, Load(feed.name, batch_no, "created", size, size, 0, size))
 
     target, source = table.read(), rows.withColumn("batch_no", F.lit(batch_no))
     if all(load.outcome == "refused" for load in loads_of(table)):
@@ -86,8 +95,7 @@ def create_or_merge(table: Table, feed: Feed, rows: DataFrame, batch_no: int) ->
     inserted = counts.unmatched_source_rows
     updated = 0 if feed.insert_only else counts.matched_target_rows
     load = Load(feed.name, batch_no, "merged", counts.source_rows, inserted, updated, counts.target_rows + inserted)
-    table.replace(merged, properties=_logged(table, load))
-    return load
+    return _store(table, merged, load)
 
 
 def load_feed(source: FeedSource, warehouse: Warehouse, feed: Feed, through: int | None = None) -> Table:

@@ -25,6 +25,15 @@ from tillhouse.sources.warehouse import Table, Warehouse
 RATES_WITH_EURO = {**INR_RATES, "EUR": 102.5}
 
 
+def _at_restated_rates(fact: DataFrame, restated: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """Convert again the lines of the months in ``restated``, which maps a month's first day to its rates."""
+    amount = F.col("net_amount_sgd")
+    for first_day, rates in restated.items():
+        in_month = month_start("transaction_date") == date.fromisoformat(first_day)
+        amount = F.when(in_month, converted_net(rates)).otherwise(amount)
+    return fact.withColumn("net_amount_sgd", amount)
+
+
 def merge_lines(
     table: Table,
     raw_lines: DataFrame,
@@ -41,10 +50,11 @@ def merge_lines(
     raw_names = {field: f"raw_{field}" for field in order_item_rules()}
     stored = {field: raw_names.get(field) or FACT_NAMES.get(field, field) for field in ORDER_ITEMS.fields}
     arrival = ["landed_on"] if latest_wins else []
+    restated = {} if rebuild else table.properties.get("restated", {})
 
     def price(lines: DataFrame) -> DataFrame:
         fields = lines.withColumns({field: F.col(raw_name) for field, raw_name in raw_names.items()})
-        return price_raw_lines(fields, keep=[*arrival, *raw_names.values()])
+        return _at_restated_rates(price_raw_lines(fields, keep=[*arrival, *raw_names.values()]), restated)
 
     rule = Rule(
         name="latest landed line" if latest_wins else "smallest raw line",
@@ -76,11 +86,15 @@ def load_lines(table: Table, raw_lines: DataFrame, period: str = "quarter", *, r
 
 
 def restate_month(table: Table, month: date, rates: Mapping[str, float]) -> None:
-    """Convert one month's lines again with other rates. No other month's files are read or written."""
+    """Convert one month's lines again with other rates. No other month's files are read or written.
+
+    The table remembers the rates for lines that are merged into that month later, until it is rebuilt.
+    """
     if table.version().partition_by != FACT_PARTITION:
         raise TableError(f"{table.name} is not a fact table stored by month")
-    partition = [month.replace(day=1).isoformat()]
-    table.replace_partitions(table.read(partition).withColumn("net_amount_sgd", converted_net(rates)), partition)
+    amended = {month.replace(day=1).isoformat(): dict(rates)}
+    properties = {"restated": table.properties.get("restated", {}) | amended}
+    table.replace_partitions(_at_restated_rates(table.read(amended), amended), amended, properties=properties)
 
 
 def conversion_by_month(fact: DataFrame) -> DataFrame:

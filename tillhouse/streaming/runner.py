@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -15,7 +16,15 @@ from tillhouse.session import overridden
 from tillhouse.sources.scratch import workspace
 from tillhouse.sources.warehouse import Table
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Streams started from several threads must not pick up each other's settings.
+_STARTING = threading.Lock()
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the state's rows would cost a second lookup for every row written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -49,7 +58,7 @@ def state_settings(partitions: int | None = None, *, on_disk: bool = False) -> d
     Without ``partitions`` there is one per shuffle partition. ``on_disk`` uses RocksDB in place of the heap.
     """
     settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-    return settings | ({"spark.sql.streaming.stateStore.providerClass": _ROCKSDB} if on_disk else {})
+    return settings | (_ROCKSDB if on_disk else {})
 
 
 def run(
@@ -61,7 +70,7 @@ def run(
     this stream alone, which copies the session's as it starts.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with overridden(table.spark, settings or {}):
+    with _STARTING, overridden(table.spark, settings or {}):
         query = writer.trigger(**trigger).option("checkpointLocation", f"{table.path}/_checkpoint").start()
     try:
         query.awaitTermination()
