@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_rows, by_sql, connect
+from tests.support import EXTRACT_TABLES, assert_rows, by_sql, connect
 from tillhouse.audits import cleaning, feeds, labels, loads, star
 from tillhouse.crosscheck import sql_for
 from tillhouse.learning import demand
@@ -48,6 +48,7 @@ NAMED_LIKE_THEIR_SQL = [
     feeds.dimension_defect_rows,
     feeds.order_line_conflicts,
     feeds.delivery_lateness,
+    feeds.landing_volume_audit,
     labels.label_value_counts,
     labels.label_fix_suggestions,
     loads.merge_change_audit,
@@ -109,6 +110,16 @@ def test_job_agrees_with_its_sql(outcomes, messy_dir, job):
     assert_rows(result, expected_rows)
 
 
+def test_the_profile_agrees_with_measuring_each_column_on_its_own(spark, messy_dir):
+    connection, expected = connect(messy_dir), []
+    for table in (f"raw_{feed.name}" for feed in FEEDS):
+        for position, (name, kind) in enumerate(EXTRACT_TABLES[table].items(), start=1):
+            longest = f"max(length({name}))" if kind == "string" else "NULL"
+            measures = f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}), {longest} FROM {table}"
+            expected.append((table, name, position, kind, *connection.sql(measures).fetchall()[0]))
+    assert_rows(feeds.table_profile(spark, messy_dir), expected)
+
+
 def test_silver_order_items_agree_and_share_one_processing_time(spark, messy_dir):
     result = tables.silver_order_items(spark, messy_dir)
     assert_rows(result.drop("processed_time"), by_sql(messy_dir, "silver_order_items"))

@@ -1,4 +1,4 @@
-"""Audits of the raw feeds: keys, columns, defective rows, resent lines and late arrivals."""
+"""Audits of the raw feeds: keys, columns, defective rows, resent lines, and late or missing arrivals."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, PRODUCTS
 from tillhouse.model.shop import open_shop
 from tillhouse.model.silver import order_item_rules
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.quality import key_verdict, null_rows, profile, repeated_keys, stack, union_all
+from tillhouse.operators.quality import key_counts, key_verdict, null_rows, profile, repeated_keys, stack, union_all
 
 # A line that lands on its order day or the next is on time.
 ON_TIME_DAYS = 1
@@ -105,3 +105,22 @@ def delivery_lateness(spark: SparkSession, shop_dir: str) -> DataFrame:
             F.sum(F.col("rows") - F.col("lines")).alias("resent_rows"),
         )
     )
+
+
+def landing_volume_audit(spark: SparkSession, shop_dir: str, weeks: int = 4, factor: float = 2) -> DataFrame:
+    """Compare each day's landed order rows with the median of the same weekday in the ``weeks`` before.
+
+    The ``status`` is missing if nothing landed, low or high beyond ``factor``, and else usual. A lost or
+    doubled file shows here, while every check on the rows that did arrive still passes.
+    """
+    landed = key_counts(open_shop(spark, shop_dir).raw(ORDER_ITEMS), ["landed_on"])
+    every_day = landed.select(F.explode(F.sequence(F.min("landed_on"), F.max("landed_on"))).alias("landed_on"))
+    earlier_weeks = Window.partitionBy(F.weekday("landed_on")).orderBy("landed_on").rowsBetween(-weeks, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    status = F.when(rows == 0, "missing").when(rows * factor < usual, "low").when(rows > usual * factor, "high")
+    return (
+        every_day.join(landed, "landed_on", "left")
+        .fillna({"row_count": 0})
+        .withColumn("usual_rows", F.percentile(rows, 0.5).over(earlier_weeks))
+        .withColumn("status", status.otherwise("usual"))
+    )

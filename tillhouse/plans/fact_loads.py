@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,19 +72,21 @@ def merge_lines(
 def load_lines(table: Table, raw_lines: DataFrame, period: str = "quarter", *, rebuild: bool = False) -> None:
     """Merge order lines as one load per week, month, quarter or year of ``landed_on``, oldest first.
 
-    Each load is recorded with its size, and is skipped from then on unless more of its rows have
-    landed. With ``rebuild``, ``raw_lines`` must be the whole feed, and replace the table in one step.
+    The table records each landing day's size, so a later run reads only days that are new or have
+    grown. With ``rebuild``, ``raw_lines`` must be the whole feed, and replace the table in one step.
     """
-    landed_on = F.col("landed_on")
-    loads = sorted(raw_lines.groupBy(F.trunc(landed_on, period)).agg(F.max(landed_on), F.count("*")).collect())
-    if rebuild or not (loads or table.exists()):
-        sizes = {str(first_day): size for first_day, _, size in loads}
-        merge_lines(table, raw_lines, latest_wins=True, rebuild=True, properties={"loads": sizes})
-    for first_day, last_day, size in loads:
-        finished = table.properties.get("loads", {})
-        if finished.get(str(first_day)) != size:
-            delivery = raw_lines.where(landed_on.between(first_day, last_day))
-            merge_lines(table, delivery, latest_wins=True, properties={"loads": finished | {str(first_day): size}})
+    day = F.col("landed_on")
+    days = sorted(raw_lines.groupBy(F.trunc(day, period), day).count().collect())
+    if rebuild or not (days or table.exists()):
+        sizes = {str(landed_on): size for _, landed_on, size in days}
+        merge_lines(table, raw_lines, latest_wins=True, rebuild=True, properties={"loaded_days": sizes})
+    for _, in_period in groupby(days, key=itemgetter(0)):
+        loaded = table.properties.get("loaded_days", {})
+        pending = {landed_on: size for _, landed_on, size in in_period if loaded.get(str(landed_on)) != size}
+        if pending:
+            properties = {"loaded_days": loaded | {str(landed_on): size for landed_on, size in pending.items()}}
+            delivery = raw_lines.where(day.between(min(pending), max(pending)) & day.isin(*pending))
+            merge_lines(table, delivery, latest_wins=True, properties=properties)
 
 
 def restate_month(table: Table, month: date, rates: Mapping[str, float]) -> None:
