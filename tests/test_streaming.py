@@ -1,6 +1,8 @@
 """The streaming jobs under late rows, corrections, redeliveries and crashes between their steps."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -126,3 +128,16 @@ def test_the_alert_needs_more_than_five_percent_of_a_day(deliver, warehouse):
     assert_rows(figures, [(day, 19, 0, 0, 1, 1, True)])
     figures = maintain_feed_quality(deliver(line(item_seq=None, order_ts=None)), warehouse)
     assert_rows(figures, [(day, 20, 1, 1, 1, 1, False)])
+
+
+def test_with_an_interval_a_job_keeps_running_and_picks_up_later_files(spark, deliver, warehouse):
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(maintain_feed_quality, deliver(line("1")), warehouse, every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            deliver(line("2"))
+            query.processAllAvailable()
+            query.stop()
+        assert_rows(job.result().select("row_count"), [(2,)])

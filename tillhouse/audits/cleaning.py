@@ -15,7 +15,8 @@ from tillhouse.model.gold import INR_RATES, OTHER_REGION
 from tillhouse.model.layers import BRONZE, DIM_CUSTOMERS, GOLD, SILVER, tables_in
 from tillhouse.model.shop import open_shop
 from tillhouse.model.silver import FIELD_RULES
-from tillhouse.operators.quality import key_counts, null_counts, row_counts, stack
+from tillhouse.operators.quality import key_counts, null_counts, row_counts
+from tillhouse.operators.stacking import stack
 
 
 def layer_row_counts(spark: SparkSession, shop_dir: str) -> DataFrame:

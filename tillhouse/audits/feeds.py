@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total, varies
-from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, PRODUCTS
+from tillhouse.model.feeds import CUSTOMERS, FEEDS, ON_TIME_DAYS, ORDER_ITEMS, PRODUCTS
 from tillhouse.model.shop import open_shop
 from tillhouse.model.silver import order_item_rules
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.quality import key_counts, key_verdict, null_rows, profile, repeated_keys, stack, union_all
-
-# A line that lands on its order day or the next is on time.
-ON_TIME_DAYS = 1
+from tillhouse.operators.quality import key_counts, key_verdict, null_rows, profile, repeated_keys
+from tillhouse.operators.stacking import stack, union_all
 
 
 def key_uniqueness_audit(spark: SparkSession, shop_dir: str) -> DataFrame:

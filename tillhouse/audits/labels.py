@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import BRANDS, CUSTOMERS, ORDER_ITEMS, PRODUCTS, Feed
 from tillhouse.model.shop import open_shop
-from tillhouse.operators.quality import stack, union_all, value_counts
+from tillhouse.operators.quality import value_counts
 from tillhouse.operators.spelling import suggest_spellings
+from tillhouse.operators.stacking import stack, union_all
 
 CLEANED_LABELS = {BRANDS: ["category_code"], PRODUCTS: ["material"], ORDER_ITEMS: ["channel", "coupon_code"]}
 HAND_TYPED_LABELS = {PRODUCTS: ["material", "color"], CUSTOMERS: ["country"], ORDER_ITEMS: ["channel"]}

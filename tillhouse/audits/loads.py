@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model.feeds import UPSERTED_FEEDS, Feed
+from tillhouse.model.feeds import EXPORT_BATCH, UPSERTED_FEEDS, Feed
 from tillhouse.model.layers import BRONZE
 from tillhouse.model.shop import Extract
 from tillhouse.operators.merge import compare_tables, diff_snapshots
-from tillhouse.operators.quality import stack
-from tillhouse.plans.deliveries import EXPORT_BATCH, create_or_merge, load_feed
+from tillhouse.operators.stacking import stack
+from tillhouse.plans.deliveries import create_or_merge, load_feed
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Table, Warehouse
 

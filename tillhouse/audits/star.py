@@ -12,8 +12,8 @@ from tillhouse.model.gold import brand_categories
 from tillhouse.model.shop import open_shop
 from tillhouse.model.view import dimensions
 from tillhouse.operators.joins import COPIES, Dimension, enrich, skew_safe_join, weighted_star_join
-from tillhouse.operators.quality import union_all
 from tillhouse.operators.running import lower_medians
+from tillhouse.operators.stacking import union_all
 from tillhouse.sources.scratch import materialize
 
 

@@ -19,8 +19,8 @@ from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.graph import both_directions
 from tillhouse.operators.itemsets import frequent_pairs
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.quality import union_all
 from tillhouse.operators.running import running_totals
+from tillhouse.operators.stacking import union_all
 from tillhouse.reports.baskets import MIN_PAIR_ORDERS, basket_contents
 from tillhouse.sources.scratch import materialize
 

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.lineage import INGESTED_AT, SOURCE_FILE
 
+# A dimension's later deliveries are numbered from 1, and its full export counts as the batch before them.
+EXPORT_BATCH = 0
+# An order line that lands on its order day or the next is on time.
+ON_TIME_DAYS = 1
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.quality import union_all
+from tillhouse.operators.stacking import union_all
 from tillhouse.sources.scratch import materialize
 
 TILE_SIZE = 256

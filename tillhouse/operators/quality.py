@@ -3,27 +3,18 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
+from tillhouse.operators.stacking import stack
 from tillhouse.sources.catalog import quoted
 from tillhouse.sources.lookups import literal_table
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; columns that a frame lacks are null."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
-
-
-def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """``union_all`` of named frames, with each row's frame name in a first column ``label``."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
-
-
 def row_counts(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per named frame, with its ``row_count``."""
     return stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in frames.items()}, label)

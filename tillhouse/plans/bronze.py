@@ -13,7 +13,8 @@ from tillhouse.model.feeds import DIMENSION_FEEDS, ORDER_ITEMS, Feed, FeedSource
 from tillhouse.model.landing import Landing, unpack
 from tillhouse.model.layers import BRONZE, bronze_name
 from tillhouse.model.shop import Extract
-from tillhouse.operators.quality import profile, stack
+from tillhouse.operators.quality import profile
+from tillhouse.operators.stacking import stack
 from tillhouse.session import run_together
 from tillhouse.sources.catalog import create_external_table
 from tillhouse.sources.csv_files import infer_types, read_csv, with_types, write_csv

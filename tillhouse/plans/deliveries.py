@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import AmbiguousMergeError, DataCheckError
-from tillhouse.model.feeds import BRANDS, CALENDAR, CUSTOMERS, PRODUCTS, UPDATED_FEEDS, Feed, FeedSource
+from tillhouse.model.feeds import BRANDS, CALENDAR, CUSTOMERS, EXPORT_BATCH, PRODUCTS, UPDATED_FEEDS, Feed, FeedSource
 from tillhouse.model.landing import Landing, unpack
 from tillhouse.model.layers import BRONZE, OPERATIONS, bronze_name
 from tillhouse.model.shop import Extract
@@ -25,7 +25,6 @@ from tillhouse.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
-EXPORT_BATCH = 0
 LOAD_LOG_SCHEMA = (
     "feed string, batch_no int, outcome string,"
     " source_rows bigint, inserted_rows bigint, updated_rows bigint, table_rows bigint"

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.model.feeds import CUSTOMERS, Feed
+from tillhouse.model.feeds import CUSTOMERS, EXPORT_BATCH, Feed
 from tillhouse.model.layers import SILVER
 from tillhouse.model.shop import Extract
 from tillhouse.operators.dedup import dedup
-from tillhouse.plans.deliveries import EXPORT_BATCH
 from tillhouse.sources.warehouse import Warehouse
 
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model.feeds import CUSTOMERS
+from tillhouse.model.feeds import CUSTOMERS, EXPORT_BATCH
 from tillhouse.model.gold import dim_customers
 from tillhouse.model.layers import GOLD
 from tillhouse.model.shop import Extract
 from tillhouse.model.silver import clean_customers
 from tillhouse.operators.dedup import smallest_first
-from tillhouse.plans.deliveries import EXPORT_BATCH
 from tillhouse.plans.upkeep import Rule, merge_best
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.replay import replay

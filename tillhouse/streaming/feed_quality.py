@@ -7,8 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.audits.feeds import ON_TIME_DAYS
-from tillhouse.model.feeds import ORDER_ITEMS
+from tillhouse.model.feeds import ON_TIME_DAYS, ORDER_ITEMS
 from tillhouse.model.gold import price_raw_lines
 from tillhouse.model.layers import OPERATIONS
 from tillhouse.model.shop import open_shop
