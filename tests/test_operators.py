@@ -130,7 +130,8 @@ def edit_distance(one: str, other: str) -> int:
     return above[-1]
 
 
-def test_spelling_suggestions_agree_with_comparing_all_pairs(spark, chance):
+@pytest.mark.parametrize("block_size", [1, 3, 256])
+def test_spelling_suggestions_agree_with_comparing_all_pairs(spark, chance, block_size):
     counts = {
         (column, "".join(chance.choices("abB 😀", k=chance.randint(0, 7)))): chance.choice([1, 2, 3, 4, 9])
         for column in ("one", "two")
@@ -149,11 +150,11 @@ def test_spelling_suggestions_agree_with_comparing_all_pairs(spark, chance):
             expected.append((column, label, count, min(candidates)[1], -min(candidates)[0]))
     rows = [(*key, count) for key, count in counts.items()] + [("one", None, 99)]
     assert len(expected) > 50
-    assert_rows(suggest_spellings(literal_table(spark, rows, LABEL_COUNTS)), expected)
+    assert_rows(suggest_spellings(literal_table(spark, rows, LABEL_COUNTS), block_size=block_size), expected)
 
 
 def test_long_labels_are_compared_to_their_last_character(spark):
-    stem = "long text " * 300
+    stem = "long text " * 3000
     rows = [("c", stem + "ab", 4), ("c", stem + "a", 1), ("c", stem + "ba", 1)]
     found = suggest_spellings(literal_table(spark, rows, LABEL_COUNTS))
     assert_rows(found, [("c", stem + "a", 1, stem + "ab", 4)])

@@ -25,7 +25,7 @@ def _halves(text: Column) -> Column:
 def _with_possible_partner(labels: DataFrame, factor: int) -> DataFrame:
     """The labels that share a half with a much rarer or commoner one.
 
-    This costs time linear in a label's length and spares long free text the quadratic step after it.
+    This takes four rows per label, and spares most free text the step after it, which takes two per character.
     """
     halves = labels.select("id", "row_count", F.explode(_halves(F.col("text"))).alias("half"))
     spread = halves.groupBy("half").agg(F.min("row_count").alias("rarest"), F.max("row_count").alias("commonest"))
@@ -36,21 +36,30 @@ def _with_possible_partner(labels: DataFrame, factor: int) -> DataFrame:
     return labels.join(possible, "id", "left_semi")
 
 
-def _gaps(labels: DataFrame) -> DataFrame:
+def _without(text: Column, start: Column, length: Column) -> Column:
+    return F.concat(F.left(text, start), F.substr(text, start + length + 1))
+
+
+def _gaps(labels: DataFrame, block_size: int) -> DataFrame:
     """Every way to see a label as a head and a tail with no or one character between them.
 
-    Two labels have such a view in common exactly if they are equal or one edit apart.
+    Two labels have such a view in common exactly if they are equal or one edit apart. The text outside
+    the block that holds the cut is digested once per block, not once per cut, which keeps long labels cheap.
     """
-    text, cut, skipped = F.col("text"), F.col("cut"), F.col("skipped")
-    head_and_tail = F.concat(F.left(text, cut), F.substr(text, cut + skipped + 1))
-    return (
-        labels.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("skipped", F.explode(F.array(F.lit(0), F.lit(1))))
-        .select("id", "column_name", "cut", F.unhex(F.sha2(head_and_tail, 256)).alias("rest"))
+    text, start, offset, skipped = F.col("text"), F.col("start"), F.col("offset"), F.col("skipped")
+    blocks = (
+        labels.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(block_size))))
+        .withColumn("skipped", F.explode(F.lit([0, 1])))
+        .withColumn("outside", F.sha2(_without(text, start, skipped + block_size), 256))
+        .withColumn("block", F.substr(text, start + 1, skipped + block_size))
     )
+    offsets = F.sequence(F.lit(0), F.least(F.length("block"), F.lit(block_size - 1)))
+    rest = F.unhex(F.sha2(F.concat("outside", _without(F.col("block"), offset, skipped)), 256))
+    cuts = blocks.withColumn("offset", F.explode(offsets))
+    return cuts.select("id", "column_name", (start + offset).alias("cut"), rest.alias("rest"))
 
 
-def suggest_spellings(counts: DataFrame, factor: int = 2) -> DataFrame:
+def suggest_spellings(counts: DataFrame, factor: int = 2, block_size: int = 256) -> DataFrame:
     """For rows of (column_name, label, row_count), add the ``suggestion`` that a label likely stands for.
 
     That is the commonest label of the same column within one inserted, deleted or replaced character,
@@ -65,7 +74,7 @@ def suggest_spellings(counts: DataFrame, factor: int = 2) -> DataFrame:
     ).withColumn("text", normalize(F.col("label"), trim=True, case="lower"))
 
     gap = ["column_name", "cut", "rest"]
-    gaps = materialize(_gaps(_with_possible_partner(labels, factor)))
+    gaps = materialize(_gaps(_with_possible_partner(labels, factor), block_size))
     best_per_gap = gaps.groupBy(*gap).agg(F.min("id").alias("best"))
     best = skew_safe_join(gaps, best_per_gap, gap).groupBy("id").agg(F.min("best").alias("best"))
     suggestions = labels.select(
