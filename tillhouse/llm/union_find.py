@@ -55,12 +55,14 @@ def _is_flat(forest: DataFrame) -> bool:
 
 
 def components(links: DataFrame, save: Save, links_per_union: int = LINKS_PER_UNION) -> DataFrame:
-    """For links given as two id columns: each ``node`` linked to a smaller one, with the smallest as ``root``.
+    """For saved links of two id columns: each ``node`` linked to a smaller one, with the smallest as ``root``.
 
     Links always point at the smaller node and are shuffled by the larger, and each task first reduces a node's
     links to one. So the members of a huge component never meet in one task. Every iteration halves all paths.
     """
-    forest = save(_unite_in_tasks(links, links_per_union))
+    # The more links a task holds, the more it can unite without another iteration.
+    filled = links.coalesce(links.count() // links_per_union + 1)
+    forest = save(_unite_in_tasks(filled, links_per_union))
     while not _is_flat(forest):
         above = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         raised = skew_safe_join(forest, above, ["parent"], "left").select("node", F.coalesce("grandparent", "parent"))
