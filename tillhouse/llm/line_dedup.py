@@ -3,6 +3,9 @@
 Lines get MinHash signatures over their character shingles. Lines that agree on a whole band of the signature
 are candidates, candidates are verified by the exact Jaccard similarity of their shingle sets, and union-find
 merges the verified pairs. Equal lines are one node, named by a 64-bit hash of their text.
+
+Variants of one short line often share a band without being similar enough. A parity sketch of each shingle set
+(Sandes et al., 2017) rules such pairs out before their texts are fetched.
 """
 
 from __future__ import annotations
@@ -14,10 +17,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import factorize, hash_tuples, mix, offsets_of, slices_of
+from tillhouse.llm.arrays import factorize, hash_range, hash_tuples, list_array, mix, offsets_of, slices_of
 from tillhouse.llm.frames import Save, keep, one_row_per_id, steps, texts_of, unwrapped, wrapped
 from tillhouse.llm.linking import link_groups
 from tillhouse.llm.shared_keys import Postings, Shared, survey_texts
@@ -27,7 +30,8 @@ from tillhouse.operators.joins import skew_safe_join
 
 # So many characters are signed at a time that their hashes stay in the processor's cache for all permutations.
 _CHARACTERS_AT_ONCE = 1 << 16
-_SHINGLE_BASE = np.uint32(0x01000193)
+_SHINGLE_BASE = 0x2545F4914F6CDD1D
+_PARITY_BITS = 512
 
 
 @dataclass(frozen=True)
@@ -54,30 +58,29 @@ class LineSimilarity:
 
     def signatures(self, lines: pa.Array) -> np.ndarray:
         """The MinHash values, one row per permutation and one column per line."""
-        width = self.shingle_chars
-        lines = pc.utf8_rpad(lines, width, "\n")
-        lengths = pc.utf8_length(lines).to_numpy()
         random = np.random.default_rng(self.seed)
         multipliers = random.integers(2**32, size=self.bands * self.rows_per_band, dtype=np.uint32) | 1
         signatures = np.empty((len(multipliers), len(lines)), np.uint32)
-        for part in slices_of(lengths, _CHARACTERS_AT_ONCE):
-            hashes, starts = self._shingle_hashes("".join(lines[part].to_pylist()), offsets_of(lengths[part]))
-            permuted = np.empty_like(hashes)
+        for part, hashes, offsets in self.shingle_hashes(lines):
+            hashes, permuted, starts = hashes.astype(np.uint32), np.empty(len(hashes), np.uint32), offsets[:-1]
             for multiplier, minima in zip(multipliers, signatures[:, part]):
                 np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), starts, out=minima)
         return signatures
 
-    def _shingle_hashes(self, joined: str, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        hashes = characters.copy()
-        for shift in range(1, self.shingle_chars):
-            hashes *= _SHINGLE_BASE
-            hashes[:-shift] += characters[shift:]
-        hashes = mix(hashes.astype(np.int64)).astype(np.uint32)
-        # Shingles that run into the next line give way to a repeat of their line's first, which moves no minimum.
-        for overhang in range(1, self.shingle_chars):
-            hashes[offsets[1:] - overhang] = hashes[offsets[:-1]]
-        return hashes, offsets[:-1]
+    def shingle_hashes(self, lines: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For one run of lines after another: their shingles' hashes, with repeats, and the lines' offsets there."""
+        lines = pc.utf8_rpad(lines, self.shingle_chars, "\n")
+        lengths = pc.utf8_length(lines).to_numpy()
+        for part in slices_of(lengths, _CHARACTERS_AT_ONCE):
+            characters = np.frombuffer("".join(lines[part].to_pylist()).encode("utf-32-le"), "<u4").astype(np.int64)
+            hashes, offsets = characters.copy(), offsets_of(lengths[part])
+            for shift in range(1, self.shingle_chars):
+                hashes *= _SHINGLE_BASE
+                hashes[:-shift] += characters[shift:]
+            # Shingles that run into the next line give way to a repeat of their line's first.
+            for overhang in range(1, self.shingle_chars):
+                hashes[offsets[1:] - overhang] = hashes[offsets[:-1]]
+            yield part, mix(hashes), offsets
 
 
 def _band_postings(similarity: LineSimilarity, chunk: pa.RecordBatch) -> Postings:
@@ -94,6 +97,31 @@ def _bucket_members(found: Shared) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([found.key[distinct], found.owner[distinct], shared_bands], ["group", "node", "shared_bands"])
 
 
+def _sketches(similarity: LineSimilarity, wording: DataFrame) -> DataFrame:
+    """Per line, the ``size`` of its shingle set, and for each of some hash classes the ``parity`` of its shingles."""
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, hashes, offsets in similarity.shingle_hashes(batch["text"]):
+                count = len(offsets) - 1
+                line = np.repeat(np.arange(count), np.diff(offsets))
+                distinct = factorize(hashes + line)[0]
+                cells = line[distinct] * _PARITY_BITS + hash_range(hashes[distinct], _PARITY_BITS)
+                classes = np.bincount(cells, minlength=count * _PARITY_BITS).reshape(count, -1)
+                parity = list_array(np.packbits(classes & 1).view(np.int64), np.full(count, _PARITY_BITS // 64))
+                yield pa.record_batch([batch["node"][part], classes.sum(axis=1), parity], ["node", "size", "parity"])
+
+    return wording.mapInArrow(sketch, "node long, size long, parity array<long>")
+
+
+def _may_link(threshold: float, one: Column, other: Column) -> Column:
+    """A bound that loses no link: every parity that differs takes a shingle that only one of the lines has."""
+    words = range(_PARITY_BITS // 64)
+    unshared = sum(F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word])) for word in words)
+    unshared, sizes = F.greatest(unshared, F.abs(one["size"] - other["size"])), one["size"] + other["size"]
+    return (sizes - unshared) / (sizes + unshared) >= threshold
+
+
 def _verified(similarity: LineSimilarity, wording: DataFrame, pairs: DataFrame) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,9 +149,10 @@ def _similar_lines(lines: DataFrame, count: int, similarity: LineSimilarity, sav
         census, replies = survey_texts(lines, "node", postings, count * similarity.bands, save_briefly)
         members = save(census.read(replies, _bucket_members, "group long, node long, shared_bands long").distinct())
     wanted = skew_safe_join(lines, members.select("node").distinct(), ["node"], "left_semi")
-    verify = partial(_verified, similarity, save(wanted.distinct()))
+    wording = save(wanted.distinct())
+    verify, may_link = partial(_verified, similarity, wording), partial(_may_link, similarity.threshold)
     # The line that shares most of its bands is likeliest to be the original that the others were made from.
-    return link_groups(members, verify, -F.col("shared_bands"), save)
+    return link_groups(members, verify, -F.col("shared_bands"), save, may_link, _sketches(similarity, wording))
 
 
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:

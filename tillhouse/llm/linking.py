@@ -21,21 +21,26 @@ MayLink = Callable[[Column, Column], Column]
 
 def _pairs_with_leaders(members: DataFrame, precedence: Column) -> DataFrame:
     """One candidate per node: the node that leads most of its groups."""
-    leaders = members.groupBy("group").agg(F.min(F.struct(precedence, "node"))["node"].alias("leader"))
+    foremost = F.min(F.struct(precedence.alias("precedence"), "node"))
+    leaders = members.groupBy("group").agg(foremost["node"].alias("leader"))
     led = skew_safe_join(members.select("group", "node"), leaders, ["group"]).where("node != leader")
     votes = led.groupBy("node", "leader").count()
     return votes.groupBy("node").agg(F.min(F.struct(-F.col("count"), "leader"))["leader"]).toDF("left", "right")
 
 
-def pairs_across_components(members: DataFrame, save: Save, may_link: MayLink | None = None) -> DataFrame:
+def pairs_across_components(
+    members: DataFrame, save: Save, may_link: MayLink | None = None, traits: DataFrame | None = None
+) -> DataFrame:
     """The distinct candidates whose nodes differ in the column ``root``, and whose two member rows ``may_link``.
 
     Only members outside a group's largest component look for partners, so that component costs no pairs.
+    ``traits`` has further columns per node for ``may_link`` to look at.
     """
     shares = members.groupBy("group", "root").count()
     largest = F.max(F.struct("count", "root"))["root"].alias("largest")
     divided = shares.groupBy("group").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    involved = save(skew_safe_join(members, divided, ["group"]))
+    involved = skew_safe_join(members, divided, ["group"])
+    involved = save(involved if traits is None else skew_safe_join(involved, traits, ["node"]))
 
     outsiders = involved.where("root != largest").select("group", F.struct("*").alias("one"))
     partners = involved.select("group", F.struct("*").alias("other"))
@@ -47,7 +52,12 @@ def pairs_across_components(members: DataFrame, save: Save, may_link: MayLink |
 
 
 def link_groups(
-    members: DataFrame, verify: Verify, precedence: Column, save: Save, may_link: MayLink | None = None
+    members: DataFrame,
+    verify: Verify,
+    precedence: Column,
+    save: Save,
+    may_link: MayLink | None = None,
+    traits: DataFrame | None = None,
 ) -> DataFrame:
     """The (node, root) components that verifying every candidate would give.
 
@@ -56,7 +66,7 @@ def link_groups(
     """
     tried = save(_pairs_with_leaders(members, precedence))
     roots = components(save(verify(tried).select("left", "right")), save)
-    open_pairs = pairs_across_components(with_roots(members, "node", roots), save, may_link)
+    open_pairs = pairs_across_components(with_roots(members, "node", roots), save, may_link, traits)
     settled = tried.select(F.least("left", "right"), F.greatest("left", "right")).toDF("left", "right")
     further = save(verify(save(open_pairs.join(settled, ["left", "right"], "left_anti"))).select("left", "right"))
     return roots if further.isEmpty() else components(roots.union(further), save)
