@@ -4,8 +4,8 @@ Lines get MinHash signatures over their character shingles. Lines that agree on
 are candidates, candidates are verified by the exact Jaccard similarity of their shingle sets, and union-find
 merges the verified pairs. Equal lines are one node, named by a 64-bit hash of their text.
 
-Variants of one short line often share a band without being similar enough. A parity sketch of each shingle set
-(Sandes et al., 2017) rules such pairs out before their texts are fetched.
+Variants of one short line often share a band without being similar enough. So candidates are never listed as
+pairs: a task verifies a tile of some hundred lines by one matrix product, and returns a spanning forest.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,24 +21,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import factorize, hash_range, hash_tuples, list_array, mix, offsets_of, slices_of
+from tillhouse.llm.arrays import factorize, hash_tuples, list_array, mix, offsets_of, runs_of, slices_of
 from tillhouse.llm.frames import Save, keep, one_row_per_id, steps, texts_of, unwrapped, wrapped
-from tillhouse.llm.linking import link_groups
+from tillhouse.llm.linking import link_in_tiles
 from tillhouse.llm.shared_keys import Postings, Shared, survey_texts
-from tillhouse.llm.union_find import with_roots
-from tillhouse.llm.words import WORD
+from tillhouse.llm.union_find import unite, with_roots
+from tillhouse.llm.words import WORD, text_chunks
 from tillhouse.operators.joins import skew_safe_join
 
 # So many characters are signed at a time that their hashes stay in the processor's cache for all permutations.
 _CHARACTERS_AT_ONCE = 1 << 16
 _SHINGLE_BASE = 0x2545F4914F6CDD1D
-_PARITY_BITS = 512
+_SHINGLES_AT_ONCE = 4096
+# In a tile, a line takes the room of at least so many bytes. That bounds both the lines and the text of a tile.
+_LINE_ROOM = 1024
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines count as the same, and how such lines are searched for.
 
+    A shingle is a run of characters, compared by a 64-bit hash. A shorter line is its own single shingle.
     The defaults find 99.6% of the pairs that just reach the threshold, and 99.99% of those at 0.85.
     """
 
@@ -46,15 +50,23 @@ class LineSimilarity:
     bands: int = 24
     rows_per_band: int = 7
     seed: int = 0
+    lines_per_tile: int = 512
 
     def recall_at(self, jaccard: float) -> float:
         """The chance that two lines of this similarity become candidates."""
         return 1 - (1 - jaccard**self.rows_per_band) ** self.bands
 
-    def shingles(self, line: str) -> set[str]:
-        """A line's runs of characters. A line shorter than a run is its own single shingle."""
-        width = self.shingle_chars
-        return {line[start : start + width] for start in range(max(len(line) - width + 1, 1))}
+    def shingle_sets(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct shingles of all lines laid end to end, and the sets' sizes."""
+        sets, sizes = [], []
+        for _, hashes, offsets in self.shingle_hashes(lines):
+            for start, end in pairwise(offsets.tolist()):
+                hashes[start:end].sort()
+            is_first = np.append(True, hashes[1:] != hashes[:-1])
+            is_first[offsets[:-1]] = True
+            sets.append(hashes[is_first])
+            sizes.append(np.add.reduceat(is_first, offsets[:-1], dtype=np.int64))
+        return np.concatenate(sets), np.concatenate(sizes)
 
     def signatures(self, lines: pa.Array) -> np.ndarray:
         """The MinHash values, one row per permutation and one column per line."""
@@ -97,44 +109,46 @@ def _bucket_members(found: Shared) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([found.key[distinct], found.owner[distinct], shared_bands], ["group", "node", "shared_bands"])
 
 
-def _sketches(similarity: LineSimilarity, wording: DataFrame) -> DataFrame:
-    """Per line, the ``size`` of its shingle set, and for each of some hash classes the ``parity`` of its shingles."""
-
-    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, hashes, offsets in similarity.shingle_hashes(batch["text"]):
-                count = len(offsets) - 1
-                line = np.repeat(np.arange(count), np.diff(offsets))
-                distinct = factorize(hashes + line)[0]
-                cells = line[distinct] * _PARITY_BITS + hash_range(hashes[distinct], _PARITY_BITS)
-                classes = np.bincount(cells, minlength=count * _PARITY_BITS).reshape(count, -1)
-                parity = list_array(np.packbits(classes & 1).view(np.int64), np.full(count, _PARITY_BITS // 64))
-                yield pa.record_batch([batch["node"][part], classes.sum(axis=1), parity], ["node", "size", "parity"])
-
-    return wording.mapInArrow(sketch, "node long, size long, parity array<long>")
-
-
-def _may_link(threshold: float, one: Column, other: Column) -> Column:
-    """A bound that loses no link: every parity that differs takes a shingle that only one of the lines has."""
-    words = range(_PARITY_BITS // 64)
-    unshared = sum(F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word])) for word in words)
-    unshared, sizes = F.greatest(unshared, F.abs(one["size"] - other["size"])), one["size"] + other["size"]
-    return (sizes - unshared) / (sizes + unshared) >= threshold
-
-
-def _verified(similarity: LineSimilarity, wording: DataFrame, pairs: DataFrame) -> DataFrame:
+def jaccard_matrix(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The similarity of every two different sets, for sets of these sizes laid end to end."""
+    order = np.argsort(members, kind="stable")
+    _, holders = runs_of(members[order])
+    rows = np.repeat(np.arange(len(sizes)), sizes)[order[np.repeat(holders > 1, holders)]]
+    holders, common, start = holders[holders > 1], np.zeros((len(sizes), len(sizes))), 0
+    for first in range(0, len(holders), _SHINGLES_AT_ONCE):
+        counts = holders[first : first + _SHINGLES_AT_ONCE]
+        columns, incidence = np.repeat(np.arange(len(counts)), counts), np.zeros((len(sizes), len(counts)), np.float32)
+        incidence[rows[start : start + len(columns)], columns] = 1
+        common += incidence @ incidence.T
+        start += len(columns)
+    return common / (sizes[:, None] + sizes - common)
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unfinished: list[pa.RecordBatch] = []
+    for chunk in text_chunks(batches):
+        held = pa.concat_batches([*unfinished, chunk])
+        last = int(runs_of(held["tile"].to_numpy())[0][-1])
+        unfinished = [held[last:]]
+        if last:
+            yield held[:last]
+    yield from unfinished
+
+
+def _verified(similarity: LineSimilarity, wording: DataFrame, tiles: DataFrame) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = []
-            for texts in zip(batch["left_text"], batch["right_text"]):
-                left, right = (similarity.shingles(text.as_py()) for text in texts)
-                common = len(left & right)
-                alike.append(common / (len(left) + len(right) - common) >= similarity.threshold)
-            yield batch.select(["left", "right"]).filter(pa.array(alike, pa.bool_()))
+        for chunk in _whole_tiles(batches):
+            shingles, sizes = similarity.shingle_sets(chunk["text"])
+            offsets, links = offsets_of(sizes), []
+            for first, end in pairwise([*runs_of(chunk["tile"].to_numpy())[0].tolist(), len(chunk)]):
+                jaccard = jaccard_matrix(shingles[offsets[first] : offsets[end]], sizes[first:end])
+                alike = np.array(np.nonzero(jaccard >= similarity.threshold))
+                alike = alike[:, alike[0] < alike[1]]
+                links.append(first + (alike if alike.shape[1] <= end - first else unite(*alike)))
+            yield pa.record_batch(list(unite(*chunk["node"].to_numpy()[np.hstack(links)])), ["left", "right"])
 
-    for side in ("left", "right"):
-        pairs = skew_safe_join(pairs, wording.toDF(side, f"{side}_text"), [side])
-    return pairs.mapInArrow(compare, "left long, right long")
+    gathered = skew_safe_join(tiles, wording, ["node"]).repartition("tile").sortWithinPartitions("tile")
+    return gathered.mapInArrow(compare, "left long, right long")
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -149,10 +163,10 @@ def _similar_lines(lines: DataFrame, count: int, similarity: LineSimilarity, sav
         census, replies = survey_texts(lines, "node", postings, count * similarity.bands, save_briefly)
         members = save(census.read(replies, _bucket_members, "group long, node long, shared_bands long").distinct())
     wanted = skew_safe_join(lines, members.select("node").distinct(), ["node"], "left_semi")
-    wording = save(wanted.distinct())
-    verify, may_link = partial(_verified, similarity, wording), partial(_may_link, similarity.threshold)
+    wording = save(wanted.distinct().withColumn("weight", F.greatest(F.octet_length("text"), F.lit(_LINE_ROOM))))
+    compare, room = partial(_verified, similarity, wording.drop("weight")), similarity.lines_per_tile * _LINE_ROOM
     # The line that shares most of its bands is likeliest to be the original that the others were made from.
-    return link_groups(members, verify, -F.col("shared_bands"), save, may_link, _sketches(similarity, wording))
+    return link_in_tiles(members, wording.drop("text"), room, compare, -F.col("shared_bands"), save)
 
 
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:

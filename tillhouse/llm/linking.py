@@ -1,7 +1,8 @@
 """From groups of look-alikes to exact components, without comparing all pairs of a large group.
 
 ``members`` has one row for each ``node`` in each ``group``, such as an LSH bucket. Any two nodes of a group
-are candidates, and ``verify`` takes (left, right) candidates and returns those that really link.
+are candidates. Each node is first checked against one leader, the member with the lowest ``precedence``, which
+unites a crowd of near copies in linear time. Then only what could still join two components is checked.
 """
 
 from __future__ import annotations
@@ -28,45 +29,73 @@ def _pairs_with_leaders(members: DataFrame, precedence: Column) -> DataFrame:
     return votes.groupBy("node").agg(F.min(F.struct(-F.col("count"), "leader"))["leader"]).toDF("left", "right")
 
 
-def pairs_across_components(
-    members: DataFrame, save: Save, may_link: MayLink | None = None, traits: DataFrame | None = None
-) -> DataFrame:
-    """The distinct candidates whose nodes differ in the column ``root``, and whose two member rows ``may_link``.
-
-    Only members outside a group's largest component look for partners, so that component costs no pairs.
-    ``traits`` has further columns per node for ``may_link`` to look at.
-    """
+def _in_divided_groups(members: DataFrame) -> DataFrame:
+    """The members of groups that span several values of ``root``, with the commonest of those as ``largest``."""
     shares = members.groupBy("group", "root").count()
     largest = F.max(F.struct("count", "root"))["root"].alias("largest")
     divided = shares.groupBy("group").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    involved = skew_safe_join(members, divided, ["group"])
-    involved = save(involved if traits is None else skew_safe_join(involved, traits, ["node"]))
+    return skew_safe_join(members, divided, ["group"])
+
 
+def pairs_across_components(members: DataFrame, save: Save, may_link: MayLink) -> DataFrame:
+    """The distinct candidates whose nodes differ in the column ``root``, and whose two member rows ``may_link``.
+
+    Only members outside a group's largest component look for partners, so that component costs no pairs.
+    """
+    involved = save(_in_divided_groups(members))
     outsiders = involved.where("root != largest").select("group", F.struct("*").alias("one"))
     partners = involved.select("group", F.struct("*").alias("other"))
     pairs = skew_safe_join(partners, outsiders, ["group"]).where("other.root = other.largest OR other.root < one.root")
-    if may_link:
-        pairs = pairs.where(may_link(F.col("one"), F.col("other")))
-    nodes = ["one.node", "other.node"]
+    pairs, nodes = pairs.where(may_link(F.col("one"), F.col("other"))), ["one.node", "other.node"]
     return pairs.select(F.least(*nodes).alias("left"), F.greatest(*nodes).alias("right")).distinct()
 
 
-def link_groups(
-    members: DataFrame,
-    verify: Verify,
-    precedence: Column,
-    save: Save,
-    may_link: MayLink | None = None,
-    traits: DataFrame | None = None,
-) -> DataFrame:
-    """The (node, root) components that verifying every candidate would give.
-
-    Each node is first checked against one leader, the member with the lowest ``precedence``. That unites a
-    crowd of near copies in linear time. Then every candidate that could still join two components is checked.
-    """
+def link_groups(members: DataFrame, verify: Verify, precedence: Column, save: Save, may_link: MayLink) -> DataFrame:
+    """The (node, root) components. ``verify`` takes (left, right) candidates and returns those that really link."""
     tried = save(_pairs_with_leaders(members, precedence))
     roots = components(save(verify(tried).select("left", "right")), save)
-    open_pairs = pairs_across_components(with_roots(members, "node", roots), save, may_link, traits)
+    open_pairs = pairs_across_components(with_roots(members, "node", roots), save, may_link)
     settled = tried.select(F.least("left", "right"), F.greatest("left", "right")).toDF("left", "right")
     further = save(verify(save(open_pairs.join(settled, ["left", "right"], "left_anti"))).select("left", "right"))
     return roots if further.isEmpty() else components(roots.union(further), save)
+
+
+def _one_of(tiles: str) -> Column:
+    return F.pmod(F.xxhash64("node"), tiles)
+
+
+def _tiles_around_leaders(followers: DataFrame, tile_weight: int) -> DataFrame:
+    counts = followers.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_weight).alias("tiles"))
+    tile, nodes = F.xxhash64("leader", _one_of("tiles")), F.explode(F.array("node", "leader"))
+    return skew_safe_join(followers, counts, ["leader"]).select(tile.alias("tile"), nodes.alias("node")).distinct()
+
+
+def _tiles_across_components(involved: DataFrame, tile_weight: int) -> DataFrame:
+    """Cut each group into parts, and put every part outside its largest component together with every other."""
+    is_outside, outer, inner = F.col("root") != F.col("largest"), F.col("outer"), F.col("inner")
+    counts = involved.groupBy("group").agg(
+        F.ceil(F.sum(F.when(is_outside, F.col("weight"))) / tile_weight).alias("outer"),
+        F.ceil(F.sum(F.when(~is_outside, F.col("weight"))) / tile_weight).alias("inner"),
+        # Groups with the same members get the same tiles, which are then compared once.
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
+    )
+    own = F.when(is_outside, _one_of("outer")).otherwise(outer + _one_of("inner"))
+    others = F.sequence(F.lit(0).cast("long"), F.when(is_outside, outer + inner).otherwise(outer) - 1)
+    met = skew_safe_join(involved, counts, ["group"]).withColumns({"own": own, "other": F.explode(others)})
+    tile = F.xxhash64("roster", F.least("own", "other"), F.greatest("own", "other"))
+    return met.where("own != other").select(tile.alias("tile"), "node").distinct()
+
+
+def link_in_tiles(
+    members: DataFrame, weights: DataFrame, tile_weight: int, compare: Verify, precedence: Column, save: Save
+) -> DataFrame:
+    """Like ``link_groups``, for nodes that are cheaper to compare many at once than pair by pair.
+
+    ``compare`` takes (tile, node) rows and returns (left, right) links that connect all that links within a tile.
+    A tile holds nodes of about twice ``tile_weight`` at most, by the (node, weight) rows of ``weights``.
+    """
+    followers = skew_safe_join(_pairs_with_leaders(members, precedence).toDF("node", "leader"), weights, ["node"])
+    roots = components(save(compare(_tiles_around_leaders(save(followers), tile_weight))), save)
+    rooted = skew_safe_join(members.select("group", "node"), with_roots(weights, "node", roots), ["node"])
+    further = save(compare(_tiles_across_components(save(_in_divided_groups(rooted)), tile_weight)))
+    return roots if further.isEmpty() else components(roots.union(further), save)
