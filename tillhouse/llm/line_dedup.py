@@ -26,7 +26,7 @@ from tillhouse.llm.frames import Save, keep, one_row_per_id, steps, texts_of, un
 from tillhouse.llm.linking import link_in_tiles
 from tillhouse.llm.shared_keys import Postings, Shared, survey_texts
 from tillhouse.llm.union_find import unite, with_roots
-from tillhouse.llm.words import WORD, text_chunks
+from tillhouse.llm.words import WHITE_SPACE, text_chunks
 from tillhouse.operators.joins import skew_safe_join
 
 # So many characters are signed at a time that their hashes stay in the processor's cache for all permutations.
@@ -153,7 +153,7 @@ def _verified(similarity: LineSimilarity, wording: DataFrame, tiles: DataFrame)
 
 def _lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    return lines.where(F.col("text").rlike(WORD)).withColumn("node", F.xxhash64("text"))
+    return lines.where(F.ltrim("text", F.lit(WHITE_SPACE)) != "").withColumn("node", F.xxhash64("text"))
 
 
 def _similar_lines(lines: DataFrame, count: int, similarity: LineSimilarity, save: Save) -> DataFrame:
@@ -169,6 +169,19 @@ def _similar_lines(lines: DataFrame, count: int, similarity: LineSimilarity, sav
     return link_in_tiles(members, wording.drop("text"), room, compare, -F.col("shared_bands"), save)
 
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def cut(texts: pa.Array, lost: pa.Array) -> pa.Array:
+        lines = pc.split_pattern(texts.fill_null(""), "\n")
+        counts, owners = lines.value_lengths().to_numpy(), lost.value_parent_indices().to_numpy()
+        is_kept = np.ones(counts.sum(), bool)
+        is_kept[offsets_of(counts)[owners] + lost.flatten().to_numpy()] = False
+        kept = list_array(lines.flatten().filter(is_kept), counts - np.bincount(owners, minlength=len(counts)))
+        return pc.binary_join(kept, pa.scalar("\n", texts.type))
+
+    # The mark only keeps the optimizer from cutting a text twice when the result is also filtered on.
+    return F.arrow_udf(cut, "string").asNondeterministic()(text, numbers)
+
+
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Each line (``doc_id``, ``line_no``) that yields to an earlier one (``kept_doc_id``, ``kept_line_no``).
 
@@ -194,16 +207,14 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
     column replaces them. An empty table gives an empty result.
     """
     docs = one_row_per_id(docs, "doc_id", "text")
+    lost, text = F.col("lost"), F.col("row.text").cast("string")
     losses = repeated_lines(docs, similarity).groupBy("doc_id").agg(F.collect_list("line_no").alias("lost"))
-    marked = wrapped(docs, "doc_id").join(losses, "doc_id", "left").select(
-        "row", F.split("row.text", "\n").alias("lines"), F.sort_array(F.coalesce("lost", F.array())).alias("lost")
-    )
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "lost")
-    shortened = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
+    marked = wrapped(docs, "doc_id").join(losses, "doc_id", "left")
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return unwrapped(
-        marked,
-        text=F.when(F.size("lost") > 0, shortened).otherwise(F.col("row.text")),
-        n_lines=F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
-        n_removed=F.size("lost").cast("long"),
-        removed_lines=F.col("lost"),
+        marked.withColumn("shortened", _without_lines(F.when(lost.isNotNull(), text), lost)),
+        text=F.when(lost.isNotNull(), F.col("shortened")).otherwise(text),
+        n_lines=F.coalesce(line_feeds + 1, F.lit(0)).cast("long"),
+        n_removed=F.coalesce(F.array_size(lost), F.lit(0)).cast("long"),
+        removed_lines=F.sort_array(F.coalesce(lost, F.array())),
     )

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from tillhouse.llm.arrays import combine, hash_spans, slices_of
 
 WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\v\f\r"
 CHUNK_BYTES = 4 << 20
 
 
