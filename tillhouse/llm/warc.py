@@ -85,6 +85,8 @@ def write_warc(
     target = Folder(pages.sparkSession, folder)
     if target.names():
         raise ValueError(f"{target.uri} must be new or empty")
+    store, path = locate(target.uri)
+    store.create_dir(path)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
     pages = one_row_per_id(pages, "page_id", "payload")
