@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import total
 from tillhouse.llm.frames import Save, keep, one_row_per_id, steps, wrapped
 from tillhouse.llm.words import WORD
 from tillhouse.operators.joins import skew_safe_join
@@ -45,20 +46,24 @@ def water_fill(sources: DataFrame, budget: float, most_epochs: float) -> DataFra
 def _extra_repetitions(candidates: DataFrame, save: Save) -> DataFrame:
     """The ids of the documents that fill their source's ``gap``, taken in the order of their ``draw``.
 
-    The first sweep stops before the document that would overshoot. So that one long document cannot leave a wide
-    gap, the second passes over those that are too long, and stops where the total is nearest.
+    A sweep stops before the document that would overshoot. So that one long document cannot leave a wide gap,
+    a second sweep passes over those that are too long, and the one document that fits best closes what is left.
     """
     size, gap, reached = F.col("size"), F.col("gap"), F.col("reached")
 
-    def sweep(rows: DataFrame) -> DataFrame:
-        return running_totals(rows, ["draw", "doc_id"], {"reached": size}, ["source"]).drop("reached_total")
-
-    first = save(sweep(candidates))
-    filled = first.groupBy("source").agg(F.sum(F.when(reached <= gap, size).otherwise(0)).alias("filled"))
-    rest = skew_safe_join(first.where(reached > gap), filled, ["source"], null_safe=True)
-    rest = rest.withColumn("gap", gap - F.col("filled")).drop("reached", "filled")
-    second = sweep(save(rest.where(size < 1.5 * gap))).where(reached - size / 2 < gap)
-    return first.where(reached <= gap).select("doc_id").union(second.select("doc_id"))
+    def sweep(rows: DataFrame, is_eligible: Column) -> tuple[DataFrame, DataFrame]:
+        amounts = {"reached": F.when(is_eligible, size).otherwise(0)}
+        summed = running_totals(rows, ["draw", "doc_id"], amounts, ["source"])
+        swept = save(summed.select(*rows.columns, (is_eligible & (reached <= gap)).alias("is_taken")))
+        filled = swept.groupBy("source").agg(total(F.when(F.col("is_taken"), size)).alias("filled"))
+        rest = skew_safe_join(swept.where("NOT is_taken"), filled, ["source"], null_safe=True)
+        rest = rest.withColumn("gap", gap - F.col("filled")).where(size < 2 * gap).select(*rows.columns)
+        return swept.where("is_taken").select("doc_id"), rest
+
+    first, rest = sweep(candidates, F.lit(True))
+    second, rest = sweep(save(rest), size <= gap)
+    closing = rest.groupBy("source").agg(F.min(F.struct(F.abs(size - gap), "draw", "doc_id")).alias("best"))
+    return first.union(second).union(closing.select("best.doc_id"))
 
 
 def plan_mix(
