@@ -103,10 +103,17 @@ def _band_postings(similarity: LineSimilarity, chunk: pa.RecordBatch) -> Posting
 
 
 def _bucket_members(found: Shared) -> Iterator[pa.RecordBatch]:
-    line = factorize(found.owner)[1]
-    distinct = factorize(found.key ^ found.owner)[0]
-    shared_bands = np.bincount(line[distinct])[line[distinct]]
-    yield pa.record_batch([found.key[distinct], found.owner[distinct], shared_bands], ["group", "node", "shared_bands"])
+    """The lines of each bucket. A line and its only near copy share many buckets, which count as one."""
+    distinct, names = factorize(found.key ^ found.owner)[0], ["group", "node", "shared_bands"]
+    bucket, node, _, _, entries, first = (field[distinct] for field in found)
+    line = factorize(node)[1]
+    shared_bands, is_crowded = np.bincount(line)[line], entries > 2
+    yield pa.record_batch([bucket[is_crowded], node[is_crowded], shared_bands[is_crowded]], names)
+
+    couple, seconds = hash_tuples([first, node]), np.flatnonzero(~is_crowded & (node != first))
+    seconds = seconds[factorize(couple[seconds])[0]]
+    for member in (first, node):
+        yield pa.record_batch([couple[seconds], member[seconds], shared_bands[seconds]], names)
 
 
 def jaccard_matrix(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
