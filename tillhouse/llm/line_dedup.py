@@ -69,15 +69,19 @@ class LineSimilarity:
         return np.concatenate(sets), np.concatenate(sizes)
 
     def signatures(self, lines: pa.Array) -> np.ndarray:
-        """The MinHash values, one row per permutation and one column per line."""
-        random = np.random.default_rng(self.seed)
-        multipliers = random.integers(2**32, size=self.bands * self.rows_per_band, dtype=np.uint32) | 1
-        signatures = np.empty((len(multipliers), len(lines)), np.uint32)
+        """The MinHash values, one row per hash function and one column per line.
+
+        A permutation serves two bands, one with its minimum and one with its maximum (Ji et al., 2013).
+        """
+        random, count = np.random.default_rng(self.seed), self.bands * self.rows_per_band
+        multipliers = random.integers(2**32, size=(count + 1) // 2, dtype=np.uint32) | 1
+        signatures = np.empty((2 * len(multipliers), len(lines)), np.uint32)
         for part, hashes, offsets in self.shingle_hashes(lines):
             hashes, permuted, starts = hashes.astype(np.uint32), np.empty(len(hashes), np.uint32), offsets[:-1]
-            for multiplier, minima in zip(multipliers, signatures[:, part]):
+            for multiplier, minima, maxima in zip(multipliers, signatures[::2, part], signatures[1::2, part]):
                 np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), starts, out=minima)
-        return signatures
+                np.maximum.reduceat(permuted, starts, out=maxima)
+        return signatures[:count]
 
     def shingle_hashes(self, lines: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one run of lines after another: their shingles' hashes, with repeats, and the lines' offsets there."""
