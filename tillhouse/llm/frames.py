@@ -14,13 +14,17 @@ from tillhouse.sources.scratch import materialize, workspace
 Save = Callable[[DataFrame], DataFrame]
 
 BYTES_PER_WORD = 6
-# A saved step never needs its shuffle files again. By default they would stay until a garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # A saved step never needs its shuffle files again. By default they would stay until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Executors and workers both hold a batch outside the heap, and tasks work on a few megabytes at a time anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def _releasing(save: Save) -> Save:
     def save_and_release(rows: DataFrame) -> DataFrame:
-        with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
+        with overridden(rows.sparkSession, _STEP_SETTINGS):
             return save(rows)
 
     return save_and_release
