@@ -26,7 +26,8 @@ class Writer(random.Random):
 
     def __init__(self, seed, vocabulary=2000):
         super().__init__(seed)
-        self.vocabulary = ["".join(self.choices("abcdefghilmnoprstué", k=self.randint(2, 12))) for _ in range(vocabulary)]
+        letters = "abcdefghilmnoprstué"
+        self.vocabulary = ["".join(self.choices(letters, k=self.randint(2, 12))) for _ in range(vocabulary)]
 
     def prose(self, count):
         return " ".join(self.choices(self.vocabulary, k=count))

@@ -48,7 +48,8 @@ def test_the_search_finds_nine_in_ten_true_neighbours_with_exact_scores(spark):
 
 
 def test_a_small_table_gives_all_candidates_with_ties_to_the_smaller_id(spark):
-    rows = with_odd_ids(vectors_frame(spark, [[1.0, 0.0], [2.0, 5.0], [-3.0, 0.0], [2.0, -1.0], *unusable(2)]), "vec_id")
+    vectors = [[1.0, 0.0], [2.0, 5.0], [-3.0, 0.0], [2.0, -1.0], *unusable(2)]
+    rows = with_odd_ids(vectors_frame(spark, vectors), "vec_id")
     found = search(build_index(rows), rows.where("vec_id IS NULL OR vec_id NOT IN (1, 2, 3)"))
     assert_rows(found, [(0, 1, 1, 2.0), (0, 2, 3, 2.0), (0, 3, 2, -3.0)])
 
@@ -73,7 +74,8 @@ def test_links_and_groups_are_those_of_all_cosines(spark, threshold, tile_rows):
     vectors = [*matrix.tolist(), *unusable(16), *unusable(16)]
     first, counts = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist()), linked.sum(axis=1).tolist()
 
-    found = near_duplicate_vectors(with_odd_ids(vectors_frame(spark, vectors), "vec_id"), threshold, tile_rows=tile_rows)
+    rows = with_odd_ids(vectors_frame(spark, vectors), "vec_id")
+    found = near_duplicate_vectors(rows, threshold, tile_rows=tile_rows)
     counts += [0] * (len(vectors) - len(counts))
     assert_rows(found, [(number, counts[number], root, root == number) for number, root in first.items()])
 

@@ -45,7 +45,8 @@ def test_one_line_of_each_component_stays_whatever_the_tiles(spark, lines_per_ti
     # With so many bands, a pair at the threshold is missed less than once in a million times.
     similarity = LineSimilarity(bands=60, lines_per_tile=lines_per_tile)
     cleaned = remove_repeated_lines(with_odd_ids(docs_frame(spark, texts)), similarity)
-    assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed", "removed_lines", "lost"), by_brute_force(texts))
+    found = cleaned.select("doc_id", "text", "n_lines", "n_removed", "removed_lines", "lost")
+    assert_rows(found, by_brute_force(texts))
 
 
 def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold():

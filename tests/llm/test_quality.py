@@ -44,7 +44,8 @@ def test_every_row_gets_a_probability_that_depends_on_its_whole_text_alone(spark
     rows = score_quality(docs, classifier).collect()
     scores = {row.text: row.score for row in rows}
     assert len(rows) == docs.count()
-    assert all(0 <= row.score <= 1 and row.score == pytest.approx(scores[row.text]) and row.row == "mine" for row in rows)
+    assert all(0 <= row.score <= 1 and row.score == pytest.approx(scores[row.text]) for row in rows)
+    assert {row.row for row in rows} == {"mine"}
     assert scores[None] == pytest.approx(scores[""])
     assert scores[good_start] < 0.5
 

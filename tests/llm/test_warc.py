@@ -36,11 +36,13 @@ def flipped(data, place):
 @pytest.mark.parametrize("compress", [True, False])
 def test_pages_survive_a_round_trip_and_equal_payloads_are_stored_once(spark, tmp_path, compress):
     an_archive = "x" * 3000 + record("inner", b"nested", compress=False).decode() * 60
-    htmls = ["<p>same</p>", None, "<p>same</p>", "", "é😀\r\n\r\nWARC/1.1\r\n", an_archive, random.Random(1).randbytes(99_999).hex()]
+    long = random.Random(1).randbytes(99_999).hex()
+    htmls = ["<p>same</p>", None, "<p>same</p>", "", "é😀\r\n\r\nWARC/1.1\r\n", an_archive, long]
     urls = [None, "http://example.com/a b\r\n", *["http://example.com/"] * 5]
     pages = with_clashes(literal_table(spark, zip(range(7), urls, htmls), PAGES))
     folder = f"{tmp_path}/an archive"
-    assert sum(row.records for row in write_warc(with_odd_ids(pages, "page_id"), folder, compress=compress).collect()) == 7
+    files = write_warc(with_odd_ids(pages, "page_id"), folder, compress=compress)
+    assert sum(row.records for row in files.collect()) == 7
 
     found = read_warc(spark, folder, split_bytes=2000)
     expected = []
@@ -95,7 +97,7 @@ def test_any_damage_costs_only_the_records_it_touches(compress, where, removed,
 
     found = scan(damaged)
     assert [each.offset for each in found] + [len(damaged)] == [*accumulate((each.length for each in found), initial=0)]
-    untouched = {str(number) for number in range(6) if offsets[number + 1] <= start or offsets[number] >= start + removed}
+    untouched = {str(at) for at in range(6) if offsets[at + 1] <= start or offsets[at] >= start + removed}
     assert untouched <= {each.fields["warc-record-id"] for each in found if isinstance(each, Record)}
 
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import hash_range, list_array, mix, places_within, runs_of, slices_of
@@ -220,7 +220,8 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, *, exclude_ow
         askers = np.split(probes.value_parent_indices().to_numpy()[order], starts[1:])
         lows, highs = (np.searchsorted(stored, probed[order[starts]], side) for side in ("left", "right"))
         # Large buckets go first, as they raise the score that later candidates must beat the most.
-        blocks = ((askers[at], np.arange(lows[at], highs[at])) for at in np.argsort(lows - highs) if lows[at] < highs[at])
+        by_size = np.argsort(lows - highs)
+        blocks = ((askers[at], np.arange(lows[at], highs[at])) for at in by_size if lows[at] < highs[at])
         return pa.table(_rerank(visitors, members, blocks, depth).shortlists())
 
     def meet(visits: DataFrame, entries: DataFrame, parts: DataFrame) -> DataFrame:
