@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, by_sql, fact_frame, line, rows_of, write_extract
+from tillhouse.audits.star import unit_price_outliers
 from tillhouse.learning.anomalies import order_anomaly_scores, score_orders
 from tillhouse.learning.categories import product_category_prediction
 from tillhouse.learning.demand import category_demand_forecast, fit_lines, forecast_units
@@ -64,7 +65,9 @@ def test_too_short_a_history_gives_even_odds(spark):
     assert_rows(predict_repeat_purchases(fact_frame(spark, [line(dt="2025-07-31")]), AUGUST, 61), [("C1", 1, 0, 0.5)])
 
 
-def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, sample_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, samples, scale):
+    sample_dir = str(samples / scale)
     owned, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     purchases = "SELECT customer_id, product_id, transaction_date FROM result"
     for row in by_sql(sample_dir, "gold_fact_order_items", purchases):
@@ -106,7 +109,23 @@ def test_recommendations_equal_those_of_scoring_the_whole_catalog(spark):
     assert_rows(recommend(history, count=4).drop("product_id"), expected)
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
+def test_a_best_seller_keeps_all_its_true_companions_and_none_by_chance(spark):
+    baskets = [("star", f"P{number}") for number in range(120) for _ in range(8)]
+    baskets += [("bag", f"other {number}") for number in range(6000)] + [("star", "bag")] * 20
+    lines = [line(str(number), product_id=each) for number, basket in enumerate(baskets) for each in basket]
+    found = affinities(fact_frame(spark, lines)).where("product_id = 'star'").select("companion")
+    assert_rows(found, [(f"P{number}",) for number in range(120)])
+
+
+def test_a_history_of_any_age_sets_the_level(spark):
+    rows = [("toys", AUGUST - timedelta(back), 10) for back in range(200, 214)]
+    found = forecast_units(literal_table(spark, rows, "category_name string, day date, units bigint"), AUGUST, 1)
+    assert_rows(found, [("toys", AUGUST, 0, 10.0)])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_forecast_beats_repeating_the_last_week(spark, samples, scale):
+    sample_dir = str(samples / scale)
     by_day = "SELECT category_name, transaction_date, coalesce(sum(quantity), 0) FROM result GROUP BY ALL"
     sold = Counter({row[:2]: row[2] for row in by_sql(sample_dir, "transactions_denorm", by_day)})
     cutoff, found = date(2025, 8, 18), rows_of(category_demand_forecast(spark, sample_dir))
@@ -175,17 +194,27 @@ def test_planted_anomalies_score_highest_and_are_explained(spark):
     ]
     typical = {"order_ts": "2025-03-09 15:00:00"}
     planted = [
-        line("value", **typical, unit_price="90000"),
+        line("value", **typical, unit_price="90000", product_id="yacht"),
+        line("price", **typical, unit_price="900", tax_amount="-1500"),
         line("discount", **typical, discount_pct="85"),
         line("timing", order_ts="2025-03-09 02:30:00"),
     ]
     scored = score_orders(fact_frame(spark, [*usual, *planted, line("blank", order_ts=None, quantity=None)]))
     assert_rows(
         scored.where("is_suspicious").select("transaction_id", "main_factor"),
-        [("value", "value"), ("discount", "discount"), ("timing", "timing")],
+        [("value", "value"), ("price", "price"), ("discount", "discount"), ("timing", "timing")],
     )
 
 
+def test_most_mispriced_orders_are_queued_and_few_others(spark, samples):
+    folder = str(samples / "sf0.1")
+    too_dear = unit_price_outliers(spark, folder).where("unit_price > median_price")
+    mispriced = {row.transaction_id for row in too_dear.collect()}
+    queued = dict(order_anomaly_scores(spark, folder).select("transaction_id", "is_suspicious").collect())
+    assert np.mean([queued[order] for order in mispriced - {None}]) >= 0.8
+    assert np.mean(list(queued.values())) < 0.02
+
+
 def test_every_order_gets_a_finite_anomaly_score(spark, messy_dir):
     scores = [row.anomaly_score for row in order_anomaly_scores(spark, messy_dir).collect()]
     assert len(scores) == len(by_sql(messy_dir, "order_totals"))

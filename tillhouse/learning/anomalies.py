@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hour_of_day
+from tillhouse.functions.money import currency_code, rate_of
 from tillhouse.functions.numbers import magnitude
 from tillhouse.learning.features import standardized
+from tillhouse.model.gold import INR_RATES
 from tillhouse.model.shop import open_shop
+from tillhouse.operators.joins import enrich
 from tillhouse.sources.scratch import materialize
 
 # Added to each variance, which keeps the covariance invertible when features are constant or move as one.
@@ -41,10 +44,27 @@ def mahalanobis(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     return scaled.select(*rows.columns, distance.alias("anomaly_score"), largest["name"].alias("main_factor"))
 
 
+def with_price_ratio(lines: DataFrame) -> DataFrame:
+    """Add each line's unit price over its product's median. Currencies without a rate are compared on their own."""
+    currency = F.col("unit_price_currency")
+    rate = rate_of(currency, INR_RATES)
+    price = F.col("unit_price") * F.coalesce(rate, F.lit(1.0))
+    priced = lines.withColumns(
+        {
+            "_price": F.when((price > 0) & (price < float("inf")), price),
+            "_unit": F.when(rate.isNull(), currency_code(currency)).otherwise("INR"),
+        }
+    )
+    usual = priced.groupBy("product_id", "_unit").agg(F.percentile_approx("_price", 0.5).alias("_usual"))
+    compared = enrich(priced, usual, ["product_id", "_unit"])
+    return compared.select(*lines.columns, F.expr("_price / _usual AS price_ratio"))
+
+
 def score_orders(fact: DataFrame, threshold: float = SUSPICIOUS_DISTANCE) -> DataFrame:
     """One row per order with its traits, their joint ``anomaly_score``, and whether it ``is_suspicious``."""
     orders = materialize(
-        fact.dropna(subset=["transaction_id"])
+        with_price_ratio(fact)
+        .dropna(subset=["transaction_id"])
         .groupBy("transaction_id")
         .agg(
             F.min("transaction_ts").alias("ordered_at"),
@@ -52,6 +72,7 @@ def score_orders(fact: DataFrame, threshold: float = SUSPICIOUS_DISTANCE) -> Dat
             F.count("*").alias("line_count"),
             F.sum(magnitude(F.col("quantity"))).alias("units_moved"),
             F.max("discount_percent").alias("top_discount_percent"),
+            F.max("price_ratio").alias("top_price_ratio"),
         )
     )
     hour = hour_of_day("ordered_at")
@@ -63,11 +84,12 @@ def score_orders(fact: DataFrame, threshold: float = SUSPICIOUS_DISTANCE) -> Dat
         "units": F.log1p("units_moved"),
         # Nearly linear up to 100%, but an absurd discount cannot swamp the variance.
         "discount": F.asinh(F.col("top_discount_percent") / 100),
+        "price": F.log1p(F.least(F.coalesce("top_price_ratio", F.lit(1.0)), F.lit(1e12))),
         "timing": quietness,
     }
     return mahalanobis(orders, traits).withColumn("is_suspicious", F.col("anomaly_score") > threshold)
 
 
 def order_anomaly_scores(spark: SparkSession, shop_dir: str) -> DataFrame:
-    """Score every order by how unusual its value, basket, discount and hour are together."""
+    """Score every order by how unusual its value, basket, prices, discount and hour are together."""
     return score_orders(open_shop(spark, shop_dir).fact())

@@ -13,7 +13,8 @@ from tillhouse.model.view import weighted_transactions
 from tillhouse.operators.joins import COPIES, skew_safe_join, weighted_total
 from tillhouse.sources.scratch import materialize
 
-LEVEL_DAYS = 84
+# A day weighs half as much in the level as one that is so many days more recent.
+HALF_LIFE_DAYS = 42
 
 
 def forecast_units(daily: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -21,18 +22,17 @@ def forecast_units(daily: DataFrame, cutoff: date, horizon_days: int) -> DataFra
 
     A forecast is the category's level times the weekday's factor. The factors are learned from the
     whole history of all categories together, since a single one is too noisy, and the level from the
-    last twelve weeks. Both are medians, which festive peaks and bulk orders do not drag up.
+    category's whole history, weighted by recency. Both are medians, which festive peaks do not drag up.
     """
     day = F.col("day")
     history = daily.where(day < cutoff)
     shop_days = history.groupBy("day").agg(F.sum("units").alias("shop_units"))
     factors = shop_days.groupBy(F.weekday(day).alias("weekday")).agg(F.median("shop_units").alias("factor"))
 
-    span = F.sequence(F.lit(cutoff - timedelta(LEVEL_DAYS)), F.lit(cutoff + timedelta(horizon_days - 1)))
+    span = F.sequence(F.min(day), F.lit(cutoff + timedelta(horizon_days - 1)))
     grid = (
-        history.select("category_name")
-        .distinct()
-        .withColumn("day", F.explode(span))
+        history.groupBy("category_name")
+        .agg(F.explode(span).alias("day"))
         .withColumn("weekday", F.weekday(day))
         .join(daily, ["category_name", "day"], "left")
         .join(factors, "weekday", "left")
@@ -40,7 +40,8 @@ def forecast_units(daily: DataFrame, cutoff: date, horizon_days: int) -> DataFra
     )
     # A day without any sale in the shop is a gap in the data, not a lack of demand.
     traded = grid.join(shop_days, "day", "left_semi")
-    levels = traded.groupBy("category_name").agg(F.median(ratio("units", "factor")).alias("level"))
+    weight = F.ceil(1e6 * F.pow(0.5, F.datediff(F.lit(cutoff), day) / HALF_LIFE_DAYS))
+    levels = traded.groupBy("category_name").agg(F.percentile(ratio("units", "factor"), 0.5, weight).alias("level"))
     return (
         grid.where(day >= cutoff)
         .join(levels, "category_name", "left")

@@ -25,19 +25,29 @@ from tillhouse.reports.baskets import MIN_PAIR_ORDERS, basket_contents
 from tillhouse.sources.scratch import materialize
 
 AFFINITY_WEIGHT = 0.3
-# Companions that make up less of a product's joint sales than this are taken for chance.
-MIN_AFFINITY = 0.02
+# The likelihood ratio statistic that chance exceeds once in a thousand times.
+SIGNIFICANT = 10.83
 # Added to each product's joint sales, so that a few orders cannot make a strong affinity.
 PRIOR_ORDERS = 10
 
 
 def affinities(lines: DataFrame) -> DataFrame:
-    """Rows of (product_id, companion, affinity): the companion's share of the product's joint sales."""
-    pairs = frequent_pairs(basket_contents(lines), MIN_PAIR_ORDERS).toDF("src", "dst", "orders")
-    links = materialize(both_directions(pairs))
+    """Rows of (product_id, companion, affinity): the companion's share of the product's joint sales.
+
+    A product has as many companions as share significantly more orders with it than independent products would.
+    """
+    contents = materialize(basket_contents(lines))
+    links = materialize(both_directions(frequent_pairs(contents, MIN_PAIR_ORDERS).toDF("src", "dst", "orders")))
     joint_sales = links.groupBy("src").agg((F.sum("orders") + PRIOR_ORDERS).alias("joint_sales"))
-    shares = skew_safe_join(links, joint_sales, ["src"]).select("src", "dst", F.col("orders") / F.col("joint_sales"))
-    return shares.toDF("product_id", "companion", "affinity").where(F.col("affinity") >= MIN_AFFINITY)
+    links, sold = skew_safe_join(links, joint_sales, ["src"]), contents.groupBy("item").count()
+    for end in ("src", "dst"):
+        links = skew_safe_join(links, sold.toDF(end, f"{end}_orders"), [end])
+
+    seen, baskets = F.col("orders"), contents.select("basket").distinct().count()
+    expected = F.col("src_orders") / max(baskets, 1) * F.col("dst_orders")
+    is_significant = (seen > expected) & (2 * (seen * F.log(seen / expected) - seen + expected) >= SIGNIFICANT)
+    shares = links.where(is_significant).select("src", "dst", seen / F.col("joint_sales"))
+    return shares.toDF("product_id", "companion", "affinity")
 
 
 def _popular_candidates(owned: DataFrame, customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
