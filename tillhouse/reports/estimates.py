@@ -21,6 +21,8 @@ from tillhouse.sources.warehouse import Warehouse
 SKETCH_BITS = 14
 # A percentile's rank is off by at most one in this many orders.
 QUANTILE_ACCURACY = 10_000
+# The scan tasks' frequent-item sketches are merged in so many groups before they meet in one place.
+SKETCH_GROUPS = 512
 
 
 def _buyer_sketch() -> Column:
@@ -99,9 +101,18 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFra
     One pass keeps a frequent-items sketch per column, whose counts are off by under share / 8 of the rows.
     """
     most, tracked = int(2 / share) + 1, int(32 / share)
-    sketches = [F.expr(f"approx_top_k({quoted(name)}, {most}, {tracked})").alias(name) for name in columns]
+    sketches = [F.expr(f"approx_top_k_accumulate({quoted(name)}, {tracked})").alias(name) for name in columns]
+    merged = [
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({quoted(name)}, {tracked}), {most})").alias(name)
+        for name in columns
+    ]
     return (
-        rows.agg(F.count("*").alias("total_rows"), *sketches)
+        rows.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("_rows"), *sketches)
+        # Unlike a global aggregate, a constant group has nothing to merge when there are no rows.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("total_rows"), *merged)
         .unpivot("total_rows", list(columns), "column_name", "commonest")
         .select("column_name", F.inline("commonest").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * share * 0.75))
