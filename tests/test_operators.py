@@ -49,11 +49,10 @@ def test_a_skew_safe_join_gives_the_rows_of_a_plain_one(spark, how):
     assert_rows(skew_safe_join(left, right, ["key"], how), left.join(right, "key", how).collect())
 
 
-@pytest.mark.parametrize("crowded_rows", [1, 100])
-def test_a_left_join_gives_the_same_rows_whether_or_not_the_right_side_is_crowded(spark, crowded_rows):
+def test_a_left_join_for_crowded_right_sides_gives_the_rows_of_a_plain_one(spark):
     left = literal_table(spark, [("a", 1), ("b", 2), ("b", 3), (None, 4), (None, 5)], "key string, mine int")
     right = literal_table(spark, [("a", 6), ("a", 6), ("a", None), (None, 8), ("c", 9)], "key string, theirs int")
-    assert_rows(left_join_many(left, right, ["key"], crowded_rows), left.join(right, "key", "left").collect())
+    assert_rows(left_join_many(left, right, ["key"]), left.join(right, "key", "left").collect())
 
 
 def test_join_keys_of_different_types_are_refused_since_their_hashes_differ(spark):

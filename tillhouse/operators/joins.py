@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
@@ -18,8 +18,6 @@ from tillhouse.functions.measures import total
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 COPIES = "copies"
-# A key with more rows than this is too much to leave to one task.
-CROWDED_KEY_ROWS = 1_000_000
 
 
 def skew_safe_join(
@@ -44,21 +42,33 @@ def skew_safe_join(
 
 
 def left_join_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_KEY_ROWS
+    left: DataFrame, right: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None
 ) -> DataFrame:
     """A left join that copes with a hot key in ``right`` too.
 
-    Spark can split the right side only of an inner join. So if ``right`` has a crowded key, it is given
-    a row of nulls for each key that it lacks, after which an inner join loses nothing.
+    Spark can split the right side only of an inner join. So ``right`` is given a row of nulls for each key that
+    it lacks, after which an inner join loses nothing. ``keys_from`` is a cheaper table with all keys of ``left``.
     """
     right = right.dropna(subset=list(keys))
-    known = right.groupBy(*keys).count()
-    if known.where(F.col("count") > crowded_rows).isEmpty():
-        return skew_safe_join(left, right, keys, "left")
-    lacking = left.select(*keys).distinct().join(known, list(keys), "left_anti")
+    asked = (left if keys_from is None else keys_from).select(*keys).distinct()
+    lacking = asked.join(right.select(*keys).distinct(), list(keys), "left_anti")
     return skew_safe_join(left, right.unionByName(lacking, allowMissingColumns=True), keys, null_safe=True)
 
 
+def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], day: str, name: str) -> DataFrame:
+    """Add as the struct ``name`` the row of ``right`` with equal keys and the latest ``day`` up to the row's own.
+
+    ``right`` must have one row per key and day. Only the distinct days asked for are ordered among them, so a
+    key's window is as long as the calendar however many rows it has. A null key or day finds nothing.
+    """
+    moment = [*keys, day]
+    known = right.dropna(subset=moment).select(*moment, F.struct(*right.columns).alias(name))
+    timeline = known.unionByName(left.select(*moment).distinct(), allowMissingColumns=True)
+    latest = F.last(name, ignorenulls=True).over(Window.partitionBy(*keys).orderBy(day))
+    answers = timeline.withColumns({"_is_asked": F.col(name).isNull(), "_latest": latest}).where("_is_asked")
+    return skew_safe_join(left, answers.select(*moment, F.col("_latest").alias(name)), moment, "left")
+
+
 def enrich(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], defaults: Mapping[str, Any] | None = None
 ) -> DataFrame:
@@ -88,7 +98,8 @@ def star_join(fact: DataFrame, dimensions: Sequence[Dimension], *, keep_orphans:
         side = dimension.rows.select(
             dimension.key, *dimension.attributes, F.lit(True).alias(f"has_{dimension.name}")
         )
-        joined = (left_join_many if keep_orphans else skew_safe_join)(joined, side, [dimension.key])
+        keys = [dimension.key]
+        joined = left_join_many(joined, side, keys, fact) if keep_orphans else skew_safe_join(joined, side, keys)
     attributes = [name for dimension in dimensions for name in dimension.attributes]
     markers = [f"has_{dimension.name}" for dimension in dimensions] if keep_orphans else []
     return joined.select(*fact.columns, *attributes, *[F.col(name).isNotNull().alias(name) for name in markers])
