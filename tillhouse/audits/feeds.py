@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import total, varies
+from tillhouse.functions.measures import ratio, total, varies
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, ON_TIME_DAYS, ORDER_ITEMS, PRODUCTS
 from tillhouse.model.shop import open_shop
 from tillhouse.model.silver import order_item_rules
@@ -105,20 +105,39 @@ def delivery_lateness(spark: SparkSession, shop_dir: str) -> DataFrame:
     )
 
 
-def landing_volume_audit(spark: SparkSession, shop_dir: str, weeks: int = 4, factor: float = 2) -> DataFrame:
-    """Compare each day's landed order rows with the median of the same weekday in the ``weeks`` before.
+def landing_volumes(
+    raw_lines: DataFrame, weeks: int = 4, deviations: float = 5, excess_repeats: float = 0.1
+) -> DataFrame:
+    """Per landing day: its rows, the share that repeat another of the day exactly, and a ``status``.
 
-    The ``status`` is missing if nothing landed, low or high beyond ``factor``, and else usual. A lost or
-    doubled file shows here, while every check on the rows that did arrive still passes.
+    A day is missing if nothing landed, and doubled if its repeated share is ``excess_repeats`` above the median
+    day's. Its distinct rows are compared with ``usual_rows``, their median on that weekday in the ``weeks`` before.
+    It is low or high if it strays from that ``deviations`` times as far as the median day does, and else usual.
     """
-    landed = key_counts(open_shop(spark, shop_dir).raw(ORDER_ITEMS), ["landed_on"])
+    landed = key_counts(raw_lines, raw_lines.columns).groupBy("landed_on")
+    landed = landed.agg(F.sum("row_count").alias("row_count"), F.count("*").alias("distinct_rows"))
     every_day = landed.select(F.explode(F.sequence(F.min("landed_on"), F.max("landed_on"))).alias("landed_on"))
+    # Both windows have one row per day.
     earlier_weeks = Window.partitionBy(F.weekday("landed_on")).orderBy("landed_on").rowsBetween(-weeks, -1)
-    rows, usual = F.col("row_count"), F.col("usual_rows")
-    status = F.when(rows == 0, "missing").when(rows * factor < usual, "low").when(rows > usual * factor, "high")
+    all_days = Window.partitionBy()
+    # Square roots give small and large counts the same spread, which is 0.5 by chance alone.
+    stray = F.sqrt("distinct_rows") - F.sqrt("usual_rows")
+    band = deviations * F.greatest(F.median(F.abs(stray)).over(all_days), F.lit(0.5))
+    status = (
+        F.when(F.col("row_count") == 0, "missing")
+        .when(F.col("repeated_share") > F.median("repeated_share").over(all_days) + excess_repeats, "doubled")
+        .when(stray < -band, "low")
+        .when(stray > band, "high")
+    )
     return (
         every_day.join(landed, "landed_on", "left")
-        .fillna({"row_count": 0})
-        .withColumn("usual_rows", F.percentile(rows, 0.5).over(earlier_weeks))
+        .fillna(0)
+        .withColumn("repeated_share", 1 - ratio("distinct_rows", "row_count"))
+        .withColumn("usual_rows", F.percentile("distinct_rows", 0.5).over(earlier_weeks))
         .withColumn("status", status.otherwise("usual"))
     )
+
+
+def landing_volume_audit(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Find the landing days with lost or doubled order files, which every check on single rows would pass."""
+    return landing_volumes(open_shop(spark, shop_dir).raw(ORDER_ITEMS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
@@ -87,7 +87,8 @@ def monthly_sales_bridge(spark: SparkSession, shop_dir: str) -> DataFrame:
 
     Over converted lines with a product and a positive quantity. For a product sold in both months, the
     volume effect is its change in units at the earlier mean price, and the rest is price. So
-    previous_sgd + price_sgd + volume_sgd + gained_sgd - lost_sgd = net_sgd.
+    previous_sgd + price_sgd + volume_sgd + gained_sgd - lost_sgd = sold_sgd, which is before returns.
+    A month without sales shows the loss of all that the month before sold.
     """
     months = (
         open_shop(spark, shop_dir)
@@ -108,6 +109,8 @@ def monthly_sales_bridge(spark: SparkSession, shop_dir: str) -> DataFrame:
         total(volume_effect).alias("volume_sgd"),
         total(F.when(old_sales.isNull(), sales)).alias("gained_sgd"),
         total(F.when(sales.isNull(), old_sales)).alias("lost_sgd"),
-        F.sum(sales).alias("net_sgd"),
+        total(sales).alias("sold_sgd"),
     )
-    return bridge.dropna(subset=["net_sgd"])
+    # The window has one row per month. Its last is the month after the data ends.
+    beyond = F.max("month_start").over(Window.partitionBy())
+    return bridge.withColumn("beyond", beyond).where("month_start < beyond").drop("beyond")
