@@ -91,6 +91,17 @@ ODD_ROWS = {
         ("late", None, None, None, None, 12),
     ],
     "calendar_updates": [("29-02-2024", 2024, "Thursday", 1, 9, 7), (None, None, None, None, None, 7)],
+    "exchange_rates": [
+        (" usd", date(2025, 3, 9), 80.0, 2),
+        ("USD", date(2025, 3, 9), 81.0, 2),
+        ("USD", date(2025, 3, 9), 99.0, None),
+        ("USD", date(2025, 3, 9), NAN, 3),
+        ("SGD", date(2025, 3, 9), float("inf"), 1),
+        ("INR", date(2025, 1, 1), 2.0, 1),
+        ("", date(2025, 1, 1), 5.0, 1),
+        (None, None, 1.0, 1),
+    ],
+    "erasure_requests": [(-1, "twin"), (-2, "twin"), (-3, ""), (-4, None), (-5, "late"), (-6, "CHAIN")],
     "product_csv_lines": [
         ("odd.csv", 3, None),
         ("odd.csv", 4, " \t"),

@@ -17,12 +17,14 @@ from tillhouse.model.gold import price_raw_lines
 from tillhouse.sources.lookups import literal_table
 from tillhouse.sources.warehouse import Table
 
-ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "float": "float32", "date": "date32"}
+ARROW_TYPES = {"int": "int32", "bigint": "int64", "float": "float32", "date": "date32"}
 EXTRACT_TABLES = {
     **{f"raw_{feed.name}": feed.types for feed in FEEDS},
     **{feed.updates: {**feed.types, "batch_no": "int"} for feed in UPDATED_FEEDS},
     "raw_order_items": {**ORDER_ITEMS.types, "landed_on": "date"},
     "product_csv_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
+    "exchange_rates": {"currency": "string", "rate_date": "date", "inr_rate": "double", "revision": "int"},
+    "erasure_requests": {"request_id": "bigint", "customer_id": "string"},
 }
 
 
@@ -57,10 +59,23 @@ def fact_frame(spark, lines):
     return price_raw_lines(lines_frame(spark, lines))
 
 
+def land(landing, name: str, *lines) -> None:
+    """Write order lines as a CSV file of the landing area, the way another program would."""
+    file = Path(landing.export_path(ORDER_ITEMS), name)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    records = [ORDER_ITEMS.fields, *([each[field] or "" for field in ORDER_ITEMS.fields] for each in lines)]
+    file.write_text("".join(",".join(record) + "\n" for record in records))
+
+
+def data_files(warehouse) -> set[Path]:
+    """All Parquet files below a warehouse, whether a table uses them or not."""
+    return set(Path(warehouse.root.removeprefix("file:")).rglob("*.parquet"))
+
+
 def write_extract(folder: Path, base: Path | None = None, **tables) -> str:
     """Write an extract from rows given as dicts or tuples, after those of ``base``. Other tables are empty."""
     for name, types in EXTRACT_TABLES.items():
-        schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in types.items()})
+        schema = pa.schema({column: ARROW_TYPES.get(kind, kind) for column, kind in types.items()})
         added = [row if isinstance(row, dict) else dict(zip(types, row, strict=True)) for row in tables.get(name, [])]
         earlier = pq.read_table(base / f"{name}.parquet").to_pylist() if base else []
         pq.write_table(pa.Table.from_pylist(earlier + added, schema), folder / f"{name}.parquet")

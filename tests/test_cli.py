@@ -31,10 +31,15 @@ def test_refresh_update_restate_and_report(spark, tmp_path, places, capsys):
 
     capsys.readouterr()
     assert main(["unused-folders", *warehouse, "--keep-versions", "1"]) == 0
-    superseded = {folder.split("/")[-2] for folder in capsys.readouterr().out.splitlines()}
+    superseded = {folder.split("/_write=")[0].split("/")[-1] for folder in capsys.readouterr().out.splitlines()}
     assert superseded == {"brz_customers", "slv_customers", "gld_dim_customers", "gld_fact_order_items"}
 
-    assert main(["update-fact", *landing, *warehouse]) == 1
+    assert main(["changes", "customers", *warehouse]) == 0
+    assert "inserted" in capsys.readouterr().out
+    assert main(["update-fact", *landing, *warehouse]) == 0
+    assert main(["erase", *warehouse, "--requests", f"{tmp_path}/customer_updates.parquet"]) == 0
+    assert "/slv_order_items/" in capsys.readouterr().out
+    assert main(["merge-deliveries", "landed_on=2025-03-10", *landing, *warehouse]) == 1
     assert "must be rebuilt" in capsys.readouterr().err
     assert main(["stream", "fact", "--rebuild", *landing, *warehouse]) == 0
     assert main(["report", "daily_sales_trend", f"{tmp_path}/nowhere"]) == 1
@@ -51,13 +56,15 @@ def test_a_warehouse_can_be_built_by_incremental_jobs_alone(spark, tmp_path, pla
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(124, "2025-03-10")])
 
 
-def test_files_of_unknown_layout_are_loaded_only_once(spark, warehouse, tmp_path):
+def test_files_of_unknown_layout_are_loaded_only_once_and_found_by_a_later_reader(spark, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "prices.csv").write_text("name,price\nkite,2.5\n")
-    table = f"{warehouse.database('bronze')}.prices"
-    command = ["load-inferred", "--source", f"{tmp_path}/files", "--table", table, "--location", f"{tmp_path}/table"]
-    assert [main(command), main(command)] == [0, 1]
-    assert_rows(spark.table(table).drop("_ingested_at", "_source_file", "_bronze_id"), [("kite", 2.5)])
+    warehouse = ["--warehouse", f"{tmp_path}/tables", "--namespace"]
+    command = ["load-inferred", "--source", f"{tmp_path}/files", "--table", "prices", "--location", f"{tmp_path}/table"]
+    assert [main([*command, *warehouse, namespace]) for namespace in ("loader", "second_loader")] == [0, 1]
+    query = "SELECT name, price FROM later_bronze.prices"
+    assert main(["sql", *warehouse, "later", query, "--output", f"{tmp_path}/out"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("kite", 2.5)])
 
 
 def test_every_report_says_what_it_is_for():

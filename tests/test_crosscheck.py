@@ -7,8 +7,8 @@ from tillhouse.audits import cleaning, feeds, labels, loads, star
 from tillhouse.crosscheck import sql_for
 from tillhouse.learning import demand
 from tillhouse.model.feeds import FEEDS, UPDATED_FEEDS
-from tillhouse.plans import bronze, deliveries, fact_loads, history, quarantine, refresh, tables
-from tillhouse.reports import baskets, customers, lines, products, sales
+from tillhouse.plans import bronze, deliveries, erasure, fact_loads, history, orders, quarantine, refresh, tables
+from tillhouse.reports import baskets, customers, lines, products, rates, sales
 from tillhouse.streaming.customers import stream_customer_upsert
 from tillhouse.streaming.feed_quality import stream_feed_quality
 from tillhouse.streaming.order_items import stream_bronze_order_items, stream_gold_fact
@@ -41,6 +41,8 @@ NAMED_LIKE_THEIR_SQL = [
     fact_loads.fact_incremental_load,
     fact_loads.fact_month_restatement,
     history.customer_history,
+    history.fact_customer_as_of,
+    rates.fact_at_daily_rates,
     cleaning.layer_row_counts,
     cleaning.lookup_gaps,
     feeds.key_uniqueness_audit,
@@ -141,15 +143,54 @@ def test_streamed_bronze_holds_every_row_once(spark, messy_dir):
     assert_rows(result.drop("file_name", "ingest_timestamp"), expected)
 
 
-def test_full_refresh_agrees_with_sql_over_the_feeds_as_csv_delivers_them(spark, messy_dir):
-    connection = connect(messy_dir)
+def as_csv_delivers_it(extract_dir):
+    connection = connect(extract_dir)
     for feed in FEEDS:
         emptied = [f"{name} = nullif({name}, '')" for name, kind in feed.types.items() if kind == "string"]
         connection.sql(f"UPDATE raw_{feed.name} SET {', '.join(emptied)}")
-    expected = connection.sql(sql_for("warehouse_full_refresh")).fetchall()
+    return connection
+
+
+def test_full_refresh_agrees_with_sql_over_the_feeds_as_csv_delivers_them(spark, messy_dir):
+    expected = as_csv_delivers_it(messy_dir).sql(sql_for("warehouse_full_refresh")).fetchall()
     assert_rows(refresh.warehouse_full_refresh(spark, messy_dir), expected)
 
 
+def test_after_each_order_delivery_all_layers_equal_a_full_refresh(spark, messy_dir):
+    connection, expected = as_csv_delivers_it(messy_dir), []
+    quarters = "SELECT DISTINCT date_trunc('quarter', landed_on)::DATE FROM raw_order_items ORDER BY 1 DESC"
+    for (start,) in connection.sql(quarters).fetchall():
+        measured = {row[0]: row[2:] for row in connection.sql(sql_for("warehouse_full_refresh")).fetchall()}
+        names = ("brz_order_items", "slv_order_items", "gld_fact_order_items", "fact_transactions_denorm")
+        counts, sums = zip(*map(measured.get, names))
+        (units,) = connection.sql(f"SELECT sum(quantity) FROM ({sql_for('silver_order_items')})").fetchall()
+        expected.append((start, *counts, *units, *sums[2:]))
+        connection.execute("DELETE FROM raw_order_items WHERE landed_on >= ?", [start])
+    assert_rows(orders.warehouse_order_deliveries(spark, messy_dir), expected)
+
+
+def test_erasure_takes_just_the_listed_customers_rows_from_every_table(spark, messy_dir):
+    statements = {
+        "brz_customers": "FROM raw_customers",
+        "slv_customers": sql_for("silver_customers"),
+        "gld_dim_customers": sql_for("gold_dim_customers"),
+        "customer_history": sql_for("customer_history"),
+        "brz_order_items": "FROM raw_order_items",
+        "slv_order_items": sql_for("silver_order_items"),
+        "gld_fact_order_items": sql_for("gold_fact_order_items"),
+        "fact_transactions_denorm": sql_for("transactions_denorm"),
+    }
+    expected = []
+    for name, statement in statements.items():
+        connection = connect(messy_dir) if name == "customer_history" else as_csv_delivers_it(messy_dir)
+        listed = "coalesce(customer_id IN (SELECT customer_id FROM erasure_requests WHERE customer_id != ''), false)"
+        expected += connection.sql(f"""
+            SELECT '{name}', count(*), count_if(listed), count(DISTINCT customer_id) FILTER (listed),
+                   count_if(NOT listed), 0, {"sum(net_amount_sgd) FILTER (NOT listed)" if "fact" in name else "NULL"}
+            FROM (SELECT *, {listed} AS listed FROM ({statement}))""").fetchall()
+    assert_rows(erasure.customer_erasure(spark, messy_dir), expected)
+
+
 def test_incremental_refresh_agrees_with_the_view_before_and_after_the_merges(spark, messy_dir):
     connection = connect(messy_dir)
 

@@ -10,20 +10,39 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from tillhouse.errors import TableError
-from tillhouse.plans.bronze import bronze_stocks_inferred_load, load_inferred
+from tillhouse.errors import DataCheckError, TableError
+from tillhouse.plans.inferred import bronze_stocks_inferred_load, load_inferred, stocks_later_query
+from tillhouse.session import overridden
 from tillhouse.sources.csv_files import infer_types, read_csv, write_csv
 from tillhouse.sources.csv_lines import split_fields
 from tillhouse.sources.lookups import literal_table
 
 
-def test_any_text_survives_a_round_trip_except_that_empty_text_becomes_null(spark, tmp_path):
-    characters = ["a", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "\x00", "\ufeff", "😀"]
+@pytest.mark.parametrize("breaks", ["\n\r", ""], ids=["with line breaks", "line by line"])
+def test_any_text_survives_a_round_trip_except_that_empty_text_becomes_null(spark, tmp_path, breaks):
+    characters = ["a", " ", "\t", ",", '"', "\\", *breaks, "#", "\x00", "\ufeff", "😀"]
     texts = ["".join(parts) for length in range(4) for parts in itertools.product(characters, repeat=length)]
     rows = [(text, text) for text in [*texts, None, "null", "NaN", "x" * 100_000]] + [("first", "second")]
     schema = "first string, second string"
-    write_csv(literal_table(spark, rows, schema), f"{tmp_path}/out")
-    assert_rows(read_csv(spark, f"{tmp_path}/out", schema), [(one or None, other or None) for one, other in rows])
+    assert write_csv(literal_table(spark, rows, schema), f"{tmp_path}/out") == bool(breaks)
+    found = read_csv(spark, f"{tmp_path}/out", schema, line_breaks=bool(breaks))
+    assert_rows(found, [(one or None, other or None) for one, other in rows])
+
+
+@pytest.mark.parametrize("strays", [[10], [10, 500]])
+def test_a_stray_quote_costs_no_row_or_else_stops_the_read(spark, tmp_path, strays):
+    coupons = ['"save10' if number in strays else "none" for number in range(1000)]
+    (tmp_path / "a.csv").write_text("id,coupon\n" + "".join(f"{at},{coupon}\n" for at, coupon in enumerate(coupons)))
+    assert_rows(read_csv(spark, str(tmp_path), "id int, coupon string").select("id"), zip(range(1000)))
+    with pytest.raises(DataCheckError if len(strays) == 1 else Exception, match="quote"):
+        read_csv(spark, str(tmp_path), "id int, coupon string", line_breaks=True).collect()
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("id\n" + "12345\n" * 100_000)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        tasks = read_csv(spark, str(tmp_path), "id int").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(size for _, size in tasks) == 100_000
 
 
 def test_writing_never_replaces_an_existing_folder(spark, tmp_path):
@@ -33,13 +52,14 @@ def test_writing_never_replaces_an_existing_folder(spark, tmp_path):
     assert [file.name for file in tmp_path.iterdir()] == ["precious.csv"]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_fields_bind_by_position_in_all_csv_files_below_a_folder(spark, tmp_path, multiline):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_fields_bind_by_position_in_all_csv_files_below_a_folder(spark, tmp_path, line_breaks):
     (tmp_path / "deeper").mkdir()
     (tmp_path / "one.csv").write_bytes(b"n;name\r\na;1\r\nshort\r\nlong;2;surplus\r\nbad;many\r\n;3\r\n")
     (tmp_path / "deeper" / "two.csv.gz").write_bytes(gzip.compress(b"name;n\nzipped;4\n"))
-    (tmp_path / "notes.txt").write_text("not\na feed\n")
-    found = read_csv(spark, str(tmp_path), "name string, n int", sep=";", multiline=multiline)
+    for leftover in ("notes.txt", "one.csv.bak", "one.csv.tmp"):
+        (tmp_path / leftover).write_text("not\na feed\n")
+    found = read_csv(spark, str(tmp_path), "name string, n int", sep=";", line_breaks=line_breaks)
     assert_rows(found, [("a", 1), ("short", None), ("long", 2), ("bad", None), (None, 3), ("zipped", 4)])
 
 
@@ -115,3 +135,23 @@ def test_stock_quotes_get_their_types_from_all_rows(spark, sample_dir):
     )
     size = spark.read.parquet(f"{sample_dir}/raw_stock_quotes.parquet").count()
     assert columns[-2:] == [("_ingested_at", 13, "timestamp", size, 0, 1), ("_bronze_id", 15, "string", size, 0, size)]
+
+
+def test_inferred_load_reads_every_file_whatever_its_name(spark, warehouse, quotes_folder, tmp_path):
+    for name in ("b.txt", "000000_0"):
+        (quotes_folder / name).write_text((quotes_folder / "day.csv").read_text())
+    name = f"{warehouse.database('bronze')}.quotes"
+    assert load_inferred(spark, str(quotes_folder), name, f"{tmp_path}/table").count() == 6
+
+
+def test_a_later_reader_gets_monthly_closes_whatever_was_inferred(spark, tmp_path):
+    quotes = [("A", "2025-01-02", "9"), ("A", "2025-01-03", "4"), ("A", "2025-01-03", "5"), ("A", "2025-01-06", "NaN")]
+    quotes += [("A", "soon", "1"), ("A", None, "2"), (None, "2025-02-03", "1e999"), (None, "2025-02-03", "1d")]
+    rows = literal_table(spark, quotes, "ticker string, trade_date string, close_price string")
+    rows.write.parquet(f"{tmp_path}/raw_stock_quotes.parquet")
+    expected = [
+        ("A", date(2025, 1, 1), 4, 4, 3, 4.0, 9.0, 5.0),
+        ("A", None, 2, 2, 0, 1.0, 2.0, 2.0),
+        (None, date(2025, 2, 1), 2, 2, 1, None, None, None),
+    ]
+    assert_rows(stocks_later_query(spark, str(tmp_path)), expected)

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import write_extract
 from tillhouse.cli import available_reports
-from tillhouse.plans import deliveries, fact_loads, quarantine, refresh
+from tillhouse.plans import deliveries, erasure, fact_loads, history, orders, quarantine, refresh
 from tillhouse.streaming import customers, feed_quality, order_items, sales, sessions
 
 JOBS = [
@@ -12,6 +12,9 @@ JOBS = [
     deliveries.bronze_incremental_run,
     fact_loads.fact_incremental_load,
     fact_loads.fact_month_restatement,
+    erasure.customer_erasure,
+    history.fact_customer_as_of,
+    orders.warehouse_order_deliveries,
     quarantine.csv_line_quarantine,
     quarantine.order_items_quarantine,
     refresh.warehouse_full_refresh,
@@ -26,6 +29,7 @@ JOBS = [
 # These describe feeds, tables or columns, which exist even without rows.
 FIXED_ROW_COUNTS = {
     "bronze_incremental_run": 4,
+    "customer_erasure": 8,
     "key_uniqueness_audit": 6,
     "layer_row_counts": 16,
     "nulls_before_and_after": 80,

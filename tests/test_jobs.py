@@ -10,18 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, crash_on_publishing, line, lines_frame, rows_of, write_extract
+from tillhouse.audits.loads import written_keys
 from tillhouse.errors import DataCheckError, TableError
 from tillhouse.model.feeds import BRANDS, CUSTOMERS, FEEDS, ORDER_ITEMS
+from tillhouse.model.gold import FACT_COLUMNS
 from tillhouse.model.landing import Landing, unpack
 from tillhouse.model.layers import BRONZE, BUILDS, DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT, GOLD, SILVER
 from tillhouse.model.shop import Extract
 from tillhouse.model.view import VIEW
 from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.deliveries import load_deliveries, load_feed
-from tillhouse.plans.fact_loads import RATES_WITH_EURO, load_lines, restate_month
+from tillhouse.plans.fact_loads import RATES_WITH_EURO, load_lines, quarterly_deliveries, restate_month
 from tillhouse.plans.quarantine import LINES_SCHEMA, screen_order_items, screen_product_lines
 from tillhouse.plans.refresh import attach, inventory, refresh, refresh_dimensions
 from tillhouse.plans.tables import build_table
+from tillhouse.plans.upkeep import partitions_with
 from tillhouse.sources.lookups import literal_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -141,34 +144,73 @@ def test_a_faulty_build_is_stopped_by_its_check(extract, warehouse, name, faulty
     assert versions(warehouse) == {}
 
 
-def test_fact_loads_resume_skip_finished_periods_and_rewrite_only_the_months_they_reach(spark, warehouse):
+def test_fact_loads_resume_skip_finished_periods_and_rewrite_only_the_days_they_reach(spark, warehouse):
     table = warehouse.table(GOLD, FACT)
     feed = [
         line("old", dt="2024-10-01", landed_on=date(2024, 10, 1)),
         line("moved", dt="2024-11-01", landed_on=date(2024, 11, 1)),
         line("moved", dt="2025-02-01", landed_on=date(2025, 2, 1)),
     ]
+    quarters = {str(start): lines for start, lines in quarterly_deliveries(lines_frame(spark, feed)).items()}
     with crash_on_publishing(FACT, after=True):
-        load_lines(table, lines_frame(spark, feed))
-    october = table.read(["2024-10-01"]).inputFiles()
-    load_lines(table, lines_frame(spark, feed))
-    load_lines(table, lines_frame(spark, feed))
+        load_lines(table, quarters)
+    october = table.read(["20241001"]).inputFiles()
+    load_lines(table, quarters)
+    load_lines(table, quarters)
     assert table.version().number == 2
 
-    feed += [line("new", landed_on=date(2025, 3, 31)), line("moved", dt="2024-12-01", landed_on=date(2025, 1, 1))]
-    load_lines(table, lines_frame(spark, feed))
+    later = [line("new", landed_on=date(2025, 3, 31)), line("moved", dt="2024-12-01", landed_on=date(2025, 1, 1))]
+    load_lines(table, {"later": lines_frame(spark, later)})
     expected = [("old", 20241001), ("moved", 20250201), ("new", 20250309)]
     assert_rows(table.read().select("transaction_id", "date_id"), expected)
-    assert table.read(["2024-10-01"]).inputFiles() == october
+    assert table.read(["20241001"]).inputFiles() == october != []
+
+
+def test_a_second_delivery_of_the_same_day_and_size_is_merged_and_sql_sees_no_working_column(spark, warehouse):
+    table = warehouse.table(GOLD, FACT)
+    for order in ("1", "2"):
+        load_lines(table, {f"file {order}": lines_frame(spark, [line(order)])})
+    assert_rows(table.read().select("transaction_id"), [("1",), ("2",)])
+    assert tuple(spark.table(table.register()).columns) == FACT_COLUMNS
+
+
+def test_stray_ids_do_not_widen_the_search_for_earlier_versions(spark, warehouse):
+    table = warehouse.table(GOLD, FACT)
+    load_lines(table, {"first": lines_frame(spark, [line(f"{day}000", dt=f"2025-03-{day}") for day in range(10, 20)])})
+    asked = literal_table(spark, [("0",), ("15000",), ("99999",)], "transaction_id string")
+    assert partitions_with(table, "transaction_id", asked) == {"20250315"}
+
+
+def test_a_changed_export_is_merged_once_and_audited_on_the_live_table(spark, tmp_path, warehouse):
+    landing, export = Landing(spark, str(tmp_path)), tmp_path / "brands" / "a.csv"
+    export.parent.mkdir()
+    export.write_text("code,name,category\nB1,First,TOY\nB2,Second,TOY\nB3,Third,TOY\n")
+    load_bronze(landing, warehouse, BRANDS)
+    assert load_feed(landing, warehouse, BRANDS).version().number == 1
+
+    export.with_suffix(".csv.bak").write_text(export.read_text())
+    export.write_text("code,name,category\nB1,Renamed,\nB2,Second,TOY\nB4,New,TOY\n")
+    for _ in range(2):
+        table = load_feed(landing, warehouse, BRANDS)
+    assert table.version().number == 2
+    assert_rows(table.read().select("brand_name"), [("Renamed",), ("Second",), ("Third",), ("New",)])
+    assert_rows(
+        written_keys(table, BRANDS, 1),
+        [
+            ("B1", "changed", "brand_name,category_code", 1, 1),
+            ("B2", "restamped", None, 1, 1),
+            ("B4", "inserted", None, 0, 1),
+        ],
+    )
 
 
 def test_fact_loads_take_over_a_fully_built_table_only_when_told_to(extract, warehouse):
     table = warehouse.table(GOLD, FACT)
     built = build_table(extract, warehouse, FACT)
     with pytest.raises(TableError, match="must be rebuilt"):
-        load_lines(table, extract.raw(ORDER_ITEMS))
-    load_lines(table, extract.raw(ORDER_ITEMS), rebuild=True)
-    load_lines(table, extract.raw(ORDER_ITEMS))
+        load_lines(table, {"all": extract.raw(ORDER_ITEMS)})
+    load_lines(table, {"all": extract.raw(ORDER_ITEMS)}, rebuild=True)
+    load_lines(table, {"all": extract.raw(ORDER_ITEMS)})
     assert table.version().number == 2
     assert_rows(table.read().select(built.columns), rows_of(built))
 
@@ -186,10 +228,10 @@ def test_restating_a_month_touches_no_other_and_can_be_repeated(spark, tmp_path,
 
 def test_lines_merged_into_a_restated_month_get_its_rates(spark, warehouse):
     table, euros = warehouse.table(GOLD, FACT), {"unit_price_currency": "EUR"}
-    load_lines(table, lines_frame(spark, [line("resent", **euros)]))
+    load_lines(table, {"first": lines_frame(spark, [line("resent", **euros)])})
     restate_month(table, date(2025, 3, 1), RATES_WITH_EURO)
     later = [line("resent", **euros), line("late", **euros), line("april", **euros, dt="2025-04-01")]
-    load_lines(table, lines_frame(spark, later))
+    load_lines(table, {"later": lines_frame(spark, later)})
     expected = [("resent", 143), ("late", 143), ("april", None)]
     assert_rows(table.read().select("transaction_id", "net_amount_sgd"), expected)
 

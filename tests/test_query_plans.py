@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.model.layers import GOLD, tables_in
+from tillhouse.model.layers import FACT, GOLD, tables_in
 from tillhouse.model.shop import Extract
+from tillhouse.model.view import VIEW, publish_view
 from tillhouse.operators.dedup import dedup
 from tillhouse.operators.itemsets import frequent_pairs
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.plans.tables import build_table
-from tillhouse.reports.lines import fact_audit_sample
+from tillhouse.reports.lines import fact_audit_sample, transactions_keep_orphans
 from tillhouse.reports.sales import sales_by_quarter_category_channel
 from tillhouse.session import overridden, run_together
+from tillhouse.sources.warehouse import Warehouse
 
 # Thresholds scaled down until a test table behaves like one of many terabytes.
 AS_IF_HUGE = {
@@ -68,7 +70,8 @@ def test_reports_on_a_warehouse_read_only_the_stored_columns_they_need(spark, me
     run_together(spark, lambda name: build_table(Extract(spark, messy_dir), warehouse, name), tables_in(GOLD))
     report = sales_by_quarter_category_channel(spark, warehouse.root)
     plan = plan_of(report, "formatted")
-    assert "PushedFilters: [IsNotNull(date_id), IsNotNull(product_id), IsNotNull(customer_id)]" in plan
+    assert "PartitionFilters: [isnotnull(date_id" in plan
+    assert "PushedFilters: [IsNotNull(product_id), IsNotNull(customer_id)]" in plan
     assert not re.search("unit_price|coupon_code|Window|Cartesian|NestedLoop|Python", plan)
     assert set(report.collect()) == set(sales_by_quarter_category_channel(spark, messy_dir).collect())
     assert "Exchange" not in plan_of(fact_audit_sample(spark, warehouse.root))
@@ -80,3 +83,33 @@ def test_giant_baskets_are_counted_without_listing_their_billions_of_pairs(spark
     couples = spark.range(size).selectExpr("id div 2 AS basket", "id")
     pairs = frequent_pairs(giants.union(couples).toDF("basket", "item"), 3)
     assert pairs.groupBy(F.col("item_b") - F.col("item_a"), "baskets").count().collect() == [(1, 3, size // 2)]
+
+
+@pytest.fixture(scope="module")
+def gold(spark, samples):
+    """The database of a warehouse with the gold tables and the view."""
+    extract, warehouse = Extract(spark, str(samples / "sf0.1")), Warehouse.temporary(spark)
+    run_together(spark, lambda name: build_table(extract, warehouse, name), tables_in(GOLD))
+    return publish_view(warehouse).partition(".")[0]
+
+
+def test_date_filters_prune_the_fact_directly_and_through_the_view(spark, gold, plan_of):
+    march = spark.table(f"{gold}.{FACT}").where("date_id BETWEEN 20250301 AND 20250331")
+    assert re.search(r"PartitionFilters: \[.*date_id#\d+ >= 20250301", plan_of(march, "formatted"))
+    quarter = spark.table(f"{gold}.{VIEW}").where("quarter = 'Q1-2025'")
+    assert re.search(r"PartitionFilters: \[.*dynamicpruningexpression\(date_id", plan_of(quarter, "formatted"))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_view_lets_spark_split_the_guest_account_when_grouping_by_customer(spark, gold, plan_of):
+    buyers = spark.table(f"{gold}.{VIEW}").groupBy("customer_id").agg(F.sum("net_amount").alias("spent"))
+    largest = buyers.agg(F.max("spent"))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "200"}):
+        largest.collect()
+    assert re.search(r"skew=true\) \[customer_id", plan_of(largest))
+
+
+def test_keeping_orphans_starts_no_job_to_choose_a_plan(spark, messy_dir):
+    spark.sparkContext.setJobGroup("planning", "only planning")
+    transactions_keep_orphans(spark, messy_dir)
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("planning")) == []

@@ -7,18 +7,16 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_rows, crash_on_publishing, line, lines_frame
-from tillhouse.errors import TableError
+from tests.support import assert_rows, crash_on_publishing, data_files, line, lines_frame
 from tillhouse.model.feeds import CUSTOMERS, ORDER_ITEMS
 from tillhouse.model.landing import Landing
 from tillhouse.model.layers import DIM_CUSTOMERS, DIM_PRODUCTS, FACT, GOLD
 from tillhouse.plans.refresh import attach
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.lookups import literal_table
-from tillhouse.streaming.customers import maintain_customers
+from tillhouse.streaming.customers import maintain_customers, merge_customers
 from tillhouse.streaming.feed_quality import maintain_feed_quality
 from tillhouse.streaming.order_items import append_to_bronze, maintain_fact
-from tillhouse.streaming.runner import Batch
 from tillhouse.streaming.sales import maintain_category_region_sales, maintain_hourly_sales
 from tillhouse.streaming.sessions import maintain_sessions
 
@@ -72,13 +70,23 @@ def test_hourly_sales_count_a_row_once_through_redelivery_and_replay(deliver, wa
     )
 
 
-def test_totals_refuse_the_batch_numbers_of_another_checkpoint(spark, warehouse):
-    table = warehouse.table(GOLD, "totals")
-    table.replace(spark.range(1), properties=Batch("first", 3).properties)
-    assert Batch("first", 3).is_applied_to(table)
-    assert not Batch("first", 4).is_applied_to(table)
-    with pytest.raises(TableError, match="another checkpoint"):
-        Batch("second", 0).is_applied_to(table)
+@pytest.mark.parametrize("maintain", [maintain_fact, maintain_hourly_sales, maintain_sessions])
+def test_redelivered_lines_write_no_file_and_new_ones_only_their_own_day(deliver, warehouse, maintain):
+    lines = [line(day, dt=day, order_ts=f"{day} 12:00:00") for day in ("2025-03-08", "2025-03-09", "2025-03-10")]
+    stored = set(maintain(deliver(*lines), warehouse).inputFiles())
+    files = data_files(warehouse)
+    maintain(deliver(*lines), warehouse)
+    assert data_files(warehouse) == files
+    assert len(stored - set(maintain(deliver(line("new")), warehouse).inputFiles())) == 1
+
+
+def test_a_customer_delivery_rewrites_only_the_buckets_that_it_changes(spark, warehouse):
+    table, schema = warehouse.table(GOLD, "current_customers"), f"{CUSTOMERS.schema}, batch_no int"
+    export = [(str(number), None, None, None, None, 0) for number in range(100)]
+    merge_customers(table, literal_table(spark, export, schema), buckets=8)
+    stored = set(table.read().inputFiles())
+    merge_customers(table, literal_table(spark, [*export, ("7", None, "SG", "Singapore", "SG", 1)], schema))
+    assert (len(stored), len(stored - set(table.read().inputFiles())), table.read().count()) == (8, 1, 100)
 
 
 def test_a_correction_takes_its_earlier_contribution_back_even_across_a_crash(spark, deliver, warehouse):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import varies
 from tillhouse.model.feeds import EXPORT_BATCH, UPSERTED_FEEDS, Feed
 from tillhouse.model.layers import BRONZE
 from tillhouse.model.shop import Extract
@@ -11,6 +13,7 @@ from tillhouse.operators.merge import compare_tables, diff_snapshots
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.deliveries import create_or_merge, load_feed
 from tillhouse.session import run_together
+from tillhouse.sources.lineage import INGESTED_AT
 from tillhouse.sources.warehouse import Table, Warehouse
 
 
@@ -21,6 +24,30 @@ def changes_since(table: Table, feed: Feed, version: int) -> DataFrame:
     return diff_snapshots(before, after, feed.keys, list(feed.lineage)).dropna(subset=list(feed.keys))
 
 
+def written_keys(table: Table, feed: Feed, version: int) -> DataFrame:
+    """The keys that merges have written since an earlier version of a bronze dimension; null keys form one.
+
+    A key is inserted if its rows grew, changed if any of its ``changed_fields`` did, and else restamped.
+    """
+    (stamp,) = (name for name, source in feed.lineage.items() if source == INGESTED_AT)
+    rows = stack({"before": table.read(version=version), "after": table.read()}, "moment")
+    is_after = F.col("moment") == "after"
+    keys = rows.groupBy(F.col(feed.keys[0]).alias("key_value")).agg(
+        F.concat_ws(",", *[F.when(varies(name), name) for name in feed.payload]).alias("fields"),
+        F.count_if(~is_after).alias("rows_before"),
+        F.count_if(is_after).alias("rows_after"),
+        F.max(F.when(is_after, F.col(stamp))).eqNullSafe(F.max(F.when(~is_after, F.col(stamp)))).alias("is_untouched"),
+    )
+    status = F.when(F.expr("rows_after > rows_before"), "inserted").when(F.col("fields") != "", "changed")
+    return keys.where("NOT is_untouched AND rows_after > 0").select(
+        "key_value",
+        status.otherwise("restamped").alias("status"),
+        F.when(status == "changed", F.col("fields")).alias("changed_fields"),
+        "rows_before",
+        "rows_after",
+    )
+
+
 def merge_change_audit(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Run the upserts, and label every key as inserted, changed, restamped, untouched or removed."""
     extract, warehouse = Extract(spark, extract_dir), Warehouse.temporary(spark)

@@ -14,20 +14,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import audits, learning, reports
+from tillhouse.audits.loads import written_keys
 from tillhouse.errors import TillhouseError
-from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS
+from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, UPDATED_FEEDS
 from tillhouse.model.gold import INR_RATES
 from tillhouse.model.landing import Landing, unpack
-from tillhouse.model.layers import FACT, GOLD
-from tillhouse.model.shop import Extract, StoredShop
-from tillhouse.plans.bronze import load_inferred
-from tillhouse.plans.fact_loads import conversion_by_month, load_lines, merge_lines, restate_month
+from tillhouse.model.layers import BRONZE, FACT, GOLD, bronze_name
+from tillhouse.model.shop import Extract
+from tillhouse.plans.erasure import erase_customers
+from tillhouse.plans.fact_loads import conversion_by_month, days_of, load_lines, merge_lines, restate_month
+from tillhouse.plans.inferred import land_inferred
+from tillhouse.plans.orders import update_orders
 from tillhouse.plans.refresh import attach, inventory, refresh, refresh_dimensions
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.customers import maintain_customers
 from tillhouse.streaming.feed_quality import maintain_feed_quality
-from tillhouse.streaming.order_items import append_to_bronze, maintain_fact
+from tillhouse.streaming.order_items import append_to_bronze, maintain_fact, maintain_orders
 from tillhouse.streaming.sales import maintain_category_region_sales, maintain_hourly_sales
 from tillhouse.streaming.sessions import maintain_sessions
 
@@ -35,6 +38,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 ORDER_STREAMS = {
     "bronze": append_to_bronze,
+    "orders": maintain_orders,
     "fact": maintain_fact,
     "hourly-sales": maintain_hourly_sales,
     "category-region-sales": maintain_category_region_sales,
@@ -60,7 +64,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
-    return Landing(spark, args.landing, multiline=not args.split_files)
+    return Landing(spark, args.landing)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -71,29 +75,46 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _update_dimensions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Merge new dimension deliveries, and rebuild the silver and gold tables that they affect."""
+    """Merge changed dimension exports and new deliveries, and rebuild the silver and gold tables that they affect."""
     return refresh_dimensions(_landing(spark, args), _warehouse(spark, args))
 
 
-def _update_fact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Append newly landed order lines to bronze and merge them into the fact table; the latest version wins."""
-    warehouse = _warehouse(spark, args)
-    table = warehouse.table(GOLD, FACT)
-    append_to_bronze(_landing(spark, args).order_stream(), warehouse)
-    load_lines(table, StoredShop(warehouse).raw(ORDER_ITEMS), args.period, rebuild=args.rebuild)
-    return conversion_by_month(table.read()).orderBy("month_start")
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show which keys of a bronze dimension the last load wrote, or all loads since a version."""
+    (feed,) = (feed for feed in UPDATED_FEEDS if feed.name == args.feed)
+    table = _warehouse(spark, args).table(BRONZE, bronze_name(feed))
+    return written_keys(table, feed, args.since or max(table.version().number - 1, 1))
+
+
+def _update_fact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry newly landed order files through bronze and silver to the fact table."""
+    update_orders(_landing(spark, args), _warehouse(spark, args))
+
+
+def _merge_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge subfolders of order files straight into a fact table that stands alone; the latest version wins."""
+    deliveries = {name: _landing(spark, args).order_delivery(name) for name in args.names}
+    load_lines(_warehouse(spark, args).table(GOLD, FACT), deliveries, rebuild=args.rebuild)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take customers out of all tables, and print the superseded folders that must still be removed."""
+    for folder in erase_customers(_warehouse(spark, args), spark.read.parquet(args.requests)):
+        print(folder)
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Convert one month of the fact table again with amended rates."""
     table = _warehouse(spark, args).table(GOLD, FACT)
     restate_month(table, args.month, INR_RATES | dict(args.rate))
-    return conversion_by_month(table.read([args.month.isoformat()]))
+    return conversion_by_month(table.read(days_of(args.month)))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job over the landing area until it has caught up, or at an interval."""
     landing, warehouse = _landing(spark, args), _warehouse(spark, args)
+    if args.every and landing.has_line_breaks(ORDER_ITEMS if args.job in ORDER_STREAMS else CUSTOMERS):
+        raise TillhouseError("Files with quoted line breaks are checked when a job starts; schedule it without --every")
     if args.rebuild:
         if args.job != "fact":
             raise TillhouseError("--rebuild applies only to the fact job")
@@ -104,8 +125,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load_inferred(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Create an external table from CSV files of unknown layout."""
-    return load_inferred(spark, args.source, args.table, args.location)
+    """Create an external table from CSV files of unknown layout, in the warehouse's bronze database."""
+    return land_inferred(_warehouse(spark, args), args.source, args.table, args.location, line_breaks=args.line_breaks)
 
 
 def _unpack(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,9 +165,6 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder in which the CSV feeds arrive")
-    landing.add_argument(
-        "--split-files", action="store_true", help="split large files; only safe if no field holds a line break"
-    )
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     warehouse.add_argument("--namespace", default="shop", help="prefix of the SQL databases (default: shop)")
@@ -166,9 +184,18 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("update-dimensions", _update_dimensions, landing, warehouse, output)
 
-    command = add("update-fact", _update_fact, landing, warehouse, output)
-    command.add_argument("--period", choices=["week", "month", "quarter", "year"], default="quarter")
-    command.add_argument("--rebuild", action="store_true", help="take over a fact table that another job built")
+    command = add("changes", _changes, warehouse, output)
+    command.add_argument("feed", choices=[feed.name for feed in UPDATED_FEEDS])
+    command.add_argument("--since", type=int, help="version of the table to compare with (default: the one before)")
+
+    add("update-fact", _update_fact, landing, warehouse)
+
+    command = add("merge-deliveries", _merge_deliveries, landing, warehouse)
+    command.add_argument("names", nargs="+", metavar="subfolder", help="a delivery in the order lines' folder")
+    command.add_argument("--rebuild", action="store_true", help="replace the fact table by these deliveries")
+
+    command = add("erase", _erase, warehouse)
+    command.add_argument("--requests", required=True, help="Parquet table with a column customer_id")
 
     command = add("restate", _restate, warehouse, output)
     command.add_argument("--month", required=True, type=_month, help="such as 2025-03")
@@ -179,7 +206,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help='keep running with this trigger interval, such as "5 minutes"')
     command.add_argument("--rebuild", action="store_true", help="take over a fact table that another job built")
 
-    command = add("load-inferred", _load_inferred, output)
+    command = add("load-inferred", _load_inferred, warehouse, output)
+    command.add_argument("--line-breaks", action="store_true", help="quoted values may span lines")
     command.add_argument("--source", required=True, help="folder of headed CSV files")
     command.add_argument("--table", required=True, help="name of the new table")
     command.add_argument("--location", required=True, help="empty folder for the table, outside the source")

@@ -90,9 +90,9 @@ def utc_clock_sql(column: str) -> str:
     return f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 
 
-def utc_month_sql(column: str) -> str:
-    """SQL for the first day of a timestamp column's UTC month."""
-    return f"trunc(CAST({utc_clock_sql(column)} AS DATE), 'month')"
+def utc_day_sql(column: str) -> str:
+    """SQL for the UTC date of a timestamp column."""
+    return f"CAST({utc_clock_sql(column)} AS DATE)"
 
 
 def hour_of_day(column: str) -> Column:

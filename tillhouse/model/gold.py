@@ -64,7 +64,8 @@ LINE_COLUMNS = (
     "net_amount",
 )
 FACT_COLUMNS = (*LINE_COLUMNS, "net_amount_sgd")
-FACT_PARTITION = "trunc(transaction_date, 'month')"
+# The key that the view joins on, so that a filter on the date dimension prunes the fact too.
+FACT_PARTITION = "date_id"
 
 
 def _starting_with(rows: DataFrame, *columns: str) -> DataFrame:

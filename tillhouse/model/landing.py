@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,12 +13,15 @@ from tillhouse.functions.dates import utc_clock_sql
 from tillhouse.model.feeds import ORDER_ITEMS, Feed
 from tillhouse.model.shop import Extract
 from tillhouse.session import run_together
-from tillhouse.sources.csv_files import read_csv, stream_csv, write_csv
+from tillhouse.sources.csv_files import exactly, list_csv, read_csv, stream_csv, write_csv
 from tillhouse.sources.lineage import SOURCE_FILE, with_lineage
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 _BATCH_PREFIX = "batch_no="
+_LINE_BREAKS = "_quoted_line_breaks"
 
 
 def _stamped(feed: Feed, files: DataFrame) -> DataFrame:
@@ -35,12 +39,11 @@ def _stamped(feed: Feed, files: DataFrame) -> DataFrame:
 class Landing:
     """Full exports lie below ``<root>/<feed folder>``, later ones in ``<root>/updates/<feed>/batch_no=<n>``.
 
-    See ``read_csv`` for ``multiline``.
+    A file ``<root>/_quoted_line_breaks/<feed>`` declares that the feed's values may span lines (see ``read_csv``).
     """
 
     spark: SparkSession
     root: str
-    multiline: bool = True
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Landing:
@@ -68,19 +71,44 @@ class Landing:
         """One delivery, with lineage."""
         return self._read(feed, f"{self.updates_path(feed)}/{_BATCH_PREFIX}{number}")
 
+    def new_orders(self, loaded: DataFrame) -> DataFrame | None:
+        """The lines of the order files that the (file_name, loaded_at) rows lack; None if there are no such files."""
+        files = list_csv(self.spark, self.export_path(ORDER_ITEMS)).join(loaded, "file_name", "left")
+        new = []
+        for file in files.where("loaded_at IS NULL OR modified_at > loaded_at").collect():
+            if file.loaded_at:
+                logger.warning("%s changed after it was loaded; only a refresh reads it again", file.path)
+            else:
+                new.append(exactly(file.path))
+        return self._read(ORDER_ITEMS, new) if new else None
+
+    def order_delivery(self, name: str) -> DataFrame:
+        """The order lines in one subfolder, such as a landing day's."""
+        return self._read(ORDER_ITEMS, exactly(f"{self.export_path(ORDER_ITEMS)}/{name}"))
+
     def order_stream(self) -> DataFrame:
         """The order line files as they land, with lineage and ``landed_on``."""
-        files = stream_csv(self.spark, self.export_path(ORDER_ITEMS), ORDER_ITEMS.schema, multiline=self.multiline)
-        return _stamped(ORDER_ITEMS, files)
+        return self._stream(ORDER_ITEMS, self.export_path(ORDER_ITEMS))
 
     def update_stream(self, feed: Feed) -> DataFrame:
         """A dimension feed's deliveries as they land, with lineage and ``batch_no``."""
-        files = stream_csv(self.spark, self.updates_path(feed), feed.schema, multiline=self.multiline)
         number = F.regexp_extract(SOURCE_FILE, f"/{_BATCH_PREFIX}(-?[0-9]+)/", 1).try_cast("int")
-        return _stamped(feed, files).withColumn("batch_no", number)
+        return self._stream(feed, self.updates_path(feed)).withColumn("batch_no", number)
+
+    def has_line_breaks(self, feed: Feed) -> bool:
+        """Whether the feed is declared to have line breaks inside quotes."""
+        return Folder(self.spark, f"{self.root}/{_LINE_BREAKS}").has(feed.name)
+
+    def deliver(self, feed: Feed, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        """Write rows of a feed into a new folder, and declare line breaks for the feed if they hold any."""
+        if write_csv(rows, path, partition_by=partition_by) and not self.has_line_breaks(feed):
+            Folder(self.spark, f"{self.root}/{_LINE_BREAKS}").create_json(feed.name, True)
+
+    def _read(self, feed: Feed, paths: str | list[str]) -> DataFrame:
+        return _stamped(feed, read_csv(self.spark, paths, feed.schema, line_breaks=self.has_line_breaks(feed)))
 
-    def _read(self, feed: Feed, path: str) -> DataFrame:
-        return _stamped(feed, read_csv(self.spark, path, feed.schema, multiline=self.multiline))
+    def _stream(self, feed: Feed, path: str) -> DataFrame:
+        return _stamped(feed, stream_csv(self.spark, path, feed.schema, line_breaks=self.has_line_breaks(feed)))
 
 
 def unpack(
@@ -93,9 +121,9 @@ def unpack(
 
     def write_feed(feed: Feed) -> None:
         days = ["landed_on"] if by_day and feed is ORDER_ITEMS else []
-        write_csv(extract.raw(feed).select(*feed.fields, *days), landing.export_path(feed), partition_by=days)
+        landing.deliver(feed, extract.raw(feed).select(*feed.fields, *days), landing.export_path(feed), days)
         if updates and feed.updates:
-            write_csv(extract.updates(feed), landing.updates_path(feed), partition_by=["batch_no"])
+            landing.deliver(feed, extract.updates(feed), landing.updates_path(feed), ["batch_no"])
 
     run_together(extract.spark, write_feed, feeds)
     return landing

@@ -16,13 +16,13 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 # Tables that jobs keep for themselves and for operators: logs, quarantines and stream state.
 OPERATIONS = "ops"
 
-FACT = "gld_fact_order_items"
+SILVER_LINES, FACT = "slv_order_items", "gld_fact_order_items"
 DIM_DATE, DIM_PRODUCTS, DIM_CUSTOMERS = "gld_dim_date", "gld_dim_products", "gld_dim_customers"
 
 
 @dataclass(frozen=True)
 class Build:
-    """How one table follows from others. ``check`` gets the rows as written, then the inputs."""
+    """How one table follows from others. ``check`` gets the rows as written, and a way to count any table."""
 
     layer: str
     name: str
@@ -32,13 +32,13 @@ class Build:
     partition_by: str | None = None
 
 
-def _check_customers_are_complete(customers: DataFrame, _bronze: DataFrame) -> None:
+def _check_customers_are_complete(customers: DataFrame, _count_rows: Callable[[str], int]) -> None:
     if not null_rows(customers, ["customer_id", "phone"]).isEmpty():
         raise DataCheckError("Silver customers still hold a null id or phone")
 
 
-def _check_no_line_is_lost(fact: DataFrame, order_items: DataFrame) -> None:
-    stored, expected = fact.count(), order_items.count()
+def _check_no_line_is_lost(fact: DataFrame, count_rows: Callable[[str], int]) -> None:
+    stored, expected = fact.count(), count_rows(SILVER_LINES)
     if stored != expected:
         raise DataCheckError(f"The fact table holds {stored} lines, but silver holds {expected}")
 
@@ -51,11 +51,11 @@ BUILDS = {
         Build(SILVER, "slv_products", ("brz_products",), silver.clean_products),
         Build(SILVER, "slv_customers", ("brz_customers",), silver.clean_customers, _check_customers_are_complete),
         Build(SILVER, "slv_calendar", ("brz_calendar",), silver.clean_calendar),
-        Build(SILVER, "slv_order_items", ("brz_order_items",), silver.clean_order_items),
+        Build(SILVER, SILVER_LINES, ("brz_order_items",), silver.clean_order_items, partition_by="dt"),
         Build(GOLD, DIM_PRODUCTS, ("slv_products", "slv_brands", "slv_category"), gold.dim_products),
         Build(GOLD, DIM_CUSTOMERS, ("slv_customers",), gold.dim_customers),
         Build(GOLD, DIM_DATE, ("slv_calendar",), gold.dim_date),
-        Build(GOLD, FACT, ("slv_order_items",), gold.fact_order_items, _check_no_line_is_lost, gold.FACT_PARTITION),
+        Build(GOLD, FACT, (SILVER_LINES,), gold.fact_order_items, _check_no_line_is_lost, gold.FACT_PARTITION),
     )
 }
 

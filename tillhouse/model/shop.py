@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import TableError
 from tillhouse.model.feeds import ORDER_ITEMS, Feed
 from tillhouse.model.gold import FACT_COLUMNS
-from tillhouse.model.layers import BRONZE, BUILDS, FACT, FEEDS_BY_BRONZE_NAME, GOLD, bronze_name, layer_of
+from tillhouse.model.layers import BRONZE, BUILDS, FACT, FEEDS_BY_BRONZE_NAME, GOLD, SILVER_LINES, bronze_name, layer_of
 from tillhouse.sources.lineage import with_lineage
 from tillhouse.sources.storage import Folder
 from tillhouse.sources.warehouse import Warehouse
@@ -27,6 +27,10 @@ class Shop(ABC):
     def table(self, name: str) -> DataFrame:
         """A bronze, silver or gold table by name."""
 
+    def count_rows(self, name: str) -> int:
+        """The size of a table."""
+        return self.table(name).count()
+
     def fact(self) -> DataFrame:
         """The order line fact table, without any columns that its loader keeps for itself."""
         return self.table(FACT).select(*FACT_COLUMNS)
@@ -74,6 +78,12 @@ class Extract(Shop):
         feed = FEEDS_BY_BRONZE_NAME[name]
         return self.raw(feed).select(*feed.fields)
 
+    def count_rows(self, name: str) -> int:
+        if name == SILVER_LINES:
+            # Which version of a line wins does not matter here, so only the keys need a shuffle.
+            return self.raw(ORDER_ITEMS).select(*ORDER_ITEMS.keys).distinct().count()
+        return super().count_rows(name)
+
 
 class StoredShop(Shop):
     """The published tables of a warehouse."""

@@ -62,7 +62,9 @@ def publish_view(warehouse: Warehouse) -> str:
     joins = []
     for table, key, attributes in ARMS.values():
         columns += [f"{table}.{name}" for name in attributes]
-        joins.append(f"JOIN {database}.{table} ON {table}.{key} = fact.{key}")
+        # As in skew_safe_join, the hashes let a reader's session split a hot key even when it groups by that key.
+        own, other = f"{table}.{key}", f"fact.{key}"
+        joins.append(f"JOIN {database}.{table} ON {own} = {other} AND xxhash64({own}) = xxhash64({other})")
     columns.append(f"hour({utc_clock_sql('fact.transaction_ts')}) AS hour_of_day")
     query = f"SELECT {', '.join(columns)} FROM {database}.{FACT} AS fact {' '.join(joins)}"
     create_view(warehouse.spark, f"{database}.{VIEW}", query)

@@ -150,6 +150,11 @@ def diff_snapshots(
     )
 
 
+def differing_rows(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct values of ``columns`` that the two tables do not hold equally often, nulls being equal."""
+    return _counts_by_side(first, second, columns).where("_first != _second").select(*columns)
+
+
 def compare_tables(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: both sizes, and how many rows of each have no equal partner of their own in the other."""
     partnered = F.least("_first", "_second")

@@ -1,4 +1,4 @@
-"""Full loads of CSV feeds into bronze tables: nothing is cleaned, and every row knows its origin."""
+"""Loads of CSV feeds into bronze tables: nothing is cleaned, and every row knows its origin."""
 
 from __future__ import annotations
 
@@ -8,42 +8,51 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import TableError
 from tillhouse.model.feeds import DIMENSION_FEEDS, ORDER_ITEMS, Feed, FeedSource
 from tillhouse.model.landing import Landing, unpack
 from tillhouse.model.layers import BRONZE, bronze_name
 from tillhouse.model.shop import Extract
-from tillhouse.operators.quality import profile
+from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.stacking import stack
+from tillhouse.plans.upkeep import running_summary
 from tillhouse.session import run_together
-from tillhouse.sources.catalog import create_external_table
-from tillhouse.sources.csv_files import infer_types, read_csv, with_types, write_csv
-from tillhouse.sources.lineage import with_row_id, with_source_file, with_timestamp
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.storage import Folder
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
+
+_ORDER_PARTITION = "landed_on"
 
 
 def load_bronze(
     source: FeedSource, warehouse: Warehouse, feed: Feed, properties: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Replace a feed's bronze table with its full export, and return the stored rows."""
-    table = warehouse.table(BRONZE, bronze_name(feed))
-    return table.replace(feed.as_bronze(source.export(feed)), merge_schema=True, properties=properties)
+    return warehouse.table(BRONZE, bronze_name(feed)).replace(
+        feed.as_bronze(source.export(feed)),
+        partition_by=_ORDER_PARTITION if feed is ORDER_ITEMS else None,
+        # All rows of a landed file share their day.
+        clustered=isinstance(source, Landing),
+        merge_schema=True,
+        properties=properties,
+    )
+
+
+def bronze_orders(warehouse: Warehouse) -> Table:
+    """The table of all order lines as delivered."""
+    return warehouse.table(BRONZE, bronze_name(ORDER_ITEMS))
 
 
-def load_inferred(spark: SparkSession, source: str, qualified_name: str, location: str) -> DataFrame:
-    """Create an external table from CSV files of unknown layout, adding load time, path and a row id.
+def loaded_files(warehouse: Warehouse) -> DataFrame:
+    """The (file_name, loaded_at) of every order file that bronze has taken, by whichever job."""
+    columns = ["file_name", F.col("ingest_timestamp").alias("loaded_at")]
+    return running_summary(bronze_orders(warehouse), "files", columns)
 
-    Fails, changing nothing, if the table exists.
-    """
-    if Folder(spark, source).contains(Folder(spark, location)):
-        raise TableError(f"The table's location {location} must lie outside its source folder")
-    text = read_csv(spark, source)
-    stamped = with_source_file(with_timestamp(text, "_ingested_at"), "_source_file")
-    typed = with_types(stamped, infer_types(text, text.columns))
-    create_external_table(with_row_id(typed, "_bronze_id"), qualified_name, location)
-    return spark.table(qualified_name)
+
+def append_orders(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Add order lines with lineage to bronze, but for those of files that it has taken before."""
+    table, rows = bronze_orders(warehouse), ORDER_ITEMS.as_bronze(lines)
+    if table.exists():
+        table.append(skew_safe_join(rows, loaded_files(warehouse).select("file_name"), ["file_name"], "left_anti"))
+    else:
+        table.replace(rows, partition_by=_ORDER_PARTITION)
 
 
 def bronze_dimensions_load(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -61,18 +70,3 @@ def bronze_order_items_load(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Load the order lines from one CSV folder per landing day, every field as text, with lineage."""
     landing = unpack(Extract(spark, extract_dir), Landing.temporary(spark), [ORDER_ITEMS], by_day=True)
     return load_bronze(landing, Warehouse.temporary(spark), ORDER_ITEMS)
-
-
-def load_stock_quotes(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """Land the stock quote files in an external table without being told their layout; return its rows."""
-    source = f"{scratch_folder(spark, 'landing')}/stocks"
-    write_csv(Extract(spark, extract_dir).read("raw_stock_quotes"), source)
-    warehouse = Warehouse.temporary(spark)
-    name = f"{warehouse.database(BRONZE)}.company_stocks"
-    return load_inferred(spark, source, name, f"{warehouse.root}/external/company_stocks")
-
-
-def bronze_stocks_inferred_load(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """Land the stock quotes with inferred types, and profile the stored columns."""
-    stored = profile(load_stock_quotes(spark, extract_dir))
-    return stored.where(F.col("column_name") != "_source_file").drop("max_length")

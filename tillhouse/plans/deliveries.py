@@ -1,4 +1,4 @@
-"""Incremental loads of the bronze dimensions: create the table, then merge delivery after delivery.
+"""Incremental loads of the bronze dimensions: create the table, then merge changed exports and deliveries.
 
 Each table keeps the log of its loads in its properties. A load and its log entry are therefore
 published together, and a job that is stopped and started again applies no delivery twice.
@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,10 @@ LOAD_LOG_SCHEMA = (
 
 @dataclass(frozen=True)
 class Load:
-    """What one batch did to a table. ``outcome`` is created, merged or refused."""
+    """What one batch did to a table. ``outcome`` is created, merged or refused. A changed export has no number."""
 
     feed: str
-    batch_no: int
+    batch_no: int | None
     outcome: str
     source_rows: int
     inserted_rows: int
@@ -49,32 +50,46 @@ def loads_of(table: Table) -> list[Load]:
     return [Load(**entry) for entry in table.properties.get("loads", [])]
 
 
-def _logged(table: Table, load: Load) -> dict[str, list[dict]]:
-    return {"loads": [asdict(each) for each in (*loads_of(table), load)]}
+def _fingerprint(rows: DataFrame, feed: Feed) -> str:
+    """A digest of a feed's rows that ignores their order and their files."""
+    hashes = F.xxhash64(*feed.fields, *[F.col(name).isNull() for name in feed.fields])
+    return str(rows.agg(F.sum(hashes.cast("decimal(28)"))).first()[0])
 
 
-def _store(table: Table, rows: DataFrame, load: Load) -> Load:
+def last_export(table: Table, feed: Feed) -> str:
+    """The digest of the export that a table last took in. A table that has only been loaded in full is that export."""
+    return table.properties.get("export") or _fingerprint(table.read(), feed)
+
+
+def _logged(table: Table, load: Load, export: str | None) -> dict[str, Any]:
+    loads = [asdict(each) for each in (*loads_of(table), load)]
+    return {"loads": loads, "export": export or table.properties.get("export")}
+
+
+def _store(table: Table, rows: DataFrame, load: Load, export: str | None) -> Load:
     """Publish ``rows`` with their log entry, provided that the entry tells the truth about their number."""
 
     def check_size(written: DataFrame) -> None:
         if (size := written.count()) != load.table_rows:
             raise DataCheckError(f"Batch {load.batch_no} left {size} rows in {table.name}, not {load.table_rows}")
 
-    table.replace(rows, check=check_size, properties=_logged(table, load))
+    table.replace(rows, check=check_size, properties=_logged(table, load, export))
     return load
 
 
-def create_or_merge(table: Table, feed: Feed, rows: DataFrame, batch_no: int) -> Load:
+def create_or_merge(table: Table, feed: Feed, rows: DataFrame, batch_no: int | None, export: str | None = None) -> Load:
     """Apply one batch: create the table if it is absent, else merge on the feed's raw key.
 
     Matched rows take all the batch's values, lineage included, unless the feed is insert-only. A batch
     that repeats a key it would update is refused whole, since no row could be said to win.
+    ``export`` is recorded for ``last_export``.
     """
+    number = F.lit(batch_no).cast("int")
     if not table.exists():
-        size, first_rows = rows.count(), feed.as_bronze(rows).withColumn("batch_no", F.lit(batch_no))
-        return _store(table, first_rows, Load(feed.name, batch_no, "created", size, size, 0, size))
+        size, first_rows = rows.count(), feed.as_bronze(rows).withColumn("batch_no", number)
+        return _store(table, first_rows, Load(feed.name, batch_no, "created", size, size, 0, size), export)
 
-    target, source = table.read(), rows.withColumn("batch_no", F.lit(batch_no))
+    target, source = table.read(), rows.withColumn("batch_no", number)
     if all(load.outcome == "refused" for load in loads_of(table)):
         # The rows are those of a full load, which does not number them.
         target = target.withColumn("batch_no", F.lit(EXPORT_BATCH))
@@ -86,26 +101,39 @@ def create_or_merge(table: Table, feed: Feed, rows: DataFrame, batch_no: int) ->
         else:
             merged = upsert(target, source, feed.keys, update=delivered, insert=delivered, counts=counts)
     except AmbiguousMergeError as error:
-        logger.warning("Refused batch %d of %s: %s", batch_no, feed.name, error)
+        logger.warning("Refused %s of %s: %s", "export" if batch_no is None else f"batch {batch_no}", feed.name, error)
         load = Load(feed.name, batch_no, "refused", counts.source_rows, 0, 0, counts.target_rows)
-        table.set_properties(_logged(table, load))
+        table.set_properties(_logged(table, load, export))
         return load
 
     inserted = counts.unmatched_source_rows
     updated = 0 if feed.insert_only else counts.matched_target_rows
     load = Load(feed.name, batch_no, "merged", counts.source_rows, inserted, updated, counts.target_rows + inserted)
-    return _store(table, merged, load)
+    return _store(table, merged, load, export)
+
+
+def merge_export(source: FeedSource, table: Table, feed: Feed, *, even_if_unchanged: bool = False) -> str:
+    """Create a bronze table from what the feed's export holds now, or merge that into it; return its digest.
+
+    An unchanged export is passed over by default, as it would undo later deliveries and repeat its keyless rows.
+    """
+    rows = source.export(feed)
+    digest = _fingerprint(rows, feed)
+    if not table.exists():
+        create_or_merge(table, feed, rows, EXPORT_BATCH, digest)
+    elif even_if_unchanged or digest != last_export(table, feed):
+        create_or_merge(table, feed, rows, None, digest)
+    return digest
 
 
 def load_feed(source: FeedSource, warehouse: Warehouse, feed: Feed, through: int | None = None) -> Table:
-    """Bring a feed's bronze table up to date, or up to batch ``through``, skipping logged batches."""
+    """Merge a feed's export if it changed, and then the batches that are not logged, up to ``through``."""
     table = warehouse.table(BRONZE, bronze_name(feed))
-    if not table.exists():
-        create_or_merge(table, feed, source.export(feed), EXPORT_BATCH)
+    export = merge_export(source, table, feed)
     done = {load.batch_no for load in loads_of(table) if load.outcome != "created"}
     for number in source.batch_numbers(feed):
         if number not in done and (through is None or number <= through):
-            create_or_merge(table, feed, source.batch(feed, number), number)
+            create_or_merge(table, feed, source.batch(feed, number), number, export)
     return table
 
 

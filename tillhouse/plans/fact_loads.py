@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from itertools import groupby
-from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +25,7 @@ from tillhouse.sources.warehouse import Table, Warehouse
 RATES_WITH_EURO = {**INR_RATES, "EUR": 102.5}
 
 
-def _at_restated_rates(fact: DataFrame, restated: Mapping[str, Mapping[str, float]]) -> DataFrame:
+def at_restated_rates(fact: DataFrame, restated: Mapping[str, Mapping[str, float]]) -> DataFrame:
     """Convert again the lines of the months in ``restated``, which maps a month's first day to its rates."""
     amount = F.col("net_amount_sgd")
     for first_day, rates in restated.items():
@@ -44,7 +42,7 @@ def merge_lines(
     rebuild: bool = False,
     properties: Mapping[str, Any] | None = None,
 ) -> None:
-    """Clean, price and merge raw order lines into a fact table stored by month.
+    """Clean, price and merge raw order lines into a fact table that stands alone, without bronze and silver.
 
     Of a line's versions the one that silver would keep wins, or with ``latest_wins`` the one that
     landed last. To compare versions later, the table keeps each cleaned field's text as ``raw_<field>``.
@@ -56,7 +54,7 @@ def merge_lines(
 
     def price(lines: DataFrame) -> DataFrame:
         fields = lines.withColumns({field: F.col(raw_name) for field, raw_name in raw_names.items()})
-        return _at_restated_rates(price_raw_lines(fields, keep=[*arrival, *raw_names.values()]), restated)
+        return at_restated_rates(price_raw_lines(fields, keep=[*arrival, *raw_names.values()]), restated)
 
     rule = Rule(
         name="latest landed line" if latest_wins else "smallest raw line",
@@ -64,29 +62,36 @@ def merge_lines(
         precedence=[*map(F.desc, arrival), *smallest_first([stored[field] for field in ORDER_ITEMS.payload])],
         derive=price,
         partition_by=FACT_PARTITION,
+        moves=True,
+        hidden=[*arrival, *raw_names.values()],
     )
     incoming = raw_lines.select(*stored, *arrival).toDF(*stored.values(), *arrival)
     merge_best(table, incoming, rule, rebuild=rebuild, properties=properties)
 
 
-def load_lines(table: Table, raw_lines: DataFrame, period: str = "quarter", *, rebuild: bool = False) -> None:
-    """Merge order lines as one load per week, month, quarter or year of ``landed_on``, oldest first.
+def load_lines(table: Table, deliveries: Mapping[str, DataFrame], *, rebuild: bool = False) -> None:
+    """Merge named deliveries of order lines in turn. Of a line's versions, the one that landed last wins.
 
-    The table records each landing day's size, so a later run reads only days that are new or have
-    grown. With ``rebuild``, ``raw_lines`` must be the whole feed, and replace the table in one step.
+    The table records the names with its rows, and a recorded delivery is never read again. With ``rebuild``,
+    the first delivery replaces whatever the table holds.
     """
+    for name, lines in deliveries.items():
+        loaded = [] if rebuild else table.properties.get("deliveries", [])
+        if name not in loaded:
+            merge_lines(table, lines, latest_wins=True, rebuild=rebuild, properties={"deliveries": [*loaded, name]})
+        rebuild = False
+
+
+def quarterly_deliveries(raw_lines: DataFrame) -> dict[date, DataFrame]:
+    """An archive of order lines as one delivery per quarter of ``landed_on``, by its first day, oldest first."""
     day = F.col("landed_on")
-    days = sorted(raw_lines.groupBy(F.trunc(day, period), day).count().collect())
-    if rebuild or not (days or table.exists()):
-        sizes = {str(landed_on): size for _, landed_on, size in days}
-        merge_lines(table, raw_lines, latest_wins=True, rebuild=True, properties={"loaded_days": sizes})
-    for _, in_period in groupby(days, key=itemgetter(0)):
-        loaded = table.properties.get("loaded_days", {})
-        pending = {landed_on: size for _, landed_on, size in in_period if loaded.get(str(landed_on)) != size}
-        if pending:
-            properties = {"loaded_days": loaded | {str(landed_on): size for landed_on, size in pending.items()}}
-            delivery = raw_lines.where(day.between(min(pending), max(pending)) & day.isin(*pending))
-            merge_lines(table, delivery, latest_wins=True, properties=properties)
+    starts = sorted(start for (start,) in raw_lines.select(F.trunc(day, "quarter")).distinct().collect())
+    return {start: raw_lines.where((day >= start) & (day < F.add_months(F.lit(start), 3))) for start in starts}
+
+
+def days_of(month: date) -> set[str]:
+    """The labels of a month's partitions in the fact table."""
+    return {str(month.year * 10000 + month.month * 100 + day) for day in range(1, 32)}
 
 
 def restate_month(table: Table, month: date, rates: Mapping[str, float]) -> None:
@@ -95,10 +100,11 @@ def restate_month(table: Table, month: date, rates: Mapping[str, float]) -> None
     The table remembers the rates for lines that are merged into that month later, until it is rebuilt.
     """
     if table.version().partition_by != FACT_PARTITION:
-        raise TableError(f"{table.name} is not a fact table stored by month")
+        raise TableError(f"{table.name} is not a fact table stored by day")
     amended = {month.replace(day=1).isoformat(): dict(rates)}
     properties = {"restated": table.properties.get("restated", {}) | amended}
-    table.replace_partitions(_at_restated_rates(table.read(amended), amended), amended, properties=properties)
+    rows = at_restated_rates(table.read(days_of(month)), amended)
+    table.replace_partitions(rows, days_of(month), clustered=True, properties=properties)
 
 
 def conversion_by_month(fact: DataFrame) -> DataFrame:
@@ -112,8 +118,9 @@ def conversion_by_month(fact: DataFrame) -> DataFrame:
 
 def fact_incremental_load(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Build the fact table from quarterly loads, in which a resent line replaces the earlier one."""
-    table = Warehouse.temporary(spark).table(GOLD, FACT)
-    load_lines(table, open_shop(spark, shop_dir).raw(ORDER_ITEMS))
+    table, archive = Warehouse.temporary(spark).table(GOLD, FACT), open_shop(spark, shop_dir).raw(ORDER_ITEMS)
+    quarters = {str(start): lines for start, lines in quarterly_deliveries(archive).items()}
+    load_lines(table, quarters or {"empty": archive})
     return table.read().select(*FACT_COLUMNS, "landed_on")
 
 

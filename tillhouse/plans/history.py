@@ -1,16 +1,25 @@
-"""Every version of each customer, which the overwriting bronze merge loses."""
+"""Every version of each customer, which the overwriting bronze merge loses, and the one valid for each sale."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import CUSTOMERS, EXPORT_BATCH, Feed
+from tillhouse.model.gold import dim_customers
 from tillhouse.model.layers import SILVER
 from tillhouse.model.shop import Extract
 from tillhouse.operators.dedup import dedup
+from tillhouse.operators.joins import enrich
 from tillhouse.sources.warehouse import Warehouse
 
+HISTORY = "customer_history"
+# The days on which the customer batches from 1 on arrived.
+BATCH_DAYS = (date(2024, 12, 16), date(2025, 3, 3), date(2025, 5, 19), date(2025, 9, 1))
+
 
 def versions(export: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
     """A type 2 history of a dimension feed: one row for each run of batches with the same values.
@@ -38,4 +47,29 @@ def customer_history(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Store and return each customer's versions, with the batches in which they were valid."""
     extract = Extract(spark, extract_dir)
     history = versions(extract.raw(CUSTOMERS), extract.updates(CUSTOMERS), CUSTOMERS)
-    return Warehouse.temporary(spark).table(SILVER, "customer_history").replace(history)
+    return Warehouse.temporary(spark).table(SILVER, HISTORY).replace(history)
+
+
+def with_customer_versions(lines: DataFrame, history: DataFrame, batch_days: Sequence[date]) -> DataFrame:
+    """Add to fact rows the customer's version, country, state and region on the order day, and ``current_region``.
+
+    A customer has at most one version per batch, so all travel in one row and no line is dropped or multiplied.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("valid_from_batch", "version", "country", "state", "region")))
+    timelines = dim_customers(history).groupBy("customer_id").agg(in_order.alias("versions"))
+    day = F.col("transaction_date")
+    batch = sum(((day >= arrival).cast("int") for arrival in batch_days), F.when(day.isNotNull(), EXPORT_BATCH))
+    valid = F.try_element_at(F.filter("versions", lambda each: each["valid_from_batch"] <= batch), F.lit(-1))
+    return enrich(lines, timelines, ["customer_id"]).withColumn("valid", valid).select(
+        *lines.columns,
+        *[f"valid.{name}" for name in ("version", "country", "state", "region")],
+        F.try_element_at("versions", F.lit(-1))["region"].alias("current_region"),
+    )
+
+
+def fact_customer_as_of(spark: SparkSession, extract_dir: str, batch_days: Sequence[date] = BATCH_DAYS) -> DataFrame:
+    """Place every order line where its customer lived at the time, so that a later move shifts no past sales."""
+    extract = Extract(spark, extract_dir)
+    lines = extract.fact().select("transaction_id", "seq_no", "transaction_date", "customer_id", "net_amount_sgd")
+    history = versions(extract.raw(CUSTOMERS), extract.updates(CUSTOMERS), CUSTOMERS)
+    return with_customer_versions(lines, history, batch_days)

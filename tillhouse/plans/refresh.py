@@ -28,8 +28,9 @@ from tillhouse.model.view import VIEW, publish_view
 from tillhouse.operators.quality import stack
 from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.deliveries import load_deliveries
+from tillhouse.plans.inferred import restore_inferred
 from tillhouse.plans.tables import build_table
-from tillhouse.session import run_together
+from tillhouse.session import run_together, run_when_ready
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Journal
 from tillhouse.sources.warehouse import Table, Warehouse
@@ -73,8 +74,8 @@ def refresh(source: FeedSource, warehouse: Warehouse, *, resume: bool = False) -
         else:
             build_table(StoredShop(warehouse), warehouse, name, {**this, "inputs": _input_versions(warehouse, name)})
 
-    for layer in (BRONZE, SILVER, GOLD):
-        run_together(warehouse.spark, build, tables_in(layer))
+    needs = dict.fromkeys(FEEDS_BY_BRONZE_NAME, ()) | {name: each.inputs for name, each in BUILDS.items()}
+    run_when_ready(warehouse.spark, build, needs)
     attach(warehouse)
     attempts.write(number + 2, {**this, "finished": True})
 
@@ -92,7 +93,7 @@ def rebuild_stale(warehouse: Warehouse, names: Collection[str]) -> None:
 
 
 def refresh_dimensions(source: FeedSource, warehouse: Warehouse) -> DataFrame:
-    """Merge new deliveries into bronze, carry them to silver and gold, and return the load log.
+    """Merge changed exports and new deliveries into bronze, carry them to silver and gold, and return the load log.
 
     Missing dimensions are created from the full exports. The fact table is not written: the view joins
     it to the new dimensions when it is next read.
@@ -111,6 +112,7 @@ def attach(warehouse: Warehouse) -> None:
         publish_view(warehouse)
         tables = [table for table in tables if table.name not in tables_in(GOLD)]
     run_together(warehouse.spark, Table.register, tables)
+    restore_inferred(warehouse)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

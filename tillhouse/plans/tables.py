@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.layers import BUILDS, DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT, GOLD
-from tillhouse.model.shop import Shop, open_shop
+from tillhouse.model.shop import Shop, StoredShop, open_shop
 from tillhouse.model.view import publish_view
 from tillhouse.session import run_together
 from tillhouse.sources.catalog import run_sql
@@ -33,8 +33,10 @@ def build_table(
     return warehouse.table(build.layer, name).replace(
         build.transform(*inputs),
         partition_by=build.partition_by,
+        # Stored silver is divided into the same days as the fact.
+        clustered=name == FACT and isinstance(shop, StoredShop),
         merge_schema=True,
-        check=build.check and (lambda written: build.check(written, *inputs)),
+        check=build.check and (lambda written: build.check(written, shop.count_rows)),
         properties=properties,
     )
 

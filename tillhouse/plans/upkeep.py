@@ -1,8 +1,8 @@
-"""Two ways to keep a large table current by rewriting only the partitions that a change reaches."""
+"""Keeping large tables current by reading and rewriting only the partitions that a change reaches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,25 +10,89 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TableError
+from tillhouse.model.layers import OPERATIONS
 from tillhouse.operators.dedup import dedup
 from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.merge import differing_rows
 from tillhouse.sources.scratch import workspace
 from tillhouse.sources.warehouse import Table
 
 
+def running_summary(source: Table, name: str, columns: Sequence[Column | str]) -> DataFrame:
+    """The distinct values that ``columns`` have had since ``source`` was last replaced.
+
+    They are kept in a table of their own, which each call brings up to date from the newly written files alone.
+    """
+    summary, current = source.warehouse.table(OPERATIONS, f"{source.name}_{name}"), source.version()
+    seen, progress = summary.properties.get("through", 0), {"through": current.number}
+    if seen < current.replaced_in:
+        return summary.replace(source.read().select(*columns).distinct(), properties=progress)
+    if current.folders.keys() - source.version(seen).folders.keys():
+        with workspace(source.spark) as save:
+            unseen = save(source.written_since(seen).select(*columns).distinct().subtract(summary.read()))
+            if unseen.isEmpty():
+                summary.set_properties(progress)
+            else:
+                summary.append(unseen, properties=progress)
+    return summary.read()
+
+
+def _block(key: str) -> Column:
+    """An id without its last two characters. A hundred consecutive ids mostly share a day, and so one entry."""
+    return F.left(key, F.length(key) - 2).alias("block")
+
+
+def id_directory(table: Table, key: str) -> DataFrame:
+    """Narrow (block, partition) rows that tell where the ids in a text column may be found."""
+    return running_summary(table, "ids", [_block(key), table.version().label().alias("partition")])
+
+
+def partitions_with(table: Table, key: str, wanted: DataFrame) -> set[str]:
+    """The partitions that may hold any id of ``wanted``. An id far from all stored ones adds none."""
+    found = skew_safe_join(id_directory(table, key), wanted.select(_block(key)).distinct(), ["block"], null_safe=True)
+    return {label for (label,) in found.select("partition").distinct().collect()}
+
+
+def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``, nulls being equal."""
+    return skew_safe_join(rows, wanted.select(*keys).distinct(), keys, "left_semi", null_safe=True)
+
+
+def swap_rows(
+    table: Table,
+    keys: Sequence[str],
+    old: DataFrame,
+    new: DataFrame,
+    *,
+    stamps: Collection[str] = (),
+    properties: Mapping[str, Any] | None = None,
+) -> None:
+    """Put the saved rows ``new`` in place of ``old``, which are the stored rows of the same keys.
+
+    A partition is rewritten only if its rows change outside the ``stamps`` columns.
+    """
+    touched = table.partitions_of(differing_rows(old, new, [name for name in new.columns if name not in stamps]))
+    kept = skew_safe_join(table.read(touched), old.select(*keys).distinct(), keys, "left_anti", null_safe=True)
+    rows = kept.unionByName(new.where(table.version().label().isin(touched)), allowMissingColumns=True)
+    table.replace_partitions(rows, touched, properties=properties)
+
+
 @dataclass(frozen=True)
 class Rule:
     """Which row of a key is best, and how it is stored. A table remembers its rule by name.
 
     ``derive`` adds computed columns to the winners, row by row. It must keep the columns it is given,
-    so that a stored row can compete again.
+    so that a stored row can compete again; SQL does not see the ``hidden`` ones. Unless a key ``moves``
+    between partitions, ``partition_by`` must follow from the key alone.
     """
 
     name: str
     keys: Sequence[str]
     precedence: Sequence[Column]
     derive: Callable[[DataFrame], DataFrame]
-    partition_by: str | None = None
+    partition_by: str
+    moves: bool = False
+    hidden: Sequence[str] = ()
 
 
 def merge_best(
@@ -41,49 +105,51 @@ def merge_best(
 ) -> None:
     """Keep in ``table`` the best row seen so far for each key, nulls being equal; create it if absent.
 
-    Neither the order of merges nor repeating one changes the outcome. With ``rebuild`` the stored
-    rows are disregarded, which is the only way to take over a table that another job built.
+    The order of merges does not change the outcome, and repeating one writes nothing. With ``rebuild`` the
+    stored rows are disregarded, which is the only way to take over a table that another job built.
     """
-    properties = {**(properties or {}), "rule": rule.name}
+    properties = {**(properties or {}), "rule": rule.name, "hidden": list(rule.hidden)}
 
-    def winners(entrants: DataFrame) -> DataFrame:
-        return rule.derive(dedup(entrants, rule.keys, rule.precedence))
+    def best(entrants: DataFrame) -> DataFrame:
+        return dedup(entrants, rule.keys, rule.precedence)
 
     if rebuild or not table.exists():
-        table.replace(winners(incoming), partition_by=rule.partition_by, properties=properties)
-        return
-    if table.properties.get("rule") != rule.name:
+        table.replace(rule.derive(best(incoming)), partition_by=rule.partition_by, properties=properties)
+    elif table.properties.get("rule") != rule.name:
         raise TableError(f"{table.name} was not built by the rule {rule.name!r} and must be rebuilt before a merge")
-
-    # Ids mostly grow with time, so this range lets Parquet skip nearly all old row groups.
-    leading = F.col(rule.keys[0])
-    lowest, highest = incoming.agg(F.min(leading), F.max(leading)).first()
-    nearby = table.read().where(leading.between(lowest, highest) | leading.isNull()).select(*incoming.columns)
-    with workspace(table.spark) as save:
-        sent = incoming.select(*rule.keys).distinct()
-        rivals = save(skew_safe_join(nearby, sent, rule.keys, "left_semi", null_safe=True))
-        entrants = incoming.unionByName(rivals)
-        touched = table.partitions_of(rule.derive(entrants))
-        kept = skew_safe_join(table.read(touched), rivals.select(*rule.keys), rule.keys, "left_anti", null_safe=True)
-        table.replace_partitions(kept.unionByName(winners(entrants)), touched, properties=properties)
+    else:
+        with workspace(table.spark) as save:
+            sent = save(best(incoming))
+            places = partitions_with(table, rule.keys[0], sent) if rule.moves else table.partitions_of(sent)
+            rivals = save(with_keys_of(table.read(places), sent, rule.keys))
+            winners = save(rule.derive(best(sent.unionByName(rivals.select(*sent.columns)))))
+            swap_rows(table, rule.keys, rivals, winners, properties=properties)
+    if rule.moves:
+        id_directory(table, rule.keys[0])
 
 
 def follow_partitions(
-    derived: Table, source: Table, transform: Callable[..., DataFrame], lookups: Sequence[Table] = ()
+    derived: Table,
+    source: Table,
+    transform: Callable[..., DataFrame],
+    partition_by: str,
+    lookups: Sequence[Table] = (),
+    *,
+    relabel: Callable[[str], str] = str,
+    clustered: bool = False,
 ) -> None:
     """Bring ``derived`` in line with ``transform`` of the rows of ``source`` and of each lookup table.
 
-    The transform must turn each partition of the source into the same partition of the result. The
-    derived table records which source folders it reflects, so only those rewritten since are read,
-    and a run that was cut short is made good by the next. A changed lookup recomputes everything.
+    The transform must turn each partition of the source into the one that ``relabel`` names. The derived
+    table records which versions it reflects, so only the partitions written since are read, and a run that
+    was cut short is made good by the next. A changed lookup recomputes everything.
     """
-    current = source.version()
-    versions = {lookup.name: lookup.version().number for lookup in lookups}
-    extras = [lookup.read(version=versions[lookup.name]) for lookup in lookups]
-    known, reflected = derived.properties, {"source_folders": current.folders, "lookups": versions}
-    if known.get("lookups") != versions:
-        rows = transform(source.read(version=current.number), *extras)
-        derived.replace(rows, partition_by=current.partition_by, properties=reflected)
-    elif stale := {label for label, _ in current.folders.items() ^ known["source_folders"].items()}:
+    inputs = {table.name: table.version().number for table in (source, *lookups)}
+    extras = [lookup.read(version=inputs[lookup.name]) for lookup in lookups]
+    known, options = derived.properties.get("inputs", {}), {"clustered": clustered, "properties": {"inputs": inputs}}
+    current, reflected = source.version(inputs[source.name]), source.version(known.get(source.name, 0))
+    if reflected.number < current.replaced_in or any(known.get(each.name) != inputs[each.name] for each in lookups):
+        derived.replace(transform(source.read(version=current.number), *extras), partition_by=partition_by, **options)
+    elif stale := {label for _, label in current.folders.items() ^ reflected.folders.items()}:
         rows = transform(source.read(stale, version=current.number), *extras)
-        derived.replace_partitions(rows, stale, properties=reflected)
+        derived.replace_partitions(rows, set(map(relabel, stale)), **options)

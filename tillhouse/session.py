@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -60,3 +60,19 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_when_ready(spark: SparkSession, job: Callable[[Item], None], needs: Mapping[Item, Iterable[Item]]) -> None:
+    """Like ``run_together``, but each item waits for those it ``needs``, which must come before it, to succeed."""
+    futures: dict[Item, Future] = {}
+
+    def wait_and_run(item: Item) -> None:
+        for needed in needs[item]:
+            futures[needed].result()
+        job(item)
+
+    with ThreadPoolExecutor(len(needs)) as pool:
+        for item in needs:
+            futures[item] = pool.submit(inheritable_thread_target(spark)(wait_and_run), item)
+    for future in futures.values():
+        future.result()

@@ -13,6 +13,11 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Any text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def run_sql(spark: SparkSession, query: str, /, **tables: DataFrame) -> DataFrame:
     """Run a SQL query that refers to DataFrames by keyword.
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import DataCheckError
 from tillhouse.functions.dates import ISO_DATE, ISO_TIMESTAMP, parse_date, parse_timestamp
 from tillhouse.functions.numbers import parse_number
 from tillhouse.sources.catalog import quoted
@@ -22,7 +24,10 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_FILE_SEARCH = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]*"}
+_ACROSS_LINES = {"multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
+_ALL_FILES = {"recursiveFileLookup": True}
+# Plain or compressed, but no leftovers such as a.csv.bak.
+_CSV_FILES = {**_ALL_FILES, "pathGlobFilter": "*.[cC][sS][vV]{,.gz,.bz2,.deflate,.lz4,.snappy,.zst}"}
 
 # The types that inference tries, narrowest first.
 _PARSERS: dict[str, Callable[[Column], Column]] = {
@@ -36,34 +41,66 @@ _PARSERS: dict[str, Callable[[Column], Column]] = {
 _WIDENING = ("int", "bigint", "double")
 
 
+def _parser_options(spark: SparkSession, paths: str | list[str], search: dict, line_breaks: bool) -> dict:
+    if not line_breaks:
+        return {**search, **_DIALECT}
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    files = spark.read.options(**search).text(paths).groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
+    if faulty := files.where("quotes % 2 = 1").first():
+        raise DataCheckError(f"{faulty.file_path} has an unclosed quote, which would swallow the records after it")
+    return {**search, **_DIALECT, **_ACROSS_LINES}
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, *, sep: str = ",", multiline: bool = True
+    spark: SparkSession, paths: str | list[str], schema: str | None = None, *, sep: str = ",", line_breaks: bool = False
 ) -> DataFrame:
-    """Read all CSV files below a folder or glob.
+    """Read the CSV files below some folders or globs; without a schema, all files whatever their names.
 
     Fields bind to ``schema`` by position: short records are padded, long ones cut, and empty or
     unparsable fields are null. Without a schema, names come from the header and all fields are text.
 
-    ``multiline`` keeps line breaks inside quotes, at the price of one task per file. Turn it off for
-    a feed of few, very large files that is known to hold none, so that Spark can split them.
+    Every line is a record, so a stray quote harms only its own line and many tasks share a large file.
+    ``line_breaks`` declares a feed whose quoted values may span lines. Its files take one task each, and
+    a stray quote stops the read.
     """
-    reader = spark.read.options(**_DIALECT, **_FILE_SEARCH)
-    return reader.csv(path, schema=schema, sep=sep, multiLine=multiline)
+    options = _parser_options(spark, paths, _CSV_FILES if schema else _ALL_FILES, line_breaks)
+    return spark.read.options(**options).csv(paths, schema=schema, sep=sep)
+
+
+def list_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files below a folder, unread: ``file_name`` as lineage gives it, ``path`` and ``modified_at``."""
+    files = spark.read.format("binaryFile").options(**_CSV_FILES).load(path)
+    return files.select("_metadata.file_path", "path", "modificationTime").toDF("file_name", "path", "modified_at")
+
 
+def exactly(path: str) -> str:
+    """A glob that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
-def stream_csv(spark: SparkSession, path: str, schema: str, *, multiline: bool = True) -> DataFrame:
-    """Read the CSV files below a folder as they arrive, by the rules of ``read_csv``."""
-    reader = spark.readStream.options(**_DIALECT, **_FILE_SEARCH, maxFilesPerTrigger=FILES_PER_BATCH)
+
+def stream_csv(spark: SparkSession, path: str, schema: str, *, line_breaks: bool = False) -> DataFrame:
+    """Read the CSV files below a folder as they arrive, by the rules of ``read_csv``.
+
+    With ``line_breaks``, only the files that are there at the start are searched for an unclosed quote.
+    """
+    options = _parser_options(spark, path, _CSV_FILES, line_breaks)
+    reader = spark.readStream.options(**options, maxFilesPerTrigger=FILES_PER_BATCH)
     # By default Spark skips files whose modification time is a week behind the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").csv(path, schema=schema, multiLine=multiline)
+    return reader.option("maxFileAge", "36500d").csv(path, schema=schema)
 
 
-def write_csv(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of files that ``read_csv`` reads back unchanged, but for empty text."""
+def write_csv(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> bool:
+    """Write a new folder of files that ``read_csv`` reads back unchanged, but for empty text.
+
+    Returns whether a value holds a line break, which readers must then be told.
+    """
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.partitionBy(*partition_by).csv(path)
+    text = F.concat_ws("", *[quoted(name) for name, kind in rows.dtypes if kind == "string"])
+    seen = Observation()
+    rows = rows.observe(seen, F.count_if(text.contains("\n") | text.contains("\r")).alias("broken"))
+    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*partition_by).csv(path)
+    return seen.get["broken"] > 0
 
 
 def _common_type(kinds: Sequence[str]) -> str:

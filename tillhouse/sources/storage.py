@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -86,6 +86,29 @@ class Folder:
             self._files.cancelDeleteOnExit(made._path)
 
 
+class OwnFolders:
+    """The folders that this run made under fresh random names, and may therefore remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def fill_new(self, parent: str, prefix: str, write: Callable[[str], None]) -> tuple[str, list[str]]:
+        """Have ``write`` create a subfolder of ``parent``; return its name and those of its entries."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        write(f"{parent}/{name}")
+        entries = Folder(self._spark, f"{parent}/{name}").names()
+        self._made.update([f"{parent}/{name}", *(f"{parent}/{name}/{entry}" for entry in entries)])
+        return name, entries
+
+    def discard(self, unused: Collection[str]) -> list[str]:
+        """Remove those of the run's own folders that are ``unused``. Others are left alone, and returned."""
+        for uri in self._made.intersection(unused):
+            made = Folder(self._spark, uri)
+            made._files.delete(made._path, True)
+        return [uri for uri in unused if uri not in self._made]
+
+
 class Journal:
     """JSON records numbered from 1, each written once and never changed."""
 

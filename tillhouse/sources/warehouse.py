@@ -4,11 +4,11 @@ Spark cannot overwrite a Parquet table while reading it, and an overwrite that f
 rows. So every write goes to a new folder, and a small record then names the folders that make up
 the table::
 
-    <root>/<layer>/<table>/<write id>/[_part=<label>/]*.parquet
+    <root>/<layer>/<table>/_write=<id>/[<partition column>=<label>/]*.parquet
     <root>/<layer>/<table>/_versions/0000000001.json
 
 The record also carries the job's own bookkeeping, such as the last batch applied, so rows and
-bookkeeping become visible together. A table has one writer at a time, and nothing is ever deleted.
+bookkeeping become visible together. A table has one writer at a time, and no write removes a file.
 """
 
 from __future__ import annotations
@@ -25,30 +25,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import TableError
-from tillhouse.sources.catalog import create_view, quoted
+from tillhouse.sources.catalog import create_view, quoted, sql_text
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.storage import Folder, Journal
+from tillhouse.sources.storage import Folder, Journal, OwnFolders
 
-_PARTITION_COLUMN = "_part"
+_HIDDEN_PARTITION = "_part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 _VERSIONS = "_versions"
-_WRITE_ID = re.compile("[0-9a-f]{32}")
+# Spark takes a write's folder for one more level of partitions. The letter keeps it from parsing the id as a number.
+_WRITE_PREFIX = "_write=w"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table; number 0 stands for a table that does not exist yet."""
+    """One published state of a table; number 0 stands for a table that does not exist yet.
+
+    ``folders`` gives each data folder's partition label, and ``replaced_in`` the last version to replace all rows.
+    """
 
     number: int = 0
+    replaced_in: int = 0
     schema: dict[str, Any] | None = None
     partition_by: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def partition_column(self) -> str:
+        """What folders are named by: a date or int column of the table, which Spark prunes by, or a hidden one."""
+        types = {column["name"]: column["type"] for column in self.schema["fields"]}
+        return self.partition_by if types.get(self.partition_by) in ("date", "integer") else _HIDDEN_PARTITION
+
+    def label(self) -> Column:
+        """The label of the partition that a row belongs in."""
+        if self.partition_by is None:
+            return F.lit(_WHOLE_TABLE)
+        return F.coalesce(F.nullif(F.expr(self.partition_by).cast("string"), F.lit("")), F.lit(_NULL_PARTITION))
 
-def _partition_label(partition_by: str) -> Column:
-    return F.coalesce(F.nullif(F.expr(partition_by).cast("string"), F.lit("")), F.lit(_NULL_PARTITION))
+
+def _partition_folders(write: str, entries: Collection[str]) -> dict[str, str]:
+    return {f"{write}/{name}": unquote(name.partition("=")[2]) for name in entries if "=" in name}
 
 
 def merge_layouts(rows: DataFrame, stored: StructType) -> DataFrame:
@@ -75,6 +92,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).uri
         self.namespace = namespace
+        self.own_folders = OwnFolders(spark)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -88,8 +106,7 @@ class Warehouse:
     def database(self, layer: str) -> str:
         """The name of a layer's database, which is created if the catalog lacks it."""
         name = f"{self.namespace}_{layer}"
-        location = f"{self.root}/{layer}".replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(f'{self.root}/{layer}')}")
         return name
 
     def tables(self) -> list[Table]:
@@ -131,68 +148,67 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None, *, version: int | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
-        return self._scan(self._published(version), partitions)
+        state = self._published(version)
+        wanted = [folder for folder, label in state.folders.items() if partitions is None or label in partitions]
+        return self._scan(state, wanted)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows that lie in folders which an earlier version lacked."""
+        current = self._published()
+        return self._scan(current, current.folders.keys() - self.version(version).folders.keys())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that ``rows`` belong in."""
-        partition_by = self._published().partition_by
-        if partition_by is None:
-            return set() if rows.isEmpty() else {_WHOLE_TABLE}
-        return {label for (label,) in rows.select(_partition_label(partition_by)).distinct().collect()}
+        return {label for (label,) in rows.select(self._published().label()).distinct().collect()}
 
     def replace(
         self,
         rows: DataFrame,
         *,
         partition_by: str | None = None,
+        clustered: bool = False,
         merge_schema: bool = False,
         check: Callable[[DataFrame], None] | None = None,
         properties: Mapping[str, Any] | None = None,
     ) -> DataFrame:
         """Create the table or replace all its rows and properties, and return the stored rows.
 
-        ``partition_by`` is a SQL expression with few values, such as a month. With ``merge_schema``
-        stored columns that ``rows`` lack stay as nulls. ``check`` gets the rows as written, and keeps
-        them from being published by raising.
+        ``partition_by`` is a column or SQL expression with few values, such as a day. The rows are shuffled
+        by it, unless they are ``clustered`` that way already. With ``merge_schema`` stored columns that ``rows``
+        lack stay as nulls. ``check`` gets the rows as written, and keeps them from being published by raising.
         """
         current = self.version()
         if merge_schema and current.schema:
             rows = merge_layouts(rows, StructType.fromJson(current.schema))
-        if partition_by:
-            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            labelled = rows.withColumn(_PARTITION_COLUMN, _partition_label(partition_by))
-            rows = labelled.hint("rebalance", _PARTITION_COLUMN).drop(_PARTITION_COLUMN)
-        written = Version(
-            number=current.number + 1,
-            schema=rows.schema.toNullable().jsonValue(),
-            partition_by=partition_by,
-            folders=self._write(rows, partition_by),
-            properties=dict(properties or {}),
-        )
-        stored = self._scan(written)
+        number, schema = current.number + 1, rows.schema.toNullable().jsonValue()
+        layout = Version(number, number, schema, partition_by, properties=dict(properties or {}))
+        written = replace(layout, folders=self._write(rows, layout, clustered))
+        stored = self._scan(written, written.folders)
         if check:
             check(stored)
         self._publish(written)
         return stored
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], *, properties: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        *,
+        clustered: bool = False,
+        properties: Mapping[str, Any] | None = None,
     ) -> None:
         """Make ``rows`` the whole content of ``partitions``. Other files and properties stay as they are."""
         current = self._published()
-        rows = rows.to(StructType.fromJson(current.schema))
-        written = self._write(rows, current.partition_by) if partitions else {}
-        if strays := written.keys() - set(partitions):
+        written = self._write(rows, current, clustered) if partitions else {}
+        if strays := set(written.values()) - set(partitions):
             raise TableError(f"Rows for {self.name} fall outside the replaced partitions: {sorted(strays)}")
-        kept = {label: folder for label, folder in current.folders.items() if label not in partitions}
-        self._publish(
-            replace(
-                current,
-                number=current.number + 1,
-                folders=kept | written,
-                properties=current.properties | dict(properties or {}),
-            )
-        )
+        kept = {folder: label for folder, label in current.folders.items() if label not in partitions}
+        self._advance(current, kept | written, properties)
+
+    def append(self, rows: DataFrame, *, properties: Mapping[str, Any] | None = None) -> None:
+        """Add rows in files of their own. Stored files and other properties stay as they are."""
+        current = self._published()
+        self._advance(current, current.folders | self._write(rows, current, clustered=False), properties)
 
     def set_properties(self, properties: Mapping[str, Any]) -> None:
         """Publish new bookkeeping over the same rows."""
@@ -201,23 +217,25 @@ class Table:
         self._versions.write(noted.number, asdict(noted))
 
     def register(self) -> str:
-        """Give the table its SQL name, and return that. From then on every write moves the name along."""
+        """Give the table its SQL name, and return that. From then on every write moves the name along.
+
+        The name leaves out the columns that the property ``hidden`` lists, which a job keeps for itself.
+        """
         current = self._published()
-        schema = StructType.fromJson(current.schema)
+        hidden = current.properties.get("hidden", [])
+        schema = [column for column in StructType.fromJson(current.schema) if column.name not in hidden]
         if current.folders:
-            query = f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(self._one_path(current))}"
+            values = {column.name: quoted(column.name) for column in schema}
+            for column in (column for column in schema if column.name == current.partition_column):
+                values[column.name] = f"CAST({values[column.name]} AS {column.dataType.simpleString()})"
+            shown = ", ".join(f"{value} AS {quoted(name)}" for name, value in values.items())
+            query = f"SELECT {shown} FROM {self._files_in_sql(current)}"
         else:
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in schema]
             query = f"SELECT {', '.join(nulls)} WHERE false"
         create_view(self.spark, f"{self.warehouse.database(self.layer)}.{self.name}", query)
         return self.qualified_name
 
-    def publish_folder(self, folder: str, schema: StructType) -> None:
-        """Make a subfolder that a streaming file sink appends to the table's whole content."""
-        version = Version(self.version().number + 1, schema.toNullable().jsonValue())
-        filled = replace(version, folders={_WHOLE_TABLE: folder})
-        self._publish(version if self._scan(filled).isEmpty() else filled)
-
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders of failed or superseded writes that none of the last ``keep_versions`` versions needs.
 
@@ -227,14 +245,15 @@ class Table:
             raise ValueError("The current version must be kept")
         last = self._published().number
         kept = [self.version(number) for number in range(max(last - keep_versions, 0) + 1, last + 1)]
-        needed = {folder for version in kept for folder in version.folders.values()}
+        needed = {folder for version in kept for folder in version.folders}
         partly_needed = {folder.partition("/")[0] for folder in needed}
         unused = []
-        for write_id in filter(_WRITE_ID.fullmatch, Folder(self.spark, self.path).names()):
-            if write_id not in partly_needed:
-                unused.append(write_id)
-            elif write_id not in needed:
-                unused += [folder for folder in self._partition_folders(write_id).values() if folder not in needed]
+        for write in (name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_PREFIX)):
+            if write not in partly_needed:
+                unused.append(write)
+            elif write not in needed:
+                entries = Folder(self.spark, f"{self.path}/{write}").names()
+                unused += [folder for folder in _partition_folders(write, entries) if folder not in needed]
         return [f"{self.path}/{folder}" for folder in unused]
 
     def _published(self, number: int | None = None) -> Version:
@@ -243,42 +262,35 @@ class Table:
             raise TableError(f"There is no table at {self.path}")
         return version
 
-    def _scan(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
-        paths = [
-            f"{self.path}/{folder}"
-            for label, folder in sorted(version.folders.items())
-            if partitions is None or label in partitions
-        ]
+    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        if not paths:
+        if not folders:
             return merge_layouts(self.spark.range(0).drop("id"), schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
-        write_id = uuid.uuid4().hex
-        path = f"{self.path}/{write_id}"
-        if partition_by is None:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: write_id}
-        labelled = rows.withColumn(_PARTITION_COLUMN, _partition_label(partition_by))
-        labelled.write.partitionBy(_PARTITION_COLUMN).parquet(path)
-        return self._partition_folders(write_id)
-
-    def _partition_folders(self, write_id: str) -> dict[str, str]:
-        prefix = f"{_PARTITION_COLUMN}="
-        return {
-            unquote(name.removeprefix(prefix)): f"{write_id}/{name}"
-            for name in Folder(self.spark, f"{self.path}/{write_id}").names()
-            if name.startswith(prefix)
-        }
-
-    def _one_path(self, version: Version) -> str:
-        """A path for all of a version's folders: that of its write if it is all of one, else a glob."""
-        write_id = min(version.folders.values()).partition("/")[0]
-        if version.partition_by is None or self._partition_folders(write_id) == version.folders:
-            return f"{self.path}/{write_id}"
-        alternatives = [re.sub("[,}]", r"\\\g<0>", folder) for folder in sorted(version.folders.values())]
-        return f"{self.path}/{{{','.join(alternatives)}}}"
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        return reader.parquet(*paths).select(*map(quoted, schema.names))
+
+    def _write(self, rows: DataFrame, layout: Version, clustered: bool) -> dict[str, str]:
+        rows = rows.to(StructType.fromJson(layout.schema))
+        by = [layout.partition_column] if layout.partition_by else []
+        if by == [_HIDDEN_PARTITION]:
+            rows = rows.withColumn(_HIDDEN_PARTITION, layout.label())
+        if by and not clustered:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *by)
+        writer = rows.write.partitionBy(by)
+        write, entries = self.warehouse.own_folders.fill_new(self.path, _WRITE_PREFIX, writer.parquet)
+        return _partition_folders(write, entries) if by else {write: _WHOLE_TABLE}
+
+    def _files_in_sql(self, version: Version) -> str:
+        alternatives = [re.sub("[,}]", r"\\\g<0>", folder) for folder in sorted(version.folders)]
+        pattern = f"{self.path}/{{{','.join(alternatives)}}}"
+        return f"parquet.{quoted(pattern)} WITH ('basePath' = {sql_text(self.path)})"
+
+    def _advance(self, current: Version, folders: dict[str, str], properties: Mapping[str, Any] | None) -> None:
+        changed = replace(current, folders=folders, properties=current.properties | dict(properties or {}))
+        if changed != current:
+            self._publish(replace(changed, number=current.number + 1))
 
     def _publish(self, version: Version) -> None:
         self._versions.write(version.number, asdict(version))

@@ -16,22 +16,30 @@ from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.runner import run
 
+# A delivery rewrites only the buckets of the customers that it changes. Aim for about 100 MB each.
+BUCKETS = 64
 
-def merge_customers(table: Table, delivery: DataFrame) -> None:
-    """Merge raw customers with a ``batch_no``. The highest batch wins whole, then the smallest raw row."""
+
+def merge_customers(table: Table, delivery: DataFrame, buckets: int = BUCKETS) -> None:
+    """Merge raw customers with a ``batch_no``. The highest batch wins whole, then the smallest raw row.
+
+    The first merge fixes the table's number of hash ``buckets``.
+    """
     # Cleaning fills in missing phones, so ties are settled on a stored copy of the raw one.
     precedence = [F.desc("batch_no"), *smallest_first(["raw_phone", "country_code", "country", "state"])]
     cleaned = clean_customers(delivery.select(*CUSTOMERS.fields, "batch_no", F.col("phone").alias("raw_phone")))
-    merge_best(table, cleaned, Rule("latest customer batch", CUSTOMERS.keys, precedence, dim_customers))
+    bucket = f"pmod(xxhash64(customer_id), {buckets})"
+    rule = Rule("latest customer batch", CUSTOMERS.keys, precedence, dim_customers, bucket, hidden=["raw_phone"])
+    merge_best(table, cleaned, rule)
 
 
 def maintain_customers(
-    export: DataFrame, updates: DataFrame, warehouse: Warehouse, every: str | None = None
+    export: DataFrame, updates: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Start the dimension from ``export`` if it is absent, merge the stream of ``updates``, and return it."""
     table = warehouse.table(GOLD, "current_customers")
     if not table.exists():
-        merge_customers(table, export.withColumn("batch_no", F.lit(EXPORT_BATCH)))
+        merge_customers(table, export.withColumn("batch_no", F.lit(EXPORT_BATCH)), buckets)
     run(updates.writeStream.foreachBatch(lambda delivery, _: merge_customers(table, delivery)), table, every)
     return table.read().select(*CUSTOMERS.fields, "region", "batch_no")
 

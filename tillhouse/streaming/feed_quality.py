@@ -13,7 +13,7 @@ from tillhouse.model.layers import OPERATIONS
 from tillhouse.model.shop import open_shop
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.replay import landing_order, replay
-from tillhouse.streaming.runner import run, state_settings
+from tillhouse.streaming.runner import run
 
 logger = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def maintain_feed_quality(lines: DataFrame, warehouse: Warehouse, every: str | N
             logger.warning("Too many rows cannot be priced on %d landing days, most recently %s", alerts, latest)
 
     writer = daily_feed_quality(lines).writeStream.outputMode("complete").foreachBatch(store)
-    run(writer, table, every, state_settings(STATE_PARTITIONS))
+    run(writer, table, every, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
     return table.read()
 
 

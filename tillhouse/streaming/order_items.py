@@ -7,35 +7,41 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model.feeds import ORDER_ITEMS
 from tillhouse.model.gold import FACT_COLUMNS
 from tillhouse.model.landing import Landing
-from tillhouse.model.layers import BRONZE, FACT, GOLD, bronze_name
+from tillhouse.model.layers import FACT, GOLD
 from tillhouse.model.shop import open_shop
+from tillhouse.plans.bronze import append_orders, bronze_orders
 from tillhouse.plans.fact_loads import merge_lines
-from tillhouse.sources.csv_files import write_csv
+from tillhouse.plans.orders import carry_orders, check_fact_follows_silver
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.replay import landing_order, replay, split_by_arrival
 from tillhouse.streaming.runner import run
 
-_SINK_FOLDER = "stream"
-
 
 def append_to_bronze(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
     """Append a stream of order lines with lineage to bronze, and return the table.
 
-    Spark's file sink logs each batch's files, so every file's rows appear once and only when complete.
-    The sink becomes the table's content after its first catch-up, in place of any earlier full load.
+    Stored rows stay. A file's rows appear once, also if a batch is replayed or a full load took the file before.
     """
-    table = warehouse.table(BRONZE, bronze_name(ORDER_ITEMS))
-    rows = ORDER_ITEMS.as_bronze(lines)
-    writer = rows.writeStream.format("parquet").option("path", f"{table.path}/{_SINK_FOLDER}")
-    run(writer, table)
-    table.publish_folder(_SINK_FOLDER, rows.schema)
-    if every:
-        run(writer, table, every)
+    table = bronze_orders(warehouse)
+    run(lines.writeStream.foreachBatch(lambda delivery, _: append_orders(delivery, warehouse)), table, every)
     return table.read()
 
 
+def maintain_orders(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
+    """Like ``append_to_bronze``, but carry every batch on through silver to the fact table, and return that."""
+
+    def apply_delivery(delivery: DataFrame, _number: int) -> None:
+        append_orders(delivery, warehouse)
+        carry_orders(warehouse)
+
+    check_fact_follows_silver(warehouse)
+    run(lines.writeStream.foreachBatch(apply_delivery), bronze_orders(warehouse), every)
+    carry_orders(warehouse)
+    return warehouse.table(GOLD, FACT).read()
+
+
 def maintain_fact(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
-    """Merge a stream of raw order lines into the fact table, and return the table.
+    """Merge a stream of raw order lines into a fact table that stands alone, and return the table.
 
     Each line keeps the version that the batch build would, so neither the order of arrival nor
     replayed input changes the result, and the stream needs no state of its own.
@@ -50,7 +56,7 @@ def stream_bronze_order_items(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Replay the order feed as CSV deliveries into bronze, stopping and resuming between them."""
     landing, warehouse = Landing.temporary(spark), Warehouse.temporary(spark)
     for number, delivery in enumerate(split_by_arrival(open_shop(spark, shop_dir).raw(ORDER_ITEMS), landing_order())):
-        write_csv(delivery.select(*ORDER_ITEMS.fields), f"{landing.export_path(ORDER_ITEMS)}/{number}")
+        landing.deliver(ORDER_ITEMS, delivery.drop("landed_on"), f"{landing.export_path(ORDER_ITEMS)}/{number}")
         bronze = append_to_bronze(landing.order_stream(), warehouse)
     return bronze.drop("landed_on")
 

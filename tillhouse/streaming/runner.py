@@ -1,64 +1,17 @@
-"""Running a stream against a warehouse so that every micro-batch takes effect exactly once."""
+"""Running a stream against a warehouse table, with its checkpoint in the table's folder."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.errors import TableError
 from tillhouse.session import overridden
-from tillhouse.sources.scratch import workspace
 from tillhouse.sources.warehouse import Table
 
 # Streams started from several threads must not pick up each other's settings.
 _STARTING = threading.Lock()
-_ROCKSDB = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # Counting the state's rows would cost a second lookup for every row written.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@dataclass(frozen=True)
-class Batch:
-    """A micro-batch's identity. Tables publish it with their rows, and so recognise a replay."""
-
-    stream_id: str
-    number: int
-
-    @classmethod
-    def running(cls, spark: SparkSession, number: int) -> Batch:
-        """The batch that the calling ``foreachBatch`` function was handed."""
-        return cls(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-
-    @property
-    def properties(self) -> dict[str, Any]:
-        """What to publish with the rows of this batch."""
-        return {"stream_id": self.stream_id, "stream_batch": self.number}
-
-    def is_applied_to(self, table: Table) -> bool:
-        """Whether the table already holds this batch. Numbers of another checkpoint would mean nothing."""
-        seen = table.properties
-        if seen.get("stream_id", self.stream_id) != self.stream_id:
-            raise TableError(f"{table.name} was filled by a stream with another checkpoint")
-        return seen.get("stream_batch", -1) >= self.number
-
-
-def state_settings(partitions: int | None = None, *, on_disk: bool = False) -> dict[str, str]:
-    """Settings for a stream's state, which its checkpoint fixes at the first start.
-
-    Without ``partitions`` there is one per shuffle partition. ``on_disk`` uses RocksDB in place of the heap.
-    """
-    settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-    return settings | (_ROCKSDB if on_disk else {})
 
 
 def run(
@@ -76,17 +29,3 @@ def run(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], partition_by: str, batch: Batch) -> None:
-    """Add a batch's sums to the stored totals of the same keys, unless the table already holds the batch."""
-    with workspace(table.spark) as save:
-        # Computed even on a replay, since Spark commits a batch's state only once its rows have been read.
-        increments = save(increments)
-        if not table.exists():
-            table.replace(increments, partition_by=partition_by, properties=batch.properties)
-        elif not batch.is_applied_to(table):
-            touched = table.partitions_of(increments)
-            sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
-            totals = table.read(touched).unionByName(increments).groupBy(*keys).agg(*sums)
-            table.replace_partitions(totals, touched, properties=batch.properties)

@@ -1,61 +1,63 @@
-"""Live sales totals, of which each delivery updates only the months that it reaches."""
+"""Live sales totals, of which each delivery updates only the days that it reaches."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import hour_start, utc_month_sql
+from tillhouse.functions.dates import hour_start, utc_day_sql
 from tillhouse.functions.measures import total
 from tillhouse.model.feeds import ORDER_ITEMS
 from tillhouse.model.gold import price_raw_lines
 from tillhouse.model.layers import DIM_CUSTOMERS, DIM_PRODUCTS, GOLD, OPERATIONS
 from tillhouse.model.shop import open_shop
+from tillhouse.model.silver import order_item_rules
 from tillhouse.operators.joins import COPIES, Dimension, weighted_star_join, weighted_total
 from tillhouse.plans.fact_loads import merge_lines
 from tillhouse.plans.tables import build_table
 from tillhouse.plans.upkeep import follow_partitions
 from tillhouse.session import run_together
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.replay import landing_order, replay
-from tillhouse.streaming.runner import Batch, add_to_totals, run, state_settings
+from tillhouse.streaming.runner import run
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row of a stream once: in the micro-batch that first holds it.
+def add_unseen_lines(seen: Table, lines: DataFrame) -> None:
+    """Append the distinct raw lines with an order time that the table lacks.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task; an aggregate combines them first.
-    In a stream ``current_timestamp`` is the batch's logged time, which a replay sees again.
+    Exact repeats share their order time, so only the days of the delivery are searched for them.
     """
-    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg((F.min("_batch") == F.max("_batch")).alias("_new")).where("_new").drop("_new")
-
-
-def maintain_hourly_sales(
-    lines: DataFrame, warehouse: Warehouse, every: str | None = None, *, state_partitions: int | None = None
-) -> DataFrame:
-    """Keep sales per UTC hour of order time and channel, counting exact redeliveries once; return them."""
-    table = warehouse.table(GOLD, "hourly_sales")
-
-    def add_new_lines(new_lines: DataFrame, number: int) -> None:
-        batch = Batch.running(warehouse.spark, number)
-        hours = (
-            price_raw_lines(new_lines)
-            .dropna(subset=["transaction_ts"])
-            .groupBy(hour_start("transaction_ts").alias("hour_start"), "channel")
-            .agg(
-                F.count("*").alias("line_count"),
-                total("quantity").alias("units"),
-                total("net_amount_sgd").alias("net_sgd"),
-            )
+    ordered_at = order_item_rules()["order_ts"].alias("ordered_at")
+    timed = lines.select(*ORDER_ITEMS.fields, ordered_at).dropna(subset=["ordered_at"])
+    if seen.exists():
+        seen.append(timed.distinct().subtract(seen.read(seen.partitions_of(timed))))
+    else:
+        seen.replace(timed.distinct(), partition_by=utc_day_sql("ordered_at"))
+
+
+def hourly_sales(raw_lines: DataFrame) -> DataFrame:
+    """Lines, units and net sales per UTC hour of order time and channel."""
+    return (
+        price_raw_lines(raw_lines)
+        .groupBy(hour_start("transaction_ts").alias("hour_start"), "channel")
+        .agg(
+            F.count("*").alias("line_count"),
+            total("quantity").alias("units"),
+            total("net_amount_sgd").alias("net_sgd"),
         )
-        add_to_totals(table, hours, ["hour_start", "channel"], utc_month_sql("hour_start"), batch)
+    )
 
-    writer = first_sightings(lines.select(*ORDER_ITEMS.fields)).writeStream.outputMode("update")
-    run(writer.foreachBatch(add_new_lines), table, every, state_settings(state_partitions, on_disk=True))
-    return table.read()
+
+def maintain_hourly_sales(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
+    """Keep ``hourly_sales`` current, counting exact redeliveries once, and return them. The stream has no state."""
+    totals, seen = warehouse.table(GOLD, "hourly_sales"), warehouse.table(OPERATIONS, "hourly_sales_lines")
+
+    def apply_delivery(delivery: DataFrame, _number: int) -> None:
+        add_unseen_lines(seen, delivery)
+        follow_partitions(totals, seen, hourly_sales, utc_day_sql("hour_start"))
+
+    run(lines.writeStream.foreachBatch(apply_delivery), totals, every)
+    return totals.read()
 
 
 def category_region_sales(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -74,28 +76,27 @@ def category_region_sales(fact: DataFrame, products: DataFrame, customers: DataF
 def maintain_category_region_sales(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
     """Keep ``category_region_sales`` current from raw order lines and the stored dimensions; return it.
 
-    The job keeps the winning version of every line. When a resent line displaces one, the months of both
+    The job keeps the winning version of every line. When a resent line displaces one, the days of both
     are summed again, which takes the earlier amount back even if the line moved to another group.
     """
     totals = warehouse.table(GOLD, "category_region_sales")
     counted_lines = warehouse.table(OPERATIONS, "category_region_lines")
     dimensions = [warehouse.table(GOLD, DIM_PRODUCTS), warehouse.table(GOLD, DIM_CUSTOMERS)]
+    day_key = "int(replace(string(transaction_date), '-'))"
 
     def apply_delivery(delivery: DataFrame, _number: int) -> None:
         merge_lines(counted_lines, delivery, latest_wins=False)
-        follow_partitions(totals, counted_lines, category_region_sales, dimensions)
+        follow_partitions(totals, counted_lines, category_region_sales, day_key, dimensions)
 
     run(lines.select(*ORDER_ITEMS.fields).writeStream.foreachBatch(apply_delivery), totals, every)
     return totals.read()
 
 
 def stream_hourly_sales(spark: SparkSession, shop_dir: str) -> DataFrame:
-    """Replay the order feed through ``maintain_hourly_sales``, with a state partition per core or file."""
+    """Replay the order feed through ``maintain_hourly_sales``."""
     warehouse = Warehouse.temporary(spark)
     history = open_shop(spark, shop_dir).raw(ORDER_ITEMS)
-    partitions = max(spark.sparkContext.defaultParallelism, len(history.inputFiles()))
-    job = partial(maintain_hourly_sales, warehouse=warehouse, state_partitions=partitions)
-    return replay(history, landing_order(), job)
+    return replay(history, landing_order(), lambda lines: maintain_hourly_sales(lines, warehouse))
 
 
 def stream_category_region_sales(spark: SparkSession, shop_dir: str) -> DataFrame:

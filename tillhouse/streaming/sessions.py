@@ -7,19 +7,19 @@ per session and order, from which the sessions table is counted.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_month_sql
+from tillhouse.functions.dates import utc_day_sql
 from tillhouse.model.feeds import ORDER_ITEMS
 from tillhouse.model.layers import GOLD, OPERATIONS
 from tillhouse.model.shop import open_shop
 from tillhouse.model.silver import order_item_rules
-from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.sessions import sessionize
-from tillhouse.plans.upkeep import follow_partitions
+from tillhouse.plans.upkeep import follow_partitions, swap_rows, with_keys_of
 from tillhouse.sources.scratch import workspace
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.replay import landing_order, replay
@@ -27,7 +27,7 @@ from tillhouse.streaming.runner import run
 
 SESSION_GAP = timedelta(minutes=30)
 
-_PARTITION = utc_month_sql("session_start")
+_PARTITION = f"unix_date({utc_day_sql('session_start')})"
 
 
 def _events(lines: DataFrame) -> DataFrame:
@@ -40,32 +40,38 @@ def _count_orders(members: DataFrame) -> DataFrame:
     return members.groupBy("customer_id", "session_start", "session_end").agg(F.count("*").alias("order_count"))
 
 
-def _months_in_reach(members: Table, events: DataFrame, gap: timedelta) -> set[str]:
-    """The partitions of the events, and of stored sessions that lie within ``gap`` of a month's events."""
-    reach = [F.unix_micros(F.min("session_start") - gap), F.unix_micros(F.max("session_end") + gap)]
-    near = F.lit(False)
-    for _, earliest, latest in events.groupBy(F.expr(_PARTITION)).agg(*reach).collect():
-        earliest, latest = F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest))
-        near |= (F.col("session_end") >= earliest) & (F.col("session_start") <= latest)
-    return members.partitions_of(members.read().where(near).unionByName(events))
+def _day_number(column: str) -> Column:
+    return F.unix_date(F.expr(utc_day_sql(column)))
+
+
+def _last_days(sessions: DataFrame) -> dict[str, int]:
+    """For each partition, the last day that a session of it runs into."""
+    spans = sessions.groupBy(_day_number("session_start")).agg(F.max(_day_number("session_end")))
+    return {str(first): last for first, last in spans.collect()}
+
+
+def _days_in_reach(last_days: dict[str, int], events: DataFrame, gap: timedelta) -> set[str]:
+    """The partitions with a session that runs on a day within ``gap`` of an event."""
+    widened = events.withColumns({"earliest": F.col("session_start") - gap, "latest": F.col("session_end") + gap})
+    spans = widened.select(F.sequence(_day_number("earliest"), _day_number("latest")).alias("days")).distinct()
+    near = sorted({day for (days,) in spans.collect() for day in days})
+    return {first for first, last in last_days.items() if bisect_left(near, int(first)) < bisect_right(near, last)}
 
 
 def merge_into_sessions(members: Table, lines: DataFrame, gap: timedelta = SESSION_GAP) -> None:
-    """Add raw order lines to the table of session orders. Adding a line again changes nothing.
+    """Add raw order lines to the table of session orders. Adding a line again writes nothing.
 
-    Only the months in reach are rewritten, and within them only the lines' customers are regrouped.
+    Only the days in reach are read, only the lines' customers regrouped, and only days that change rewritten.
     """
     with workspace(members.spark) as save:
         events = save(_events(lines))
         if not members.exists():
-            members.replace(sessionize(events, ["customer_id"], gap).distinct(), partition_by=_PARTITION)
-            return
-        touched = _months_in_reach(members, events, gap)
-        stored, customers = members.read(touched), events.select("customer_id").distinct()
-        affected = skew_safe_join(stored, customers, ["customer_id"], "left_semi")
-        others = skew_safe_join(stored, customers, ["customer_id"], "left_anti")
-        regrouped = sessionize(affected.unionByName(events), ["customer_id"], gap).distinct()
-        members.replace_partitions(regrouped.unionByName(others), touched)
+            members.replace(events.limit(0), partition_by=_PARTITION)
+        known = members.properties.get("last_days", {})
+        old = save(with_keys_of(members.read(_days_in_reach(known, events, gap)), events, ["customer_id"]))
+        new = save(sessionize(old.unionByName(events), ["customer_id"], gap).distinct())
+        last_days = known | {first: max(last, known.get(first, last)) for first, last in _last_days(new).items()}
+        swap_rows(members, ["customer_id"], old, new, properties={"last_days": last_days})
 
 
 def maintain_sessions(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
@@ -74,7 +80,7 @@ def maintain_sessions(lines: DataFrame, warehouse: Warehouse, every: str | None
 
     def apply_delivery(delivery: DataFrame, _number: int) -> None:
         merge_into_sessions(members, delivery)
-        follow_partitions(sessions, members, _count_orders)
+        follow_partitions(sessions, members, _count_orders, _PARTITION)
 
     run(lines.writeStream.foreachBatch(apply_delivery), sessions, every)
     return sessions.read()
