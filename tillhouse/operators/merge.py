@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import AmbiguousMergeError
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import skew_safe_join
+from tillhouse.sources.scratch import materialize
 
 # Target column -> source column or expression over the source.
 Assignments = Mapping[str, Column | str]
@@ -18,13 +19,14 @@ Assignments = Mapping[str, Column | str]
 
 @dataclass(frozen=True)
 class MergeCounts:
-    """What merging a source into a target would do."""
+    """What merging a source into a target would do, and the stored ``matched_keys`` that it would update."""
 
     target_rows: int
     source_rows: int
     unmatched_source_rows: int
     matched_target_rows: int
     ambiguous_keys: int
+    matched_keys: DataFrame | None = field(default=None, compare=False)
 
 
 def _counts_by_side(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,14 +48,15 @@ def count_matches(
     if not null_safe:
         for key in keys:
             matched &= F.col(key).isNotNull()
-    counts = _counts_by_side(target, source, keys).agg(
+    per_key = materialize(_counts_by_side(target, source, keys))
+    counts = per_key.agg(
         total(in_target).alias("target_rows"),
         total(in_source).alias("source_rows"),
         total(F.when(~matched, in_source)).alias("unmatched_source_rows"),
         total(F.when(matched, in_target)).alias("matched_target_rows"),
         F.count_if(matched & (in_source > 1)).alias("ambiguous_keys"),
     )
-    return MergeCounts(**counts.first().asDict())
+    return MergeCounts(**counts.first().asDict(), matched_keys=per_key.where(matched).select(*keys))
 
 
 def _assigned(target: DataFrame, assignments: Assignments | None) -> dict[str, Column]:
@@ -66,13 +69,6 @@ def _assigned(target: DataFrame, assignments: Assignments | None) -> dict[str, C
     }
 
 
-def _new_rows(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], insert: Assignments | None, null_safe: bool
-) -> DataFrame:
-    unseen = skew_safe_join(source, target.select(*keys).distinct(), keys, "left_anti", null_safe=null_safe)
-    return unseen.select(*_assigned(target, insert).values())
-
-
 def insert_missing(
     target: DataFrame,
     source: DataFrame,
@@ -80,12 +76,16 @@ def insert_missing(
     *,
     insert: Assignments | None = None,
     null_safe: bool = False,
+    counts: MergeCounts | None = None,
 ) -> DataFrame:
     """The target plus every source row whose key it lacks, repeats included.
 
     Columns that ``insert`` leaves out are null. Null keys never match, unless ``null_safe`` is set.
+    With ``counts`` that the caller already took, the target's keys are not read again.
     """
-    return target.unionByName(_new_rows(target, source, keys, insert, null_safe), allowMissingColumns=True)
+    known = counts.matched_keys if counts else target.select(*keys).distinct()
+    unseen = skew_safe_join(source, known, keys, "left_anti", null_safe=null_safe)
+    return target.unionByName(unseen.select(*_assigned(target, insert).values()), allowMissingColumns=True)
 
 
 def upsert(
@@ -109,14 +109,15 @@ def upsert(
         raise AmbiguousMergeError(f"{counts.ambiguous_keys} stored keys occur more than once in the source")
     changes = {name: value for name, value in _assigned(target, update).items() if name not in keys}
     # Only keys without a match can still repeat, and a hot one would otherwise land in a single task.
-    offers = source.select(*keys, F.struct(*changes.values()).alias("_new")).dropDuplicates(list(keys))
+    updates = skew_safe_join(source, counts.matched_keys, keys, "left_semi", null_safe=null_safe)
+    offers = updates.select(*keys, F.struct(*changes.values()).alias("_new"))
     matched = F.col("_new").isNotNull()
     updated = (
         skew_safe_join(target, offers, keys, "left", null_safe=null_safe)
         .withColumns({name: F.when(matched, F.col("_new")[name]).otherwise(F.col(name)) for name in changes})
         .drop("_new")
     )
-    return updated.unionByName(_new_rows(target, source, keys, insert, null_safe), allowMissingColumns=True)
+    return insert_missing(updated, source, keys, insert=insert, null_safe=null_safe, counts=counts)
 
 
 def diff_snapshots(

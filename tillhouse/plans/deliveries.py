@@ -97,7 +97,7 @@ def create_or_merge(table: Table, feed: Feed, rows: DataFrame, batch_no: int | N
     delivered = {**feed.bronze_columns, "batch_no": "batch_no"}
     try:
         if feed.insert_only:
-            merged = insert_missing(target, source, feed.keys, insert=delivered)
+            merged = insert_missing(target, source, feed.keys, insert=delivered, counts=counts)
         else:
             merged = upsert(target, source, feed.keys, update=delivered, insert=delivered, counts=counts)
     except AmbiguousMergeError as error:
