@@ -25,6 +25,14 @@ EXTRACT_TABLES = {
     "product_csv_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
     "exchange_rates": {"currency": "string", "rate_date": "date", "inr_rate": "double", "revision": "int"},
     "erasure_requests": {"request_id": "bigint", "customer_id": "string"},
+    "club_offers": {
+        "customer_id": "string",
+        "coupon_code": "string",
+        "offered_on": "date",
+        "used": "bool",
+        "by_lot": "bool",
+    },
+    "club_purchases": {"customer_id": "string", "purchased_on": "date", "amount_sgd": "int"},
 }
 
 

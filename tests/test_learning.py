@@ -17,7 +17,7 @@ from tillhouse.learning.demand import category_demand_forecast, fit_lines, forec
 from tillhouse.learning.recommendations import AFFINITY_WEIGHT, affinities, product_recommendations, recommend
 from tillhouse.learning.repeat_purchase import predict_repeat_purchases, repeat_purchase_prediction
 from tillhouse.learning.segments import customer_segments, segment
-from tillhouse.learning.uplift import coupon_uplift, estimate_uplift
+from tillhouse.learning.uplift import club_coupon_uplift, coupon_uplift, estimate_uplift
 from tillhouse.model.shop import Extract
 from tillhouse.sources.lookups import literal_table
 
@@ -244,3 +244,19 @@ def test_most_coupon_uses_find_comparable_customers(spark, sample_dir):
     coupons = coupon_uplift(spark, sample_dir).collect()
     assert all(row.coupon_code for row in coupons)
     assert sum(row.matched_uses for row in coupons) > 0.6 * sum(row.uses for row in coupons)
+
+
+def test_matching_members_who_chose_a_coupon_reproduces_the_trial(spark, samples):
+    rows = club_coupon_uplift(spark, str(samples / "sf0.1")).orderBy("coupon_code", "by_lot").collect()
+    assert len(rows) == 12
+    for chosen, trial in zip(rows[::2], rows[1::2]):
+        assert abs(chosen.uplift_sgd - trial.uplift_sgd) < 3 * np.hypot(chosen.std_error_sgd, trial.std_error_sgd)
+        assert chosen.matched_uses > 0.9 * chosen.uses
+
+
+def test_a_club_coupon_is_credited_only_with_the_days_it_was_valid(spark, tmp_path):
+    offers = [(member, "tea", AUGUST, member == "user", True) for member in ("user", "twin", "keen")]
+    spent = [("user", -57, 500), ("user", 0, 30), ("user", 27, 20), ("user", 28, 99), ("twin", 5, 10), ("keen", -1, 70)]
+    purchases = [(member, AUGUST + timedelta(days), amount) for member, days, amount in spent]
+    found = club_coupon_uplift(spark, write_extract(tmp_path, club_offers=offers, club_purchases=purchases))
+    assert_rows(found.drop("std_error_sgd"), [("tea", True, 1, 1, 50.0, 10.0, 40.0)])

@@ -7,18 +7,23 @@ buyers are likelier to use a coupon at some point, which would otherwise pass fo
 Units are compared within strata of month, country and earlier orders and spend (coarsened exact
 matching). The data are observational, so what these do not capture can still bias the estimate, and
 the standard error treats a customer's months as independent.
+
+The loyalty club's campaigns are compared in the same way. There a trial panel got its coupons by lot,
+so its estimate shows how far the matching can be trusted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
 from tillhouse.functions.measures import ratio, total
 from tillhouse.learning.features import log_scale
 from tillhouse.model.layers import DIM_CUSTOMERS
-from tillhouse.model.shop import open_shop
+from tillhouse.model.shop import Extract, open_shop
 from tillhouse.operators.joins import enrich, skew_safe_join
 from tillhouse.reports.customers import purchases
 from tillhouse.sources.scratch import materialize
@@ -63,25 +68,29 @@ def estimate_uplift(fact: DataFrame, customers: DataFrame, months: int = 2) -> D
     units = enrich(_customer_months(fact, months), countries, ["customer_id"]).withColumns(
         {"orders_band": F.floor(2 * log_scale("orders_before")), "spend_band": F.floor(log_scale("spend_before"))}
     )
-    change = F.col("spend_after") - F.col("spend_before")
+    units = units.withColumn("used", F.col("coupon_code").isNotNull())
+    return _matched_effects(units, ["coupon_code"], _STRATUM, F.col("spend_after") - F.col("spend_before"))
+
+
+def _matched_effects(units: DataFrame, by: Sequence[str], stratum: Sequence[str], change: Column) -> DataFrame:
+    """How far ``change`` of the units that ``used`` a coupon lies above that of the others in their stratum."""
     cells = materialize(
-        units.groupBy("coupon_code", *_STRATUM).agg(
+        units.groupBy("used", *dict.fromkeys([*by, *stratum])).agg(
             F.count("*").alias("size"),
             F.avg("spend_after").alias("spend"),
             F.avg(change).alias("change"),
             F.var_pop(change).alias("variance"),
         )
     )
-    controls = cells.where(F.col("coupon_code").isNull())
-    controls = controls.select(*_STRATUM, F.struct("size", "change", "variance").alias("control"))
-    compared = skew_safe_join(cells.dropna(subset=["coupon_code"]), controls, _STRATUM, "left", null_safe=True)
+    controls = cells.where("NOT used").select(*stratum, F.struct("size", "change", "variance").alias("control"))
+    compared = skew_safe_join(cells.where("used"), controls, stratum, "left", null_safe=True)
 
     size, control_size = F.when(F.col("control").isNotNull(), F.col("size")), F.col("control.size")
     effect = F.col("change") - F.col("control.change")
     # Pooled over both groups. A lone pair has no spread to pool, so its difference stands in.
     squares = size * F.col("variance") + control_size * F.col("control.variance")
     variance = F.coalesce(ratio(squares, size + control_size - 2), effect * effect / 2)
-    return compared.groupBy("coupon_code").agg(
+    return compared.groupBy(*by).agg(
         F.sum("size").alias("uses"),
         total(size).alias("matched_uses"),
         ratio(F.sum(size * F.col("spend")), F.sum(size)).alias("spend_with_sgd"),
@@ -95,3 +104,34 @@ def coupon_uplift(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Estimate how much more customers spend after using each coupon than comparable ones who used none."""
     shop = open_shop(spark, shop_dir)
     return estimate_uplift(shop.fact(), shop.table(DIM_CUSTOMERS))
+
+
+def estimate_club_uplift(
+    offers: DataFrame, bought: DataFrame, days_before: int = 56, days_valid: int = 28
+) -> DataFrame:
+    """Per ``coupon_code`` and ``by_lot``, the mean extra spend in SGD while a used coupon was valid.
+
+    Members are matched on how often and how much they bought in the days before. Incomplete rows are ignored.
+    """
+    offers = offers.select("customer_id", "coupon_code", "used", "by_lot", F.unix_date("offered_on").alias("day"))
+    offers, moment = offers.dropna(), ["customer_id", "day"]
+    bought = bought.select("customer_id", F.unix_date("purchased_on").alias("day"), "amount_sgd").dropna()
+    days = bought.unionByName(offers.select(*moment), allowMissingColumns=True).groupBy(*moment)
+    days = days.agg(F.count("amount_sgd").alias("purchases"), total("amount_sgd").alias("spend"))
+
+    timeline = Window.partitionBy("customer_id").orderBy("day")
+    before, during = timeline.rangeBetween(-days_before, -1), timeline.rangeBetween(0, days_valid - 1)
+    activity = days.select(
+        *moment,
+        F.floor(4 * log_scale(F.sum("purchases").over(before))).alias("orders_band"),
+        F.floor(2 * log_scale(F.sum("spend").over(before))).alias("spend_band"),
+        F.sum("spend").over(during).alias("spend_after"),
+    )
+    by, units = ["coupon_code", "by_lot"], skew_safe_join(offers, activity, moment)
+    return _matched_effects(units, by, [*by, "day", "orders_band", "spend_band"], F.col("spend_after"))
+
+
+def club_coupon_uplift(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Estimate each club coupon's effect twice: in the trial panel, and among the members who chose for themselves."""
+    extract = Extract(spark, extract_dir)
+    return estimate_club_uplift(extract.read("club_offers"), extract.read("club_purchases"))
