@@ -107,13 +107,13 @@ def test_calendar_labels(check):
     check(lambda value: dates.period_label("Week", value, F.lit(2025)), {5: "Week5-2025", None: ""}, "int")
 
 
-def test_hours_and_months_are_those_of_utc(spark):
+def test_hours_and_days_are_those_of_utc(spark):
     moments = literal_table(spark, [(-1,), (3600,), (None,)], "seconds bigint")
     moments = moments.select(F.timestamp_seconds("seconds").alias("moment"))
     assert_rows(
-        moments.select(dates.hour_of_day("moment"), dates.hour_start("moment"), F.expr(dates.utc_month_sql("moment"))),
+        moments.select(dates.hour_of_day("moment"), dates.hour_start("moment"), F.expr(dates.utc_day_sql("moment"))),
         [
-            (23, datetime(1969, 12, 31, 23), date(1969, 12, 1)),
+            (23, datetime(1969, 12, 31, 23), date(1969, 12, 31)),
             (1, datetime(1970, 1, 1, 1), date(1970, 1, 1)),
             (None, None, None),
         ],
