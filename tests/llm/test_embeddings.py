@@ -81,7 +81,7 @@ def test_links_and_groups_are_those_of_all_cosines(spark, threshold, tile_rows):
 
 
 def test_the_suffix_bound_spares_most_pairs_and_loses_none():
-    matrix = clustered(600, dimension=32)
+    matrix = clustered(2300, dimension=32)
     units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
     reached = {pair for rows, columns in reachable_pairs(units, units, 0.9) for pair in zip(rows, columns)}
     assert set(zip(*np.nonzero(units @ units.T >= 0.9))) <= reached

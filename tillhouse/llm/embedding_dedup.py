@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,17 @@ from tillhouse.llm.vectors import comparable, lengths_of, matrix_of, paired_prod
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.running import running_totals
 
-TILE_ROWS = 2048
+# A tile is sent once for each tile that it meets, so tiles are as large as memory and parallelism allow.
+SMALLEST_TILE_ROWS = 2048
+LARGEST_TILE_NUMBERS = 1 << 21
+_TILE_PAIRS_PER_TASK = 4
 # The bound is applied after these shares of the dimensions.
 _STAGES = (0.25, 0.5, 0.75, 1.0)
 # Once fewer than this share of a tile pair is left, going on pair by pair is cheaper than a matrix product.
 _SPARSE_SHARE = 0.005
 # Bounds are in single precision, and this margin covers their rounding.
 _MARGIN = 1e-3
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE, _COLUMNS_AT_ONCE = 256, 2048
 
 
 def principal_axes(vectors: DataFrame, dimension: int) -> np.ndarray:
@@ -52,19 +55,20 @@ def principal_axes(vectors: DataFrame, dimension: int) -> np.ndarray:
 
 
 def reachable_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs of rotated unit vectors that no bound rules out, a block of ``left`` at a time."""
+    """Row numbers of the pairs of rotated unit vectors that no bound rules out, a block at a time."""
     cuts = sorted({0, *(math.ceil(share * left.shape[1]) for share in _STAGES)})
     left_rest, right_rest = ({cut: np.linalg.norm(side[:, cut:], axis=1) for cut in cuts} for side in (left, right))
     needed = threshold - _MARGIN
-    for first in range(0, len(left), _ROWS_AT_ONCE):
-        block, stages, sums = slice(first, first + _ROWS_AT_ONCE), pairwise(cuts), 0
+    for top, first in product(range(0, len(left), _ROWS_AT_ONCE), range(0, len(right), _COLUMNS_AT_ONCE)):
+        down, across = slice(top, top + _ROWS_AT_ONCE), slice(first, first + _COLUMNS_AT_ONCE)
+        stages, sums = pairwise(cuts), 0
         for start, end in stages:
-            sums += left[block, start:end] @ right[:, start:end].T
-            is_open = sums + np.outer(left_rest[end][block], right_rest[end]) >= needed
+            sums += left[down, start:end] @ right[across, start:end].T
+            is_open = sums + np.outer(left_rest[end][down], right_rest[end][across]) >= needed
             if np.count_nonzero(is_open) <= _SPARSE_SHARE * is_open.size:
                 break
         cells = np.flatnonzero(is_open)
-        rows, columns, sums = first + cells // len(right), cells % len(right), sums.ravel()[cells]
+        rows, columns, sums = top + cells // sums.shape[1], first + cells % sums.shape[1], sums.ravel()[cells]
         for start, end in stages:
             sums += paired_products(left[:, start:end], rows, right[:, start:end], columns)
             is_open = sums + left_rest[end][rows] * right_rest[end][columns] >= needed
@@ -100,6 +104,11 @@ def _compare(left: _Tile, right: _Tile, threshold: float) -> pa.RecordBatch:
     return pa.record_batch([ids[linked], roots[linked], links[linked]], ["node", "parent", "links"])
 
 
+def _fitting_tile_rows(vectors: DataFrame, dimension: int) -> int:
+    tiles = math.sqrt(2 * _TILE_PAIRS_PER_TASK * shuffle_partitions(vectors.sparkSession))
+    return math.ceil(min(max(vectors.count() / tiles, SMALLEST_TILE_ROWS), LARGEST_TILE_NUMBERS / dimension))
+
+
 def _tile_findings(distinct: DataFrame, dimension: int, threshold: float, tile_rows: int, save: Save) -> DataFrame:
     axes = principal_axes(distinct, dimension)
 
@@ -133,7 +142,7 @@ def _tile_findings(distinct: DataFrame, dimension: int, threshold: float, tile_r
     return save(pairs.select("lefts", "rights").mapInArrow(compare, "node long, parent long, links long"))
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, *, tile_rows: int = TILE_ROWS) -> DataFrame:
+def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, *, tile_rows: int | None = None) -> DataFrame:
     """Per ``vec_id``: ``n_links``, the smallest id that it reaches (``component_id``), and ``kept`` if its own.
 
     Two rows link if the cosine of their ``embedding``, in double precision, is ``threshold`` or more. Equal
@@ -141,13 +150,14 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, *, til
     null or non-finite component links with nothing. Rows without an id are left out, and rows that share one
     count once (see ``one_row_per_id``). Other columns are ignored, and no rows give no rows.
     """
-    if not -1 <= threshold <= 1 or tile_rows < 1:
+    if not -1 <= threshold <= 1 or (tile_rows is not None and tile_rows < 1):
         raise ValueError("The threshold must be a cosine, and tiles must hold a row")
     vectors = vectors_of(embeddings)
     dimension = usual_dimension(vectors) or 1
     with steps(embeddings.sparkSession) as save:
         usable = save(comparable(vectors, dimension))
         distinct = save(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+        tile_rows = tile_rows or _fitting_tile_rows(distinct, dimension)
         findings = _tile_findings(distinct, dimension, threshold, tile_rows, save)
         links = findings.groupBy("node").agg(F.sum("links").alias("links"))
         classes = with_roots(distinct.join(links, "node", "left"), "node", components(findings.drop("links"), save))
