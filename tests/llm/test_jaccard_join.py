@@ -53,6 +53,17 @@ def test_partial_overlaps_sum_to_the_true_ones_and_no_link_is_lost(spark, texts,
     assert_rows(found.links, links({number: own for number, own in enumerate(sets) if number not in copies}, percent))
 
 
+def test_crowds_of_near_copies_and_of_boilerplate_are_settled_without_their_billions_of_pairs(spark):
+    writer, size = Writer(5), 40_000
+
+    def crowd(first, own_words):
+        own = f"array_join(transform(sequence(1, {own_words}), place -> concat(id, '-', place)), ' ')"
+        return spark.range(first, first + size).selectExpr("id AS doc_id", f"'{writer.prose(44)} ' || {own} AS text")
+
+    groups = near_duplicate_groups(crowd(0, 1).union(crowd(size, 6))).groupBy("component_id").count()
+    assert_rows(groups.groupBy("count").count(), [(size, 1), (1, size)])
+
+
 def test_dropping_keeps_all_columns_and_all_wordless_texts(spark):
     docs = docs_frame(spark, ["a b", "A  b", None, "", "", "c"])
     assert_rows(drop_near_duplicates(docs), docs.where("doc_id != 1").collect())

@@ -144,6 +144,11 @@ class _Join:
         """Whether two sets can link if these two prefix rows hold their first common shingle."""
         return self._reaches(F.least(one["remain"], other["remain"]), one["size"] + other["size"])
 
+    @staticmethod
+    def ideal_partner() -> Column:
+        """Over the prefix rows of one shingle: a set as small as the smallest, with as much left as any."""
+        return F.struct(F.min("size").alias("size"), F.max("remain").alias("remain"))
+
     def links_among(self, pairs: DataFrame) -> DataFrame:
         """Count the candidates' overlaps fragment by fragment, sum them, and keep the pairs that link."""
         lefts = self.segments.toDF("left", "left_size", "fragment", "left_ranks")
@@ -167,7 +172,7 @@ def similar_pairs(
     """
     with steps(docs.sparkSession) as save:
         join = _Join(one_row_per_id(texts_of(docs), "doc_id", "text"), width, threshold, fragments, passes, save)
-        candidates = pairs_across_components(join.prefixes.withColumn("root", F.col("node")), save, join.may_link)
+        candidates = pairs_across_components(join.prefixes.withColumn("root", F.col("node")), save, join)
         return SimilarPairs(keep(join.links_among(candidates)), keep(join.copies))
 
 
@@ -188,7 +193,7 @@ def near_duplicate_groups(
         join = _Join(texts, width, threshold, fragments, passes, save)
         # The set with the fewest rarer shingles is likeliest to be the original that the others were made from.
         centrality = -F.col("remain") / F.col("size")
-        roots = link_groups(join.prefixes, join.links_among, centrality, save, join.may_link)
+        roots = link_groups(join.prefixes, join.links_among, centrality, save, join)
         roots = keep(roots.union(with_roots(join.copies, "representative", roots).select("doc_id", "root")))
     return with_roots(_set_sizes(texts, width), "doc_id", roots).withColumnRenamed("root", "component_id")
 

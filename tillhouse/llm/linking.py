@@ -8,6 +8,7 @@ unites a crowd of near copies in linear time. Then only what could still join tw
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,16 @@ from tillhouse.llm.union_find import components, with_roots
 from tillhouse.operators.joins import skew_safe_join
 
 Verify = Callable[[DataFrame], DataFrame]
-MayLink = Callable[[Column, Column], Column]
+
+
+class Bound(Protocol):
+    """A cheap test on member rows, as structs, that no true link fails."""
+
+    def may_link(self, one: Column, other: Column) -> Column:
+        """Whether two members of a group can link."""
+
+    def ideal_partner(self) -> Column:
+        """An aggregate over a group: a made-up member that may link with whatever any real one may."""
 
 
 def _pairs_with_leaders(members: DataFrame, precedence: Column) -> DataFrame:
@@ -37,24 +47,28 @@ def _in_divided_groups(members: DataFrame) -> DataFrame:
     return skew_safe_join(members, divided, ["group"])
 
 
-def pairs_across_components(members: DataFrame, save: Save, may_link: MayLink) -> DataFrame:
-    """The distinct candidates whose nodes differ in the column ``root``, and whose two member rows ``may_link``.
+def pairs_across_components(members: DataFrame, save: Save, bound: Bound) -> DataFrame:
+    """The distinct candidates whose nodes differ in the column ``root``, and which pass the ``bound``.
 
     Only members outside a group's largest component look for partners, so that component costs no pairs.
+    Nor does a crowd that merely shares boilerplate, since its members fail even with the group's ideal partner.
     """
     involved = save(_in_divided_groups(members))
+    ideals = involved.groupBy("group").agg(bound.ideal_partner().alias("ideal"))
+    is_hopeful = bound.may_link(F.struct(*involved.columns), F.col("ideal"))
+    involved = save(skew_safe_join(involved, ideals, ["group"]).where(is_hopeful).drop("ideal"))
     outsiders = involved.where("root != largest").select("group", F.struct("*").alias("one"))
     partners = involved.select("group", F.struct("*").alias("other"))
     pairs = skew_safe_join(partners, outsiders, ["group"]).where("other.root = other.largest OR other.root < one.root")
-    pairs, nodes = pairs.where(may_link(F.col("one"), F.col("other"))), ["one.node", "other.node"]
+    pairs, nodes = pairs.where(bound.may_link(F.col("one"), F.col("other"))), ["one.node", "other.node"]
     return pairs.select(F.least(*nodes).alias("left"), F.greatest(*nodes).alias("right")).distinct()
 
 
-def link_groups(members: DataFrame, verify: Verify, precedence: Column, save: Save, may_link: MayLink) -> DataFrame:
+def link_groups(members: DataFrame, verify: Verify, precedence: Column, save: Save, bound: Bound) -> DataFrame:
     """The (node, root) components. ``verify`` takes (left, right) candidates and returns those that really link."""
     tried = save(_pairs_with_leaders(members, precedence))
     roots = components(save(verify(tried).select("left", "right")), save)
-    open_pairs = pairs_across_components(with_roots(members, "node", roots), save, may_link)
+    open_pairs = pairs_across_components(with_roots(members, "node", roots), save, bound)
     settled = tried.select(F.least("left", "right"), F.greatest("left", "right")).toDF("left", "right")
     further = save(verify(save(open_pairs.join(settled, ["left", "right"], "left_anti"))).select("left", "right"))
     return roots if further.isEmpty() else components(roots.union(further), save)
