@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, fact_frame, line, rows_of, write_extract
-from tillhouse.audits.cleaning import layer_row_counts
+from tillhouse.audits.cleaning import layer_row_counts, lookup_gaps
 from tillhouse.audits.feeds import landing_volumes
 from tillhouse.audits.star import inconsistent_orders
 from tillhouse.model.feeds import ORDER_ITEMS
@@ -56,6 +56,15 @@ def test_returns_odd_orders_and_row_counts_of_a_tiny_shop(spark, tmp_path):
     assert [counts[name] for name in names] == [4, 3, 2, 1]
 
 
+def test_lookup_gaps_name_what_the_rate_and_region_lists_lack(spark, tmp_path):
+    folder = write_extract(
+        tmp_path,
+        raw_order_items=[line("1"), line("2", unit_price_currency="eur"), line("3", unit_price_currency="EUR ")],
+        raw_customers=[("C1", None, "IN", "India", "MH"), ("C2", None, "IN", "India", "mh")],
+    )
+    assert_rows(lookup_gaps(spark, folder), [("rates", "EUR", None, None, 2), ("regions", None, "India", "mh", 1)])
+
+
 def test_a_line_is_converted_at_the_last_good_quote_up_to_its_day(spark):
     friday, sunday = date(2025, 3, 7), date(2025, 3, 9)
     quotes = [("USD", friday, 90.0, 1), ("usd ", friday, 80.0, 2), ("USD", sunday, 0.0, 1), ("SGD", friday, 50.0, 1)]

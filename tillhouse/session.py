@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Every delivery and micro-batch repeats the same plans, which overflow the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A table stored by day has hundreds of folders, and by default listing them takes one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
