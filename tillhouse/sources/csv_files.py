@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataCheckError
@@ -94,13 +94,11 @@ def write_csv(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -
 
     Returns whether a value holds a line break, which readers must then be told.
     """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    gathered.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*partition_by).csv(path)
+    # An Observation would save this scan, but in Spark 4.1 it leaves the session's ML models unserializable.
     text = F.concat_ws("", *[quoted(name) for name, kind in rows.dtypes if kind == "string"])
-    seen = Observation()
-    rows = rows.observe(seen, F.count_if(text.contains("\n") | text.contains("\r")).alias("broken"))
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*partition_by).csv(path)
-    return seen.get["broken"] > 0
+    return not rows.where(text.contains("\n") | text.contains("\r")).isEmpty()
 
 
 def _common_type(kinds: Sequence[str]) -> str:
