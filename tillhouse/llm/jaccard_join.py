@@ -176,6 +176,16 @@ def similar_pairs(
         return SimilarPairs(keep(join.links_among(candidates)), keep(join.copies))
 
 
+def _later_members(texts: DataFrame, threshold: float, width: int, fragments: int, passes: int) -> DataFrame:
+    """Each document (``node``) that reaches a smaller id by links, with the smallest as ``root``."""
+    with steps(texts.sparkSession) as save:
+        join = _Join(texts, width, threshold, fragments, passes, save)
+        # The set with the fewest rarer shingles is likeliest to be the original that the others were made from.
+        centrality = -F.col("remain") / F.col("size")
+        roots = link_groups(join.prefixes, join.links_among, centrality, save, join)
+        return keep(roots.union(with_roots(join.copies, "representative", roots).select("doc_id", "root")))
+
+
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, *, fragments: int = 8, passes: int = 2
 ) -> DataFrame:
@@ -189,17 +199,14 @@ def near_duplicate_groups(
     that share one count once (see ``one_row_per_id``). Other columns are ignored. No rows give no rows.
     """
     texts = one_row_per_id(texts_of(docs), "doc_id", "text")
-    with steps(docs.sparkSession) as save:
-        join = _Join(texts, width, threshold, fragments, passes, save)
-        # The set with the fewest rarer shingles is likeliest to be the original that the others were made from.
-        centrality = -F.col("remain") / F.col("size")
-        roots = link_groups(join.prefixes, join.links_among, centrality, save, join)
-        roots = keep(roots.union(with_roots(join.copies, "representative", roots).select("doc_id", "root")))
+    roots = _later_members(texts, threshold, width, fragments, passes)
     return with_roots(_set_sizes(texts, width), "doc_id", roots).withColumnRenamed("root", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, *, fragments: int = 8, passes: int = 2
+) -> DataFrame:
     """The rows of ``docs``, all columns, that have the smallest id of their ``near_duplicate_groups``."""
     docs = one_row_per_id(docs, "doc_id", "text")
-    later = near_duplicate_groups(docs, threshold, width).where("doc_id != component_id").select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    later = _later_members(texts_of(docs), threshold, width, fragments, passes)
+    return docs.join(later, docs["doc_id"] == later["node"], "left_anti")
