@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +18,8 @@ from tillhouse.llm.words import text_bytes, text_chunks
 
 REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 200
+# Text takes more room as ids than as words, and the vocabulary is in memory beside it.
+_CHUNK_BYTES = 1 << 20
 
 
 def _is_printable_ascii(data: np.ndarray) -> np.ndarray:
@@ -35,10 +36,10 @@ class Encoder:
     def __init__(self, definition: str):
         # Spark runs one worker per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._by_word = self._splits_at_spaces(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = self._splits_at_spaces(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -80,8 +81,10 @@ class Encoder:
         return ids, np.diff(offsets_of(sizes[words])[np.searchsorted(cuts, offsets)])
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
+        # An encoding is many times the size of its ids, so only one is held at a time.
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        return np.concatenate([np.empty(0, np.uint32), *ids]), np.fromiter(map(len, ids), np.int64)
 
     def _forget(self) -> None:
         self._known, self._ids = np.empty((3, 0), np.int64), np.empty(0, np.uint32)
@@ -122,6 +125,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: in
     return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses the worker, which would hold it through all later jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Each ``text`` as its token ids and then ``end_id``: rows of doc_id, piece, start, length and ids.
 
@@ -137,9 +146,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             encoder = encoder or Encoder(definition)
             ids, counts = encoder.encode(chunk["text"])
             yield _pieces(chunk["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, capacity)
+        del encoder
+        _release_memory()
 
     return texts_of(docs).mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
