@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_rows
 from tillhouse.model.layers import FACT, GOLD, tables_in
 from tillhouse.model.shop import Extract
-from tillhouse.model.view import VIEW, publish_view
+from tillhouse.model.view import VIEW, publish_view, transactions
 from tillhouse.operators.dedup import dedup
 from tillhouse.operators.itemsets import frequent_pairs
 from tillhouse.operators.joins import skew_safe_join
@@ -100,6 +101,15 @@ def test_date_filters_prune_the_fact_directly_and_through_the_view(spark, gold,
     assert re.search(r"PartitionFilters: \[.*dynamicpruningexpression\(date_id", plan_of(quarter, "formatted"))
 
 
+def test_a_filter_on_the_views_plain_date_prunes_the_fact_and_finds_the_same_lines(spark, samples, gold, plan_of):
+    in_march = "transaction_date BETWEEN '2025-03-01' AND '2025-03-31'"
+    march = spark.table(f"{gold}.{VIEW}").where(in_march)
+    assert re.search(r"PartitionFilters: \[.*date_id.* >= 2025-03-01", plan_of(march, "formatted"))
+    expected = transactions(Extract(spark, str(samples / "sf0.1"))).where(in_march)
+    assert march.dtypes == expected.dtypes
+    assert_rows(march.groupBy("transaction_date").count(), expected.groupBy("transaction_date").count().collect())
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_view_lets_spark_split_the_guest_account_when_grouping_by_customer(spark, gold, plan_of):
     buyers = spark.table(f"{gold}.{VIEW}").groupBy("customer_id").agg(F.sum("net_amount").alias("spent"))

@@ -59,6 +59,11 @@ def date_key(day: Column) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_of_key_sql(column: str) -> str:
+    """SQL for the date that a ``date_key`` column stands for."""
+    return f"make_date(int({column} DIV 10000), int({column} DIV 100 % 100), {column} % 100)"
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

@@ -10,7 +10,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import hour_of_day, utc_clock_sql
+from tillhouse.functions.dates import date_of_key_sql, hour_of_day, utc_clock_sql
 from tillhouse.model.gold import FACT_COLUMNS
 from tillhouse.model.layers import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT, GOLD, tables_in
 from tillhouse.model.shop import Shop
@@ -58,7 +58,9 @@ def publish_view(warehouse: Warehouse) -> str:
     """Create the SQL view over the gold tables, which follows later writes to them; return its name."""
     database = warehouse.database(GOLD)
     run_together(warehouse.spark, Table.register, [warehouse.table(GOLD, name) for name in tables_in(GOLD)])
-    columns = [f"fact.{name}" for name in FACT_COLUMNS]
+    # The date is derived from the partition column, so that a filter on it reads only those days' folders.
+    day = f"{date_of_key_sql('fact.date_id')} AS transaction_date"
+    columns = [day if name == "transaction_date" else f"fact.{name}" for name in FACT_COLUMNS]
     joins = []
     for table, key, attributes in ARMS.values():
         columns += [f"{table}.{name}" for name in attributes]
