@@ -92,3 +92,13 @@ def test_a_model_never_replaces_what_a_folder_holds(spark, tmp_path):
     (tmp_path / "precious").touch()
     with pytest.raises(ValueError, match="new or empty"):
         train_language_model(docs_frame(spark, []), folder=str(tmp_path))
+
+
+def test_two_models_that_are_copied_to_the_workers_do_not_get_in_each_others_way(spark, monkeypatch):
+    corpora = [docs_frame(spark, [Writer(seed).prose(300)]) for seed in (1, 2)]
+    models = [train_language_model(docs, order=1) for docs in corpora]
+    mapped = [score_texts(corpora[0], model).collect() for model in models]
+    monkeypatch.setattr("tillhouse.llm.language_model.mounted_path", lambda _: None)
+    assert mapped[0] != mapped[1]
+    assert [score_texts(corpora[0], model).collect() for model in models] == mapped
+    assert score_texts(corpora[0], train_language_model(corpora[1], order=1)).collect() == mapped[1]

@@ -10,6 +10,7 @@ Tokens are the words of a text with A to Z lower-cased, and one end mark.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
@@ -115,6 +116,11 @@ def _sum_equal(length: int, records: Records) -> list[np.ndarray]:
     return [ids[firsts] for ids in records[:length]] + [np.add.reduceat(n[order], starts) for n in records[length:]]
 
 
+def _table_name(kind: str) -> str:
+    """A name that no other model uses, since Spark copies all that it ships to workers into one folder."""
+    return f"{kind}-{uuid.uuid4().hex}"
+
+
 def _store(folder: str, shard: int, keys: np.ndarray, values: Sequence[np.ndarray]) -> pa.RecordBatch:
     """Write a shard whose first value is a count, and report on it."""
     counts = values[0]
@@ -137,6 +143,7 @@ def _count_words(texts: DataFrame, expected: float, folder: str) -> CountTable:
     """Store each word's count and id. Frequent words get small ids, which makes n-grams compress well."""
     # Within one chunk of text, a word occurs about four times on average.
     buckets = Buckets.holding(texts.sparkSession, expected / 4, partial(_gram_key, 1))
+    name = _table_name("words")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -146,9 +153,9 @@ def _count_words(texts: DataFrame, expected: float, folder: str) -> CountTable:
         words, counts = _sum_equal(1, records)
         ids = np.empty_like(counts)
         ids[np.argsort(-counts, kind="stable")] = _FIRST_WORD_ID + shard + buckets.count * np.arange(len(counts))
-        yield _store(f"{folder}/words", shard, mix(words), [counts, ids])
+        yield _store(f"{folder}/{name}", shard, mix(words), [counts, ids])
 
-    return _describe("words", buckets.count, buckets.apply(texts.mapInArrow(count, PARCELS), number, _SHARD_REPORT))
+    return _describe(name, buckets.count, buckets.apply(texts.mapInArrow(count, PARCELS), number, _SHARD_REPORT))
 
 
 def _shorter_grams(length: int, records: np.ndarray) -> Iterator[list[np.ndarray]]:
@@ -190,7 +197,7 @@ def _lower_order(counted: DataFrame, length: int) -> tuple[Buckets, DataFrame]:
 
 
 def _store_order(counted: DataFrame, length: int, shards: int, folder: str) -> CountTable:
-    name = f"{length}-grams"
+    name = _table_name(f"{length}-grams")
 
     def store(shard: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield _store(f"{folder}/{name}", shard, _gram_key(length, records), records[length:])
