@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +13,13 @@ from tillhouse.llm.frames import keep, one_row_per_id, steps, unwrapped, wrapped
 from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.line_dedup import remove_repeated_lines
 from tillhouse.llm.mixing import apply_mix, plan_mix, repeating_weights
-from tillhouse.llm.packing import pack_sequences
+from tillhouse.llm.packing import pack_sequences, training_sequences
 from tillhouse.llm.quality import drop_low_quality, train_quality_classifier
 from tillhouse.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, read_table, tokenizer_file
 from tillhouse.llm.tokenizing import token_pieces
 from tillhouse.llm.words import WORD
+from tillhouse.session import build_session
+from tillhouse.sources.storage import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +84,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all ``STAGES`` to the folder's ``documents``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    with steps(spark) as save:
+    with ExitStack() as held:
         for _, stage in earlier:
-            docs = save(stage(spark, docs, sf_dir))
+            # A result is removed as soon as the next is stored, so at most two copies of the corpus take up space.
+            with held.pop_all():
+                docs = held.enter_context(steps(spark))(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or spark-submit, and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    if Folder(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    training_sequences(run(spark, options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

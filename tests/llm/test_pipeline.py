@@ -1,11 +1,14 @@
 """The corpus pipeline, stage by stage, with made-up copies and odd rows planted among the sample documents."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from tests.llm.support import ODD_TEXTS, Writer, with_clashes, with_odd_ids, words
+from tillhouse.llm.files import mounted_path
 from tillhouse.llm.frames import keep
 from tillhouse.llm.queries import read_table
 from tillhouse.sources.lookups import literal_table
@@ -68,5 +71,27 @@ def test_each_stage_has_a_defined_result_for_odd_rows(spark, empty_dir, name, ex
     assert sorted((row.doc_id for row in result.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_a_stages_result_is_removed_once_the_next_is_stored_and_the_corpus_stays(spark, sample_dir, monkeypatch):
+    inputs, stored = [], []
+
+    def watch(_, docs, __):
+        inputs.append(Path(mounted_path(docs.inputFiles()[0])))
+        stored.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("watch", watch)] * 4)
+    assert run(spark, sample_dir).count() == read_table(spark, sample_dir, "documents").count()
+    assert stored[-1] == [True, False, False, True]
+
+
+def test_the_command_stores_nearly_full_sequences_and_refuses_a_used_folder(spark, samples, tmp_path):
+    arguments = [str(samples / "sf0.001"), str(tmp_path / "sequences")]
+    main(arguments)
+    tokens = [len(row.ids) // 4 for row in spark.read.parquet(arguments[1]).collect()]
+    assert max(tokens) <= 2048 and sum(tokens) > 0.9 * 2048 * len(tokens)
+    with pytest.raises(SystemExit):
+        main(arguments)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, empty_dir):
     assert run(spark, empty_dir).collect() == []
