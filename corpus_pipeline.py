@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import keep, one_row_per_id, steps, unwrapped, wrapped
 from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.line_dedup import remove_repeated_lines
-from tillhouse.llm.mixing import apply_mix, plan_mix, repeating_weights
+from tillhouse.llm.mixing import mix_documents, repeating_weights
 from tillhouse.llm.packing import pack_sequences, training_sequences
 from tillhouse.llm.quality import drop_low_quality, train_quality_classifier
 from tillhouse.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, read_table, tokenizer_file
@@ -59,7 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null source is one more source. Wordless texts and rows without an id go, and rows that share one count once.
     """
     docs = one_row_per_id(docs, "doc_id", "text")
-    return apply_mix(docs, plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS), share=1.0, most_epochs=3))
+    return mix_documents(docs, repeating_weights(docs, SOURCE_WEIGHTS), share=1.0, most_epochs=3)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashes, with_odd_ids
 from tests.support import assert_rows
-from tillhouse.llm.mixing import apply_mix, plan_mix, repeating_weights, water_fill
+from tillhouse.llm.mixing import apply_mix, mix_documents, plan_mix, repeating_weights, water_fill
 from tillhouse.sources.lookups import literal_table
 
 DOCS = "doc_id long, text string, source string"
@@ -48,6 +48,38 @@ def test_a_seeded_sample_meets_the_targets_however_the_rows_are_partitioned(spar
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns
     assert_rows(mixed.groupBy("doc_id").count(), plan.where("repeats > 0").select("doc_id", "repeats").collect())
+    assert_rows(mix_documents(with_odd_ids(docs), weights), mixed.collect())
+
+
+def drawn_one_by_one(sizes, gap):
+    """The ids that two sweeps and a closing document take from ``sizes``, which is in the order of the draw."""
+    taken = []
+    for passes_over in (False, True):
+        for key in [key for key in sizes if key not in taken and not (passes_over and sizes[key] > gap)]:
+            if sizes[key] > gap:
+                break
+            taken.append(key)
+            gap -= sizes[key]
+    helpful = [key for key in sizes if key not in taken and sizes[key] < 2 * gap]
+    return taken + sorted(helpful, key=lambda key: abs(sizes[key] - gap))[:1]
+
+
+def test_the_rules_of_the_sources_pick_what_drawing_one_by_one_would_and_shuffle_no_text(spark, capsys):
+    rows = [(number, "w " * (1 + number % 7) ** (1 + number % 3), f"s{number % 20}") for number in range(1000)]
+    docs = literal_table(spark, rows, DOCS)
+    weights = repeating_weights(docs, (5, 2, 1))
+    plan = plan_mix(docs, weights).orderBy(F.xxhash64("doc_id", F.lit(0))).collect()
+    expected = {}
+    for source, size, target in {(row.source, row.source_size, row.target) for row in plan}:
+        sizes = {row.doc_id: row.size for row in plan if row.source == source}
+        extra = drawn_one_by_one(sizes, target % size)
+        expected |= {key: int(target // size) + (key in extra) for key in sizes}
+    assert {row.doc_id: row.repeats for row in plan} == expected
+
+    mixed = mix_documents(docs, weights)
+    assert_rows(mixed, [row for row in rows for _ in range(expected[row[0]])])
+    mixed.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
 
 
 def test_a_very_long_document_does_not_spoil_a_small_target_and_unweighted_sources_get_nothing(spark):
@@ -60,3 +92,4 @@ def test_a_very_long_document_does_not_spoil_a_small_target_and_unweighted_sourc
 def test_no_rows_give_no_rows(spark):
     docs = literal_table(spark, [], DOCS)
     assert apply_mix(docs, plan_mix(docs, repeating_weights(docs, (1,)))).collect() == []
+    assert mix_documents(docs, repeating_weights(docs, (1,))).collect() == []

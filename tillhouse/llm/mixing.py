@@ -18,6 +18,19 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _size(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text.cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", _source(), _size(F.col("text")).alias("size"))
+
+
+def _turn(seed: int) -> Column:
+    """A document's place in the seeded order in which a fraction of an epoch is drawn."""
+    return F.struct(F.xxhash64("doc_id", F.lit(seed)).alias("draw"), "doc_id")
+
+
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """(source, weight) rows that deal ``pattern`` again and again to the sources, by code point with null last."""
     ranked = running_totals(docs.select(_source()).distinct(), [F.col("source").asc_nulls_last()], {"place": F.lit(1)})
@@ -44,10 +57,11 @@ def water_fill(sources: DataFrame, budget: float, most_epochs: float) -> DataFra
 
 
 def _extra_repetitions(candidates: DataFrame, save: Save) -> DataFrame:
-    """The ids of the documents that fill their source's ``gap``, taken in the order of their ``draw``.
+    """Which documents fill their source's ``gap``, taken in the order of their ``draw``, as one row per source.
 
-    A sweep stops before the document that would overshoot. So that one long document cannot leave a wide gap,
-    a second sweep passes over those that are too long, and the one document that fits best closes what is left.
+    A sweep stops at ``first_end``, before the document that would overshoot. So that one long document cannot
+    leave a wide gap, a second sweep goes on to ``second_end`` and passes over those beyond ``second_size``.
+    The one document that fits best, ``closing_id``, closes what is left.
     """
     size, gap, reached = F.col("size"), F.col("gap"), F.col("reached")
 
@@ -58,12 +72,44 @@ def _extra_repetitions(candidates: DataFrame, save: Save) -> DataFrame:
         filled = swept.groupBy("source").agg(total(F.when(F.col("is_taken"), size)).alias("filled"))
         rest = skew_safe_join(swept.where("NOT is_taken"), filled, ["source"], null_safe=True)
         rest = rest.withColumn("gap", gap - F.col("filled")).where(size < 2 * gap).select(*rows.columns)
-        return swept.where("is_taken").select("doc_id"), rest
+        taken = swept.where("is_taken").groupBy("source")
+        return taken.agg(F.max(F.struct("draw", "doc_id")).alias("end"), F.max(size).alias("size")), rest
 
     first, rest = sweep(candidates, F.lit(True))
     second, rest = sweep(save(rest), size <= gap)
-    closing = rest.groupBy("source").agg(F.min(F.struct(F.abs(size - gap), "draw", "doc_id")).alias("best"))
-    return first.union(second).union(closing.select("best.doc_id"))
+    closing = rest.groupBy("source").agg(F.min(F.struct(F.abs(size - gap), "draw", "doc_id"))["doc_id"])
+    marks = first.drop("size").toDF("source", "first_end")
+    for more in (second.toDF("source", "second_end", "second_size"), closing.toDF("source", "closing_id")):
+        marks = marks.unionByName(more, allowMissingColumns=True)
+    return marks.groupBy("source").agg(*[F.max(name).alias(name) for name in marks.columns[1:]])
+
+
+def _source_rules(sized: DataFrame, weights: DataFrame, share: float, most_epochs: float, seed: int) -> DataFrame:
+    """One row per source of the saved ``_sizes``, from which ``_repeats`` decides each document on its own."""
+    if share < 0 or most_epochs < 0:
+        raise ValueError("The share and the epochs must not be negative")
+    weight = F.col("weight").cast("double")
+    usable = weights.where((weight > 0) & (weight < float("inf")))
+    weights = usable.groupBy(_source()).agg(F.max(weight).alias("weight"))
+
+    with steps(sized.sparkSession) as save:
+        sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sources = save(skew_safe_join(sources, weights, ["source"], "left", null_safe=True).fillna(0, ["weight"]))
+        budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+        epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+        targets = water_fill(sources, budget, most_epochs).withColumn("epochs", epochs)
+
+        gaps = targets.selectExpr("source", "target - epochs * source_size AS gap").where("gap > 0")
+        candidates = skew_safe_join(sized.where("size > 0"), gaps, ["source"], null_safe=True)
+        extra = _extra_repetitions(candidates.withColumn("draw", _turn(seed)["draw"]), save)
+        return keep(skew_safe_join(targets, extra, ["source"], "left", null_safe=True))
+
+
+def _repeats(has_words: Column, size: Column, seed: int) -> Column:
+    """How often a document is used under its source's rule. Only the few of the second sweep need their ``size``."""
+    in_second_sweep = (_turn(seed) <= F.col("second_end")) & (size <= F.col("second_size"))
+    is_drawn = (_turn(seed) <= F.col("first_end")) | in_second_sweep | (F.col("doc_id") == F.col("closing_id"))
+    return F.when(has_words, F.col("epochs") + F.when(is_drawn, 1).otherwise(0)).otherwise(0)
 
 
 def plan_mix(
@@ -81,34 +127,34 @@ def plan_mix(
     not used. Rows without an id are left out, and rows that share one count once (see ``one_row_per_id``).
     Other columns are ignored, and no rows give no rows.
     """
-    if share < 0 or most_epochs < 0:
-        raise ValueError("The share and the epochs must not be negative")
-    docs = one_row_per_id(docs, "doc_id", "text")
-    words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    weight = F.col("weight").cast("double")
-    usable = weights.where((weight > 0) & (weight < float("inf")))
-    weights = usable.groupBy(_source()).agg(F.max(weight).alias("weight"))
-
     with steps(docs.sparkSession) as save:
-        sized = save(docs.select("doc_id", _source(), words.alias("size")))
-        sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-        sources = save(skew_safe_join(sources, weights, ["source"], "left", null_safe=True).fillna(0, ["weight"]))
-        budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-        epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-        targets = water_fill(sources, budget, most_epochs).withColumn("epochs", epochs)
-        planned = save(skew_safe_join(sized, targets, ["source"], null_safe=True))
-
-        gap = F.col("target") - F.col("epochs") * F.col("source_size")
-        draw = F.xxhash64("doc_id", F.lit(seed))
-        drawn = planned.select("doc_id", "source", "size", gap.alias("gap"), draw.alias("draw"))
-        extra = _extra_repetitions(drawn.where("size > 0 AND gap > 0"), save).withColumn("extra", F.lit(1))
-        repeats = F.when(F.col("size") > 0, F.col("epochs") + F.coalesce("extra", F.lit(0))).otherwise(0)
-        decided = planned.join(extra, "doc_id", "left").withColumn("repeats", repeats)
-        taken = F.expr("repeats * size AS taken")
+        sized, size = save(_sizes(one_row_per_id(docs, "doc_id", "text"))), F.col("size")
+        rules = _source_rules(sized, weights, share, most_epochs, seed)
+        ruled = skew_safe_join(sized, rules, ["source"], null_safe=True)
+        decided, taken = ruled.withColumn("repeats", _repeats(size > 0, size, seed)), F.expr("repeats * size AS taken")
         return keep(decided.select("doc_id", "source", "size", "source_size", "target", "repeats", taken))
 
 
+def mix_documents(
+    docs: DataFrame, weights: DataFrame, *, share: float = 1.0, most_epochs: float = 3, seed: int = 0
+) -> DataFrame:
+    """The rows of ``docs``, all columns, each as many times as ``plan_mix`` decides, odd rows included.
+
+    Each row only meets its source's rule. So no text is shuffled while Spark finds the rules small enough to
+    broadcast; with more sources than that, the join shuffles and splits the large ones.
+    """
+    docs, text = one_row_per_id(docs, "doc_id", "text"), F.col("row.text").cast("string")
+    with steps(docs.sparkSession) as save:
+        rules = _source_rules(save(_sizes(docs)), weights, share, most_epochs, seed)
+    ruled = skew_safe_join(wrapped(docs, "doc_id", _source()), rules, ["source"], null_safe=True)
+    return _repeated(ruled, _repeats(text.rlike(WORD), _size(text), seed))
+
+
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, each as many times as ``plan_mix`` decided."""
+    """Like ``mix_documents``, for a ``plan_mix`` that was stored or edited. A large plan makes it shuffle the texts."""
     used = wrapped(one_row_per_id(docs, "doc_id", "text"), "doc_id").join(plan.where("repeats > 0"), "doc_id")
-    return used.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "repeats"))).select("row.*")
+    return _repeated(used, F.col("repeats"))
+
+
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    return rows.select("row", F.explode(F.array_repeat(F.lit(True), times.cast("int")))).select("row.*")
