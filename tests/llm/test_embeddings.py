@@ -1,9 +1,11 @@
 """Neighbour search and near-duplicate vectors against the full matrix of products."""
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import smallest_reachable, with_clashes, with_odd_ids
 from tests.support import assert_rows
@@ -34,7 +36,8 @@ def test_the_search_finds_nine_in_ten_true_neighbours_with_exact_scores(spark):
     rows = vectors_frame(spark, [*matrix.tolist(), *unusable(16)])
     index, queries = build_index(rows, k=10, rows_per_cell=400), rows.where("vec_id % 7 = 0")
     found = search(index, queries, k=10)
-    assert index.hashing.projections > 0 and index.parts.count() > 0
+    overfull = index.entries.where("equals_before <= 10").groupBy("cell").count().where("count > 400")
+    assert index.hashing.projections > 0 and overfull.count() > 0
 
     products, asked = np.round(matrix @ matrix.T, 10), np.arange(0, 3000, 7)
     np.fill_diagonal(products, -np.inf)
@@ -47,6 +50,21 @@ def test_the_search_finds_nine_in_ten_true_neighbours_with_exact_scores(spark):
     assert measure_recall(index, queries, found, k=10) == pytest.approx(recall)
 
 
+def test_passing_over_the_later_ones_of_equal_vectors_changes_no_result(spark):
+    matrix = clustered(900)
+    matrix[::3] = 2 * matrix[1]
+    rows = vectors_frame(spark, matrix.tolist())
+    index, queries = build_index(rows, k=5), rows.where("vec_id < 40")
+    assert index.entries.count() == 900 * index.hashing.tables
+    crowd = index.rows.where("equals_before > 0").select("vec_id", "equals_before")
+    assert_rows(crowd, [(3 * place, place) for place in range(1, 300)])
+
+    unmarked = {name: getattr(index, name).withColumn("equals_before", F.lit(0)) for name in ("rows", "entries")}
+    for k, exclude_own in ((5, True), (12, False)):
+        expected = search(replace(index, **unmarked), queries, k, exclude_own=exclude_own).collect()
+        assert_rows(search(index, queries, k, exclude_own=exclude_own), expected)
+
+
 def test_a_small_table_gives_all_candidates_with_ties_to_the_smaller_id(spark):
     vectors = [[1.0, 0.0], [2.0, 5.0], [-3.0, 0.0], [2.0, -1.0], *unusable(2)]
     rows = with_odd_ids(vectors_frame(spark, vectors), "vec_id")

@@ -3,6 +3,7 @@
 Every row is entered in each hash table. Buckets are grouped into *cells* of bounded size, and a query goes only
 to the cells of the buckets that it probes. There its candidates are scored exactly; the best of all tables are
 then merged per query. A cell that a crowd of similar vectors overfills is split, and queries visit every part.
+Of equal vectors only those with the smallest ids can win a tie, so a search need not read the rest of a crowd.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tillhouse.llm.frames import keep, shuffle_partitions
 from tillhouse.llm.stable_hashing import StableHashing
 from tillhouse.llm.vectors import comparable, lengths_of, matrix_of, paired_products, usual_dimension, vectors_of
 from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.running import running_totals
 
 ROWS_PER_CELL = 16_384
 _SCORES_AT_ONCE = 1 << 20
@@ -116,9 +118,17 @@ def _draw(vectors: DataFrame, count: int, seed: int) -> pa.Table:
     return vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(count).toArrow().sort_by("vec_id")
 
 
+def _with_equals_before(vectors: DataFrame) -> DataFrame:
+    """Add ``equals_before``, the number of smaller ids that have the same vector by a 64-bit hash."""
+    digests = vectors.select("vec_id", F.xxhash64("embedding").alias("digest"))
+    ranked = running_totals(digests, ["vec_id"], {"place": F.lit(1)}, ["digest"])
+    copies = keep(ranked.where("place > 1").selectExpr("vec_id", "place - 1 AS equals_before"))
+    return vectors.join(copies, "vec_id", "left").fillna(0, ["equals_before"])
+
+
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """The indexed ``rows``, their ``entries`` in all tables, and the number of ``parts`` of each overfull cell."""
+    """The indexed ``rows`` and their ``entries`` in all tables, both with ``equals_before``."""
 
     hashing: StableHashing
     dimension: int
@@ -126,7 +136,6 @@ class NeighbourIndex:
     rows_per_cell: int
     rows: DataFrame
     entries: DataFrame
-    parts: DataFrame
 
 
 def _cells_of(buckets: np.ndarray, table: int, cells: int) -> np.ndarray:
@@ -153,14 +162,14 @@ def build_index(
     """
     spark, vectors = embeddings.sparkSession, vectors_of(embeddings)
     dimension = usual_dimension(vectors)
-    rows = keep(comparable(vectors, dimension))
+    rows = keep(_with_equals_before(comparable(vectors, dimension)))
     length = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
     count, longest = rows.agg(F.count("*"), F.max(length)).first()
 
     hashing = StableHashing(longest or 1.0, tables, probes=most_probes, seed=seed)
     if count > 1:
         sample = _draw(rows, tuning_queries, seed)
-        wanted = F.broadcast(keep(_true_neighbours(rows, sample, k)))
+        wanted = F.broadcast(keep(_true_neighbours(rows.where(F.col("equals_before") <= k), sample, k)))
         truth = rows.join(wanted, "vec_id").toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")])
         owners = np.searchsorted(sample["vec_id"].to_numpy(), truth["query_id"].to_numpy())
         hashing = hashing.tuned(matrix_of(sample["embedding"]), owners, matrix_of(truth["embedding"]), count, recall)
@@ -174,9 +183,7 @@ def build_index(
                 yield pa.record_batch([*batch.columns, buckets, _cells_of(buckets, table, cells)], entry_layout.names)
 
     entry_layout = rows.select("*", *[F.lit(None).cast("long").alias(name) for name in ("bucket", "cell")]).schema
-    entries = keep(rows.mapInArrow(enter, entry_layout))
-    parts = entries.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_cell).alias("parts")).where("parts > 1")
-    return NeighbourIndex(hashing, dimension, cells, rows_per_cell, rows, entries, keep(parts))
+    return NeighbourIndex(hashing, dimension, cells, rows_per_cell, rows, keep(rows.mapInArrow(enter, entry_layout)))
 
 
 def _visits(queries: DataFrame, hashing: StableHashing, cells: int) -> DataFrame:
@@ -224,10 +231,12 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, *, exclude_ow
         blocks = ((askers[at], np.arange(lows[at], highs[at])) for at in by_size if lows[at] < highs[at])
         return pa.table(_rerank(visitors, members, blocks, depth).shortlists())
 
-    def meet(visits: DataFrame, entries: DataFrame, parts: DataFrame) -> DataFrame:
+    def meet(visits: DataFrame, entries: DataFrame) -> DataFrame:
         """Bring each cell's visitors and members together, in blocks of bounded size on both sides."""
-        shifts = visits.groupBy("cell").agg(F.ceil(F.count("*") / index.rows_per_cell).alias("shifts"))
-        grid = keep(shifts.join(parts, "cell", "left").fillna(1))
+        entries = entries.where(F.col("equals_before") < depth).drop("equals_before")
+        blocks = F.ceil(F.count("*") / index.rows_per_cell)
+        shifts = visits.groupBy("cell").agg(blocks.alias("shifts"))
+        grid = keep(shifts.join(entries.groupBy("cell").agg(blocks.alias("parts")), "cell"))
         sides = []
         for rows, own, other in ((visits, "shift", "part"), (entries, "part", "shift")):
             placed = skew_safe_join(rows, grid, ["cell"]).withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
@@ -236,7 +245,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, *, exclude_ow
         return sides[0].cogroup(sides[1]).applyInArrow(probe, _SHORTLISTS)
 
     visits = keep(_visits(queries, index.hashing, index.cells))
-    found = keep(_merged(meet(visits, index.entries, index.parts), k, exclude_own))
+    found = keep(_merged(meet(visits, index.entries), k, exclude_own))
     served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = keep(queries.join(served, "vec_id", "left_anti"))
     if short.isEmpty():
@@ -245,7 +254,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, *, exclude_ow
     bucket = F.lit(0).cast("long")
     all_rows = index.rows.withColumns({"bucket": bucket, "cell": F.pmod(F.xxhash64("vec_id"), F.lit(index.cells))})
     everywhere = short.withColumn("cell", F.explode(F.sequence(bucket, bucket + index.cells - 1)))
-    scanned = meet(everywhere.withColumn("buckets", F.array(bucket)), all_rows, index.parts.limit(0))
+    scanned = meet(everywhere.withColumn("buckets", F.array(bucket)), all_rows)
     return found.join(short, found["query_id"] == short["vec_id"], "left_anti").union(_merged(scanned, k, exclude_own))
 
 
