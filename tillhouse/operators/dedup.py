@@ -25,11 +25,18 @@ def top_per_key(
     return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= count)
 
 
-def dedup(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] | None = None) -> DataFrame:
+def dedup(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] | None = None, *, few_repeats: bool = False
+) -> DataFrame:
     """One row per key: the first by ``order_by``, by default the smallest in the other columns.
 
     ``dropDuplicates`` keeps whichever row it meets first, which changes with partitioning and retries.
+
+    Discarding repeats before the shuffle makes each task sort all that it scans, which is many times its size on
+    disk. With ``few_repeats`` that would not pay, so the rows are shuffled as they come and sorted only once.
     """
+    if few_repeats:
+        rows = rows.repartition(*keys)
     if order_by is None:
         order_by = smallest_first([name for name in rows.columns if name not in keys] or keys)
     return top_per_key(rows, keys, order_by, 1, "_place").drop("_place")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -58,23 +59,42 @@ def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     return skew_safe_join(rows, wanted.select(*keys).distinct(), keys, "left_semi", null_safe=True)
 
 
+def shared_keys(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys that both tables hold, nulls being equal."""
+    return first.select(*keys).repartition(*keys).intersect(second.select(*keys).repartition(*keys).distinct())
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that match a row of ``keys``, nulls being equal, and the others. Few saved keys need no shuffle."""
+    join = partial(skew_safe_join, rows, keys, keys.columns, null_safe=True)
+    return join("left_semi"), join("left_anti")
+
+
 def swap_rows(
     table: Table,
     keys: Sequence[str],
     old: DataFrame,
     new: DataFrame,
     *,
+    added: tuple[DataFrame, Collection[str]] | None = None,
     stamps: Collection[str] = (),
     properties: Mapping[str, Any] | None = None,
 ) -> None:
     """Put the saved rows ``new`` in place of ``old``, which are the stored rows of the same keys.
 
-    A partition is rewritten only if its rows change outside the ``stamps`` columns.
+    ``added`` gives rows of keys that the table lacks, which need no comparison, and the partitions they may fall in.
+    Any other partition is rewritten only if its rows change outside the ``stamps`` columns.
     """
     touched = table.partitions_of(differing_rows(old, new, [name for name in new.columns if name not in stamps]))
-    kept = skew_safe_join(table.read(touched), old.select(*keys).distinct(), keys, "left_anti", null_safe=True)
-    rows = kept.unionByName(new.where(table.version().label().isin(touched)), allowMissingColumns=True)
-    table.replace_partitions(rows, touched, properties=properties)
+    if added:
+        touched.update(added[1])
+    arriving = new.where(table.version().label().isin(touched))
+    if added:
+        arriving = arriving.unionByName(added[0])
+    # The rows that stay are read from their partitions' own files, and so are clustered already.
+    _, kept = split_by_keys(table.read(touched), old.select(*keys).distinct())
+    rows = kept.unionByName(table.cluster(arriving), allowMissingColumns=True)
+    table.replace_partitions(rows, touched, clustered=True, properties=properties)
 
 
 @dataclass(frozen=True)
@@ -111,7 +131,7 @@ def merge_best(
     properties = {**(properties or {}), "rule": rule.name, "hidden": list(rule.hidden)}
 
     def best(entrants: DataFrame) -> DataFrame:
-        return dedup(entrants, rule.keys, rule.precedence)
+        return dedup(entrants, rule.keys, rule.precedence, few_repeats=True)
 
     if rebuild or not table.exists():
         table.replace(rule.derive(best(incoming)), partition_by=rule.partition_by, properties=properties)
@@ -119,11 +139,15 @@ def merge_best(
         raise TableError(f"{table.name} was not built by the rule {rule.name!r} and must be rebuilt before a merge")
     else:
         with workspace(table.spark) as save:
-            sent = save(best(incoming))
-            places = partitions_with(table, rule.keys[0], sent) if rule.moves else table.partitions_of(sent)
-            rivals = save(with_keys_of(table.read(places), sent, rule.keys))
-            winners = save(rule.derive(best(sent.unionByName(rivals.select(*sent.columns)))))
-            swap_rows(table, rule.keys, rivals, winners, properties=properties)
+            places = partitions_with(table, rule.keys[0], incoming) if rule.moves else table.partitions_of(incoming)
+            stored = table.read(places)
+            # Keys alone are shuffled to find the resent rows, and only those are saved and compared.
+            contested = save(shared_keys(stored, incoming, rule.keys))
+            resent, unseen = split_by_keys(incoming, contested)
+            rivals = save(split_by_keys(stored, contested)[0])
+            winners = save(rule.derive(best(resent.unionByName(rivals.select(*resent.columns)))))
+            added = rule.derive(best(unseen)), table.partitions_of(rule.derive(unseen))
+            swap_rows(table, rule.keys, rivals, winners, added=added, properties=properties)
     if rule.moves:
         id_directory(table, rule.keys[0])
 

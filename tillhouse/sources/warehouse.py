@@ -161,6 +161,11 @@ class Table:
         """The labels of the partitions that ``rows`` belong in."""
         return {label for (label,) in rows.select(self._published().label()).distinct().collect()}
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` by their partition, so that they can be written beside rows that need no shuffle."""
+        labelled = rows.withColumn(_HIDDEN_PARTITION, F.expr(self._published().partition_by))
+        return labelled.hint("rebalance", _HIDDEN_PARTITION).drop(_HIDDEN_PARTITION)
+
     def replace(
         self,
         rows: DataFrame,
