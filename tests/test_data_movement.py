@@ -7,9 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, line, lines_frame
+from tests.support import assert_rows, land, line, lines_frame
+from tillhouse.model.landing import Landing
 from tillhouse.model.layers import FACT, GOLD
 from tillhouse.plans.fact_loads import merge_lines
+from tillhouse.plans.orders import update_orders
 from tillhouse.sources.scratch import materialize
 
 
@@ -59,3 +61,14 @@ def test_a_merge_stores_new_lines_once_and_still_applies_corrections(spark, ware
         merge_lines(table, delivery, latest_wins=False)
     assert_rows(table.read().groupBy("quantity").count(), [(1, 2010), (2, 990)])
     assert 3000 <= moved.written_rows < 3300
+
+
+def test_new_orders_are_stored_once_in_each_layer(spark, tmp_path, warehouse):
+    landing = Landing(spark, str(tmp_path))
+    land(landing, "a.csv", *[line(str(number)) for number in range(1000)])
+    update_orders(landing, warehouse)
+    land(landing, "b.csv", *[line(str(number), quantity="1") for number in range(990, 3000)])
+    with traffic(spark) as moved:
+        update_orders(landing, warehouse)
+    assert_rows(warehouse.table(GOLD, FACT).read().groupBy("quantity").count(), [(1, 2010), (2, 990)])
+    assert 2010 + 2 * 3000 <= moved.written_rows < 8500

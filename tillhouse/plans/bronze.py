@@ -50,7 +50,9 @@ def append_orders(lines: DataFrame, warehouse: Warehouse) -> None:
     """Add order lines with lineage to bronze, but for those of files that it has taken before."""
     table, rows = bronze_orders(warehouse), ORDER_ITEMS.as_bronze(lines)
     if table.exists():
-        table.append(skew_safe_join(rows, loaded_files(warehouse).select("file_name"), ["file_name"], "left_anti"))
+        unseen = skew_safe_join(rows, loaded_files(warehouse).select("file_name"), ["file_name"], "left_anti")
+        # All rows of a landed file share their day.
+        table.append(unseen, clustered=True)
     else:
         table.replace(rows, partition_by=_ORDER_PARTITION)
 

@@ -17,13 +17,13 @@ from tillhouse.model.gold import FACT_PARTITION, fact_order_items
 from tillhouse.model.landing import Landing, unpack
 from tillhouse.model.layers import FACT, GOLD, SILVER, SILVER_LINES
 from tillhouse.model.shop import Extract, StoredShop
-from tillhouse.model.silver import clean_order_items
+from tillhouse.model.silver import clean_order_items, order_item_rules
 from tillhouse.model.view import VIEW
 from tillhouse.plans.bronze import append_orders, bronze_orders, loaded_files
 from tillhouse.plans.fact_loads import at_restated_rates, quarterly_deliveries
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.tables import build_table
-from tillhouse.plans.upkeep import follow_partitions, partitions_with, swap_rows, with_keys_of
+from tillhouse.plans.upkeep import follow_partitions, partitions_with, shared_keys, split_by_keys, swap_rows
 from tillhouse.session import run_together
 from tillhouse.sources.lookups import literal_table
 from tillhouse.sources.scratch import workspace
@@ -50,15 +50,21 @@ def _update_silver(warehouse: Warehouse) -> None:
         build_table(StoredShop(warehouse), warehouse, SILVER_LINES, progress)
     elif seen < current.number:
         with workspace(warehouse.spark) as save:
-            orders = save(bronze.written_since(seen).select("order_id").distinct())
-
-            def rows_in(table: Table) -> DataFrame:
-                rows = with_keys_of(table.read(partitions_with(table, "order_id", orders)), orders, ["order_id"])
-                return save(clean_order_items(rows) if table is bronze else rows)
-
-            old, new = run_together(warehouse.spark, rows_in, [silver, bronze])
+            landed = bronze.written_since(seen)
+            days, landing_days = run_together(
+                warehouse.spark, lambda table: partitions_with(table, "order_id", landed), [silver, bronze]
+            )
+            cleaned, earlier = silver.read(days), bronze.kept_since(seen, landing_days)
+            # After an erasure, either table may hold an order that the other lacks.
+            stored_orders = cleaned.select("order_id").union(earlier.select("order_id"))
+            known = save(shared_keys(stored_orders, landed, ["order_id"]))
+            resent, unseen = split_by_keys(landed, known)
+            versions = resent.unionByName(split_by_keys(earlier, known)[0])
+            displaced = split_by_keys(cleaned, known)[0]
+            old, new = run_together(warehouse.spark, save, [displaced, clean_order_items(versions)])
+            added = clean_order_items(unseen), silver.partitions_of(unseen.withColumns(order_item_rules()))
             stamps = [*ORDER_ITEMS.lineage, "processed_time"]
-            swap_rows(silver, ["order_id"], old, new, stamps=stamps, properties=progress)
+            swap_rows(silver, ["order_id"], old, new, added=added, stamps=stamps, properties=progress)
 
 
 def carry_orders(warehouse: Warehouse) -> None:

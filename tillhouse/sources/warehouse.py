@@ -157,6 +157,11 @@ class Table:
         current = self._published()
         return self._scan(current, current.folders.keys() - self.version(version).folders.keys())
 
+    def kept_since(self, version: int, partitions: Collection[str]) -> DataFrame:
+        """The current rows of some partitions that lie in folders which an earlier version had too."""
+        current, earlier = self._published(), self.version(version).folders
+        return self._scan(current, [each for each in current.folders if earlier.get(each) in partitions])
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that ``rows`` belong in."""
         return {label for (label,) in rows.select(self._published().label()).distinct().collect()}
@@ -210,10 +215,10 @@ class Table:
         kept = {folder: label for folder, label in current.folders.items() if label not in partitions}
         self._advance(current, kept | written, properties)
 
-    def append(self, rows: DataFrame, *, properties: Mapping[str, Any] | None = None) -> None:
+    def append(self, rows: DataFrame, *, clustered: bool = False, properties: Mapping[str, Any] | None = None) -> None:
         """Add rows in files of their own. Stored files and other properties stay as they are."""
         current = self._published()
-        self._advance(current, current.folders | self._write(rows, current, clustered=False), properties)
+        self._advance(current, current.folders | self._write(rows, current, clustered), properties)
 
     def set_properties(self, properties: Mapping[str, Any]) -> None:
         """Publish new bookkeeping over the same rows."""
