@@ -7,11 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, land, line, lines_frame
+from tests.odd_rows import ODD_ROWS
+from tests.support import assert_rows, land, line, lines_frame, write_extract
 from tillhouse.model.landing import Landing
 from tillhouse.model.layers import FACT, GOLD
 from tillhouse.plans.fact_loads import merge_lines
 from tillhouse.plans.orders import update_orders
+from tillhouse.plans.tables import transactions_denorm
 from tillhouse.sources.scratch import materialize
 
 
@@ -72,3 +74,8 @@ def test_new_orders_are_stored_once_in_each_layer(spark, tmp_path, warehouse):
         update_orders(landing, warehouse)
     assert_rows(warehouse.table(GOLD, FACT).read().groupBy("quantity").count(), [(1, 2010), (2, 990)])
     assert 2010 + 2 * 3000 <= moved.written_rows < 8500
+
+
+def test_the_view_adds_the_wide_attributes_after_its_last_shuffle(spark, tmp_path, plan_of):
+    view = transactions_denorm(spark, write_extract(tmp_path, **ODD_ROWS))
+    assert re.findall(r"Join \[(\w+)", plan_of(view))[:3] == ["date_id", "product_id", "customer_id"]

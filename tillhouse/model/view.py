@@ -31,6 +31,8 @@ ARMS = {
     ),
     "customer": (DIM_CUSTOMERS, "customer_id", ("country", "state")),
 }
+# A join with a large dimension shuffles all attributes added before it. The calendar is small enough to broadcast.
+JOIN_ORDER = ("customer", "product", "date")
 
 
 def dimensions(shop: Shop, wanted: Collection[str] | None = None) -> list[Dimension]:
@@ -61,9 +63,9 @@ def publish_view(warehouse: Warehouse) -> str:
     # The date is derived from the partition column, so that a filter on it reads only those days' folders.
     day = f"{date_of_key_sql('fact.date_id')} AS transaction_date"
     columns = [day if name == "transaction_date" else f"fact.{name}" for name in FACT_COLUMNS]
+    columns += [f"{table}.{name}" for table, _, attributes in ARMS.values() for name in attributes]
     joins = []
-    for table, key, attributes in ARMS.values():
-        columns += [f"{table}.{name}" for name in attributes]
+    for table, key, _ in map(ARMS.get, JOIN_ORDER):
         # As in skew_safe_join, the hashes let a reader's session split a hot key even when it groups by that key.
         own, other = f"{table}.{key}", f"fact.{key}"
         joins.append(f"JOIN {database}.{table} ON {own} = {other} AND xxhash64({own}) = xxhash64({other})")

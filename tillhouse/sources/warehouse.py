@@ -288,7 +288,7 @@ class Table:
         if by and not clustered:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *by)
-        writer = rows.write.partitionBy(by)
+        writer = rows.write.partitionBy(by).option("compression", "zstd")
         write, entries = self.warehouse.own_folders.fill_new(self.path, _WRITE_PREFIX, writer.parquet)
         return _partition_folders(write, entries) if by else {write: _WHOLE_TABLE}
 
