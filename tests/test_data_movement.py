@@ -11,7 +11,7 @@ from tests.odd_rows import ODD_ROWS
 from tests.support import assert_rows, land, line, lines_frame, write_extract
 from tillhouse.model.landing import Landing
 from tillhouse.model.layers import FACT, GOLD
-from tillhouse.plans.fact_loads import merge_lines
+from tillhouse.plans.fact_loads import load_lines, merge_lines
 from tillhouse.plans.orders import update_orders
 from tillhouse.plans.tables import transactions_denorm
 from tillhouse.sources.scratch import materialize
@@ -79,3 +79,12 @@ def test_new_orders_are_stored_once_in_each_layer(spark, tmp_path, warehouse):
 def test_the_view_adds_the_wide_attributes_after_its_last_shuffle(spark, tmp_path, plan_of):
     view = transactions_denorm(spark, write_extract(tmp_path, **ODD_ROWS))
     assert re.findall(r"Join \[(\w+)", plan_of(view))[:3] == ["date_id", "product_id", "customer_id"]
+
+
+def test_a_late_line_does_not_shuffle_the_stored_lines_of_its_day(spark, warehouse):
+    table, late = warehouse.table(GOLD, FACT), orders(spark, 90_000, 90_001)
+    load_lines(table, {"first": orders(spark, 0, 5000)})
+    with traffic(spark) as moved:
+        load_lines(table, {"late": late})
+    assert table.read().count() == 5001
+    assert 0 < moved.shuffled_rows < 1000
