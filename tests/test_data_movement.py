@@ -11,6 +11,7 @@ from tests.odd_rows import ODD_ROWS
 from tests.support import assert_rows, land, line, lines_frame, write_extract
 from tillhouse.model.landing import Landing
 from tillhouse.model.layers import FACT, GOLD
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.fact_loads import load_lines, merge_lines
 from tillhouse.plans.orders import update_orders
 from tillhouse.plans.tables import transactions_denorm
@@ -88,3 +89,12 @@ def test_a_late_line_does_not_shuffle_the_stored_lines_of_its_day(spark, warehou
         load_lines(table, {"late": late})
     assert table.read().count() == 5001
     assert 0 < moved.shuffled_rows < 1000
+
+
+def test_erasure_does_not_shuffle_the_rows_that_stay(spark, warehouse):
+    table = warehouse.table(GOLD, FACT)
+    table.replace(orders(spark, 0, 5000).withColumn("customer_id", F.col("order_id")), partition_by="landed_on")
+    with traffic(spark) as moved:
+        erase_customers(warehouse, spark.sql("SELECT '7' AS customer_id"))
+    assert table.read().count() == 4999
+    assert 0 < moved.shuffled_rows < 100

@@ -55,8 +55,9 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> list[str]:
             if touched := table.partitions_of(skew_safe_join(table.read(), listed, _KEY, "left_semi")):
                 # Otherwise the unchanged export would look new beside the smaller table, and be merged again.
                 notes = {"export": last_export(table, CUSTOMERS)} if table.name == bronze_name(CUSTOMERS) else {}
+                # The rows come from their partitions' own files, so they need no shuffle to go back there.
                 others = skew_safe_join(table.read(touched), listed, _KEY, "left_anti")
-                table.replace_partitions(others, touched, properties=notes)
+                table.replace_partitions(others, touched, clustered=True, properties=notes)
                 if skew_safe_join(table.read(touched), listed, _KEY, "left_semi").count():
                     raise DataCheckError(f"{table.name} still holds rows of erased customers")
             return warehouse.own_folders.discard(table.unused_folders(keep_versions=1))
