@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tests.odd_rows import ODD_ROWS
 from tests.support import assert_rows, land, line, lines_frame, write_extract
 from tillhouse.model.landing import Landing
-from tillhouse.model.layers import FACT, GOLD
+from tillhouse.model.layers import DIM_CUSTOMERS, DIM_PRODUCTS, FACT, GOLD
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.fact_loads import load_lines, merge_lines
 from tillhouse.plans.orders import update_orders
 from tillhouse.plans.tables import transactions_denorm
 from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.sales import maintain_category_region_sales
 
 
 @contextmanager
@@ -98,3 +99,16 @@ def test_erasure_does_not_shuffle_the_rows_that_stay(spark, warehouse):
         erase_customers(warehouse, spark.sql("SELECT '7' AS customer_id"))
     assert table.read().count() == 4999
     assert 0 < moved.shuffled_rows < 100
+
+
+def test_live_category_totals_store_each_delivered_line_once(spark, tmp_path, warehouse):
+    warehouse.table(GOLD, DIM_PRODUCTS).replace(spark.sql("SELECT 'P1' AS product_id, 'Toys' AS category_name"))
+    warehouse.table(GOLD, DIM_CUSTOMERS).replace(spark.sql("SELECT 'C1' AS customer_id, 'West' AS region"))
+    landing = Landing(spark, str(tmp_path))
+    land(landing, "a.csv", line("0"))
+    maintain_category_region_sales(landing.order_stream(), warehouse)
+    land(landing, "b.csv", *[line(str(number)) for number in range(2000)])
+    with traffic(spark) as moved:
+        totals = maintain_category_region_sales(landing.order_stream(), warehouse)
+    assert_rows(totals.select("category_name", "region", "line_count"), [("Toys", "West", 2000)])
+    assert 2000 <= moved.written_rows < 2200
