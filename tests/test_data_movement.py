@@ -15,6 +15,7 @@ from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.fact_loads import load_lines, merge_lines
 from tillhouse.plans.orders import update_orders
 from tillhouse.plans.tables import transactions_denorm
+from tillhouse.reports.products import monthly_sales_bridge
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.sales import maintain_category_region_sales
 
@@ -112,3 +113,12 @@ def test_live_category_totals_store_each_delivered_line_once(spark, tmp_path, wa
         totals = maintain_category_region_sales(landing.order_stream(), warehouse)
     assert_rows(totals.select("category_name", "region", "line_count"), [("Toys", "West", 2000)])
     assert 2000 <= moved.written_rows < 2200
+
+
+def test_the_sales_bridge_cleans_the_feed_once_and_leaves_out_what_is_no_sale(spark, tmp_path, plan_of):
+    no_sales = [{"quantity": "-1"}, {"unit_price_currency": "EUR"}, {"product_id": None}]
+    lines = [line("a"), line("b", dt=None)]
+    lines += [line(f"{day}{each}", dt=day, **each) for each in no_sales for day in ("2025-03-09", "2025-06-01")]
+    bridge = monthly_sales_bridge(spark, write_extract(tmp_path, raw_order_items=lines))
+    assert "RLIKE" not in plan_of(bridge)
+    assert_rows(bridge.select(F.month("month_start"), "gained_sgd", "sold_sgd"), [(3, 124, 124)])

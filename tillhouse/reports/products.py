@@ -90,14 +90,18 @@ def monthly_sales_bridge(spark: SparkSession, shop_dir: str) -> DataFrame:
     previous_sgd + price_sgd + volume_sgd + gained_sgd - lost_sgd = sold_sgd, which is before returns.
     A month without sales shows the loss of all that the month before sold.
     """
-    months = (
+    # As a filter, this would be pushed below the cleaning and parse each field again for every use of it.
+    is_sale = (F.col("quantity") > 0) & F.col("net_amount_sgd").isNotNull()
+    sums = materialize(
         open_shop(spark, shop_dir)
         .fact()
-        .where(F.col("quantity") > 0)
-        .dropna(subset=["product_id", "transaction_date", "net_amount_sgd"])
         .groupBy("product_id", month_start("transaction_date").alias("month_start"))
-        .agg(F.sum("quantity").alias("units"), F.sum("net_amount_sgd").alias("sales"))
+        .agg(
+            F.sum(F.when(is_sale, F.col("quantity"))).alias("units"),
+            F.sum(F.when(is_sale, F.col("net_amount_sgd"))).alias("sales"),
+        )
     )
+    months = sums.dropna()
     earlier = months.withColumn("month_start", F.add_months("month_start", 1))
     both = months.join(earlier.toDF(*months.columns[:2], "old_units", "old_sales"), months.columns[:2], "full")
 
