@@ -17,7 +17,7 @@ from tillhouse.plans.orders import update_orders
 from tillhouse.plans.tables import transactions_denorm
 from tillhouse.reports.products import monthly_sales_bridge
 from tillhouse.sources.scratch import materialize
-from tillhouse.streaming.sales import maintain_category_region_sales
+from tillhouse.streaming.sales import add_unseen_lines, maintain_category_region_sales
 
 
 @contextmanager
@@ -122,3 +122,12 @@ def test_the_sales_bridge_cleans_the_feed_once_and_leaves_out_what_is_no_sale(sp
     bridge = monthly_sales_bridge(spark, write_extract(tmp_path, raw_order_items=lines))
     assert "RLIKE" not in plan_of(bridge)
     assert_rows(bridge.select(F.month("month_start"), "gained_sgd", "sold_sgd"), [(3, 124, 124)])
+
+
+def test_unseen_lines_are_made_distinct_and_sorted_into_days_by_one_shuffle(spark, warehouse):
+    seen, lines = warehouse.table(GOLD, "seen"), orders(spark, 0, 2000)
+    with traffic(spark) as moved:
+        add_unseen_lines(seen, lines)
+    assert moved.shuffled_rows == 2000
+    add_unseen_lines(seen, orders(spark, 1990, 2010).union(orders(spark, 2000, 2020)))
+    assert seen.read().count() == 2020

@@ -15,8 +15,9 @@ from tillhouse.model.silver import order_item_rules
 from tillhouse.operators.joins import COPIES, Dimension, weighted_star_join, weighted_total
 from tillhouse.plans.fact_loads import merge_lines
 from tillhouse.plans.tables import build_table
-from tillhouse.plans.upkeep import follow_partitions
+from tillhouse.plans.upkeep import follow_partitions, shared_keys, split_by_keys
 from tillhouse.session import run_together
+from tillhouse.sources.scratch import workspace
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.replay import landing_order, replay
 from tillhouse.streaming.runner import run
@@ -25,14 +26,23 @@ from tillhouse.streaming.runner import run
 def add_unseen_lines(seen: Table, lines: DataFrame) -> None:
     """Append the distinct raw lines with an order time that the table lacks.
 
-    Exact repeats share their order time, so only the days of the delivery are searched for them.
+    Exact repeats share their order time, so only the days of the delivery are searched for them, and one shuffle
+    by ranges of that time both brings the repeats together and sorts the lines into days.
     """
     ordered_at = order_item_rules()["order_ts"].alias("ordered_at")
-    timed = lines.select(*ORDER_ITEMS.fields, ordered_at).dropna(subset=["ordered_at"])
-    if seen.exists():
-        seen.append(timed.distinct().subtract(seen.read(seen.partitions_of(timed))))
-    else:
-        seen.replace(timed.distinct(), partition_by=utc_day_sql("ordered_at"))
+    timed = lines.select(*ORDER_ITEMS.fields, ordered_at)
+
+    def each_once(rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset=["ordered_at"]).repartitionByRange("ordered_at", "order_id").distinct()
+
+    if not seen.exists():
+        seen.replace(each_once(timed), partition_by=utc_day_sql("ordered_at"), clustered=True)
+        return
+    with workspace(seen.spark) as save:
+        stored = seen.read(seen.partitions_of(timed)).select(*ORDER_ITEMS.fields)
+        resent = save(shared_keys(stored, lines, ORDER_ITEMS.keys))
+        _, unseen = split_by_keys(timed, save(split_by_keys(stored, resent)[0]))
+        seen.append(each_once(unseen), clustered=True)
 
 
 def hourly_sales(raw_lines: DataFrame) -> DataFrame:
