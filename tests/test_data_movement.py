@@ -11,6 +11,7 @@ from tests.odd_rows import ODD_ROWS
 from tests.support import assert_rows, land, line, lines_frame, write_extract
 from tillhouse.model.landing import Landing
 from tillhouse.model.layers import DIM_CUSTOMERS, DIM_PRODUCTS, FACT, GOLD
+from tillhouse.model.shop import Extract
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.fact_loads import load_lines, merge_lines
 from tillhouse.plans.orders import update_orders
@@ -131,3 +132,16 @@ def test_unseen_lines_are_made_distinct_and_sorted_into_days_by_one_shuffle(spar
     assert moved.shuffled_rows == 2000
     add_unseen_lines(seen, orders(spark, 1990, 2010).union(orders(spark, 2000, 2020)))
     assert seen.read().count() == 2020
+
+
+def assert_scan_tasks_hold_no_lines(plan):
+    """Between the scan of the raw lines and their first shuffle, nothing may gather rows."""
+    before_scan = re.split(r"FileScan parquet \[dt#", plan)
+    assert len(before_scan) > 1
+    assert not re.search("Sort|Aggregate", before_scan[0].rpartition("Exchange")[2])
+
+
+def test_the_fact_sorts_its_lines_only_after_the_shuffle(spark, tmp_path, plan_of):
+    fact = Extract(spark, write_extract(tmp_path, raw_order_items=[line(quantity="3"), line(), line()])).fact()
+    assert_scan_tasks_hold_no_lines(plan_of(fact))
+    assert_rows(fact.select("quantity"), [(2,)])

@@ -81,7 +81,7 @@ class Extract(Shop):
     def count_rows(self, name: str) -> int:
         if name == SILVER_LINES:
             # Which version of a line wins does not matter here, so only the keys need a shuffle.
-            return self.raw(ORDER_ITEMS).select(*ORDER_ITEMS.keys).distinct().count()
+            return self.raw(ORDER_ITEMS).select(*ORDER_ITEMS.keys).repartition(*ORDER_ITEMS.keys).distinct().count()
         return super().count_rows(name)
 
 

@@ -112,7 +112,7 @@ def order_item_rules() -> dict[str, Column]:
 
 def clean_order_items(order_items: DataFrame, processed_at: datetime | None = None) -> DataFrame:
     """Keep one row per raw order and line number, so "1" and "01" both survive, and type its fields."""
-    typed = dedup(order_items, ORDER_ITEMS.keys).withColumns(order_item_rules())
+    typed = dedup(order_items, ORDER_ITEMS.keys, few_repeats=True).withColumns(order_item_rules())
     return with_timestamp(typed, "processed_time", processed_at)
 
 

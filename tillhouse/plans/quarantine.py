@@ -108,7 +108,7 @@ def screen_order_items(order_items: DataFrame, warehouse: Warehouse) -> DataFram
     )
     found = F.filter(described, lambda fault: fault["reason"].isNotNull())
     with workspace(warehouse.spark) as save:
-        lines = dedup(order_items, ORDER_ITEMS.keys)
+        lines = dedup(order_items, ORDER_ITEMS.keys, few_repeats=True)
         judged = save(lines.withColumns({cleaned[field]: rule for field, rule in rules.items()}))
         sound = judged.where(is_sound).select(*[F.col(cleaned.get(name, name)).alias(name) for name in lines.columns])
         return _store_apart(
