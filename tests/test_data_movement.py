@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_rows import ODD_ROWS
 from tests.support import assert_rows, land, line, lines_frame, write_extract
+from tillhouse.learning.recommendations import recommend
 from tillhouse.model.landing import Landing
 from tillhouse.model.layers import DIM_CUSTOMERS, DIM_PRODUCTS, FACT, GOLD
 from tillhouse.model.shop import Extract
@@ -17,6 +18,7 @@ from tillhouse.plans.fact_loads import load_lines, merge_lines
 from tillhouse.plans.orders import update_orders
 from tillhouse.plans.tables import transactions_denorm
 from tillhouse.reports.products import monthly_sales_bridge
+from tillhouse.session import overridden
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.sales import add_unseen_lines, maintain_category_region_sales
 
@@ -145,3 +147,14 @@ def test_the_fact_sorts_its_lines_only_after_the_shuffle(spark, tmp_path, plan_o
     fact = Extract(spark, write_extract(tmp_path, raw_order_items=[line(quantity="3"), line(), line()])).fact()
     assert_scan_tasks_hold_no_lines(plan_of(fact))
     assert_rows(fact.select("quantity"), [(2,)])
+
+
+def test_popular_offers_are_not_shuffled_again_for_each_lookup(spark):
+    history = spark.range(5000).selectExpr(
+        "string(id) AS customer_id", "string(id) AS transaction_id", "string(id % 50 + 10) AS product_id"
+    )
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}), traffic(spark) as moved:
+        offers = recommend(history).collect()
+    first_customer = sorted((offer.place, offer.product_id) for offer in offers if offer.customer_id == "0")
+    assert first_customer == [(place, str(10 + place)) for place in range(1, 11)]
+    assert len(offers) == 50_000 and moved.shuffled_rows < 3 * len(offers)

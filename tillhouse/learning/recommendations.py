@@ -29,6 +29,10 @@ AFFINITY_WEIGHT = 0.3
 SIGNIFICANT = 10.83
 # Added to each product's joint sales, so that a few orders cannot make a strong affinity.
 PRIOR_ORDERS = 10
+# So many of the most popular products get a small lookup table of their own. No result depends on it.
+BEST_SELLERS = 1000
+# A customer's candidates are scored in one more group for every so many products owned.
+PRODUCTS_PER_GROUP = 1000
 
 
 def affinities(lines: DataFrame) -> DataFrame:
@@ -50,18 +54,27 @@ def affinities(lines: DataFrame) -> DataFrame:
     return shares.toDF("product_id", "companion", "affinity")
 
 
+def _by_rank(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add product columns by ``rank``. Most rows ask for a best seller, and those are found without a shuffle."""
+    is_best_seller = F.col("rank") <= BEST_SELLERS
+    near = skew_safe_join(rows.where(is_best_seller), materialize(products.where(is_best_seller)), ["rank"])
+    return near.unionByName(skew_safe_join(rows.where(~is_best_seller), products, ["rank"]))
+
+
 def _popular_candidates(owned: DataFrame, customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Rows of (customer_id, product_id) that include the ``count`` most popular products each one lacks.
+    """Customers with the ``rank`` and ``share`` of products that include the ``count`` most popular ones they lack.
 
     Each of those ranks at most ``count`` behind the top or behind a product that the customer owns, so
-    they follow from single rows, even for a customer who owns most of the catalog.
+    they follow from single rows, even for a customer who owns most of the catalog. None ranks further than
+    ``count`` behind the number of products owned.
     """
-    ranks = products.select("product_id", "rank")
-    owned_ranks = skew_safe_join(skew_safe_join(owned, ranks, ["product_id"]), customers, ["customer_id"])
-    anchors = owned_ranks.where(F.col("rank") < F.col("owned_count") + count).select("customer_id", "rank")
-    anchors = anchors.unionByName(customers.select("customer_id", F.lit(0).alias("rank")))
-    following = anchors.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count)))
-    return skew_safe_join(following, ranks, ["rank"]).drop("rank")
+    reach = F.col("owned_count") + count
+    anchors = owned.where(F.col("rank") < reach).select(*customers.columns, "rank")
+    anchors = anchors.unionByName(customers.withColumn("rank", F.lit(0)))
+    # The top itself supplies the first ranks.
+    first = F.when(F.col("rank") == 0, 1).otherwise(F.greatest("rank", F.lit(count)) + 1)
+    following = anchors.withColumn("rank", F.explode(F.sequence(first, F.least(F.col("rank") + count, reach))))
+    return _by_rank(following, products.select("rank", "share"))
 
 
 def recommend(history: DataFrame, count: int = 10) -> DataFrame:
@@ -70,28 +83,35 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
         history.select("customer_id", "transaction_id", "product_id").dropna(subset=["customer_id", "product_id"])
     )
     owned = materialize(lines.drop("transaction_id").distinct())
-    customers = owned.groupBy("customer_id").agg(F.count("*").alias("owned_count"))
+    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned_count")))
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     ranked = running_totals(buyers, [F.desc("buyers"), "product_id"], {"rank": F.lit(1), "sold": F.col("buyers")})
     products = materialize(ranked.select("product_id", "rank", (F.col("buyers") / F.col("sold_total")).alias("share")))
 
-    companions = skew_safe_join(owned, affinities(lines), ["product_id"])
+    # Candidates far outnumber purchases, so they get all that a score needs beforehand, and go by rank.
+    ranks = products.select("product_id", "rank")
+    owned = materialize(skew_safe_join(skew_safe_join(owned, customers, ["customer_id"]), ranks, ["product_id"]))
+    links = skew_safe_join(affinities(lines), products.withColumnRenamed("product_id", "companion"), ["companion"])
     evidence = [
-        companions.select("customer_id", F.col("companion").alias("product_id"), "affinity"),
+        skew_safe_join(owned.drop("rank"), materialize(links.drop("companion")), ["product_id"]).drop("product_id"),
         _popular_candidates(owned, customers, products, count),
-        owned.withColumn("is_owned", F.lit(True)),
+        owned.drop("product_id").withColumn("is_owned", F.lit(True)),
     ]
+    # An ordinary customer's evidence meets in one task, which passes on only the best. A large account's is spread.
+    spread = F.pmod("rank", F.ceil(F.col("owned_count") / PRODUCTS_PER_GROUP))
     offers = (
         union_all(evidence)
-        .groupBy("customer_id", "product_id")
-        .agg(total("affinity").alias("affinity"), F.count("is_owned").alias("times_owned"))
-        .where(F.col("times_owned") == 0)
+        .withColumn("group", spread)
+        .repartition("customer_id", "group")
+        .groupBy("customer_id", "group", "owned_count", "rank")
+        .agg(total("affinity").alias("affinity"), F.max("share").alias("share"), F.count("is_owned").alias("times"))
+        .where(F.col("times") == 0)
     )
-    scored = skew_safe_join(skew_safe_join(offers, products, ["product_id"]), customers, ["customer_id"])
     # Rounded, so that the order in which doubles were added cannot reorder equal scores.
     score = F.round(F.col("share") + AFFINITY_WEIGHT * F.col("affinity") / F.col("owned_count"), 14)
-    best = top_per_key(scored.withColumn("score", score), ["customer_id"], [F.desc("score"), "rank"], count)
-    return best.select("customer_id", "place", "product_id", "score")
+    scored = offers.select("customer_id", "rank", score.alias("score"))
+    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "rank"], count)
+    return _by_rank(materialize(best), ranks).select("customer_id", "place", "product_id", "score")
 
 
 def product_recommendations(spark: SparkSession, shop_dir: str, cutoff: date = date(2025, 8, 1)) -> DataFrame:
