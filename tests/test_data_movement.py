@@ -17,6 +17,7 @@ from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.fact_loads import load_lines, merge_lines
 from tillhouse.plans.orders import update_orders
 from tillhouse.plans.tables import transactions_denorm
+from tillhouse.reports.lines import transactions_keep_orphans
 from tillhouse.reports.products import monthly_sales_bridge
 from tillhouse.session import overridden
 from tillhouse.sources.scratch import materialize
@@ -158,3 +159,10 @@ def test_popular_offers_are_not_shuffled_again_for_each_lookup(spark):
     first_customer = sorted((offer.place, offer.product_id) for offer in offers if offer.customer_id == "0")
     assert first_customer == [(place, str(10 + place)) for place in range(1, 11)]
     assert len(offers) == 50_000 and moved.shuffled_rows < 3 * len(offers)
+
+
+def test_keeping_orphans_adds_the_wide_attributes_last_and_broadcasts_the_calendar(spark, tmp_path, plan_of):
+    plan = plan_of(transactions_keep_orphans(spark, write_extract(tmp_path, **ODD_ROWS)))
+    joins = re.findall(r"(\w+)Join \[(?:coalesce\()?(\w+)", plan)[:3]
+    assert [key for _, key in joins] == ["date_id", "product_id", "customer_id"]
+    assert joins[0][0] == "BroadcastHash"

@@ -37,10 +37,11 @@ JOIN_ORDER = ("customer", "product", "date")
 
 def dimensions(shop: Shop, wanted: Collection[str] | None = None) -> list[Dimension]:
     """The three arms of the star, with all the view's attributes or only the ``wanted`` ones."""
-    return [
-        Dimension(name, shop.table(table), key, [each for each in attributes if wanted is None or each in wanted])
-        for name, (table, key, attributes) in ARMS.items()
-    ]
+    arms = []
+    for name, (table, key, attributes) in ARMS.items():
+        shown = [each for each in attributes if wanted is None or each in wanted]
+        arms.append(Dimension(name, shop.table(table), key, shown, unique=table == DIM_DATE))
+    return arms
 
 
 def transactions(shop: Shop, *, keep_orphans: bool = False) -> DataFrame:

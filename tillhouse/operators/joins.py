@@ -79,12 +79,16 @@ def enrich(
 
 @dataclass(frozen=True)
 class Dimension:
-    """One arm of a star: a table, the key it shares with the fact, and the attributes wanted from it."""
+    """One arm of a star: a table, the key it shares with the fact, and the attributes wanted from it.
+
+    ``unique`` tells that no key repeats, which spares the guard against a hot one. It changes no result.
+    """
 
     name: str
     rows: DataFrame
     key: str
     attributes: Sequence[str] = ()
+    unique: bool = False
 
 
 def star_join(fact: DataFrame, dimensions: Sequence[Dimension], *, keep_orphans: bool = False) -> DataFrame:
@@ -94,12 +98,16 @@ def star_join(fact: DataFrame, dimensions: Sequence[Dimension], *, keep_orphans:
     column per dimension tells whether it matched.
     """
     joined = fact
-    for dimension in dimensions:
+    # Each shuffle carries the attributes added before it, so narrow dimensions go first and plain lookups last.
+    for dimension in sorted(dimensions, key=lambda each: (each.unique, len(each.attributes))):
         side = dimension.rows.select(
             dimension.key, *dimension.attributes, F.lit(True).alias(f"has_{dimension.name}")
         )
         keys = [dimension.key]
-        joined = left_join_many(joined, side, keys, fact) if keep_orphans else skew_safe_join(joined, side, keys)
+        if keep_orphans and not dimension.unique:
+            joined = left_join_many(joined, side, keys, fact)
+        else:
+            joined = skew_safe_join(joined, side, keys, "left" if keep_orphans else "inner")
     attributes = [name for dimension in dimensions for name in dimension.attributes]
     markers = [f"has_{dimension.name}" for dimension in dimensions] if keep_orphans else []
     return joined.select(*fact.columns, *attributes, *[F.col(name).isNotNull().alias(name) for name in markers])
