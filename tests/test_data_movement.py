@@ -163,6 +163,6 @@ def test_popular_offers_are_not_shuffled_again_for_each_lookup(spark):
 
 def test_keeping_orphans_adds_the_wide_attributes_last_and_broadcasts_the_calendar(spark, tmp_path, plan_of):
     plan = plan_of(transactions_keep_orphans(spark, write_extract(tmp_path, **ODD_ROWS)))
-    joins = re.findall(r"(\w+)Join \[(?:coalesce\()?(\w+)", plan)[:3]
+    joins = re.findall(r"(\w+)Join \[(?:\w+\()*(\w+)", plan)[:3]
     assert [key for _, key in joins] == ["date_id", "product_id", "customer_id"]
     assert joins[0][0] == "BroadcastHash"
