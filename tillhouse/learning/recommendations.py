@@ -109,9 +109,11 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     )
     # Rounded, so that the order in which doubles were added cannot reorder equal scores.
     score = F.round(F.col("share") + AFFINITY_WEIGHT * F.col("affinity") / F.col("owned_count"), 14)
-    scored = offers.select("customer_id", "rank", score.alias("score"))
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "rank"], count)
-    return _by_rank(materialize(best), ranks).select("customer_id", "place", "product_id", "score")
+    order, is_spread = [F.desc("score"), "rank"], F.col("owned_count") > PRODUCTS_PER_GROUP
+    scored = offers.select("customer_id", "group", "owned_count", "rank", score.alias("score"))
+    leading = materialize(top_per_key(scored, ["customer_id", "group"], order, count))
+    best = leading.where(~is_spread).unionByName(top_per_key(leading.where(is_spread), ["customer_id"], order, count))
+    return _by_rank(best, ranks).select("customer_id", "place", "product_id", "score")
 
 
 def product_recommendations(spark: SparkSession, shop_dir: str, cutoff: date = date(2025, 8, 1)) -> DataFrame:
