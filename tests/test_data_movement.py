@@ -19,6 +19,7 @@ from tillhouse.plans.orders import update_orders
 from tillhouse.plans.tables import transactions_denorm
 from tillhouse.reports.lines import transactions_keep_orphans
 from tillhouse.reports.products import monthly_sales_bridge
+from tillhouse.reports.sales import sales_by_quarter_category_channel
 from tillhouse.session import overridden
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.sales import add_unseen_lines, maintain_category_region_sales
@@ -166,3 +167,7 @@ def test_keeping_orphans_adds_the_wide_attributes_last_and_broadcasts_the_calend
     joins = re.findall(r"(\w+)Join \[(?:\w+\()*(\w+)", plan)[:3]
     assert [key for _, key in joins] == ["date_id", "product_id", "customer_id"]
     assert joins[0][0] == "BroadcastHash"
+
+
+def test_the_main_report_holds_no_lines_in_its_scan_tasks(spark, tmp_path, plan_of):
+    assert_scan_tasks_hold_no_lines(plan_of(sales_by_quarter_category_channel(spark, write_extract(tmp_path, **ODD_ROWS))))
