@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from tests.odd_rows import ODD_ROWS
 from tests.support import assert_rows, land, line, lines_frame, write_extract
 from tillhouse.learning.recommendations import recommend
+from tillhouse.model.feeds import ORDER_ITEMS
 from tillhouse.model.landing import Landing
 from tillhouse.model.layers import DIM_CUSTOMERS, DIM_PRODUCTS, FACT, GOLD
 from tillhouse.model.shop import Extract
+from tillhouse.model.silver import clean_order_items
+from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.fact_loads import load_lines, merge_lines
 from tillhouse.plans.orders import update_orders
@@ -171,3 +174,9 @@ def test_keeping_orphans_adds_the_wide_attributes_last_and_broadcasts_the_calend
 
 def test_the_main_report_holds_no_lines_in_its_scan_tasks(spark, tmp_path, plan_of):
     assert_scan_tasks_hold_no_lines(plan_of(sales_by_quarter_category_channel(spark, write_extract(tmp_path, **ODD_ROWS))))
+
+
+def test_silver_from_stored_bronze_holds_no_lines_in_its_scan_tasks(spark, tmp_path, warehouse, plan_of):
+    landing = Landing(spark, str(tmp_path))
+    land(landing, "a.csv", line())
+    assert_scan_tasks_hold_no_lines(plan_of(clean_order_items(load_bronze(landing, warehouse, ORDER_ITEMS))))
