@@ -20,7 +20,7 @@ from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.fact_loads import load_lines, merge_lines
 from tillhouse.plans.orders import update_orders
 from tillhouse.plans.tables import transactions_denorm
-from tillhouse.reports.lines import fact_in_currency, transactions_keep_orphans
+from tillhouse.reports.lines import fact_in_currency, fact_preview, transactions_keep_orphans
 from tillhouse.reports.products import monthly_sales_bridge
 from tillhouse.reports.sales import sales_by_quarter_category_channel
 from tillhouse.session import overridden
@@ -184,3 +184,7 @@ def test_silver_from_stored_bronze_holds_no_lines_in_its_scan_tasks(spark, tmp_p
 
 def test_currency_conversion_holds_no_lines_in_its_scan_tasks(spark, tmp_path, plan_of):
     assert_scan_tasks_hold_no_lines(plan_of(fact_in_currency(spark, write_extract(tmp_path, **ODD_ROWS))))
+
+
+def test_the_preview_holds_no_lines_in_its_scan_tasks(spark, tmp_path, plan_of):
+    assert_scan_tasks_hold_no_lines(plan_of(fact_preview(spark, write_extract(tmp_path, **ODD_ROWS))))
