@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_rows import ODD_ROWS
 from tests.support import assert_rows, land, line, lines_frame, write_extract
+from tillhouse.audits.feeds import landing_volumes
 from tillhouse.learning.recommendations import recommend
 from tillhouse.model.feeds import ORDER_ITEMS
 from tillhouse.model.landing import Landing
@@ -188,3 +189,10 @@ def test_currency_conversion_holds_no_lines_in_its_scan_tasks(spark, tmp_path, p
 
 def test_the_preview_holds_no_lines_in_its_scan_tasks(spark, tmp_path, plan_of):
     assert_scan_tasks_hold_no_lines(plan_of(fact_preview(spark, write_extract(tmp_path, **ODD_ROWS))))
+
+
+def test_the_volume_audit_streams_its_lines_through_one_shuffle(spark):
+    twice = orders(spark, 0, 2000).withColumn("copy", F.explode(F.lit([1, 2]))).drop("copy")
+    with traffic(spark) as moved:
+        assert_rows(landing_volumes(twice).select("row_count", "distinct_rows"), [(4000, 2000)])
+    assert 4000 <= moved.shuffled_rows < 4100

@@ -12,6 +12,7 @@ from tillhouse.model.silver import order_item_rules
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.quality import key_counts, key_verdict, null_rows, profile, repeated_keys
 from tillhouse.operators.stacking import stack, union_all
+from tillhouse.sources.scratch import materialize
 
 
 def key_uniqueness_audit(spark: SparkSession, shop_dir: str) -> DataFrame:
@@ -114,8 +115,10 @@ def landing_volumes(
     day's. Its distinct rows are compared with ``usual_rows``, their median on that weekday in the ``weeks`` before.
     It is low or high if it strays from that ``deviations`` times as far as the median day does, and else usual.
     """
-    landed = key_counts(raw_lines, raw_lines.columns).groupBy("landed_on")
-    landed = landed.agg(F.sum("row_count").alias("row_count"), F.count("*").alias("distinct_rows"))
+    # Few rows repeat, so grouping by all columns would hold each scan task's whole input in memory.
+    is_first = F.row_number().over(Window.partitionBy(*raw_lines.columns).orderBy("landed_on")) == 1
+    landed = raw_lines.select("landed_on", is_first.alias("is_first")).groupBy("landed_on")
+    landed = materialize(landed.agg(F.count("*").alias("row_count"), F.count_if("is_first").alias("distinct_rows")))
     every_day = landed.select(F.explode(F.sequence(F.min("landed_on"), F.max("landed_on"))).alias("landed_on"))
     # Both windows have one row per day.
     earlier_weeks = Window.partitionBy(F.weekday("landed_on")).orderBy("landed_on").rowsBetween(-weeks, -1)
