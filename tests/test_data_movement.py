@@ -196,3 +196,29 @@ def test_the_volume_audit_streams_its_lines_through_one_shuffle(spark):
     with traffic(spark) as moved:
         assert_rows(landing_volumes(twice).select("row_count", "distinct_rows"), [(4000, 2000)])
     assert 4000 <= moved.shuffled_rows < 4100
+
+
+def test_a_load_shuffles_the_contents_of_a_line_only_once(spark, warehouse):
+    table, incompressible = warehouse.table(GOLD, FACT), F.sha2("order_id", 512)
+    for first in (0, 10_000):
+        delivery = materialize(orders(spark, first, first + 5000).withColumn("product_id", incompressible))
+        with traffic(spark) as moved:
+            load_lines(table, {str(first): delivery})
+        assert 5000 * 128 < moved.shuffled_bytes < 2 * 5000 * 128
+    assert table.read().count() == 10_000
+
+
+def test_versions_of_a_line_on_several_days_of_one_load_still_compete(spark, warehouse):
+    table, expected = warehouse.table(GOLD, FACT), []
+    days_and_winner = [
+        (("2025-03-09", "2025-03-01", "2025-03-09"), 20250301),
+        ((None, "2025-03-02"), 20250302),
+        (("2025-03-03", "0 never"), None),
+        ((None, "1970-01-01"), 19700101),
+        ((None, "never"), None),
+    ]
+    for load in ("1", None):
+        lines = [line(str(days), load, dt=day) for days, _ in days_and_winner for day in days]
+        load_lines(table, {str(load): lines_frame(spark, lines)})
+        expected += [(str(days), winner) for days, winner in days_and_winner]
+        assert_rows(table.read().select("transaction_id", "date_id"), expected)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TableError
-from tillhouse.functions.dates import month_start
+from tillhouse.functions.dates import ISO_DATE, month_start, parse_date
 from tillhouse.functions.measures import total
 from tillhouse.model.feeds import ORDER_ITEMS
 from tillhouse.model.gold import FACT_COLUMNS, FACT_NAMES, FACT_PARTITION, INR_RATES, converted_net, price_raw_lines
@@ -62,7 +62,7 @@ def merge_lines(
         precedence=[*map(F.desc, arrival), *smallest_first([stored[field] for field in ORDER_ITEMS.payload])],
         derive=price,
         partition_by=FACT_PARTITION,
-        moves=True,
+        moves_with=F.coalesce(F.unix_date(parse_date(F.col(stored["dt"]), ISO_DATE)), F.lit(0)),
         hidden=[*arrival, *raw_names.values()],
     )
     incoming = raw_lines.select(*stored, *arrival).toDF(*stored.values(), *arrival)

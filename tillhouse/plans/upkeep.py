@@ -15,6 +15,7 @@ from tillhouse.model.layers import OPERATIONS
 from tillhouse.operators.dedup import dedup
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.merge import differing_rows
+from tillhouse.operators.sizing import counted_shares, spread, stored_shares
 from tillhouse.sources.scratch import workspace
 from tillhouse.sources.warehouse import Table
 
@@ -77,23 +78,27 @@ def swap_rows(
     new: DataFrame,
     *,
     added: tuple[DataFrame, Collection[str]] | None = None,
+    clustered: bool = False,
     stamps: Collection[str] = (),
     properties: Mapping[str, Any] | None = None,
 ) -> None:
     """Put the saved rows ``new`` in place of ``old``, which are the stored rows of the same keys.
 
     ``added`` gives rows of keys that the table lacks, which need no comparison, and the partitions they may fall in.
+    They are shuffled by partition unless they are ``clustered`` that way already.
     Any other partition is rewritten only if its rows change outside the ``stamps`` columns.
     """
     touched = table.partitions_of(differing_rows(old, new, [name for name in new.columns if name not in stamps]))
     if added:
         touched.update(added[1])
     arriving = new.where(table.version().label().isin(touched))
-    if added:
-        arriving = arriving.unionByName(added[0])
+    if added and clustered:
+        arriving = table.cluster(arriving).unionByName(added[0])
+    else:
+        arriving = table.cluster(arriving.unionByName(added[0]) if added else arriving)
     # The rows that stay are read from their partitions' own files, and so are clustered already.
     _, kept = split_by_keys(table.read(touched), old.select(*keys).distinct())
-    rows = kept.unionByName(table.cluster(arriving), allowMissingColumns=True)
+    rows = kept.unionByName(arriving, allowMissingColumns=True)
     table.replace_partitions(rows, touched, clustered=True, properties=properties)
 
 
@@ -102,8 +107,9 @@ class Rule:
     """Which row of a key is best, and how it is stored. A table remembers its rule by name.
 
     ``derive`` adds computed columns to the winners, row by row. It must keep the columns it is given,
-    so that a stored row can compete again; SQL does not see the ``hidden`` ones. Unless a key ``moves``
-    between partitions, ``partition_by`` must follow from the key alone.
+    so that a stored row can compete again; SQL does not see the ``hidden`` ones. If a key can move between
+    partitions, ``moves_with`` gives each incoming row a number, never null, that stands for its partition.
+    Otherwise ``partition_by`` must follow from the key alone.
     """
 
     name: str
@@ -111,9 +117,36 @@ class Rule:
     precedence: Sequence[Column]
     derive: Callable[[DataFrame], DataFrame]
     partition_by: str
-    moves: bool = False
+    moves_with: Column | None = None
     hidden: Sequence[str] = ()
 
+    @property
+    def moves(self) -> bool:
+        """Whether the rows of one key may belong in different partitions."""
+        return self.moves_with is not None
+
+
+def _contested_keys(incoming: DataFrame, stored: DataFrame | None, rule: Rule, shares: int) -> DataFrame:
+    """The incoming keys that are stored already, or whose rows belong in several partitions."""
+    homes = incoming.select(*rule.keys, (rule.moves_with if rule.moves else F.lit(0)).alias("_home"))
+    if stored is not None:
+        homes = homes.unionByName(stored.select(*rule.keys), allowMissingColumns=True)
+        shares = max(shares, stored_shares(stored))
+    sent = F.count("_home")
+    is_contested = (sent > 0) & ((sent < F.count("*")) | (F.min("_home") != F.max("_home")))
+    keys = spread(homes, rule.keys, shares).groupBy(*rule.keys).agg(is_contested.alias("_is_contested"))
+    return keys.where("_is_contested").select(*rule.keys)
+
+
+def _clustered_winners(rows: DataFrame, rule: Rule, shares: int) -> DataFrame:
+    """The derived best row of each key, for keys whose rows all belong in one partition.
+
+    One shuffle both brings a key's rows together and sorts them into partitions, before ``derive`` widens them.
+    """
+    keys = ["_home", *rule.keys]
+    placed = rows.withColumn("_home", rule.moves_with if rule.moves else F.expr(rule.partition_by))
+    return rule.derive(dedup(spread(placed, keys, shares, in_order=True), keys, rule.precedence).drop("_home"))
+
 
 def merge_best(
     table: Table,
@@ -133,21 +166,27 @@ def merge_best(
     def best(entrants: DataFrame) -> DataFrame:
         return dedup(entrants, rule.keys, rule.precedence, few_repeats=True)
 
-    if rebuild or not table.exists():
-        table.replace(rule.derive(best(incoming)), partition_by=rule.partition_by, properties=properties)
-    elif table.properties.get("rule") != rule.name:
+    is_first_load = rebuild or not table.exists()
+    if not is_first_load and table.properties.get("rule") != rule.name:
         raise TableError(f"{table.name} was not built by the rule {rule.name!r} and must be rebuilt before a merge")
-    else:
-        with workspace(table.spark) as save:
+    shares = counted_shares(incoming)
+    with workspace(table.spark) as save:
+        if is_first_load:
+            if rule.moves:
+                scattered, settled = split_by_keys(incoming, save(_contested_keys(incoming, None, rule, shares)))
+                incoming = settled.unionByName(best(scattered))
+            rows = _clustered_winners(incoming, rule, shares)
+            table.replace(rows, partition_by=rule.partition_by, clustered=True, properties=properties)
+        else:
             places = partitions_with(table, rule.keys[0], incoming) if rule.moves else table.partitions_of(incoming)
             stored = table.read(places)
             # Keys alone are shuffled to find the resent rows, and only those are saved and compared.
-            contested = save(shared_keys(stored, incoming, rule.keys))
+            contested = save(_contested_keys(incoming, stored, rule, shares))
             resent, unseen = split_by_keys(incoming, contested)
             rivals = save(split_by_keys(stored, contested)[0])
             winners = save(rule.derive(best(resent.unionByName(rivals.select(*resent.columns)))))
-            added = rule.derive(best(unseen)), table.partitions_of(rule.derive(unseen))
-            swap_rows(table, rule.keys, rivals, winners, added=added, properties=properties)
+            added = _clustered_winners(unseen, rule, shares), table.partitions_of(rule.derive(unseen))
+            swap_rows(table, rule.keys, rivals, winners, added=added, clustered=True, properties=properties)
     if rule.moves:
         id_directory(table, rule.keys[0])
 

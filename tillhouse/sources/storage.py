@@ -48,6 +48,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size_of(self, names: Collection[str]) -> int:
+        """The bytes in the folder's files of these names."""
+        return sum(entry.getLen() for entry in self._files.listStatus(self._path) if entry.getPath().getName() in names)
+
     def read_json(self, name: str) -> Any:
         """The contents of a small JSON file."""
         stream = self._files.open(self._path_class(self._path, name))
