@@ -13,7 +13,7 @@ from tillhouse.audits.feeds import landing_volumes
 from tillhouse.learning.recommendations import recommend
 from tillhouse.model.feeds import ORDER_ITEMS
 from tillhouse.model.landing import Landing
-from tillhouse.model.layers import DIM_CUSTOMERS, DIM_PRODUCTS, FACT, GOLD
+from tillhouse.model.layers import DIM_CUSTOMERS, DIM_PRODUCTS, FACT, GOLD, OPERATIONS
 from tillhouse.model.shop import Extract
 from tillhouse.model.silver import clean_order_items
 from tillhouse.plans.bronze import load_bronze
@@ -222,3 +222,18 @@ def test_versions_of_a_line_on_several_days_of_one_load_still_compete(spark, war
         load_lines(table, {str(load): lines_frame(spark, lines)})
         expected += [(str(days), winner) for days, winner in days_and_winner]
         assert_rows(table.read().select("transaction_id", "date_id"), expected)
+
+
+def test_live_category_totals_keep_only_the_computed_columns_that_they_sum(spark, tmp_path, warehouse):
+    warehouse.table(GOLD, DIM_PRODUCTS).replace(spark.sql("SELECT 'P1' AS product_id, 'Toys' AS category_name"))
+    warehouse.table(GOLD, DIM_CUSTOMERS).replace(spark.sql("SELECT 'C1' AS customer_id, 'West' AS region"))
+    landing, counted = Landing(spark, str(tmp_path)), warehouse.table(OPERATIONS, "category_region_lines")
+    land(landing, "a.csv", line("1", quantity="3"), line("2"))
+    maintain_category_region_sales(landing.order_stream(), warehouse)
+    assert not {"transaction_ts", "unit_price", "gross_amount", "net_amount"} & set(counted.read().columns)
+
+    # A table that was stored with all the fact's columns goes on working.
+    merge_lines(counted, landing.export(ORDER_ITEMS), latest_wins=False, rebuild=True)
+    land(landing, "b.csv", line("1"), line("3"))
+    totals = maintain_category_region_sales(landing.order_stream(), warehouse)
+    assert_rows(totals.select("line_count", "net_sgd"), [(3, 372)])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -39,6 +39,7 @@ def merge_lines(
     raw_lines: DataFrame,
     *,
     latest_wins: bool,
+    columns: Sequence[str] = FACT_COLUMNS,
     rebuild: bool = False,
     properties: Mapping[str, Any] | None = None,
 ) -> None:
@@ -46,15 +47,18 @@ def merge_lines(
 
     Of a line's versions the one that silver would keep wins, or with ``latest_wins`` the one that
     landed last. To compare versions later, the table keeps each cleaned field's text as ``raw_<field>``.
+    Of the fact's computed columns it keeps those in ``columns``.
     """
     raw_names = {field: f"raw_{field}" for field in order_item_rules()}
     stored = {field: raw_names.get(field) or FACT_NAMES.get(field, field) for field in ORDER_ITEMS.fields}
     arrival = ["landed_on"] if latest_wins else []
     restated = {} if rebuild else table.properties.get("restated", {})
+    unwanted = [name for name in FACT_COLUMNS if name not in (*columns, FACT_PARTITION, *stored.values())]
 
     def price(lines: DataFrame) -> DataFrame:
         fields = lines.withColumns({field: F.col(raw_name) for field, raw_name in raw_names.items()})
-        return at_restated_rates(price_raw_lines(fields, keep=[*arrival, *raw_names.values()]), restated)
+        priced = price_raw_lines(fields, keep=[*arrival, *raw_names.values()])
+        return at_restated_rates(priced, restated).drop(*unwanted)
 
     rule = Rule(
         name="latest landed line" if latest_wins else "smallest raw line",

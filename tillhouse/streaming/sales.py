@@ -86,8 +86,8 @@ def category_region_sales(fact: DataFrame, products: DataFrame, customers: DataF
 def maintain_category_region_sales(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
     """Keep ``category_region_sales`` current from raw order lines and the stored dimensions; return it.
 
-    The job keeps the winning version of every line. When a resent line displaces one, the days of both
-    are summed again, which takes the earlier amount back even if the line moved to another group.
+    The job keeps the winning version of every line, with its day and amount. When a resent line displaces one,
+    the days of both are summed again, which takes the earlier amount back even if the line moved to another group.
     """
     totals = warehouse.table(GOLD, "category_region_sales")
     counted_lines = warehouse.table(OPERATIONS, "category_region_lines")
@@ -95,7 +95,7 @@ def maintain_category_region_sales(lines: DataFrame, warehouse: Warehouse, every
     day_key = "int(replace(string(transaction_date), '-'))"
 
     def apply_delivery(delivery: DataFrame, _number: int) -> None:
-        merge_lines(counted_lines, delivery, latest_wins=False)
+        merge_lines(counted_lines, delivery, latest_wins=False, columns=["transaction_date", "net_amount_sgd"])
         follow_partitions(totals, counted_lines, category_region_sales, day_key, dimensions)
 
     run(lines.select(*ORDER_ITEMS.fields).writeStream.foreachBatch(apply_delivery), totals, every)
