@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import spread
+
 
 def smallest_first(columns: Sequence[str]) -> list[Column]:
     """A sort order: ascending by each column in turn, text by code point, nulls last."""
@@ -33,10 +35,11 @@ def dedup(
     ``dropDuplicates`` keeps whichever row it meets first, which changes with partitioning and retries.
 
     Discarding repeats before the shuffle makes each task sort all that it scans, which is many times its size on
-    disk. With ``few_repeats`` that would not pay, so the rows are shuffled as they come and sorted only once.
+    disk. With ``few_repeats`` that would not pay, so the rows are shuffled as they come and sorted only once,
+    by more tasks the larger their files are.
     """
     if few_repeats:
-        rows = rows.repartition(*keys)
+        rows = spread(rows, keys)
     if order_by is None:
         order_by = smallest_first([name for name in rows.columns if name not in keys] or keys)
     return top_per_key(rows, keys, order_by, 1, "_place").drop("_place")

@@ -6,6 +6,7 @@ No join here carries a broadcast hint. Spark broadcasts a side that it knows to
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Literal
@@ -14,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
+from tillhouse.operators.sizing import stored_bytes
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 COPIES = "copies"
+# A hash table cannot spill, so one is asked for only while a task's part of the dimension's files is under this.
+HASHED_BYTES_PER_TASK = 16 * 2**20
 
 
 def skew_safe_join(
@@ -113,6 +117,23 @@ def star_join(fact: DataFrame, dimensions: Sequence[Dimension], *, keep_orphans:
     return joined.select(*fact.columns, *attributes, *[F.col(name).isNotNull().alias(name) for name in markers])
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def as_lookup(dimension: DataFrame, fact: DataFrame) -> DataFrame:
+    """Have a dimension that is too large to broadcast, yet smaller than the fact, joined as hash tables if they fit.
+
+    The fact rows then stream past it. A merge join would sort them, and those of a hot key all in one task.
+    """
+    size, tasks = stored_bytes(dimension), int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if max(_broadcast_limit(fact), 0) < size <= tasks * HASHED_BYTES_PER_TASK and size < stored_bytes(fact):
+        return dimension.hint("shuffle_hash")
+    return dimension
+
+
 def weighted_star_join(
     fact: DataFrame, dimensions: Sequence[Dimension], *, keep_orphans: bool = False
 ) -> DataFrame:
@@ -125,6 +146,7 @@ def weighted_star_join(
     joined = fact.withColumn(COPIES, F.lit(1).cast("bigint"))
     for dimension in dimensions:
         side = dimension.rows.groupBy(dimension.key, *dimension.attributes).agg(F.count("*").alias("_repeats"))
+        side = as_lookup(side, fact)
         joined = (
             skew_safe_join(joined, side, [dimension.key], "left" if keep_orphans else "inner")
             .withColumn(COPIES, F.col(COPIES) * F.coalesce("_repeats", F.lit(0)))

@@ -13,12 +13,16 @@ from tillhouse.model.shop import open_shop
 from tillhouse.model.silver import CHANNEL_NAMES
 from tillhouse.model.view import weighted_transactions
 from tillhouse.operators.joins import COPIES, Dimension, weighted_star_join, weighted_total
+from tillhouse.operators.sizing import spread
 
 
 def sales_by_quarter_category_channel(spark: SparkSession, shop_dir: str) -> DataFrame:
     """The main report on the view: lines, orders, units and net sales by quarter, category and channel."""
     lines = weighted_transactions(open_shop(spark, shop_dir), "quarter", "category_name")
-    return lines.groupBy("quarter", "category_name", "channel").agg(
+    groups = ["quarter", "category_name", "channel"]
+    # Counting orders holds their ids in memory. After the joins, those of the guest account would all be in one task.
+    by_order = spread(lines, [*groups, "transaction_id"])
+    return by_order.groupBy(*groups).agg(
         F.sum(COPIES).alias("line_count"),
         F.count_distinct("transaction_id").alias("order_count"),
         weighted_total("quantity").alias("units"),
