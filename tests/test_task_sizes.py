@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_rows, line, write_extract
 from tillhouse.operators import joins, sizing
+from tillhouse.plans.refresh import warehouse_full_refresh
 from tillhouse.reports.sales import sales_by_quarter_category_channel
 from tillhouse.session import overridden
 from tillhouse.sources.scratch import materialize
@@ -89,3 +90,18 @@ def test_the_main_report_cleans_joins_and_counts_in_small_tasks(spark, shop_dir)
     with in_small_tasks(spark, shop_dir):
         report = sales_by_quarter_category_channel(spark, shop_dir)
         assert_rows(report, [("Q1-2025", "Toys", "Website", LINES, LINES, 2 * LINES, 124 * LINES)])
+
+
+# The calendar does not grow with the shop, so the view can broadcast it at any size. The other dimensions are larger.
+BROADCAST_CALENDAR = {
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "1k",
+    "spark.sql.adaptive.nonEmptyPartitionRatioForBroadcastJoin": "0",
+}
+
+
+def test_a_refresh_builds_and_measures_its_tables_in_small_tasks(spark, shop_dir):
+    with in_small_tasks(spark, shop_dir, BROADCAST_CALENDAR):
+        sold = warehouse_full_refresh(spark, shop_dir).dropna()
+        assert_rows(sold.select("row_count", "net_sgd"), [(LINES, 124 * LINES)] * 2)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

@@ -49,6 +49,11 @@ def _tasks(spark: SparkSession, shares: int) -> int:
     return max(_session_tasks(spark), min(shares, streamed), math.ceil(shares / MOST_SHARES))
 
 
+def settings_for(rows: DataFrame) -> dict[str, str]:
+    """Settings under which every shuffle has enough tasks for ``rows``, for SQL text that cannot use ``spread``."""
+    return {_PARTITIONS: str(_tasks(rows.sparkSession, stored_shares(rows)))}
+
+
 def spread(rows: DataFrame, keys: Sequence[str], shares: int | None = None, *, in_order: bool = False) -> DataFrame:
     """Shuffle by a hash of ``keys``, or ``in_order`` by their ranges, over enough tasks for so many ``shares``.
 

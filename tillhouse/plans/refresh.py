@@ -26,14 +26,15 @@ from tillhouse.model.layers import (
 from tillhouse.model.shop import Extract, StoredShop
 from tillhouse.model.view import VIEW, publish_view
 from tillhouse.operators.quality import stack
+from tillhouse.operators.sizing import settings_for
 from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.deliveries import load_deliveries
 from tillhouse.plans.inferred import restore_inferred
 from tillhouse.plans.tables import build_table
-from tillhouse.session import run_together, run_when_ready
+from tillhouse.session import overridden, run_together, run_when_ready
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Journal
-from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.sources.warehouse import UNSORTED_WRITES, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -75,7 +76,8 @@ def refresh(source: FeedSource, warehouse: Warehouse, *, resume: bool = False) -
             build_table(StoredShop(warehouse), warehouse, name, {**this, "inputs": _input_versions(warehouse, name)})
 
     needs = dict.fromkeys(FEEDS_BY_BRONZE_NAME, ()) | {name: each.inputs for name, each in BUILDS.items()}
-    run_when_ready(warehouse.spark, build, needs)
+    with overridden(warehouse.spark, UNSORTED_WRITES):
+        run_when_ready(warehouse.spark, build, needs)
     attach(warehouse)
     attempts.write(number + 2, {**this, "finished": True})
 
@@ -133,7 +135,8 @@ def inventory(warehouse: Warehouse) -> DataFrame:
         measured[name] = measure(table.read(), name, table.layer, table.properties.get("attempt"))
     attempts = _attempts(warehouse)
     view = warehouse.spark.table(f"{warehouse.database(GOLD)}.{VIEW}")
-    measured[VIEW] = measure(view, VIEW, GOLD, attempts.read(attempts.last_number())["attempt"])
+    with overridden(warehouse.spark, settings_for(_table(warehouse, FACT).read())):
+        measured[VIEW] = materialize(measure(view, VIEW, GOLD, attempts.read(attempts.last_number())["attempt"]))
     return stack(measured, "table_name")
 
 

@@ -29,6 +29,9 @@ from tillhouse.sources.catalog import create_view, quoted, sql_text
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.storage import Folder, Journal, OwnFolders
 
+# For tasks that write what they scan and meet only a few partitions: with a file open for each, they sort nothing.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 _HIDDEN_PARTITION = "_part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
