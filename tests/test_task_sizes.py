@@ -4,9 +4,11 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import assert_rows, line, write_extract
+from tests.support import assert_rows, crash_on_publishing, line, write_extract
 from tillhouse.operators import joins, sizing
-from tillhouse.plans.refresh import warehouse_full_refresh
+from tillhouse.model.layers import FACT
+from tillhouse.model.shop import Extract
+from tillhouse.plans.refresh import inventory, refresh, warehouse_full_refresh
 from tillhouse.reports.sales import sales_by_quarter_category_channel
 from tillhouse.session import overridden
 from tillhouse.sources.scratch import materialize
@@ -105,3 +107,13 @@ def test_a_refresh_builds_and_measures_its_tables_in_small_tasks(spark, shop_dir
         assert_rows(sold.select("row_count", "net_sgd"), [(LINES, 124 * LINES)] * 2)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
         assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_resumed_refresh_finishes_in_small_tasks(spark, shop_dir, warehouse):
+    with in_small_tasks(spark, shop_dir, BROADCAST_CALENDAR):
+        with crash_on_publishing(FACT):
+            refresh(Extract(spark, shop_dir), warehouse)
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+        refresh(Extract(spark, shop_dir), warehouse, resume=True)
+        sold = inventory(warehouse).dropna()
+        assert_rows(sold.select("row_count", "net_sgd", "built_in"), [(LINES, 124 * LINES, 2)] * 2)
