@@ -9,6 +9,7 @@ from tillhouse.operators import joins, sizing
 from tillhouse.model.layers import FACT
 from tillhouse.model.shop import Extract
 from tillhouse.plans.refresh import inventory, refresh, warehouse_full_refresh
+from tillhouse.reports.estimates import approx_rolling_buyers
 from tillhouse.reports.sales import sales_by_quarter_category_channel
 from tillhouse.session import overridden
 from tillhouse.sources.scratch import materialize
@@ -117,3 +118,9 @@ def test_a_resumed_refresh_finishes_in_small_tasks(spark, shop_dir, warehouse):
         refresh(Extract(spark, shop_dir), warehouse, resume=True)
         sold = inventory(warehouse).dropna()
         assert_rows(sold.select("row_count", "net_sgd", "built_in"), [(LINES, 124 * LINES, 2)] * 2)
+
+
+def test_buyers_are_sketched_in_small_tasks(spark, shop_dir):
+    with in_small_tasks(spark, shop_dir):
+        [(_, line_count, *buyers)] = approx_rolling_buyers(spark, shop_dir).collect()
+    assert line_count == LINES and buyers == pytest.approx([800] * 3, rel=0.05)
