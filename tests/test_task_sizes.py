@@ -10,6 +10,7 @@ from tillhouse.model.layers import FACT
 from tillhouse.model.shop import Extract
 from tillhouse.plans.refresh import inventory, refresh, warehouse_full_refresh
 from tillhouse.reports.estimates import approx_rolling_buyers
+from tillhouse.reports.rates import fact_at_daily_rates
 from tillhouse.reports.sales import sales_by_quarter_category_channel
 from tillhouse.session import overridden
 from tillhouse.sources.scratch import materialize
@@ -124,3 +125,8 @@ def test_buyers_are_sketched_in_small_tasks(spark, shop_dir):
     with in_small_tasks(spark, shop_dir):
         [(_, line_count, *buyers)] = approx_rolling_buyers(spark, shop_dir).collect()
     assert line_count == LINES and buyers == pytest.approx([800] * 3, rel=0.05)
+
+
+def test_daily_rates_are_applied_in_small_tasks_even_if_they_cannot_be_broadcast(spark, shop_dir):
+    with in_small_tasks(spark, shop_dir):
+        assert_rows(fact_at_daily_rates(spark, shop_dir).select("fixed_rate_sgd"), [(124,)] * LINES)

@@ -10,7 +10,7 @@ from tillhouse.functions.numbers import round_up
 from tillhouse.model.gold import REPORTING_CURRENCY
 from tillhouse.model.shop import Extract
 from tillhouse.operators.dedup import dedup
-from tillhouse.operators.joins import as_of_join, skew_safe_join
+from tillhouse.operators.joins import as_lookup, as_of_join, skew_safe_join
 from tillhouse.sources.scratch import materialize
 
 BASE_CURRENCY = "INR"
@@ -41,7 +41,8 @@ def at_daily_rates(fact: DataFrame, exchange_rates: DataFrame) -> DataFrame:
         F.when(is_base, 1.0).otherwise(F.col("own.inr_rate")).alias("inr_rate"),
         F.col("target.inr_rate").alias("sgd_rate"),
     )
-    return skew_safe_join(lines, materialize(rates), ["currency", "transaction_date"], null_safe=True).select(
+    lookup = as_lookup(materialize(rates), lines)
+    return skew_safe_join(lines, lookup, ["currency", "transaction_date"], null_safe=True).select(
         *_SHOWN,
         "rate_date",
         rate,
