@@ -10,6 +10,7 @@ from tillhouse.model.layers import FACT
 from tillhouse.model.shop import Extract
 from tillhouse.plans.refresh import inventory, refresh, warehouse_full_refresh
 from tillhouse.reports.estimates import approx_rolling_buyers
+from tillhouse.reports.lines import fact_in_currency
 from tillhouse.reports.rates import fact_at_daily_rates
 from tillhouse.reports.sales import sales_by_quarter_category_channel
 from tillhouse.session import overridden
@@ -130,3 +131,8 @@ def test_buyers_are_sketched_in_small_tasks(spark, shop_dir):
 def test_daily_rates_are_applied_in_small_tasks_even_if_they_cannot_be_broadcast(spark, shop_dir):
     with in_small_tasks(spark, shop_dir):
         assert_rows(fact_at_daily_rates(spark, shop_dir).select("fixed_rate_sgd"), [(124,)] * LINES)
+
+
+def test_lines_are_converted_to_another_currency_in_small_tasks(spark, shop_dir):
+    with in_small_tasks(spark, shop_dir):
+        assert_rows(fact_in_currency(spark, shop_dir).select("net_amount_inr"), [(8388,)] * LINES)
