@@ -1,14 +1,17 @@
 """No task holds a fixed share of the lines, however few partitions the session has. All rows are made up."""
 
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 
 from tests.support import assert_rows, crash_on_publishing, line, write_extract
 from tillhouse.operators import joins, sizing
-from tillhouse.model.layers import FACT
+from tillhouse.model.layers import FACT, GOLD
 from tillhouse.model.shop import Extract
+from tillhouse.plans.fact_loads import restate_month
 from tillhouse.plans.refresh import inventory, refresh, warehouse_full_refresh
+from tillhouse.plans.tables import build_table
 from tillhouse.reports.estimates import approx_rolling_buyers
 from tillhouse.reports.lines import fact_in_currency
 from tillhouse.reports.rates import fact_at_daily_rates
@@ -136,3 +139,11 @@ def test_daily_rates_are_applied_in_small_tasks_even_if_they_cannot_be_broadcast
 def test_lines_are_converted_to_another_currency_in_small_tasks(spark, shop_dir):
     with in_small_tasks(spark, shop_dir):
         assert_rows(fact_in_currency(spark, shop_dir).select("net_amount_inr"), [(8388,)] * LINES)
+
+
+def test_a_month_is_stored_checked_and_restated_in_small_tasks(spark, shop_dir, warehouse):
+    table = warehouse.table(GOLD, FACT)
+    with in_small_tasks(spark, shop_dir):
+        build_table(Extract(spark, shop_dir), warehouse, FACT)
+        restate_month(table, date(2025, 3, 1), {"USD": 2.0, "SGD": 1.0})
+    assert_rows(table.read().groupBy("net_amount_sgd").count(), [(190, LINES)])

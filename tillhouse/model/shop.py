@@ -11,6 +11,7 @@ from tillhouse.errors import TableError
 from tillhouse.model.feeds import ORDER_ITEMS, Feed
 from tillhouse.model.gold import FACT_COLUMNS
 from tillhouse.model.layers import BRONZE, BUILDS, FACT, FEEDS_BY_BRONZE_NAME, GOLD, SILVER_LINES, bronze_name, layer_of
+from tillhouse.operators.sizing import spread
 from tillhouse.sources.lineage import with_lineage
 from tillhouse.sources.storage import Folder
 from tillhouse.sources.warehouse import Warehouse
@@ -81,7 +82,7 @@ class Extract(Shop):
     def count_rows(self, name: str) -> int:
         if name == SILVER_LINES:
             # Which version of a line wins does not matter here, so only the keys need a shuffle.
-            return self.raw(ORDER_ITEMS).select(*ORDER_ITEMS.keys).repartition(*ORDER_ITEMS.keys).distinct().count()
+            return spread(self.raw(ORDER_ITEMS).select(*ORDER_ITEMS.keys), ORDER_ITEMS.keys).distinct().count()
         return super().count_rows(name)
 
 

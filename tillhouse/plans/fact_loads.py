@@ -20,7 +20,8 @@ from tillhouse.model.silver import order_item_rules
 from tillhouse.operators.dedup import smallest_first
 from tillhouse.plans.tables import build_table
 from tillhouse.plans.upkeep import Rule, merge_best
-from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.session import overridden
+from tillhouse.sources.warehouse import UNSORTED_WRITES, Table, Warehouse
 
 RATES_WITH_EURO = {**INR_RATES, "EUR": 102.5}
 
@@ -108,7 +109,8 @@ def restate_month(table: Table, month: date, rates: Mapping[str, float]) -> None
     amended = {month.replace(day=1).isoformat(): dict(rates)}
     properties = {"restated": table.properties.get("restated", {}) | amended}
     rows = at_restated_rates(table.read(days_of(month)), amended)
-    table.replace_partitions(rows, days_of(month), clustered=True, properties=properties)
+    with overridden(table.spark, UNSORTED_WRITES):
+        table.replace_partitions(rows, days_of(month), clustered=True, properties=properties)
 
 
 def conversion_by_month(fact: DataFrame) -> DataFrame:
