@@ -13,7 +13,7 @@ from tillhouse.plans.fact_loads import restate_month
 from tillhouse.plans.refresh import inventory, refresh, warehouse_full_refresh
 from tillhouse.plans.tables import build_table
 from tillhouse.reports.estimates import approx_rolling_buyers
-from tillhouse.reports.lines import fact_in_currency
+from tillhouse.reports.lines import fact_in_currency, fact_preview
 from tillhouse.reports.rates import fact_at_daily_rates
 from tillhouse.reports.sales import sales_by_quarter_category_channel
 from tillhouse.session import overridden
@@ -147,3 +147,8 @@ def test_a_month_is_stored_checked_and_restated_in_small_tasks(spark, shop_dir,
         build_table(Extract(spark, shop_dir), warehouse, FACT)
         restate_month(table, date(2025, 3, 1), {"USD": 2.0, "SGD": 1.0})
     assert_rows(table.read().groupBy("net_amount_sgd").count(), [(190, LINES)])
+
+
+def test_a_preview_sorts_its_lines_in_small_tasks(spark, shop_dir):
+    with in_small_tasks(spark, shop_dir):
+        assert_rows(fact_preview(spark, shop_dir).select("net_amount_sgd"), [(124,)] * 5)
