@@ -30,12 +30,11 @@ SMALL_SESSION = {
 }
 
 
-@pytest.fixture
-def shop_dir(tmp_path, monkeypatch):
+def write_shop(tmp_path, monkeypatch, buyer_of):
     """An extract of one day, whose order lines are as large as ``SHARES`` tasks should sort."""
     folder = write_extract(
         tmp_path,
-        raw_order_items=[line(str(n), customer_id=f"C{n % 800}", product_id=f"P{n % 500}") for n in range(LINES)],
+        raw_order_items=[line(str(n), customer_id=buyer_of(n), product_id=f"P{n % 500}") for n in range(LINES)],
         raw_customers=[{"customer_id": f"C{n}"} for n in range(800)],
         raw_products=[{"product_id": f"P{n}", "brand_code": "B1"} for n in range(500)],
         raw_brands=[("B1", "First", "TOY")],
@@ -47,6 +46,11 @@ def shop_dir(tmp_path, monkeypatch):
     return folder
 
 
+@pytest.fixture
+def shop_dir(tmp_path, monkeypatch):
+    return write_shop(tmp_path, monkeypatch, lambda n: f"C{n % 800}")
+
+
 @contextmanager
 def in_small_tasks(spark, name, settings=None):
     """Assert that no task of the block that sorts or gathers rows reads a quarter of the lines."""
@@ -152,3 +156,14 @@ def test_a_month_is_stored_checked_and_restated_in_small_tasks(spark, shop_dir,
 def test_a_preview_sorts_its_lines_in_small_tasks(spark, shop_dir):
     with in_small_tasks(spark, shop_dir):
         assert_rows(fact_preview(spark, shop_dir).select("net_amount_sgd"), [(124,)] * 5)
+
+
+def test_a_resumed_refresh_shares_a_guest_accounts_lines_among_tasks(spark, tmp_path, monkeypatch, warehouse):
+    extract = Extract(spark, write_shop(tmp_path, monkeypatch, lambda n: f"C{n % 800}" if n % 2 else "C0"))
+    with in_small_tasks(spark, extract.folder, BROADCAST_CALENDAR | {"spark.sql.files.minPartitionNum": "16"}):
+        with crash_on_publishing(FACT):
+            refresh(extract, warehouse)
+        refresh(extract, warehouse, resume=True)
+        sold = inventory(warehouse).dropna()
+        assert_rows(sold.select("row_count", "net_sgd", "built_in"), [(LINES, 124 * LINES, 2)] * 2)
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "4k"

@@ -50,8 +50,17 @@ def _tasks(spark: SparkSession, shares: int) -> int:
 
 
 def settings_for(rows: DataFrame) -> dict[str, str]:
-    """Settings under which every shuffle has enough tasks for ``rows``, for SQL text that cannot use ``spread``."""
-    return {_PARTITIONS: str(_tasks(rows.sparkSession, stored_shares(rows)))}
+    """Settings under which every shuffle has enough tasks for ``rows``, for SQL text that cannot use ``spread``.
+
+    Spark merges partitions and splits a join's hot key by compressed size, and its defaults let a task sort many
+    millions of narrow rows. Here it merges up to one share, and splits what is over that and twice the median.
+    """
+    return {
+        _PARTITIONS: str(_tasks(rows.sparkSession, stored_shares(rows))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(STORED_BYTES_PER_TASK),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(STORED_BYTES_PER_TASK),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
 
 
 def spread(rows: DataFrame, keys: Sequence[str], shares: int | None = None, *, in_order: bool = False) -> DataFrame:
