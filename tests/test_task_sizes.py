@@ -1,7 +1,7 @@
 """No task holds a fixed share of the lines, however few partitions the session has. All rows are made up."""
 
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -167,3 +167,23 @@ def test_a_resumed_refresh_shares_a_guest_accounts_lines_among_tasks(spark, tmp_
         sold = inventory(warehouse).dropna()
         assert_rows(sold.select("row_count", "net_sgd", "built_in"), [(LINES, 124 * LINES, 2)] * 2)
         assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "4k"
+
+
+def sort_fallbacks(spark):
+    """For each aggregate of the last SQL execution, how many of its tasks gave up hashing and sorted their rows."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    execution, as_java = store.executionsList().last(), spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    wanted = {metric.accumulatorId() for metric in as_java(execution.metrics()) if "sort fallback" in metric.name()}
+    values = as_java(store.executionMetrics(execution.executionId()).toList())
+    return [int(pair._2()) for pair in values if pair._1() in wanted]
+
+
+def test_a_year_of_buyers_is_sketched_without_sorting_the_lines_again(spark, tmp_path):
+    days = [date(2025, 1, 1) + timedelta(n) for n in range(365)]
+    lines = [line(f"{day}/{n}", dt=str(day), customer_id=f"C{n}") for day in days for n in range(4)]
+    with overridden(spark, SMALL_SESSION):
+        buyers = approx_rolling_buyers(spark, write_extract(tmp_path, raw_order_items=lines))
+        assert set(sort_fallbacks(spark)) == {0}
+    assert spark.conf.get("spark.sql.objectHashAggregate.sortBased.fallbackThreshold") == "128"
+    assert_rows(buyers, [(day, 4, 4, 4, 4) for day in days])

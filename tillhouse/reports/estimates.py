@@ -14,11 +14,14 @@ from tillhouse.model.shop import open_shop
 from tillhouse.model.view import weighted_transactions
 from tillhouse.operators.joins import COPIES
 from tillhouse.reports.lines import roll_up_orders
+from tillhouse.session import overridden
 from tillhouse.sources.catalog import quoted
 from tillhouse.sources.warehouse import Warehouse
 
 # 2^14 HyperLogLog registers: at most 16 KB and a standard error of 0.8%, so 5% is six of those.
 SKETCH_BITS = 14
+# By default a task sorts its lines once it has met 128 days. This lets it hold eleven years of sketches, or 64 MB.
+UNSORTED_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 # A percentile's rank is off by at most one in this many orders.
 QUANTILE_ACCURACY = 10_000
 # The scan tasks' frequent-item sketches are merged in so many groups before they meet in one place.
@@ -77,7 +80,9 @@ def rolling_buyers(sketches: DataFrame, periods: Sequence[int] = (1, 7, 30)) ->
 def approx_rolling_buyers(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Store one buyer sketch per day, and estimate daily, weekly and monthly active buyers from them."""
     table = Warehouse.temporary(spark).table(GOLD, "daily_buyer_sketches")
-    return rolling_buyers(table.replace(daily_buyer_sketches(open_shop(spark, shop_dir).fact())))
+    with overridden(spark, UNSORTED_SKETCHES):
+        sketches = table.replace(daily_buyer_sketches(open_shop(spark, shop_dir).fact()))
+    return rolling_buyers(sketches)
 
 
 def approx_order_value_quantiles(spark: SparkSession, shop_dir: str) -> DataFrame:
