@@ -187,3 +187,10 @@ def test_a_year_of_buyers_is_sketched_without_sorting_the_lines_again(spark, tmp
         assert set(sort_fallbacks(spark)) == {0}
     assert spark.conf.get("spark.sql.objectHashAggregate.sortBased.fallbackThreshold") == "128"
     assert_rows(buyers, [(day, 4, 4, 4, 4) for day in days])
+
+
+def test_lines_that_compress_well_are_still_converted_in_small_tasks(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", sizing.STORED_BYTES_PER_TASK * SHARES // 2)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", LINES // SHARES)
+    with in_small_tasks(spark, shop_dir):
+        assert_rows(fact_in_currency(spark, shop_dir).select("net_amount_inr"), [(8388,)] * LINES)

@@ -20,18 +20,31 @@ MOST_SHARES = 4
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def stored_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` are computed from. This lists their folders and starts no job."""
+def _file_sizes(rows: DataFrame) -> dict[tuple[Folder, str], int]:
     by_folder = defaultdict(set)
     for uri in rows.inputFiles():
         folder, _, name = unquote(uri).rpartition("/")
         by_folder[folder].add(name)
-    return sum(Folder(rows.sparkSession, f"{folder}/").size_of(names) for folder, names in by_folder.items())
+    wanted = {Folder(rows.sparkSession, f"{folder}/"): names for folder, names in by_folder.items()}
+    return {(folder, name): size for folder, names in wanted.items() for name, size in folder.sizes_of(names).items()}
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from. This lists their folders and starts no job."""
+    return sum(_file_sizes(rows).values())
 
 
 def stored_shares(rows: DataFrame) -> int:
-    """How many tasks it takes to sort ``rows`` in memory, judged by their files."""
-    return math.ceil(stored_bytes(rows) / STORED_BYTES_PER_TASK)
+    """How many tasks it takes to sort ``rows`` in memory, judged by their files.
+
+    Rows that compress well take no less room in a sort, so the largest Parquet file also tells the rows per byte.
+    """
+    sizes = _file_sizes(rows)
+    shares = sum(sizes.values()) / STORED_BYTES_PER_TASK
+    if packed := {(folder, name): size for (folder, name), size in sizes.items() if size and name.endswith(".parquet")}:
+        folder, name = max(packed, key=packed.get)
+        shares = max(shares, folder.parquet_rows(name) * sum(packed.values()) / packed[folder, name] / ROWS_PER_TASK)
+    return math.ceil(shares)
 
 
 def counted_shares(rows: DataFrame) -> int:

@@ -48,9 +48,19 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def size_of(self, names: Collection[str]) -> int:
-        """The bytes in the folder's files of these names."""
-        return sum(entry.getLen() for entry in self._files.listStatus(self._path) if entry.getPath().getName() in names)
+    def sizes_of(self, names: Collection[str]) -> dict[str, int]:
+        """The bytes in each of the folder's files of these names."""
+        entries = {entry.getPath().getName(): entry for entry in self._files.listStatus(self._path)}
+        return {name: entry.getLen() for name, entry in entries.items() if name in names}
+
+    def parquet_rows(self, name: str) -> int:
+        """The number of rows in a Parquet file, from its footer."""
+        reader_class = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = reader_class.open(self._spark._jsc.hadoopConfiguration(), self._path_class(self._path, name))
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
 
     def read_json(self, name: str) -> Any:
         """The contents of a small JSON file."""
