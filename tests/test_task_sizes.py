@@ -194,3 +194,14 @@ def test_lines_that_compress_well_are_still_converted_in_small_tasks(spark, shop
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", LINES // SHARES)
     with in_small_tasks(spark, shop_dir):
         assert_rows(fact_in_currency(spark, shop_dir).select("net_amount_inr"), [(8388,)] * LINES)
+
+
+def test_a_preview_gathers_no_lines_in_its_scan_tasks_however_many_partitions_the_session_has(spark, shop_dir):
+    with in_small_tasks(spark, shop_dir, {"spark.sql.shuffle.partitions": "400"}):
+        assert_rows(fact_preview(spark, shop_dir).select("net_amount_sgd"), [(124,)] * 5)
+
+
+@pytest.mark.parametrize(("shares", "tasks"), [(4, 400), (5, 200), (800, 200), (801, 400), (2000, 500)])
+def test_a_session_of_many_partitions_gives_way_only_where_that_spares_a_large_sort(spark, shares, tasks):
+    with overridden(spark, SMALL_SESSION | {"spark.sql.shuffle.partitions": "400"}):
+        assert sizing.spread(spark.range(9, numPartitions=1), ["id"], shares).rdd.getNumPartitions() == tasks

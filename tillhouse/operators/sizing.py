@@ -59,7 +59,9 @@ def _session_tasks(spark: SparkSession) -> int:
 def _tasks(spark: SparkSession, shares: int) -> int:
     # Beyond this many partitions a task no longer streams its rows into the shuffle, but gathers and sorts them.
     streamed = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
-    return max(_session_tasks(spark), min(shares, streamed), math.ceil(shares / MOST_SHARES))
+    tasks = max(_session_tasks(spark), min(shares, streamed), math.ceil(shares / MOST_SHARES))
+    # A session with more partitions than that gives way, unless the rows are few enough to gather or need them.
+    return min(tasks, streamed) if MOST_SHARES < shares <= MOST_SHARES * streamed else tasks
 
 
 def settings_for(rows: DataFrame) -> dict[str, str]:
@@ -79,8 +81,8 @@ def settings_for(rows: DataFrame) -> dict[str, str]:
 def spread(rows: DataFrame, keys: Sequence[str], shares: int | None = None, *, in_order: bool = False) -> DataFrame:
     """Shuffle by a hash of ``keys``, or ``in_order`` by their ranges, over enough tasks for so many ``shares``.
 
-    By default these are the ``stored_shares``. Where the session's partitions suffice, Spark may still merge them.
+    By default these are the ``stored_shares``. Where the session's partitions suit them, Spark may merge some.
     """
     tasks = _tasks(rows.sparkSession, stored_shares(rows) if shares is None else shares)
     shuffle = rows.repartitionByRange if in_order else rows.repartition
-    return shuffle(tasks, *keys) if tasks > _session_tasks(rows.sparkSession) else shuffle(*keys)
+    return shuffle(tasks, *keys) if tasks != _session_tasks(rows.sparkSession) else shuffle(*keys)
